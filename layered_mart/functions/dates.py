@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layered_mart.functions.values import literal
+
 
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+def days_before(day: date, days: int) -> date:
+    return day - timedelta(min(days, (day - date.min).days))
 
 
 def quarter_start(day: date) -> date:
@@ -45,7 +47,7 @@ def quarters_spanning(spark: SparkSession, first: date, last: date) -> DataFrame
     """One row per quarter from that of ``first`` to that of ``last``; ``to_dt`` is exclusive."""
     start = quarter_start(first)
     quarters = ((last.year - start.year) * 12 + last.month - start.month) // 3 + 1
-    from_dt = F.add_months(F.lit(start), (F.col("id") * 3).cast("int"))
+    from_dt = F.add_months(literal(start), (F.col("id") * 3).cast("int"))
     return spark.range(quarters, numPartitions=1).select(
         from_dt.alias("from_dt"), F.add_months(from_dt, 3).alias("to_dt")
     )

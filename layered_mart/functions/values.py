@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 from layered_mart.schemas import HIGH_DATE, HIGHEST_RATING, LOWEST_RATING, MONEY_TOTAL
 
 
-def sql_literal(value: str | int | date | None) -> str:
+def sql_literal(value: str | int | date | datetime | None) -> str:
+    """A Python value as Spark SQL text, for the wide projections that are generated from a layout."""
     if value is None:
         return "NULL"
     if isinstance(value, int):
         return str(value)
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    if isinstance(value, date):
+        return f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'}'{value}'"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
 
+def literal(value: date | datetime | None) -> Column:
+    """A date or time as a column. Unlike ``F.lit``, it involves no time zone and takes years before 1000."""
+    return F.expr(sql_literal(value))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
@@ -30,9 +38,18 @@ def first_missing(columns: Iterable[str]) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def any_differs(pairs: Mapping[str, str]) -> Column:
-    """Whether any of the column pairs differs, where null equals only null."""
-    return F.expr(" OR ".join(f"{left} IS DISTINCT FROM {right}" for left, right in pairs.items()))
+def any_differs(columns: Iterable[str], prefix: str) -> Column:
+    """Whether any column differs from its namesake with the prefix, where null equals only null."""
+    return F.expr(" OR ".join(f"{column} IS DISTINCT FROM {prefix}{column}" for column in columns))
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the labels whose condition holds, in the given order."""
+    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+
+
+def row_count() -> Column:
+    return F.count(F.lit(1))
 
 
 def total(amount: Column | str) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.operators.lookup import lookup
-from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.scratch import materialize
 
 
-def lowest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
+def lowest_connected(links: DataFrame) -> DataFrame:
     """Map each node of the two-column ``links`` to the lowest node it is connected with: (node, root).
 
     A root has no row of its own. Every pass re-attaches nodes to their lowest neighbour, which
@@ -17,9 +17,9 @@ def lowest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     left, right = links.columns
     edges = links.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
-    edges = scratch.stage(edges.where("high > low").distinct()).rows
+    edges = materialize(edges.where("high > low").distinct()).rows
     while not _are_stars(edges):
-        edges = scratch.stage(_attach_lower(scratch.stage(_attach_higher(edges)).rows)).rows
+        edges = materialize(_attach_lower(materialize(_attach_higher(edges)).rows)).rows
     return edges.selectExpr("high AS node", "low AS root")
 
 

@@ -1,4 +1,8 @@
-"""Surrogate keys."""
+"""Gap-free surrogate keys.
+
+A stored table gives new rows distinct keys at no cost, but with gaps and in no particular order.
+This is for the cases where keys must be consecutive and the same on every run.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +12,22 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.scratch import materialize
 
 # monotonically_increasing_id keeps the position within a partition in its lower 33 bits.
 _SLICE = "CAST(shiftright(_position, 33) AS INT)"
 _POSITION_IN_SLICE = f"(_position & {2**33 - 1})"
 
 
-def assign_keys(rows: DataFrame, order: Sequence[str], key: str, first: int, scratch: Scratch) -> DataFrame:
+def dense_keys(rows: DataFrame, order: Sequence[str], key: str, first: int) -> DataFrame:
     """Number rows ``first``, ``first + 1``, ... in ascending ``order``, which must tell any two apart.
 
     The rows are sorted in parallel into ranges, and each range is numbered from the count of the
-    ranges before it. Spark draws the range boundaries anew in every job, so the sorted rows are
-    written once and both the counts and the keys come from that copy.
+    ranges before it; only one count per range is collected. Spark draws the range boundaries anew
+    in every job, so the sorted rows are written once and both counts and keys come from that copy.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    staged = scratch.stage(
+    staged = materialize(
         ranges.withColumn("_position", F.monotonically_increasing_id()), last_slice=F.expr(f"max({_SLICE})")
     )
     last_slice = staged.figures["last_slice"] or 0

@@ -1,7 +1,7 @@
 """Many-to-one joins that hold up when one key carries a large part of the rows.
 
 A lookup table that is under the session's broadcast threshold is joined as it is, and Spark
-broadcasts it. Against a larger one, the rows' keys are counted first. Every frequent key is then
+broadcasts it. Against a larger one, the rows' keys are counted first. Every hot key is then
 spread over many tasks by a salt, and its one row in the lookup table is repeated for each salt.
 """
 
@@ -13,10 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted from this many rows on. Beyond the most frequent thousand, a key holds less
-# than a thousandth of the rows and is joined plainly.
-HOT_KEY_ROWS = 50_000
-MOST_HOT_KEYS = 1_000
+from layered_mart.operators.skew import fits_broadcast, hot_keys, key_hash, reads_little
+
 SALTS_PER_PARTITION = 4
 
 
@@ -33,44 +31,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
-    """Apply several lookups to the same rows, counting the keys for all of them in one pass."""
-    large = [] if is_small(rows) else [on for table, on in lookups if not is_small(table)]
-    hot = _hot_keys(rows, large)
-    content = f"xxhash64({', '.join(rows.columns)})"
-    for table, on in lookups:
+    """Apply several lookups to the same rows, counting the keys for all of them in one pass.
+
+    The lookups that need a shuffle come first, while the rows are still narrow.
+    """
+    large = [] if reads_little(rows) else [each for each in lookups if not fits_broadcast(each.table)]
+    hot = hot_keys(rows, [each.on for each in large])
+    content = key_hash(rows.columns)
+    for table, on in [*large, *(each for each in lookups if each not in large)]:
         hashes = hot.get(tuple(on))
         rows = _salted_join(rows, table, on, how, hashes, content) if hashes else rows.join(table, list(on), how)
     return rows
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, 0)
-
-
-def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(on)})"
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[tuple[str, ...], list[int]]:
-    """Hashes of the frequent values of each key. Null is counted too, as null keys share a task."""
-    if not keys:
-        return {}
-    hashes = rows.selectExpr(f"posexplode(array({', '.join(map(_key_hash, keys))})) AS (key_no, key_hash)")
-    counts = hashes.groupBy("key_no", "key_hash").count().where(f"count >= {HOT_KEY_ROWS}")
-    hot: dict[tuple[str, ...], list[int]] = {}
-    for key_no, key_hash, _ in counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS * len(keys)):
-        hot.setdefault(tuple(keys[key_no]), []).append(key_hash)
-    return hot
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hashes: Sequence[int], content: str
 ) -> DataFrame:
     """The salt comes from the row's content, so a retried task sends each row to the same place."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hashes)})"
+    is_hot = f"{key_hash(on)} IN ({', '.join(f'{value}L' for value in hashes)})"
     salts = f"IF({is_hot}, {partitions * SALTS_PER_PARTITION}, 1)"
     salted = rows.withColumn("_salt", F.expr(f"CAST(pmod({content}, {salts}) AS INT)"))
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
@@ -79,7 +58,8 @@ def _salted_join(
 
 def lacking(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Of rows that are distinct in ``on``, those that ``table`` lacks. The table may repeat keys freely."""
-    return rows.join(table.selectExpr(*on).distinct(), list(on), "left_anti")
+    keys = table.selectExpr(*on)
+    return rows.join(keys if reads_little(keys) else keys.distinct(), list(on), "left_anti")
 
 
 def highest_keys(members: DataFrame, natural_key: Sequence[str], surrogate_key: str) -> Lookup:

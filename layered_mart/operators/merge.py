@@ -20,14 +20,21 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: S
     Both sides must hold each key once. Overwriting every column gives a type-1 merge, and
     overwriting none ignores the known keys.
     """
-    values = [column for column in batch.columns if column not in key]
+    return upsert_when(target, batch, key, dict.fromkeys(overwrite, "true"))
+
+
+def upsert_when(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Mapping[str, str]) -> DataFrame:
+    """An upsert in which each column is overwritten only if its SQL condition holds.
+
+    A condition sees the held row's columns under their names and the batch's as ``_new_<name>``.
+    """
     joined = target.selectExpr(*batch.columns, "true AS _held").join(_as_new(batch, key), list(key), "full_outer")
-    source = {column: "_offered" if column in overwrite else "_held IS NULL" for column in values}
-    return joined.selectExpr(
-        *key,
-        *(f"IF({source[column]}, _new_{column}, {column}) AS {column}" for column in values),
-        f"IF(_held IS NULL, 'inserted', {_action(overwrite)}) AS action",
+    merged = (
+        f"IF(_held IS NULL OR _offered AND ({overwrite.get(name, 'false')}), _new_{name}, {name}) AS {name}"
+        for name in batch.columns
+        if name not in key
     )
+    return joined.selectExpr(*key, *merged, f"IF(_held IS NULL, 'inserted', {_action(overwrite)}) AS action")
 
 
 def update(
@@ -40,7 +47,7 @@ def update(
     values = [column for column in changes.columns if column not in key]
     updated = lookup(target, _as_new(changes, key), key).selectExpr(
         *(f"IF(_offered, _new_{name}, {name}) AS {name}" if name in values else name for name in target.columns),
-        f"{_action(values)} AS action",
+        f"{_action(dict.fromkeys(values, 'true'))} AS action",
     )
     return set_where(updated, F.expr("action = 'updated'"), stamp or {})
 
@@ -55,6 +62,7 @@ def _as_new(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return batch.selectExpr(*renamed, "true AS _offered")
 
 
-def _action(compared: Sequence[str]) -> str:
-    differs = " OR ".join(f"{column} IS DISTINCT FROM _new_{column}" for column in compared) or "false"
+def _action(overwrite: Mapping[str, str]) -> str:
+    changes = (f"({condition}) AND {name} IS DISTINCT FROM _new_{name}" for name, condition in overwrite.items())
+    differs = " OR ".join(changes) or "false"
     return f"CASE WHEN _offered IS NULL THEN 'kept' WHEN {differs} THEN 'updated' ELSE 'unchanged' END"

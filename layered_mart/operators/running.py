@@ -1,57 +1,85 @@
-"""Running sums and maxima over groups that may be too large for one task."""
+"""Running sums and extremes over groups that may be too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from layered_mart.operators.lookup import lookup
+from layered_mart.operators.skew import hot_keys, reads_little
+from layered_mart.storage.scratch import materialize
+
+
+class Running(NamedTuple):
+    """An aggregate that can be put together from its results over pieces of a group."""
+
+    of_rows: Column
+    of_pieces: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column) -> Running:
+    return Running(F.sum(value), F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
+
+
+def running_max(value: Column) -> Running:
+    return Running(F.max(value), F.max, F.greatest)
+
+
+def running_min(value: Column) -> Running:
+    return Running(F.min(value), F.min, F.least)
+
 
 def with_preceding(
-    rows: DataFrame,
-    group: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **aggregates: Running
 ) -> DataFrame:
-    """Aggregate, for every row, the rows before it in its group.
+    """Add to every row the aggregates of the rows before it in its group, null for the first.
 
-    ``block`` cuts each group into pieces of limited size. It must never be null, and must rise
-    with ``order``. A window runs inside each piece, and a second one over the pieces' summaries
-    carries the result across them, so no task sorts a whole group.
+    ``order`` must tell any two rows of a group apart.
 
-    Each of ``sums`` adds ``<name>_before`` (0 for the first row) and the group's ``<name>_total``.
-    Each of ``maxima`` adds ``<name>_before`` (null for the first row).
+    Without a hot group this is one window. Otherwise the rows are cut into sorted ranges of equal
+    size, the window runs inside each range, and a second one over the ranges' summaries carries
+    the results across them, so no task sorts a whole group.
     """
-    sums, maxima = sums or {}, maxima or {}
-    piece = [*group, "_block"]
-    blocks = rows.withColumn("_block", block)
-    earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole_group = Window.partitionBy(*group)
-    earlier_pieces = whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-
-    summaries = blocks.groupBy(*piece).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max(value).alias(name) for name, value in maxima.items()),
-    )
+    if _groups_fit_tasks(rows, group):
+        earlier = _earlier(group, order)
+        return rows.withColumns({name: each.of_rows.over(earlier) for name, each in aggregates.items()})
+
+    # Spark draws range boundaries anew in every job, so both readers get one written copy.
+    pieces = materialize(rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())).rows
+    piece = F.struct(*group, "_piece").alias("_group_piece")
+    summaries = pieces.groupBy(*group, "_piece").agg(*(each.of_rows.alias(name) for name, each in aggregates.items()))
+    earlier_pieces, earlier_rows = _earlier(group, ["_piece"]), _earlier(["_group_piece"], order)
     carried = summaries.select(
-        *piece,
-        *(F.sum(name).over(earlier_pieces).alias(f"_carried_{name}") for name in sums),
-        *(F.max(name).over(earlier_pieces).alias(f"_carried_{name}") for name in maxima),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in sums),
+        piece, *(each.of_pieces(name).over(earlier_pieces).alias(f"_carried_{name}") for name, each in aggregates.items())
     )
-    within = blocks.withColumns(
-        {
-            **{f"_within_{name}": F.sum(value).over(earlier_rows) for name, value in sums.items()},
-            **{f"_within_{name}": F.max(value).over(earlier_rows) for name, value in maxima.items()},
-        }
+    within = pieces.select(*rows.columns, piece).withColumns(
+        {name: each.of_rows.over(earlier_rows) for name, each in aggregates.items()}
     )
-    return within.join(carried, piece).selectExpr(
+    return within.join(carried, "_group_piece").select(
         *rows.columns,
-        *(f"coalesce(_carried_{name}, 0) + coalesce(_within_{name}, 0) AS {name}_before" for name in sums),
-        *(f"{name}_total" for name in sums),
-        *(f"greatest(_carried_{name}, _within_{name}) AS {name}_before" for name in maxima),
+        *(each.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, each in aggregates.items()),
     )
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
+    """Rank the rows of each group by descending ``value``; ties share a rank. Neither may be null.
+
+    In a hot group, equal values are counted first and the counts are summed up in pieces.
+    """
+    if _groups_fit_tasks(rows, group):
+        return rows.withColumn(rank, F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))))
+    levels = with_preceding(rows.groupBy(*group, value).count(), group, [F.desc(value)], higher=running_sum(F.col("count")))
+    ranks = levels.selectExpr(*group, value, f"CAST(coalesce(higher, 0) + 1 AS INT) AS {rank}")
+    return lookup(rows, ranks, [*group, value]).select(*rows.columns, rank)
+
+
+def _groups_fit_tasks(rows: DataFrame, group: Sequence[str]) -> bool:
+    return reads_little(rows) or not hot_keys(rows, [group])
+
+
+def _earlier(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

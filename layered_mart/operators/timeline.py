@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layered_mart.operators.lookup import lookup
+from layered_mart.operators.lookup import Lookup, lookup, lookup_all
 from layered_mart.schemas import HIGH_DATE
 
+SHORT_HISTORY = 32
+_BLOCK_SIZES = HIGH_DATE.toordinal().bit_length()
+
 
 def versions_from_states(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Keep the states that differ from the one before, and date them into an unbroken timeline.
@@ -38,17 +41,49 @@ def versions_from_states(states: DataFrame, key: str, tracked: Sequence[str]) ->
     )
 
 
-def valid_versions(days: DataFrame, versions: DataFrame, key: str, day: str, choice: Column) -> DataFrame:
-    """For each key and day in ``days``, the highest ``choice`` among the versions valid then, as ``valid``.
+def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, day: str, choice: Column) -> DataFrame:
+    """Add ``valid`` to every row: the highest ``choice`` among its key's versions that cover its ``day``, or null.
 
     Versions run from ``start_dt`` through ``end_dt``, or without end if that is null; they may
-    overlap and leave gaps. Days without a valid version give no row.
+    overlap and leave gaps. A range join would pair every row of a key with every version of it.
+    Instead a short history travels to its rows as one small array, and a long one is matched by
+    blocks of days.
+    """
+    versions = versions.select(key, "start_dt", F.coalesce("end_dt", F.lit(HIGH_DATE)).alias("end_dt"), choice.alias("valid"))
+    long_keys = versions.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
+    has_long = not long_keys.isEmpty()
+    short = lookup(versions, long_keys, [key], "left_anti") if has_long else versions
+    histories = short.groupBy(key).agg(F.collect_list(F.struct("start_dt", "end_dt", "valid")).alias("_history"))
+    valid = F.array_max(F.filter("_history", lambda version: F.col(day).between(version.start_dt, version.end_dt)).valid)
+    lookups = [Lookup(histories, [key])]
+    if has_long:
+        days = rows.select(key, day).distinct()
+        long_days, long_versions = (lookup(side, long_keys, [key], "left_semi") for side in (days, versions))
+        lookups.append(Lookup(_valid_by_blocks(long_days, long_versions, key, day), [key, day]))
+        valid = F.coalesce(valid, "_valid_by_blocks")
+    return lookup_all(rows, lookups).select(*rows.columns, valid.alias("valid"))
+
+
+def _valid_by_blocks(days: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """Cut each version into aligned blocks of 1, 2, 4, ... days, at most two of each size.
 
-    A range join would pair every row of a key with every version of it. Instead the rows are reduced
-    to the key's distinct days, which the calendar bounds, and each version keeps those it covers.
+    A day lies in exactly one block of each size, so an equi-join on the blocks finds its versions.
     """
-    wanted = days.groupBy(key).agg(F.collect_set(day).alias("_days"))
-    ranges = versions.groupBy(key, "start_dt", "end_dt").agg(F.max(choice).alias("valid"))
-    covered = "filter(_days, candidate -> candidate >= start_dt AND candidate <= coalesce(end_dt, candidate))"
-    candidates = lookup(ranges, wanted, [key], "inner").selectExpr(key, f"explode({covered}) AS {day}", "valid")
-    return candidates.groupBy(key, day).agg(F.max("valid").alias("valid"))
+    size = f"explode(transform(sequence(0, {_BLOCK_SIZES - 1}), power -> shiftleft(1, power))) AS size"
+    inner_blocks = versions.selectExpr("*", size).selectExpr(
+        key,
+        "size",
+        "valid",
+        f"({_day_number('start_dt')} + size - 1) DIV size AS first",
+        f"({_day_number('end_dt')} + 1) DIV size - 1 AS last",
+    )
+    # Blocks that pair up with a neighbour are covered by the next size.
+    unpaired = "explode(array_compact(array(IF(first % 2 = 1, first, NULL), IF(last % 2 = 0, last, NULL)))) AS block"
+    blocks = inner_blocks.where("first <= last").selectExpr(key, "size", unpaired, "valid")
+    best = blocks.groupBy(key, "size", "block").agg(F.max("valid").alias("valid"))
+    around_days = days.selectExpr("*", size).selectExpr("*", f"{_day_number(day)} DIV size AS block")
+    return around_days.join(best, [key, "size", "block"]).groupBy(key, day).agg(F.max("valid").alias("_valid_by_blocks"))
+
+
+def _day_number(day: str) -> str:
+    return f"(datediff({day}, DATE'0001-01-01') + 1)"

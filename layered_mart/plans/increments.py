@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.functions.values import all_present, first_missing
+from layered_mart.functions.dates import days_before
+from layered_mart.functions.values import all_present, first_missing, sql_literal
 from layered_mart.plans.logs import FAILED, SUCCESS, LoadState
 from layered_mart.plans.upsert import upsert_into
 from layered_mart.plans.warehouse import LoadError, Run, error_text
@@ -60,62 +61,55 @@ class CleanRules:
     strict: bool = False
 
 
-SOURCE_RULES = {LOCAL: SourceRules(), GLOBAL: SourceRules(watermark_from="table")}
+def source_rules(**changes) -> dict[Feed, SourceRules]:
+    """The usual rules of both feeds, with the same changes made to each."""
+    usual = {LOCAL: SourceRules(), GLOBAL: SourceRules(watermark_from="table")}
+    return {feed: replace(rules, **changes) for feed, rules in usual.items()}
 
 
 @dataclass(frozen=True)
 class _Outcome:
     counts: Counter[str]
-    watermark: date | None
-    skipped_rows: int
     rejected_rows: int
-
-
-class RefusedLoad(LoadError):
-    """A strict load met ``bad_rows`` rows that it cannot take, and changed nothing."""
-
-    def __init__(self, message: str, bad_rows: int):
-        super().__init__(message)
-        self.bad_rows = bad_rows
+    offered_orders: int | None = None
 
 
 def load_source(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRules | None = None) -> LoadState:
     """Merge a delivery's orders dated on or after the watermark into the feed's source table.
 
     The watermark's own day is read again, because a delivery may end in the middle of a day.
-    A failure is logged and then raised.
+    Lines without an order id or date are quarantined. A failure is logged and then raised.
     """
-    rules = rules or SOURCE_RULES[feed]
-    table = run.table(feed.source_table)
-    lines = as_stored(feed, delivery)
-    overwrite = [name for name in rules.overwrite or table.columns if name not in (*ORDER_KEY, "insert_dt")]
+    rules = rules or source_rules()[feed]
+    table, lines = run.table(feed.source_table), as_stored(feed, delivery)
+    overwrite = table.columns if rules.overwrite is None else rules.overwrite
+    overwrite = [name for name in overwrite if name not in (*ORDER_KEY, "insert_dt")]
 
     def load(before: LoadState) -> _Outcome:
-        if rules.watermark_from == "table":
-            watermark = _latest_order_date(table)
-        else:
-            watermark = before.last_order_date if before.table_rows else None
-        due = F.col("order_dt") >= F.lit(days_before(watermark, rules.lookback_days) if watermark else date.min)
-        orders = latest_orders(lines, rules.arrival)
+        logged = before.last_order_date if before.table_rows else None
+        watermark = table.watermark() if rules.watermark_from == "table" else logged
+        due = f"order_dt >= {sql_literal(days_before(watermark or date.min, rules.lookback_days))}"
         if rules.strict:
             _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
-        taken = latest_orders(lines.where(due), rules.arrival) if rules.strict else orders.where(due)
-        counts, (skipped, newest), rejected = run_together(
-            run.spark,
-            lambda: upsert_into(table, taken.withColumn("insert_dt", run.stamp), ORDER_KEY, overwrite),
-            lambda: (taken.unionByName(orders.where(~due)) if rules.strict else orders).agg(
-                F.count_if(~due), F.max(F.when(due, F.col("order_dt")))
-            ).first(),
-            lambda: run.quarantine(feed.source_table, lines.withColumn("reason", first_missing(ORDER_IDENTITY))),
+        taken = latest_orders(lines.where(due) if rules.strict else lines, rules.arrival).where(due)
+        return _Outcome(
+            *run_together(
+                run.spark,
+                lambda: upsert_into(table, taken.withColumn("insert_dt", run.stamp), ORDER_KEY, overwrite),
+                lambda: run.quarantine(feed.source_table, lines.withColumn("reason", first_missing(ORDER_IDENTITY))),
+                lambda: watermark and lines.where(all_present(ORDER_IDENTITY)).select(*ORDER_KEY).distinct().count(),
+            )
         )
-        return _Outcome(counts, max(filter(None, (watermark, newest)), default=None), skipped, rejected)
 
     return _logged_load(run, feed.source_table, load)
 
 
-def load_sources(run: Run, deliveries: Mapping[Feed, DataFrame]) -> list[LoadState]:
+def load_sources(
+    run: Run, deliveries: Mapping[Feed, DataFrame], rules: Mapping[Feed, SourceRules] | None = None
+) -> list[LoadState]:
     """Load the local and then the international delivery, as far as they are given."""
-    return [load_source(run, feed, deliveries[feed]) for feed in FEEDS if feed in deliveries]
+    rules = rules or source_rules()
+    return [load_source(run, feed, deliveries[feed], rules[feed]) for feed in FEEDS if feed in deliveries]
 
 
 def load_clean(run: Run, feed: Feed, rules: CleanRules = CleanRules()) -> LoadState:
@@ -130,22 +124,22 @@ def load_clean(run: Run, feed: Feed, rules: CleanRules = CleanRules()) -> LoadSt
     def load(before: LoadState) -> _Outcome:
         due = orders_after(source, before.last_order_date, rules.lookback_days)
         complete = all_present(REQUIRED_IDS)
-        bad_rows, newest = due.agg(F.count_if(~complete), F.max(F.when(complete, F.col("order_dt")))).first()
-        if bad_rows and rules.strict:
-            raise RefusedLoad(f"{bad_rows} orders lack a product, buyer or branch id", bad_rows)
-        taken, checked = due.where(complete).withColumns(lineage), due.withColumn("reason", first_missing(REQUIRED_IDS))
-        counts, _ = run_together(
-            run.spark,
-            lambda: upsert_into(table, taken, ORDER_KEY, rules.overwrite) if newest else Counter(),
-            lambda: run.quarantine(feed.clean_table, checked) if bad_rows else 0,
-        )
-        return _Outcome(counts, max(before.last_order_date, newest or LOW_DATE), 0, bad_rows)
+
+        def merge() -> Counter[str]:
+            return upsert_into(table, due.where(complete).withColumns(lineage), ORDER_KEY, rules.overwrite)
+
+        if not rules.strict:
+            incomplete = due.withColumn("reason", first_missing(REQUIRED_IDS))
+            return _Outcome(*run_together(run.spark, merge, lambda: run.quarantine(feed.clean_table, incomplete)))
+        if bad_rows := due.where(~complete).count():
+            raise LoadError(f"{bad_rows} orders lack a product, buyer or branch id", bad_rows)
+        return _Outcome(merge(), 0)
 
     try:
         return _logged_load(run, feed.clean_table, load)
     except Exception:
         state = run.warehouse.load_log.state(feed.clean_table)
-        if state.status != FAILED:
+        if (state.status, state.run_time) != (FAILED, run.time):
             raise
         return state
 
@@ -153,55 +147,46 @@ def load_clean(run: Run, feed: Feed, rules: CleanRules = CleanRules()) -> LoadSt
 def orders_after(table: Table, watermark: date, lookback_days: int = 0) -> DataFrame:
     """A layer's orders dated strictly after the watermark, less the lookback, and never on or before 1900-01-01."""
     boundary = max(days_before(watermark, lookback_days), LOW_DATE)
-    return table.read_dated(first=boundary).where(F.col("order_dt") > F.lit(boundary))
-
-
-def days_before(day: date, days: int) -> date:
-    return day - timedelta(min(days, (day - date.min).days))
-
-
-def _latest_order_date(table: Table) -> date | None:
-    newest_quarter = table.partitions()[-1:]
-    return table.read(newest_quarter).agg(F.max("order_dt")).first()[0] if newest_quarter else None
+    return table.read_dated(boundary).where(f"order_dt > {sql_literal(boundary)}")
 
 
 def _refuse_unusable_keys(rows: DataFrame) -> None:
     variants = rows.distinct().groupBy(*ORDER_KEY).count()
-    keyless: Column = F.col("order_src_id").isNull()
-    without_key, in_conflict = variants.agg(
-        F.coalesce(F.sum(F.when(keyless, F.col("count"))), F.lit(0)),
-        F.coalesce(F.sum(F.when(~keyless & (F.col("count") > 1), F.col("count"))), F.lit(0)),
+    without_key, in_conflict = variants.selectExpr(
+        "coalesce(sum(count) FILTER (WHERE order_src_id IS NULL), 0)",
+        "coalesce(sum(count) FILTER (WHERE order_src_id IS NOT NULL AND count > 1), 0)",
     ).first()
     if without_key or in_conflict:
         message = f"{without_key} rows lack an order id and {in_conflict} rows conflict with another of their order"
-        raise RefusedLoad(message, without_key + in_conflict)
+        raise LoadError(message, without_key + in_conflict)
 
 
 def _logged_load(run: Run, table_name: str, load: Callable[[LoadState], _Outcome]) -> LoadState:
     """Run a load from the table's logged state, and log the new state whether it succeeds or not."""
     log, table = run.warehouse.load_log, run.table(table_name)
     before = log.state(table_name)
-    unchanged = LoadState(
-        table_name, FAILED, before.last_order_date, run.time, table_rows=before.table_rows, table_version=before.table_version
-    )
     with run.step(f"load_{table_name}") as step:
         try:
             held = before.table_rows if before.table_version == table.version else table.read().count()
             outcome = load(before)
         except Exception as error:
-            log.save(replace(unchanged, rejected_rows=getattr(error, "bad_rows", 0), error_message=error_text(error)))
+            log.save(before.failed(run.time, error_text(error), getattr(error, "bad_rows", 0)))
             raise
-        after = replace(
-            unchanged,
-            status=SUCCESS,
-            last_order_date=outcome.watermark or LOW_DATE,
-            inserted_rows=outcome.counts["inserted"],
-            updated_rows=outcome.counts["updated"] + outcome.counts["unchanged"],
-            skipped_rows=outcome.skipped_rows,
+        inserted, updated = outcome.counts["inserted"], outcome.counts["updated"] + outcome.counts["unchanged"]
+        # An order that is redated to an earlier day must not pull the watermark back.
+        watermarks = (before.last_order_date if before.table_rows else None, table.watermark())
+        after = LoadState(
+            table_name,
+            SUCCESS,
+            last_order_date=max(filter(None, watermarks), default=LOW_DATE),
+            run_time=run.time,
+            inserted_rows=inserted,
+            updated_rows=updated,
+            skipped_rows=outcome.offered_orders - inserted - updated if outcome.offered_orders else 0,
             rejected_rows=outcome.rejected_rows,
-            table_rows=held + outcome.counts["inserted"],
+            table_rows=held + inserted,
             table_version=table.version,
         )
         step.rows = after.loaded_rows
-        step.details.update(skipped_rows=after.skipped_rows, rejected_rows=after.rejected_rows)
+        step.details.update(updated=updated, skipped=after.skipped_rows, rejected=after.rejected_rows)
         return log.save(after)

@@ -14,7 +14,7 @@ def land_lines(run: Run, lines: DataFrame) -> DataFrame:
     """Store the well-formed lines as typed rows and quarantine the others; return this run's rows."""
     with run.step("land_csv_lines") as step:
         parsed = step.scratch.stage(parse_lines(lines)).rows
-        step.rows, step.details["rejected_rows"] = run_together(
+        step.rows, step.details["rejected"] = run_together(
             run.spark,
             lambda: run.record("csv_rows", parsed.where("reason IS NULL")),
             lambda: run.quarantine("csv_rows", parsed),
@@ -31,7 +31,7 @@ def land_whole_files(run: Run, lines: DataFrame) -> DataFrame:
         parsed = step.scratch.stage(parse_lines(lines)).rows
         verdicts = step.scratch.stage(file_verdicts(parsed, lines)).rows
         accepted = verdicts.where("malformed_lines = 0").select("file_name")
-        step.rows, step.details["rejected_rows"], step.details["files"] = run_together(
+        step.rows, step.details["rejected"], step.details["files"] = run_together(
             run.spark,
             lambda: run.record("csv_rows", lookup(parsed, accepted, ["file_name"], "left_semi")),
             lambda: run.quarantine("csv_rows", parsed),

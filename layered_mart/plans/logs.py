@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from layered_mart.operators.dedupe import latest_per_key
-from layered_mart.schemas import LOW_DATE, RUN_LOG, TIMESTAMP, Columns, ddl
-from layered_mart.storage.files import Folder, Journal
+from layered_mart.schemas import LOW_DATE, RUN_LOG, TIMESTAMP, Columns, ddl, without
+from layered_mart.storage.files import BeforePublish, Folder, Journal
 from layered_mart.storage.table import empty_frame
 
 PENDING, STARTED, SUCCESS, FAILED = "PENDING", "STARTED", "SUCCESS", "FAILED"
@@ -34,11 +33,11 @@ class RunLog:
         return self._journal.append({"procedure_name": step, "execution_time": run_time, "status_message": STARTED})
 
     def finish(
-        self, log_id: int, step: str, run_time: datetime, rows: int, status: str, details: dict[str, int]
+        self, started: int, step: str, run_time: datetime, rows: int, status: str, details: dict[str, int]
     ) -> None:
         self._journal.append(
             {
-                "log_id": log_id,
+                "started": started,
                 "procedure_name": step,
                 "execution_time": run_time,
                 "rows_inserted": rows,
@@ -48,11 +47,11 @@ class RunLog:
         )
 
     def read(self) -> DataFrame:
-        """One row per step, in its latest state. ``details`` holds the step's further counts."""
-        columns = {**RUN_LOG, "rows_inserted": "bigint", "details": "map<string,bigint>"}
-        entries = _read_entries(self._spark, self._journal.path, columns)
-        steps = entries.selectExpr("coalesce(log_id, entry_no) AS log_id", *list(columns)[1:], "entry_no")
-        return latest_per_key(steps, ["log_id"], ["entry_no"]).drop("entry_no")
+        """One row per step in its latest state, with ``log_id`` in order of writing and further counts in ``details``."""
+        columns = {**without(RUN_LOG, "log_id"), "rows_inserted": "bigint", "details": "map<string,bigint>"}
+        entries = _read_entries(self._spark, self._journal.path, {**columns, "started": "bigint"})
+        steps = entries.selectExpr("entry_no AS log_id", *columns, "coalesce(started, entry_no) AS started")
+        return latest_per_key(steps, ["started"], ["log_id"]).drop("started")
 
 
 @dataclass(frozen=True)
@@ -75,6 +74,11 @@ class LoadState:
     def loaded_rows(self) -> int:
         return self.inserted_rows + self.updated_rows
 
+    def failed(self, run_time: datetime, error_message: str, rejected_rows: int) -> LoadState:
+        """The state after a load that changed nothing."""
+        counts = {"inserted_rows": 0, "updated_rows": 0, "skipped_rows": 0, "rejected_rows": rejected_rows}
+        return replace(self, status=FAILED, run_time=run_time, error_message=error_message, **counts)
+
 
 _LOAD_LOG = {
     **{field.name: "bigint" for field in fields(LoadState)},
@@ -87,7 +91,7 @@ _LOAD_LOG = {
 class LoadLog:
     """Where each incremental load stands. It is kept apart from the data, so it outlives a failed write."""
 
-    def __init__(self, spark: SparkSession, path: str, before_publish: Callable[[str], None] | None = None):
+    def __init__(self, spark: SparkSession, path: str, before_publish: BeforePublish | None = None):
         self._spark, self._path, self._before_publish = spark, path, before_publish
         self._journals: dict[str, Journal] = {}
 

@@ -11,12 +11,19 @@ from layered_mart.operators.merge import upsert
 from layered_mart.storage.table import Table, quarters_of
 
 
+def quarters_in(rows: DataFrame) -> list[str]:
+    """The quarter partitions into which the rows fall."""
+    return rows.agg(quarters_of()).first()[0]
+
+
 def quarters_holding(table: Table, batch: DataFrame, key: Sequence[str]) -> list[str]:
-    """The quarters in which the table holds any of the batch's keys. Only key and date are read."""
+    """The quarters in which a table that is unique in ``key`` holds any of the batch's keys.
+
+    Only key and date are read.
+    """
     if table.is_empty():
         return []
-    matched = table.read().join(batch.selectExpr(*key), list(key), "left_semi")
-    return matched.agg(quarters_of()).first()[0]
+    return quarters_in(table.read().join(batch.selectExpr(*key), list(key), "left_semi"))
 
 
 def upsert_into(table: Table, batch: DataFrame, key: Sequence[str], overwrite: Sequence[str]) -> Counter[str]:
@@ -25,8 +32,9 @@ def upsert_into(table: Table, batch: DataFrame, key: Sequence[str], overwrite: S
     Only quarters with a matching row are rewritten; new rows are added beside the others. A row
     whose date changes leaves its old quarter in the same change in which it enters the new one.
     """
-    batch = batch.selectExpr(*(column for column in batch.columns if column in table.columns))
     touched = quarters_holding(table, batch, key)
-    held = table.read(touched)
-    absent = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.layout.columns.items() if name not in batch.columns)
-    return table.write(upsert(held, batch.selectExpr("*", *absent), key, overwrite), replacing=touched)
+    if not touched:
+        return table.append(batch)
+    given = set(batch.columns)
+    whole = (name if name in given else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.layout.columns.items())
+    return table.replace_quarters(upsert(table.read(touched), batch.selectExpr(*whole), key, overwrite), touched)

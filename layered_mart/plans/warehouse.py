@@ -12,39 +12,47 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layered_mart.functions.dates import timestamp_literal
+from layered_mart.functions.values import literal
+from layered_mart.operators.skew import reads_little
 from layered_mart.plans.logs import FAILED, SUCCESS, LoadLog, RunLog
-from layered_mart.schemas import LAYOUTS, UNKNOWN_KEY, Layout
+from layered_mart.schemas import LAYOUTS, Layout
 from layered_mart.session import run_together
+from layered_mart.storage.files import BeforePublish
 from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Mark, Table
 
 
 class LoadError(RuntimeError):
-    """The data breaks a rule of a strict load."""
+    """A strict load met ``bad_rows`` rows that it cannot take, and changed nothing."""
+
+    def __init__(self, message: str, bad_rows: int):
+        super().__init__(message)
+        self.bad_rows = bad_rows
 
 
 class Warehouse:
     """All tables and logs under one root. The object holds no state that is not also stored there.
 
-    ``before_publish`` is called with the path of a table's versions, or of its load log, just before
-    a change to it becomes visible. If it raises, the change never appears.
+    ``before_publish`` is called with a table's name, or 'load_log', and the entry that is about to
+    make a change to it visible. If it raises, the change never appears.
     """
 
-    def __init__(self, spark: SparkSession, root: str, before_publish: Callable[[str], None] | None = None):
+    def __init__(self, spark: SparkSession, root: str, before_publish: Callable[[str, dict], None] | None = None):
         self.spark, self.root = spark, root.rstrip("/")
-        self.run_log = RunLog(spark, f"{self.root}/run_log")
-        self.load_log = LoadLog(spark, f"{self.root}/load_log", before_publish)
         self._before_publish = before_publish
         self._tables: dict[str, Table] = {}
         self._lock = threading.Lock()
+        self.run_log = RunLog(spark, f"{self.root}/run_log")
+        self.load_log = LoadLog(spark, f"{self.root}/load_log", self._gate("load_log"))
+
+    def _gate(self, name: str) -> BeforePublish | None:
+        return self._before_publish and partial(self._before_publish, name)
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A standard table by its name, or any other with its layout."""
         with self._lock:
             if name not in self._tables:
-                path = f"{self.root}/{name}"
-                self._tables[name] = Table(self.spark, path, layout or LAYOUTS[name], self._before_publish)
+                self._tables[name] = Table(self.spark, f"{self.root}/{name}", layout or LAYOUTS[name], self._gate(name))
             return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
@@ -52,10 +60,12 @@ class Warehouse:
         table = self.table(name)
         return table.read().selectExpr(*table.columns)
 
-    def members(self, name: str) -> DataFrame:
-        """A dimension without its unknown member, which no delivered value may match."""
-        table = self.table(name)
-        return table.read().where(f"{table.layout.surrogate_key} != {UNKNOWN_KEY}")
+    def create_views(self) -> None:
+        """Make the present content of every standard table and of both logs available to ``spark.sql``."""
+        for name in LAYOUTS:
+            self.table(name).read().createOrReplaceTempView(name)
+        self.run_log.read().createOrReplaceTempView("run_log")
+        self.load_log.current().createOrReplaceTempView("load_log")
 
     def adopt(self, paths: Mapping[str, str]) -> Warehouse:
         """Start from existing Parquet tables, given by table name. Their files are never changed."""
@@ -90,7 +100,7 @@ class Run:
 
     @property
     def stamp(self) -> Column:
-        return timestamp_literal(self.time)
+        return literal(self.time)
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         return self.warehouse.table(name, layout)
@@ -99,38 +109,33 @@ class Run:
     def step(self, name: str) -> Iterator[Step]:
         """Log STARTED, and then SUCCESS with the step's row count, or FAILED with the error it raises."""
         log = self.warehouse.run_log
-        log_id = log.start(name, self.time)
+        started = log.start(name, self.time)
         with Scratch(self.spark) as scratch:
             step = Step(scratch)
             try:
                 yield step
             except Exception as error:
-                log.finish(log_id, name, self.time, 0, f"{FAILED}: {error_text(error)}", step.details)
+                log.finish(started, name, self.time, 0, f"{FAILED}: {error_text(error)}", step.details)
                 raise
-        log.finish(log_id, name, self.time, step.rows, SUCCESS, step.details)
+        log.finish(started, name, self.time, step.rows, SUCCESS, step.details)
 
     def record(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table that is kept by run, leaving out those that an earlier try of this run added."""
         table = self.table(name)
         rows = rows.selectExpr(*(column for column in rows.columns if column in table.columns))
-        if self._label in table.partitions():
+        if not self.mark and table.watermark() == self.time:
             rows = rows.exceptAll(self.recorded(name).selectExpr(*rows.columns))
-        return table.write(rows.withColumn("run_time", self.stamp), mark=self.mark)["inserted"]
+        return table.append(rows.withColumn("run_time", self.stamp), mark=self.mark)["inserted"]
 
     def recorded(self, name: str) -> DataFrame:
         """This run's rows of a table that is kept by run."""
-        table = self.table(name)
-        return table.read([self._label]).selectExpr(*table.columns)
+        return self.table(name).read(since=self.time).where(F.col("run_time") == self.stamp)
 
     def quarantine(self, target: str, rows: DataFrame) -> int:
         """Keep the rows that have a ``reason`` not to enter the ``target`` table in ``rejected_<target>``."""
-        return self.record(f"rejected_{target}", rows.where(F.col("reason").isNotNull()))
-
-    @property
-    def _label(self) -> str:
-        """The run's partition: its time as Spark prints it, in characters that are safe in a path."""
-        text = self.time.isoformat(sep="_").replace(":", "")
-        return text.rstrip("0") if self.time.microsecond else text
+        rejected = rows.where("reason IS NOT NULL")
+        # Without rebalancing, every task of a large scan would leave a file of a few rows.
+        return self.record(f"rejected_{target}", rejected if reads_little(rejected) else rejected.hint("rebalance"))
 
 
 def error_text(error: Exception) -> str:

@@ -14,11 +14,11 @@ HIGH_DATE = date(9999, 12, 31)  # end date of an open product version
 NOT_AVAILABLE = "N/A"  # text that was not delivered
 UNKNOWN = "UNKNOWN"  # name of a member that nobody has described yet
 UNKNOWN_KEY = -1  # surrogate key of a dimension's unknown member
+FIRST_KEY = 1  # surrogate key of a dimension's first member, which older facts use as a fallback
 SOURCE_SYSTEM = "SRC"
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
 ORDER_QUARTER = "order_quarter"
-RUN_LABEL = "run_label"
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -35,19 +35,31 @@ DIMENSIONS = ("product", "supplier", "buyer", "branch", "geo", "time")
 DIMENSION_KEYS = tuple(f"{dimension}_id" for dimension in DIMENSIONS)
 FACT_KEY = ("order_id", "order_dt")
 
+# The columns that may be null in a file, and in the core and mart tables.
+OPTIONAL_FILE_COLUMNS = ("state", "supplier_rating")
+NULLABLE_COLUMNS = ("supplier_rating", "buyer_country", "end_dt", "insert_dt", "last_updated", *SHIPPING)
+# The most characters that a text may have, by its name in a file or a table.
+TEXT_LIMITS = {
+    **dict.fromkeys(("supplier_name", "product_name", "buyer_name", "branch_name"), 255),
+    **dict.fromkeys(("country", "region", "location", "city", "supplier_country", "buyer_country"), 50),
+    **dict.fromkeys(("product_category", "supplier_src_id", "source_system", "source_entity", "source_id"), 50),
+}
+
 
 @dataclass(frozen=True)
 class Layout:
     """How one table is stored.
 
-    ``defaults`` fill columns that a write leaves out; they never replace a delivered null.
-    ``load_time`` names the column by which later loads find what is new.
+    surrogate_key: rows that are written without a value here get a new one.
+    by_quarter: whether the table is partitioned by the calendar quarter of ``order_dt``.
+    watermark: the date or time column by which later loads find what is new.
+    defaults: values for columns that a write leaves out; they never replace a delivered null.
     """
 
     columns: Columns
     surrogate_key: str | None = None
-    partition_by: str | None = None
-    load_time: str | None = None
+    by_quarter: bool = False
+    watermark: str | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
 
 
@@ -112,6 +124,7 @@ _BUYER = {"buyer_name": "string", "buyer_country": "string"}
 _BRANCH = {"branch_name": "string", "branch_region": "string"}
 _PRODUCT = {"product_name": "string", "product_category": "string", "supplier_id": "bigint"}
 _VALIDITY = {"start_dt": "date", "end_dt": "date", "is_active": "string"}
+_PRODUCT_VERSION = {"product_id": "bigint", "product_src_id": "bigint", **_PRODUCT, **_VALIDITY, **_UPDATED}
 _TIME = {
     "time_id": "bigint",
     "order_date": "date",
@@ -124,12 +137,12 @@ _NO_ARRIVAL = dict.fromkeys(ARRIVAL)
 
 def by_quarter(columns: Columns, **options) -> Layout:
     """A table of sales, stored by calendar quarter of ``order_dt``."""
-    return Layout(columns, partition_by=ORDER_QUARTER, **options)
+    return Layout(columns, by_quarter=True, **options)
 
 
 def by_run(columns: Columns, **options) -> Layout:
     """A table to which every run adds its own rows."""
-    return Layout({**columns, "run_time": TIMESTAMP}, partition_by=RUN_LABEL, **options)
+    return Layout({**columns, "run_time": TIMESTAMP}, watermark="run_time", **options)
 
 
 def _quarantine(columns: Columns, **options) -> Layout:
@@ -149,10 +162,10 @@ LAYOUTS: dict[str, Layout] = {
             "loaded_rows": "bigint",
         }
     ),
-    "source_local": by_quarter({**ARRIVAL, **_LOCAL_ORDER, **_LOADED}, defaults=_NO_ARRIVAL),
-    "source_global": by_quarter({**ARRIVAL, **_GLOBAL_ORDER, **_LOADED}, defaults=_NO_ARRIVAL),
-    "clean_local": by_quarter({**_LOCAL_ORDER, **_LINEAGE, **_LOADED}),
-    "clean_global": by_quarter({**_GLOBAL_ORDER, **_LINEAGE, **_LOADED}),
+    "source_local": by_quarter({**ARRIVAL, **_LOCAL_ORDER, **_LOADED}, watermark="order_dt", defaults=_NO_ARRIVAL),
+    "source_global": by_quarter({**ARRIVAL, **_GLOBAL_ORDER, **_LOADED}, watermark="order_dt", defaults=_NO_ARRIVAL),
+    "clean_local": by_quarter({**_LOCAL_ORDER, **_LINEAGE, **_LOADED}, watermark="order_dt"),
+    "clean_global": by_quarter({**_GLOBAL_ORDER, **_LINEAGE, **_LOADED}, watermark="order_dt"),
     "core_geo": Layout(_GEO, "geo_id"),
     "core_supplier": Layout(
         {"supplier_id": "bigint", "supplier_src_id": "string", **_SUPPLIER, **_UPDATED},
@@ -170,23 +183,22 @@ LAYOUTS: dict[str, Layout] = {
         defaults=dict.fromkeys(_BRANCH, UNKNOWN),
     ),
     "core_product": Layout(
-        {"product_id": "bigint", "product_src_id": "bigint", **_PRODUCT, **_VALIDITY, **_UPDATED},
-        "product_id",
-        defaults={"product_name": UNKNOWN, "end_dt": HIGH_DATE, "is_active": "Y"},
+        _PRODUCT_VERSION, "product_id", defaults={"product_name": UNKNOWN, "end_dt": HIGH_DATE, "is_active": "Y"}
     ),
+    "core_product_compacted": Layout({**_PRODUCT_VERSION, "merged_versions": "bigint"}),
     "core_time": Layout(_TIME, "time_id"),
     "core_fact": by_quarter(
-        {"transaction_id": "bigint", **_FACT}, surrogate_key="transaction_id", load_time="insert_dt"
+        {"transaction_id": "bigint", **_FACT}, surrogate_key="transaction_id", watermark="insert_dt"
     ),
     "core_recent_fact": Layout(_FACT),
     "core_quarters": Layout(_QUARTERS),
-    "mart_geo": Layout(_GEO, "geo_id"),
-    "mart_supplier": Layout({"supplier_id": "bigint", **_SUPPLIER, **_LOADED}, "supplier_id"),
-    "mart_buyer": Layout({"buyer_id": "bigint", **_BUYER, **_LOADED}, "buyer_id"),
-    "mart_branch": Layout({"branch_id": "bigint", **_BRANCH, **_LOADED}, "branch_id"),
-    "mart_product": Layout({"product_id": "bigint", **_PRODUCT, **_LOADED}, "product_id"),
-    "mart_time": Layout(_TIME, "time_id"),
-    "mart_fact": by_quarter({"fact_id": "bigint", **_FACT}, surrogate_key="fact_id", load_time="insert_dt"),
+    "mart_geo": Layout(_GEO),
+    "mart_supplier": Layout({"supplier_id": "bigint", **_SUPPLIER, **_LOADED}),
+    "mart_buyer": Layout({"buyer_id": "bigint", **_BUYER, **_LOADED}),
+    "mart_branch": Layout({"branch_id": "bigint", **_BRANCH, **_LOADED}),
+    "mart_product": Layout({"product_id": "bigint", **_PRODUCT, **_LOADED}),
+    "mart_time": Layout(_TIME),
+    "mart_fact": by_quarter({"fact_id": "bigint", **_FACT}, surrogate_key="fact_id", watermark="insert_dt"),
     "mart_recent_fact": Layout(
         {**without(_FACT, "insert_dt", *_LINEAGE, "source_id"), **_LOADED, **_LINEAGE, "source_id": "string"}
     ),
@@ -205,7 +217,9 @@ LAYOUTS: dict[str, Layout] = {
     "rejected_source_global": _quarantine({**ARRIVAL, **_GLOBAL_ORDER}, defaults=_NO_ARRIVAL),
     "rejected_clean_local": _quarantine(_LOCAL_ORDER),
     "rejected_clean_global": _quarantine(_GLOBAL_ORDER),
-    "rejected_core_fact": _quarantine({"source_entity": "string", **sales_columns("country", "city")}),
+    "rejected_core_fact": _quarantine(
+        {"source_entity": "string", **without(sales_columns("country", "city"), "product_category", "supplier_rating")}
+    ),
     "rejected_mart_product": _quarantine({"product_id": "bigint", **_PRODUCT}),
     "rejected_mart_fact": _quarantine({"transaction_id": "bigint", **without(_FACT, "insert_dt")}),
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -57,6 +57,11 @@ class Feed:
     def clean_table(self) -> str:
         return f"clean_{self.name}"
 
+    @property
+    def core_watermark(self) -> str:
+        """The load-log row that says how far the core has read this feed's clean table."""
+        return f"core_from_{self.name}"
+
 
 LOCAL = Feed("local", ("location", "state"), ("location", "state"), has_shipping=False)
 GLOBAL = Feed("global", ("country", "region"), ("country", "city"), has_shipping=True)
@@ -130,11 +135,10 @@ def latest_orders_of(feeds: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
     return {feed: latest_orders(lines) for feed, lines in feeds.items()}
 
 
-def delivery_days(lines: DataFrame) -> list[date]:
-    """The days on which lines arrived, ascending; the calendar bounds the list."""
-    return sorted(day for (day,) in lines.select("delivered_on").distinct().collect())
-
-
-def delivered(lines: DataFrame, first: date, last: date | None = None) -> DataFrame:
-    """The lines of one delivery, or of all from ``first`` through ``last``."""
-    return lines.where(f"delivered_on BETWEEN DATE'{first}' AND DATE'{last or first}'")
+def deliveries_by_day(feeds: Mapping[Feed, DataFrame]) -> Iterator[tuple[date, dict[Feed, DataFrame]]]:
+    """Each day on which lines arrived, ascending, with the feeds that delivered. The calendar bounds the days."""
+    arrivals = union_all(lines.selectExpr("delivered_on", sql_literal(feed.name) + " AS feed") for feed, lines in feeds.items())
+    arrived = {tuple(row) for row in arrivals.distinct().collect()}
+    for day in sorted({day for day, _ in arrived}):
+        on_day = f"delivered_on = {sql_literal(day)}"
+        yield day, {feed: lines.where(on_day) for feed, lines in feeds.items() if (day, feed.name) in arrived}

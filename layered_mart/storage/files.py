@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+BeforePublish = Callable[[dict], None]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published an entry first."""
@@ -20,7 +22,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_type(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
@@ -33,6 +35,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._child(".")))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._child("."))
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -51,6 +56,10 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another process")
 
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def remove(self, name: str) -> None:
         self._files.delete(self._child(name), True)
 
@@ -58,12 +67,12 @@ class Folder:
 class Journal:
     """JSON entries numbered from 1 without gaps, one file each, which Spark can read as a table.
 
-    ``before_append`` is called with the journal's path just before an entry becomes visible.
+    ``before_publish`` sees every entry just before it becomes visible, and can stop it by raising.
     """
 
-    def __init__(self, spark: SparkSession, path: str, before_append: Callable[[str], None] | None = None):
+    def __init__(self, spark: SparkSession, path: str, before_publish: BeforePublish | None = None):
         self._folder = Folder(spark, path)
-        self._before_append = before_append
+        self._before_publish = before_publish
         self._lock = threading.RLock()
         self._number, self._entry = 0, None
 
@@ -90,8 +99,8 @@ class Journal:
 
     def append(self, entry: dict, after: int | None = None) -> int:
         """Add an entry and return its number. With ``after``, fail unless it directly follows that one."""
-        if self._before_append:
-            self._before_append(self.path)
+        if self._before_publish:
+            self._before_publish(entry)
         with self._lock:
             number = (self.latest()[0] if after is None else after) + 1
             text = json.dumps({**entry, "entry_no": number}, default=lambda moment: moment.isoformat())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="layered-mart-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away with it."""
+    return tempfile.TemporaryDirectory(prefix="layered-mart-", ignore_cleanup_errors=True)
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
@@ -32,10 +38,13 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
 
 
 def observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` also compute aggregates, which saves a pass over the data."""
+    """Have the next action on ``rows`` also compute aggregates, which saves a pass over the data.
+
+    Nothing may be shuffled after this: only in a job's last stage is a retried task counted once.
+    """
     observation = Observation()
-    figures = {"row_count": F.count(F.lit(1)), **figures}
-    return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+    named = (figure.alias(name) for name, figure in figures.items())
+    return rows.observe(observation, F.expr("count(1) AS row_count"), *named), observation
 
 
 @dataclass(frozen=True)
@@ -51,23 +60,19 @@ class Staged:
 
 
 class Scratch:
-    """A fresh folder for intermediate results.
-
-    Used in a ``with`` block, it is removed at the end. Otherwise it stays, because a lazy
-    result still reads from it.
-    """
+    """A fresh folder for intermediate results, which is removed at the end of its ``with`` block."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._parent, self._name = shared_folder(spark), f"scratch-{uuid.uuid4().hex}"
-        self._used = False
+        self._spark, self._name = spark, f"scratch-{uuid.uuid4().hex}"
+        self._parent: str | None = None
 
     def stage(self, rows: DataFrame, **figures: Column) -> Staged:
         """Compute ``rows`` once for several readers. The result has no lineage and a known size."""
-        self._used = True
+        self._parent = self._parent or shared_folder(self._spark)
         path = f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
         rows, observation = observed(rows, figures)
-        rows.write.parquet(path)
+        # Dictionaries cost more to build than they save in a file that is read once or twice.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         staged = Staged(self._spark.read.schema(rows.schema).parquet(path), observation.get)
         return staged if staged.count else Staged(staged.rows.limit(0), staged.figures)
 
@@ -75,5 +80,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        if self._used:
+        if self._parent:
             Folder(self._spark, self._parent).remove(self._name)
+
+
+def materialize(rows: DataFrame, **figures: Column) -> Staged:
+    """Stage rows in a folder that stays, like a checkpoint, because a lazy result will still read from it."""
+    return Scratch(rows.sparkSession).stage(rows, **figures)

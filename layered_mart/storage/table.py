@@ -1,67 +1,69 @@
 """A Parquet table whose changes become visible all at once.
 
-Plain Parquet cannot be merged into, and overwriting a folder exposes half-written data. So every
-write goes to a new folder, and then one small version file names the folders that make up the
-table. A write that stops before that is never seen, and a DataFrame keeps showing the version
-it was read from.
+Plain Parquet cannot be merged into, and overwriting a folder exposes half-written data. So Spark
+writes every change to a new folder, and then one small version file names the folders that make
+up the table. A write that stops before that is never seen, and a DataFrame keeps showing the
+version it was read from.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layered_mart.functions.dates import quarter_of, quarter_start, timestamp_literal
+from layered_mart.functions.dates import quarter_of, quarter_start
 from layered_mart.functions.values import sql_literal
-from layered_mart.schemas import ORDER_QUARTER, RUN_LABEL, Columns, Layout, ddl
-from layered_mart.storage.files import Folder, Journal
+from layered_mart.schemas import ORDER_QUARTER, Columns, Layout, ddl
+from layered_mart.storage.files import BeforePublish, Journal
 from layered_mart.storage.scratch import observed
 
+# Every stored row says what the write that stored it did to it.
 ACTION = "action"
 COUNTED_ACTIONS = ("inserted", "updated", "unchanged", "moved", "closed", "overwritten", "touched")
 
-# The partition columns that are computed on writing: their type and their expression.
-_DERIVED_PARTITIONS = {
-    ORDER_QUARTER: ("date", "trunc(order_dt, 'quarter')"),
-    RUN_LABEL: ("string", "translate(CAST(run_time AS STRING), ' :', '_')"),
-}
-
+# A writer's name and a rising number, such as a stream and its batch. A marked write happens only once.
 Mark = tuple[str, int]
 
 
-@dataclass(frozen=True)
-class _Write:
-    """What is left of one write. The highest values are exact until a partition of it is replaced."""
+class _Part(NamedTuple):
+    """One folder of Parquet files, with the highest watermark value of the write that made it."""
 
     version: int
     folder: str
-    partitions: list[str] | None
-    highest_key: int | None
-    latest_load: str | None
-    whole: bool = True
+    quarter: str | None
+    watermark: str | None
 
-    @property
-    def latest_load_time(self) -> datetime:
-        return datetime.fromisoformat(self.latest_load) if self.latest_load else datetime.min
+
+@dataclass(frozen=True)
+class _Content:
+    version: int = 0
+    parts: list[_Part] = field(default_factory=list)
+    highest_key: int | None = 0
+    marks: dict[str, int] = field(default_factory=dict)
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that lets the optimiser drop the joins and unions that read it."""
-    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns.items())} LIMIT 0")
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
+def quarters_of(day: str = "order_dt") -> Column:
+    """An aggregate that names the quarter partitions of the rows; the calendar bounds its size."""
+    return F.collect_set(quarter_of(day)).cast("array<string>")
 
 
 class Table:
     """One stored table. It expects a single writer at a time and any number of readers."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, before_publish: Callable[[str], None] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, before_publish: BeforePublish | None = None):
         self.spark, self.path, self.layout = spark, path, layout
         self._versions = Journal(spark, f"{path}/versions", before_publish)
 
@@ -72,210 +74,167 @@ class Table:
     @property
     def version(self) -> int:
         """Number of changes so far."""
-        return self._state()[0]
+        return self._content().version
 
     def is_empty(self) -> bool:
-        return not self._state()[1]
-
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, in order."""
-        return _partitions_of(self._state()[1])
+        return not self._content().parts
 
     def has_mark(self, mark: Mark | None) -> bool:
-        """Whether a write with this mark, or a later one of the same name, was published."""
-        return mark is not None and self._state()[2].get(mark[0], -1) >= mark[1]
+        """Whether a write with this mark, or a later one of the same writer, was published."""
+        return mark is not None and mark[0] in (marks := self._content().marks) and marks[mark[0]] >= mark[1]
+
+    def watermark(self) -> date | datetime | None:
+        """The highest value that was written to the layout's watermark column. No data is read for it."""
+        text = max(filter(None, (part.watermark for part in self._content().parts)), default=None)
+        kind = date if self.layout.columns[self.layout.watermark] == "date" else datetime
+        return text and kind.fromisoformat(text)
+
+    def quarters(self, since: date | datetime | None = None) -> list[str]:
+        """First days of the quarters that hold rows; with ``since``, of those that ``read`` would open."""
+        return sorted({part.quarter for part in self._parts(since=since)})
+
+    def folders(self) -> list[str]:
+        """Where the current rows lie."""
+        return [self._path_of(part) for part in self._content().parts]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some partitions; other folders are not even listed."""
-        return self._read(self._state()[1], partitions)
+    def read(self, quarters: Collection[str] | None = None, since: date | datetime | None = None) -> DataFrame:
+        """The current rows: all, those of some quarters, or those with a watermark value at or after ``since``.
 
-    def read_dated(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        Folders that cannot hold such rows are not even listed.
+        """
+        rows = self._read(self._parts(quarters, since))
+        return rows.where(f"{self.layout.watermark} >= {sql_literal(since)}") if since else rows
+
+    def read_dated(self, first: date, last: date = date.max) -> DataFrame:
         """Sales with ``order_dt`` from ``first`` through ``last``, read from the quarters in that range only."""
-        first, last = first or date.min, last or date.max
-        quarters = [name for name in self.partitions() if quarter_start(first) <= date.fromisoformat(name) <= last]
-        rows = self.read(quarters)
-        if first > date.min:
-            rows = rows.where(f"order_dt >= DATE'{first}'")
-        return rows.where(f"order_dt <= DATE'{last}'") if last < date.max else rows
-
-    def read_actions(self, since_version: int) -> DataFrame:
-        """The current rows with ``action``: what the writes after that version did to each, else 'kept'."""
-        writes = self._state()[1]
-        written = self._read([write for write in writes if write.version > since_version], with_action=True)
-        older = self._read([write for write in writes if write.version <= since_version])
-        return written.unionByName(older.withColumn(ACTION, F.lit("kept")))
-
-    def next_key(self, ignoring: Collection[str] = ()) -> int:
-        """A surrogate key above all that are in use outside the ``ignoring`` partitions."""
-        return 1 + max([0, *(write.highest_key or 0 for write in _without(self._state()[1], ignoring))])
-
-    def latest_load_time(self) -> datetime | None:
-        """The highest load time. Only writes that have lost a partition since need to be read for it."""
-        writes = self._state()[1]
-        latest = max([datetime.min, *(write.latest_load_time for write in writes if write.whole)])
-        unsure = [write for write in writes if write.latest_load_time > latest]
-        if unsure:
-            latest = max(latest, self._read(unsure).agg(F.max(self.layout.load_time)).first()[0] or latest)
-        return None if latest == datetime.min else latest
-
-    def loaded_since(self, moment: datetime) -> tuple[DataFrame, list[str]]:
-        """Rows loaded at or after ``moment``, and the partitions they can be in. Older writes are skipped."""
-        writes = [write for write in self._state()[1] if write.latest_load_time >= moment]
-        rows = self._read(writes).where(F.col(self.layout.load_time) >= timestamp_literal(moment))
-        return rows, _partitions_of(writes)
-
-    def write(
-        self, rows: DataFrame, replacing: Collection[str] = (), *, mark: Mark | None = None, clustered: bool = False
-    ) -> Counter[str]:
-        """Add rows, dropping the ``replacing`` partitions in the same change; return row counts by action.
+        quarters = [name for name in self.quarters() if str(quarter_start(first)) <= name <= str(last)]
+        return self.read(quarters).where(f"order_dt BETWEEN {sql_literal(first)} AND {sql_literal(last)}")
+
+    def written_after(self, version: int) -> DataFrame:
+        """The current rows that were stored after that version, with their ``action``."""
+        return self._read([part for part in self._content().parts if part.version > version], with_action=True)
+
+    def read_actions(self, version: int) -> DataFrame:
+        """All current rows with ``action``: what the writes after that version did to each, else 'kept'."""
+        older = self._read([part for part in self._content().parts if part.version <= version])
+        return self.written_after(version).unionByName(older.withColumn(ACTION, F.lit("kept")))
+
+    def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """Select the table's columns and ``action`` by name, taking defaults for those that ``rows`` leaves out."""
+        defaults = {self.layout.surrogate_key: None, ACTION: "inserted", **self.layout.defaults}
+        values = {name: sql_literal(value) for name, value in defaults.items()} | {name: name for name in rows.columns}
+        columns = {**self.layout.columns, ACTION: "string"}
+        if absent := [name for name in columns if name not in values]:
+            raise ValueError(f"rows for {self.path} lack {', '.join(absent)}")
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in columns.items()))
+
+    def append(self, rows: DataFrame, *, mark: Mark | None = None, clustered: bool = False) -> Counter[str]:
+        """Add rows and return their counts by action; rows without an ``action`` count as 'inserted'.
 
-        Rows count as 'inserted' unless they have an ``action`` column. A write with a ``mark`` happens
-        once, however often it is repeated. ``clustered`` says that the rows already come in date order,
-        which saves the shuffle that otherwise keeps the files few and large.
+        ``clustered`` says that each task already holds rows of few quarters, which saves the shuffle
+        that otherwise keeps the files few and large.
         """
-        return self._change(rows, lambda writes: _without(writes, replacing), mark, clustered)
+        return self._change(rows, lambda part: True, mark, clustered)
+
+    def replace_quarters(
+        self, rows: DataFrame, quarters: Collection[str], *, mark: Mark | None = None, clustered: bool = False
+    ) -> Counter[str]:
+        """Drop some quarters and add ``rows``, which may fall in any quarter, in one change."""
+        return self._change(rows, lambda part: part.quarter not in quarters, mark, clustered)
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None) -> Counter[str]:
         """Swap the whole content for ``rows``, which may be derived from the table itself."""
-        return self._change(rows, lambda writes: [], mark, clustered=False)
+        return self._change(rows, lambda part: False, mark)
 
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the table's content. It is only ever read.
 
-        An unpartitioned table uses the files where they lie; a partitioned one has to lay them out.
+        A dimension uses the files where they lie; a table of sales is copied into its quarters.
         """
-        rows = self.spark.read.schema(ddl(self.layout.columns)).parquet(path)
-        if self.layout.partition_by:
-            self.replace(rows)
-            return
-        figures = rows.agg(*(figure.alias(name) for name, figure in self._highest_values().items())).first()
-        version, _, marks = self._state()
-        self._publish(version, [_Write(version + 1, path, None, **figures.asDict())], marks)
-
-    def unused_folders(self, kept_versions: int = 1) -> list[str]:
-        """Data folders that none of the latest versions needs, for a retention job to delete between loads."""
-        newest = self.version
-        entries = [self._versions.entry(number) for number in range(newest, max(newest - kept_versions, 0), -1)]
-        needed = {path for entry in entries for write in entry["writes"] for path in self._paths(_Write(**write))}
-        unused = []
-        for name in Folder(self.spark, self.path).names():
-            folder = f"{self.path}/{name}"
-            if not name.startswith("write=") or folder in needed:
-                continue
-            if any(path.startswith(f"{folder}/") for path in needed):
-                parts = (f"{folder}/{part}" for part in Folder(self.spark, folder).names() if "=" in part)
-                unused.extend(part for part in parts if part not in needed)
-            else:
-                unused.append(folder)
-        return unused
-
-    def _state(self) -> tuple[int, list[_Write], dict[str, int]]:
+        if self.layout.by_quarter or self.layout.watermark:
+            self.replace(self.spark.read.schema(ddl(self.layout.columns)).parquet(path))
+        else:
+            before = self._content()
+            self._publish(before, [_Part(before.version + 1, path, None, None)], highest_key=None)
+
+    def _content(self) -> _Content:
         version, entry = self._versions.latest()
-        return (version, [_Write(**write) for write in entry["writes"]], entry["marks"]) if entry else (0, [], {})
-
-    def _stored_columns(self, with_action: bool) -> dict[str, str]:
-        columns = dict(self.layout.columns)
-        if self.layout.partition_by in _DERIVED_PARTITIONS:
-            columns[self.layout.partition_by] = _DERIVED_PARTITIONS[self.layout.partition_by][0]
-        return {**columns, ACTION: "string"} if with_action else columns
-
-    def _paths(self, write: _Write, wanted: Collection[str] | None = None) -> list[str]:
-        folder = f"{self.path}/{write.folder}" if write.folder.startswith("write=") else write.folder
-        if write.partitions is None:
-            return [folder]
-        names = (name for name in write.partitions if wanted is None or name in wanted)
-        return [f"{folder}/{self.layout.partition_by}={name}" for name in names]
-
-    def _read(
-        self, writes: list[_Write], partitions: Iterable[str] | None = None, with_action: bool = False
-    ) -> DataFrame:
-        columns = self._stored_columns(with_action)
-        wanted = None if partitions is None else set(partitions)
-        paths = [path for write in writes for path in self._paths(write, wanted)]
-        if not paths:
+        if entry is None:
+            return _Content()
+        return _Content(version, [_Part(*part) for part in entry["parts"]], entry["highest_key"], entry["marks"])
+
+    def _parts(self, quarters: Collection[str] | None = None, since: date | datetime | None = None) -> list[_Part]:
+        return [
+            part
+            for part in self._content().parts
+            if (quarters is None or part.quarter in quarters)
+            and (since is None or (part.watermark or "") >= since.isoformat())
+        ]
+
+    def _path_of(self, part: _Part) -> str:
+        return f"{self.path}/{part.folder}" if part.folder.startswith("write=") else part.folder
+
+    def _read(self, parts: list[_Part], with_action: bool = False) -> DataFrame:
+        columns = {
+            **self.layout.columns,
+            **({ORDER_QUARTER: "date"} if self.layout.by_quarter else {}),
+            **({ACTION: "string"} if with_action else {}),
+        }
+        if not parts:
             return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns))
-        if not self.layout.partition_by:
+        reader, paths = self.spark.read.schema(ddl(columns)), map(self._path_of, parts)
+        if not self.layout.by_quarter:
             return reader.parquet(*paths)
         return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Select the table's columns by name, taking defaults for those that ``rows`` leaves out."""
-        given, defaults = set(rows.columns), {**self.layout.defaults, ACTION: "inserted"}
-        columns = {**self.layout.columns, ACTION: "string"}
-        if absent := [name for name in columns if name not in given and name not in defaults]:
-            raise ValueError(f"rows for {self.path} lack {', '.join(absent)}")
-        rows = rows.selectExpr(
-            *(
-                f"CAST({name if name in given else sql_literal(defaults[name])} AS {kind}) AS {name}"
-                for name, kind in columns.items()
-            )
-        )
-        partition = self.layout.partition_by
-        if partition in _DERIVED_PARTITIONS:
-            return rows.withColumn(partition, F.expr(_DERIVED_PARTITIONS[partition][1]))
-        return rows
-
-    def _highest_values(self) -> dict[str, Column]:
-        return {
-            "highest_key": F.expr(f"CAST(max({self.layout.surrogate_key or 'NULL'}) AS BIGINT)"),
-            "latest_load": F.expr(f"CAST(max({self.layout.load_time or 'NULL'}) AS STRING)"),
-        }
-
     def _change(
-        self, rows: DataFrame, surviving: Callable[[list[_Write]], list[_Write]], mark: Mark | None, clustered: bool
+        self, rows: DataFrame, stays: Callable[[_Part], bool], mark: Mark | None, clustered: bool = False
     ) -> Counter[str]:
         if self.has_mark(mark):
             return Counter()
-        version, writes, marks = self._state()
-        written, counts = self._write_folder(self._conform(rows), version + 1, clustered)
-        updated = surviving(writes) + written
-        if updated != writes or mark:
-            self._publish(version, updated, {**marks, **dict([mark] if mark else [])})
-        return counts
-
-    def _write_folder(self, rows: DataFrame, version: int, clustered: bool) -> tuple[list[_Write], Counter[str]]:
-        partition = self.layout.partition_by
-        figures = {action: F.expr(f"count_if({ACTION} = '{action}')") for action in COUNTED_ACTIONS}
-        figures.update(self._highest_values())
-        if partition:
-            figures["partitions"] = F.expr(f"CAST(collect_set({partition}) AS ARRAY<STRING>)")
-            figures["unplaced"] = F.expr(f"count_if({partition} IS NULL)")
-            # Rebalancing splits a large partition over many tasks and packs small ones together.
-            rows = rows if clustered else rows.hint("rebalance", partition)
-        # Observed in the last stage, where a retried task is counted only once.
+        before = self._content()
+        highest_key = self._highest_key(before)
+        folder = f"write={before.version + 1:06d}_{uuid.uuid4().hex[:12]}"
+        seen = self._write(self.with_defaults(rows), f"{self.path}/{folder}", highest_key + 1, clustered)
+        watermark = seen["watermark"] and seen["watermark"].isoformat()
+        if self.layout.by_quarter:
+            folders = {quarter: f"{folder}/{ORDER_QUARTER}={quarter}" for quarter in sorted(seen["quarters"])}
+        else:
+            folders = {None: folder} if seen["row_count"] else {}
+        parts = [part for part in before.parts if stays(part)]
+        parts += [_Part(before.version + 1, path, quarter, watermark) for quarter, path in folders.items()]
+        if parts != before.parts or mark:
+            self._publish(before, parts, max(highest_key, seen["highest_key"] or 0), mark)
+        return Counter(dict(zip(COUNTED_ACTIONS, seen["actions"])))
+
+    def _highest_key(self, content: _Content) -> int:
+        """The highest key that was ever used, so that the key of a removed row is not given out again."""
+        if content.highest_key is not None or not self.layout.surrogate_key:
+            return content.highest_key or 0
+        return max(self._read(content.parts).agg(F.max(self.layout.surrogate_key)).first()[0] or 0, 0)
+
+    def _write(self, rows: DataFrame, path: str, first_key: int, clustered: bool) -> dict:
+        """Write the rows with one Spark job, and return what the version file must know about them."""
+        key = self.layout.surrogate_key
+        counts = ", ".join(f"count_if({ACTION} = '{action}')" for action in COUNTED_ACTIONS)
+        figures = {
+            "actions": F.expr(f"array({counts})"),
+            "highest_key": F.expr(f"max({key or 0})"),
+            "watermark": F.expr(f"max({self.layout.watermark or 'CAST(NULL AS DATE)'})"),
+        }
+        if self.layout.by_quarter:
+            figures["quarters"] = F.expr(f"CAST(collect_set({ORDER_QUARTER}) AS ARRAY<STRING>)")
+            rows = rows.withColumn(ORDER_QUARTER, F.coalesce(quarter_of(), F.raise_error("a sale has no order_dt")))
+            # Rebalancing splits a large quarter over many tasks and packs small ones together.
+            rows = rows if clustered else rows.hint("rebalance", ORDER_QUARTER)
+        if key:
+            # Each task numbers its rows in a range of its own. As this happens in the stage that
+            # writes them, a retried task replaces all of its keys together with its files.
+            rows = rows.withColumn(key, F.expr(f"coalesce({key}, {first_key}L + monotonically_increasing_id())"))
         rows, observation = observed(rows, figures)
-        if partition == ORDER_QUARTER:
-            rows = rows.sortWithinPartitions(ORDER_QUARTER, "order_dt")
-        folder = f"write={version:06d}_{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
-        seen = observation.get
-        if seen.get("unplaced"):
-            raise ValueError(f"{seen['unplaced']} rows for {self.path} have no {partition}")
-        partitions = sorted(seen["partitions"]) if partition else None
-        written = _Write(version, folder, partitions, seen["highest_key"], seen["latest_load"])
-        return [written] if seen["row_count"] else [], Counter({action: seen[action] for action in COUNTED_ACTIONS})
-
-    def _publish(self, after: int, writes: list[_Write], marks: dict[str, int]) -> None:
-        self._versions.append({"writes": [asdict(write) for write in writes], "marks": marks}, after)
-
-
-def quarters_of(day: str = "order_dt", where: Column | None = None) -> Column:
-    """An aggregate that names the quarter partitions of the rows; the calendar bounds its size."""
-    quarter = quarter_of(day) if where is None else F.when(where, quarter_of(day))
-    return F.collect_set(quarter).cast("array<string>")
-
-
-def _partitions_of(writes: list[_Write]) -> list[str]:
-    return sorted({name for write in writes for name in write.partitions or ()})
-
+        rows.write.parquet(path, partitionBy=ORDER_QUARTER if self.layout.by_quarter else None)
+        return observation.get
 
-def _without(writes: list[_Write], partitions: Collection[str]) -> list[_Write]:
-    dropped, remaining = set(partitions), []
-    for write in writes:
-        kept = [name for name in write.partitions or () if name not in dropped]
-        if write.partitions is None or kept == write.partitions:
-            remaining.append(write)
-        elif kept:
-            remaining.append(replace(write, partitions=kept, whole=False))
-    return remaining
+    def _publish(self, before: _Content, parts: list[_Part], highest_key: int | None, mark: Mark | None = None) -> None:
+        marks = {**before.marks, **dict([mark] if mark else [])}
+        self._versions.append({"parts": parts, "highest_key": highest_key, "marks": marks}, before.version)
