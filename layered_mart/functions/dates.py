@@ -27,6 +27,16 @@ def quarter_of(day: str = "order_dt") -> Column:
     return F.trunc(day, "quarter")
 
 
+def quarters_of(day: str = "order_dt") -> Column:
+    """An aggregate that lists the quarters of some rows by their first days; the calendar bounds its size."""
+    return F.collect_set(quarter_of(day)).cast("array<string>")
+
+
+def quarters_in(sales: DataFrame) -> list[str]:
+    """The quarter partitions into which the sales fall."""
+    return sales.agg(quarters_of()).first()[0]
+
+
 def months_from(first: Column | str, last: Column | str) -> Column:
     """Number of calendar months from the month of ``first`` to that of ``last``."""
     return (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)

@@ -23,8 +23,8 @@ def sql_literal(value: str | int | date | datetime | None) -> str:
     return f"'{escaped}'"
 
 
-def literal(value: date | datetime | None) -> Column:
-    """A date or time as a column. Unlike ``F.lit``, it involves no time zone and takes years before 1000."""
+def literal(value: str | int | date | datetime | None) -> Column:
+    """A value as a column. Unlike ``F.lit``, it involves no time zone and takes years before 1000."""
     return F.expr(sql_literal(value))
 
 
@@ -57,6 +57,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def totals_of(*amounts: str) -> list[Column]:
+    """The ``total`` of each amount, under its own name."""
+    return [total(name).alias(name) for name in amounts]
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """Unrounded quotient; null where the divisor is zero."""
     as_double = [(F.col(value) if isinstance(value, str) else value).cast("double") for value in (part, whole)]

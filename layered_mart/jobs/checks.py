@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layered_mart.jobs.context import CORE_DIMENSIONS
 from layered_mart.quality import constraints, facts, feeds, history, runs, suppliers
-from layered_mart.schemas import FACT_KEY
+from layered_mart.schemas import CORE_DIMENSIONS, FACT_KEY
 from layered_mart.sources.archive import Archive
 from layered_mart.sources.feeds import GLOBAL, LOCAL, conform, latest_orders_of
 
@@ -53,6 +52,11 @@ def check_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.duplicate_keys(Archive(spark, data_dir).table("mart_fact"), FACT_KEY)
 
 
+def check_redated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that the core holds under several dates, and the revenue that is therefore counted twice."""
+    return facts.redated_orders(Archive(spark, data_dir).table("core_fact"))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in both fact tables and in the product history that point to no dimension row."""
     archive = Archive(spark, data_dir)
@@ -62,8 +66,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unique, not-null, length and range rule of the standing tables, the rows that break it."""
-    archive = Archive(spark, data_dir)
-    return constraints.constraint_report({name: archive.table(name) for name in (*CORE_DIMENSIONS, "core_fact", "mart_fact")})
+    archive, names = Archive(spark, data_dir), (*CORE_DIMENSIONS, "core_fact", "mart_fact")
+    return constraints.constraint_report({name: archive.table(name) for name in names})
 
 
 def check_facts_missing_in_mart(spark: SparkSession, data_dir: str) -> DataFrame:

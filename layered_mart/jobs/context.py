@@ -8,16 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from layered_mart.plans.warehouse import Run, Warehouse
-from layered_mart.schemas import DIMENSIONS
+from layered_mart.schemas import CORE_DIMENSIONS, MART_DIMENSIONS
 from layered_mart.sources.archive import Archive
 from layered_mart.storage.scratch import new_shared_path
 
 # A fixed run time makes a job's result reproducible. The plans take any time through their run.
 RUN_TIME = datetime(2025, 1, 1)
 
-CORE_DIMENSIONS = tuple(f"core_{name}" for name in DIMENSIONS)
-MART_DIMENSIONS = tuple(f"mart_{name}" for name in DIMENSIONS)
-
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_shared_path(spark, "warehouse"))

@@ -7,16 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layered_mart.functions.dates import quarters_of
 from layered_mart.functions.values import all_present
-from layered_mart.jobs.context import CORE_DIMENSIONS, run_on, table_after, with_is_new
+from layered_mart.jobs.context import run_on, table_after, with_is_new
 from layered_mart.operators.keys import dense_keys
 from layered_mart.operators.lookup import lacking
 from layered_mart.plans import core_dimensions, products
 from layered_mart.plans.core_facts import FIRST_MEMBER_FALLBACK, LOSSLESS, FactRules, load_core_facts
 from layered_mart.plans.quarters import record_quarters, rows_per_quarter
-from layered_mart.plans.recent import refresh_recent_facts
+from layered_mart.plans.recent import refresh_recent_facts, refresh_recent_facts_from
 from layered_mart.plans.warehouse import Run
-from layered_mart.schemas import AMOUNTS, DIMENSION_KEYS, FACT_KEY, PRODUCT_STATE, SUPPLIER
+from layered_mart.schemas import AMOUNTS, CORE_DIMENSIONS, DIMENSION_KEYS, FACT_KEY, PRODUCT_STATE, SUPPLIER
 from layered_mart.sources.archive import Archive
 from layered_mart.sources.feeds import ORDER_IDENTITY, conform, dimension_input, latest_orders_of
 from layered_mart.storage.scratch import materialize
@@ -104,8 +105,8 @@ def core_quarter_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the quarters that the delivered dates span, and return them with each feed's row count."""
     archive = Archive(spark, data_dir)
     run, feeds = run_on(archive), {f"{feed.name}_rows": lines for feed, lines in archive.feeds().items()}
-    counts = materialize(rows_per_quarter(feeds), first=F.min("from_dt"), last=F.max("from_dt"))
-    record_quarters(run, "core", counts.figures["first"], counts.figures["last"])
+    counts = materialize(rows_per_quarter(feeds), quarters=quarters_of("from_dt"))
+    record_quarters(run, "core", counts.figures["quarters"])
     quarters = run.table("core_quarters").read()
     return quarters.join(counts.rows, "from_dt", "left").fillna(0).select(*quarters.columns, *feeds)
 
@@ -127,13 +128,15 @@ def core_fact_load_unknown_members(spark: SparkSession, data_dir: str) -> DataFr
 def _added_facts(archive: Archive, orders: DataFrame, rules: FactRules) -> DataFrame:
     run = run_on(archive, *CORE_DIMENSIONS, "core_fact")
     facts = table_after(run, "core_fact", load_core_facts, orders, rules)
-    return facts.where("action = 'inserted'").select(*run.table("core_fact").columns)
+    refresh_recent_facts(run, "core")
+    return facts.where("action = 'inserted'").drop("action")
 
 
 def core_recent_facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and return the core facts that were loaded within 24 hours of the latest load."""
-    run = run_on(Archive(spark, data_dir), "core_fact")
-    refresh_recent_facts(run, "core")
+    archive = Archive(spark, data_dir)
+    run = run_on(archive)
+    refresh_recent_facts_from(run, "core", archive.table("core_fact"))
     return run.warehouse.read("core_recent_fact")
 
 

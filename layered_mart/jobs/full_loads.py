@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import midnight
 from layered_mart.functions.values import row_count
-from layered_mart.jobs.context import CORE_DIMENSIONS, MART_DIMENSIONS, RUN_TIME, new_warehouse, run_on
+from layered_mart.jobs.context import RUN_TIME, new_warehouse, run_on
 from layered_mart.operators.lookup import Lookup, lookup_all
-from layered_mart.plans.full_load import load_csv_lines, load_warehouse, replay_deliveries
+from layered_mart.plans.full_load import LoadRules, correcting_rules, load_csv_lines, load_warehouse, replay_deliveries
 from layered_mart.plans.recovery import restart_drill
 from layered_mart.plans.warehouse import Warehouse
-from layered_mart.schemas import AMOUNTS, FACT_KEY, SUPPLIER
+from layered_mart.quality.warehouse import quarantine_summary
+from layered_mart.schemas import AMOUNTS, CORE_DIMENSIONS, FACT_KEY, MART_DIMENSIONS, SUPPLIER
 from layered_mart.sources.archive import Archive
 from layered_mart.sources.feeds import FEEDS, union_all
 from layered_mart.storage.scratch import new_shared_path
@@ -36,13 +37,32 @@ def full_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("insert_dt")
 
 
+def full_warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from both feeds as one delivery; return how many rows each set aside, and why."""
+    archive = Archive(spark, data_dir)
+    run = run_on(archive)
+    load_warehouse(run, archive.feeds())
+    return quarantine_summary(run.warehouse)
+
+
 def full_warehouse_incremental_load(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
     """Load the deliveries before ``split`` and then the rest; return the mart facts with the run that added each."""
-    feeds, warehouse = Archive(spark, data_dir).feeds(), new_warehouse(spark)
+    return _load_in_two_runs(Archive(spark, data_dir), split, LoadRules())
+
+
+def full_warehouse_load_with_corrections(
+    spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1), lookback_days: int = 45
+) -> DataFrame:
+    """Load in two runs, letting late and amended orders through; return the mart facts with their latest run."""
+    return _load_in_two_runs(Archive(spark, data_dir), split, correcting_rules(lookback_days))
+
+
+def _load_in_two_runs(archive: Archive, split: date, rules: LoadRules) -> DataFrame:
+    warehouse = new_warehouse(archive.spark)
     first, second = warehouse.start_run(midnight(split)), warehouse.start_run(RUN_TIME)
     early = F.col("delivered_on") < F.lit(split)
     for run, delivered in ((first, early), (second, ~early)):
-        load_warehouse(run, {feed: lines.where(delivered) for feed, lines in feeds.items()})
+        load_warehouse(run, {feed: lines.where(delivered) for feed, lines in archive.feeds().items()}, rules)
     facts = _mart_facts_with(warehouse, core_product=["product_src_id"], core_buyer=["buyer_src_id"])
     run_no = F.when(F.col("insert_dt") == first.stamp, 1).otherwise(2).alias("run_no")
     return facts.select(*FACT_KEY, run_no, "source_entity", *AMOUNTS, "product_src_id", "buyer_src_id")
@@ -53,7 +73,8 @@ def full_warehouse_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     replay_deliveries(warehouse, Archive(spark, data_dir).feeds())
     facts = _mart_facts_with(warehouse, core_product=["product_src_id", "product_category", "start_dt", "end_dt"])
-    return facts.withColumnsRenamed({"insert_dt": "run_time", "start_dt": "version_start_dt", "end_dt": "version_end_dt"})
+    names = {"insert_dt": "run_time", "start_dt": "version_start_dt", "end_dt": "version_end_dt"}
+    return facts.withColumnsRenamed(names)
 
 
 def full_warehouse_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

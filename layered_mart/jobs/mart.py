@@ -6,25 +6,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layered_mart.functions.dates import quarter_of, quarters_in
 from layered_mart.jobs.context import run_on, table_after
-from layered_mart.plans.mart_facts import audit_next_merge, backfill_quarters, load_mart_facts
+from layered_mart.plans.mart_facts import audit_next_merge, backfill_quarters, merge_core_facts, repair_mart_facts
 from layered_mart.plans.quarters import record_quarters, rows_per_quarter
-from layered_mart.plans.recent import refresh_recent_facts
+from layered_mart.plans.recent import refresh_recent_facts_from
 from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, MEASURES, ORDER_QUARTER
 from layered_mart.sources.archive import Archive
 
 
 def mart_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart facts after the core's newer rows were merged in, with what happened to each."""
-    run = run_on(Archive(spark, data_dir), "core_fact", "mart_fact", "mart_time", "mart_product")
-    return table_after(run, "mart_fact", load_mart_facts).drop(ORDER_QUARTER)
+    archive = Archive(spark, data_dir)
+    run = run_on(archive, "mart_fact", "mart_time", "mart_product")
+    return table_after(run, "mart_fact", merge_core_facts, archive.table("core_fact"))
+
+
+def mart_fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart facts after missing, drifted, repeated and orphaned rows were put right from the core."""
+    archive = Archive(spark, data_dir)
+    return table_after(run_on(archive, "mart_fact"), "mart_fact", repair_mart_facts, archive.table("core_fact"))
 
 
 def mart_quarter_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the mart facts by quarter, record the quarters that the core spans, and count both tables in each."""
     archive = Archive(spark, data_dir)
     run, core_facts = run_on(archive, "mart_fact"), archive.table("core_fact")
-    record_quarters(run, "mart", *core_facts.selectExpr("min(order_dt)", "max(order_dt)").first())
+    record_quarters(run, "mart", quarters_in(core_facts))
     facts = {"core_rows": core_facts, "mart_rows": run.table("mart_fact").read()}
     quarters = run.table("mart_quarters").read()
     return quarters.join(rows_per_quarter(facts), "from_dt", "left").fillna(0).select(*quarters.columns, *facts)
@@ -32,8 +40,9 @@ def mart_quarter_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_recent_facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and return the mart facts loaded within 24 hours of the latest load, each order and date once."""
-    run = run_on(Archive(spark, data_dir), "mart_fact")
-    refresh_recent_facts(run, "mart")
+    archive = Archive(spark, data_dir)
+    run = run_on(archive)
+    refresh_recent_facts_from(run, "mart", archive.table("mart_fact"))
     return run.warehouse.read("mart_recent_fact")
 
 
@@ -41,10 +50,11 @@ def mart_quarter_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2023, 4, 1), last: date = date(2023, 12, 31)
 ) -> DataFrame:
     """The mart facts after a range of quarters was rebuilt from the core."""
-    run = run_on(Archive(spark, data_dir), "core_fact", "mart_fact")
-    return table_after(run, "mart_fact", backfill_quarters, first, last).selectExpr(
-        *FACT_KEY, ORDER_QUARTER, *DIMENSION_KEYS, *MEASURES, "source_entity", "insert_dt", "action = 'inserted' AS rebuilt"
-    )
+    archive = Archive(spark, data_dir)
+    run = run_on(archive, "mart_fact")
+    facts = table_after(run, "mart_fact", backfill_quarters, archive.table("core_fact"), first, last)
+    facts = facts.withColumns({ORDER_QUARTER: quarter_of(), "rebuilt": facts.action == "inserted"})
+    return facts.select(*FACT_KEY, ORDER_QUARTER, *DIMENSION_KEYS, *MEASURES, "source_entity", "insert_dt", "rebuilt")
 
 
 def load_audit_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

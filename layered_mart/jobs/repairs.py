@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layered_mart.functions.dates import quarter_of
 from layered_mart.functions.values import row_count
 from layered_mart.jobs.context import run_on, table_after
 from layered_mart.plans.products import compact_history
-from layered_mart.plans.repairs import apply_corrections, merge_duplicate_places, name_unknown_branches
+from layered_mart.plans.repairs import (
+    apply_corrections,
+    merge_duplicate_places,
+    name_unknown_branches,
+    repair_time_keys,
+)
 from layered_mart.schemas import AMOUNTS, FACT_KEY, ORDER_QUARTER
 from layered_mart.sources.archive import Archive
 from layered_mart.sources.feeds import conform, latest_orders_of
@@ -18,6 +24,7 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     run = run_on(archive, "core_fact", "core_time")
     facts = table_after(run, "core_fact", apply_corrections, conform(latest_orders_of(archive.feeds())))
+    facts = facts.withColumn(ORDER_QUARTER, quarter_of())
     return facts.select("transaction_id", "source_entity", *FACT_KEY, ORDER_QUARTER, "time_id", *AMOUNTS, "action")
 
 
@@ -26,6 +33,11 @@ def geo_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_duplicate_places(run_on(Archive(spark, data_dir), "core_geo", "core_fact"))
 
 
+def fact_time_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give facts with a fallback or dangling time key that of their own order date, and return them."""
+    return repair_time_keys(run_on(Archive(spark, data_dir), "core_time", "core_fact"))
+
+
 def branch_rename_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the unknown branches in place, and show that every branch keeps its one row, its key and its facts."""
     archive = Archive(spark, data_dir)

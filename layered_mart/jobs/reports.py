@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layered_mart.jobs.context import new_warehouse, run_on
 from layered_mart.reports import costs, estimates, forecast, segments, star, suppliers
-from layered_mart.schemas import by_quarter
+from layered_mart.schemas import REQUIRED_IDS, by_quarter
 from layered_mart.sources.archive import Archive
 from layered_mart.sources.feeds import GLOBAL, conform, latest_orders
 
 
 def star_revenue_by_quarter_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin by quarter, source and product category."""
-    return star.revenue_by_quarter_and_category(*Archive(spark, data_dir).tables("mart_fact", "core_time", "core_product"))
+    archive = Archive(spark, data_dir)
+    return star.revenue_by_quarter_and_category(*archive.tables("mart_fact", "core_time", "core_product"))
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers, products and branches with at least one percent of the international lines."""
-    return estimates.heavy_keys(Archive(spark, data_dir).feed(GLOBAL), ["buyer_src_id", "product_src_id", "branch_src_id"])
+    return estimates.heavy_keys(Archive(spark, data_dir).feed(GLOBAL), REQUIRED_IDS)
 
 
 def product_cost_estimate(spark: SparkSession, data_dir: str, from_day: date = date(2024, 10, 1)) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layered_mart.jobs.context import CORE_DIMENSIONS, new_warehouse, run_on
-from layered_mart.schemas import REQUIRED_IDS
+from layered_mart.jobs.context import new_warehouse, run_on
+from layered_mart.schemas import CORE_DIMENSIONS, REQUIRED_IDS
 from layered_mart.sources.archive import Archive
 from layered_mart.sources.feeds import FEEDS, GLOBAL, Feed, conform, dimension_input
 from layered_mart.streaming import csv_ingest, dimensions, orders, replay, weeks

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from layered_mart.operators.skew import fits_broadcast, hot_keys, key_hash, reads_little
 
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
 
 class Lookup(NamedTuple):
@@ -26,7 +26,10 @@ class Lookup(NamedTuple):
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with one row per key; ``how`` is left, inner, left_semi or left_anti."""
+    """Join ``rows`` to a table with one row per key; ``how`` is left, inner, left_semi or left_anti.
+
+    A hot key's rows are spread by their content, so keep a column that tells them apart.
+    """
     return lookup_all(rows, [Lookup(table, on)], how)
 
 
@@ -48,11 +51,14 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hashes: Sequence[int], content: str
 ) -> DataFrame:
     """The salt comes from the row's content, so a retried task sends each row to the same place."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"{key_hash(on)} IN ({', '.join(f'{value}L' for value in hashes)})"
-    salts = f"IF({is_hot}, {partitions * SALTS_PER_PARTITION}, 1)"
-    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod({content}, {salts}) AS INT)"))
-    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    among_hot = f"IN ({', '.join(f'{value}L' for value in hashes)})"
+    # Equal values hash alike only if they have the same type.
+    types = dict(rows.dtypes)
+    table_key = [f"try_cast({name} AS {types[name]})" for name in on]
+    row_salt = f"IF({key_hash(on)} {among_hot}, CAST(pmod({content}, {salts}) AS INT), 0)"
+    table_salts = f"explode(IF({key_hash(table_key)} {among_hot}, sequence(0, {salts - 1}), array(0)))"
+    salted, repeated = rows.withColumn("_salt", F.expr(row_salt)), table.withColumn("_salt", F.expr(table_salts))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

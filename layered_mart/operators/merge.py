@@ -1,6 +1,6 @@
-"""What a table looks like after a batch is merged into it.
+"""What rows look like after a batch is merged into them.
 
-Every result has the target's columns and ``action``: 'inserted', 'updated' (a value changed),
+Every result has the merged columns and ``action``: 'inserted', 'updated' (a value changed),
 'unchanged' (matched, but equal) or 'kept' (not in the batch). Null equals only null.
 """
 
@@ -13,28 +13,34 @@ from pyspark.sql import functions as F
 
 from layered_mart.operators.lookup import lookup
 
+# The columns that a known key takes from the batch: a list, or for each the SQL condition under
+# which it does. A condition sees the held row's columns by name and the batch's as _new_<name>.
+Overwrite = Sequence[str] | Mapping[str, str]
 
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
+
+def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Overwrite) -> DataFrame:
     """Insert the batch's new keys whole; known keys take only the ``overwrite`` columns, nulls included.
 
     Both sides must hold each key once. Overwriting every column gives a type-1 merge, and
     overwriting none ignores the known keys.
     """
-    return upsert_when(target, batch, key, dict.fromkeys(overwrite, "true"))
+    return _merge(target, batch, key, overwrite, "full_outer")
 
 
-def upsert_when(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Mapping[str, str]) -> DataFrame:
-    """An upsert in which each column is overwritten only if its SQL condition holds.
+def upserted_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Overwrite) -> DataFrame:
+    """The result of ``upsert`` without the rows that the batch does not mention."""
+    return _merge(target, batch, key, overwrite, "left")
 
-    A condition sees the held row's columns under their names and the batch's as ``_new_<name>``.
-    """
-    joined = target.selectExpr(*batch.columns, "true AS _held").join(_as_new(batch, key), list(key), "full_outer")
+
+def _merge(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Overwrite, how: str) -> DataFrame:
+    conditions = overwrite if isinstance(overwrite, Mapping) else dict.fromkeys(overwrite, "true")
+    joined = _as_new(batch, key).join(target.selectExpr(*batch.columns, "true AS _held"), list(key), how)
     merged = (
-        f"IF(_held IS NULL OR _offered AND ({overwrite.get(name, 'false')}), _new_{name}, {name}) AS {name}"
+        f"IF(_held IS NULL OR _offered AND ({conditions.get(name, 'false')}), _new_{name}, {name}) AS {name}"
         for name in batch.columns
         if name not in key
     )
-    return joined.selectExpr(*key, *merged, f"IF(_held IS NULL, 'inserted', {_action(overwrite)}) AS action")
+    return joined.selectExpr(*key, *merged, f"IF(_held IS NULL, 'inserted', {_action(conditions)}) AS action")
 
 
 def update(
@@ -62,7 +68,7 @@ def _as_new(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return batch.selectExpr(*renamed, "true AS _offered")
 
 
-def _action(overwrite: Mapping[str, str]) -> str:
-    changes = (f"({condition}) AND {name} IS DISTINCT FROM _new_{name}" for name, condition in overwrite.items())
+def _action(conditions: Mapping[str, str]) -> str:
+    changes = (f"({condition}) AND {name} IS DISTINCT FROM _new_{name}" for name, condition in conditions.items())
     differs = " OR ".join(changes) or "false"
     return f"CASE WHEN _offered IS NULL THEN 'kept' WHEN {differs} THEN 'updated' ELSE 'unchanged' END"

@@ -54,7 +54,8 @@ def with_preceding(
     summaries = pieces.groupBy(*group, "_piece").agg(*(each.of_rows.alias(name) for name, each in aggregates.items()))
     earlier_pieces, earlier_rows = _earlier(group, ["_piece"]), _earlier(["_group_piece"], order)
     carried = summaries.select(
-        piece, *(each.of_pieces(name).over(earlier_pieces).alias(f"_carried_{name}") for name, each in aggregates.items())
+        piece,
+        *(each.of_pieces(name).over(earlier_pieces).alias(f"_carried_{name}") for name, each in aggregates.items()),
     )
     within = pieces.select(*rows.columns, piece).withColumns(
         {name: each.of_rows.over(earlier_rows) for name, each in aggregates.items()}
@@ -72,7 +73,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> D
     """
     if _groups_fit_tasks(rows, group):
         return rows.withColumn(rank, F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))))
-    levels = with_preceding(rows.groupBy(*group, value).count(), group, [F.desc(value)], higher=running_sum(F.col("count")))
+    counts = rows.groupBy(*group, value).count()
+    levels = with_preceding(counts, group, [F.desc(value)], higher=running_sum(F.col("count")))
     ranks = levels.selectExpr(*group, value, f"CAST(coalesce(higher, 0) + 1 AS INT) AS {rank}")
     return lookup(rows, ranks, [*group, value]).select(*rows.columns, rank)
 

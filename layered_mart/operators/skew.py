@@ -1,4 +1,4 @@
-"""Finding out whether a key is frequent enough to need more than one task."""
+"""Finding out whether a table is small enough to broadcast, and whether a key is too frequent for one task."""
 
 from __future__ import annotations
 
@@ -7,28 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A value is hot from this many rows on. Beyond the most frequent thousand, a value holds less
-# than a thousandth of the rows and is treated like any other.
-HOT_KEY_ROWS = 100_000
+# The session setting that says from how many rows on a value is hot, and its default.
+HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.layeredMart.hotKeyRows", 20_000
+# Beyond the most frequent thousand, a value holds less than a thousandth of the rows. Such values
+# are joined like any other, and adaptive execution splits a partition that they make too large.
 MOST_HOT_KEYS = 1_000
+# A value that is just hot is expected this often among the counted rows: enough to judge it within a tenth.
+_SIGHTINGS = 400
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _threshold(rows)
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all inputs of the plan together are within that threshold, so that no skew can matter."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_size(inputs.apply(number)) for number in range(inputs.size())) <= _threshold(rows)
+    return sum(_estimated_bytes(inputs.apply(number)) for number in range(inputs.size())) <= _broadcast_limit(rows)
 
 
-def _size(plan) -> int:
+def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _threshold(rows: DataFrame) -> int:
+def _broadcast_limit(rows: DataFrame) -> int:
     return max(rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
 
 
@@ -38,11 +41,18 @@ def key_hash(key: Sequence[str]) -> str:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[tuple[str, ...], list[int]]:
-    """Hashes of the hot values of each key, counted in one pass. Null counts too, as null keys share a task."""
+    """Hashes of the hot values of each key, found in one pass. Null counts too, as null keys share a task.
+
+    Frequencies are estimated from a random share of the rows, so next to nothing is shuffled. The
+    answer only decides how work is spread over tasks; no result depends on it.
+    """
     if not keys:
         return {}
-    hashes = rows.selectExpr(f"posexplode(array({', '.join(map(key_hash, keys))})) AS (key_no, key_hash)")
-    counts = hashes.groupBy("key_no", "key_hash").count().where(f"count >= {HOT_KEY_ROWS}")
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    hashes = rows.sample(min(_SIGHTINGS / hot_rows, 1.0), seed=0).selectExpr(
+        f"posexplode(array({', '.join(map(key_hash, keys))})) AS (key_no, key_hash)"
+    )
+    counts = hashes.groupBy("key_no", "key_hash").count().where(f"count >= {min(_SIGHTINGS, hot_rows)}")
     hot: dict[tuple[str, ...], list[int]] = {}
     for key_no, value_hash, _ in counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS * len(keys)):
         hot.setdefault(tuple(keys[key_no]), []).append(value_hash)

@@ -49,12 +49,14 @@ def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, day: str,
     Instead a short history travels to its rows as one small array, and a long one is matched by
     blocks of days.
     """
-    versions = versions.select(key, "start_dt", F.coalesce("end_dt", F.lit(HIGH_DATE)).alias("end_dt"), choice.alias("valid"))
+    end_dt = F.coalesce("end_dt", F.lit(HIGH_DATE)).alias("end_dt")
+    versions = versions.select(key, "start_dt", end_dt, choice.alias("valid"))
     long_keys = versions.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
     has_long = not long_keys.isEmpty()
     short = lookup(versions, long_keys, [key], "left_anti") if has_long else versions
     histories = short.groupBy(key).agg(F.collect_list(F.struct("start_dt", "end_dt", "valid")).alias("_history"))
-    valid = F.array_max(F.filter("_history", lambda version: F.col(day).between(version.start_dt, version.end_dt)).valid)
+    covering = F.filter("_history", lambda version: F.col(day).between(version.start_dt, version.end_dt))
+    valid = F.array_max(covering.valid)
     lookups = [Lookup(histories, [key])]
     if has_long:
         days = rows.select(key, day).distinct()
@@ -82,7 +84,8 @@ def _valid_by_blocks(days: DataFrame, versions: DataFrame, key: str, day: str) -
     blocks = inner_blocks.where("first <= last").selectExpr(key, "size", unpaired, "valid")
     best = blocks.groupBy(key, "size", "block").agg(F.max("valid").alias("valid"))
     around_days = days.selectExpr("*", size).selectExpr("*", f"{_day_number(day)} DIV size AS block")
-    return around_days.join(best, [key, "size", "block"]).groupBy(key, day).agg(F.max("valid").alias("_valid_by_blocks"))
+    covering = around_days.join(best, [key, "size", "block"])
+    return covering.groupBy(key, day).agg(F.max("valid").alias("_valid_by_blocks"))
 
 
 def _day_number(day: str) -> str:

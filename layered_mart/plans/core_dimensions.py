@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import calendar_parts
-from layered_mart.functions.values import all_present, rating_in_range, sql_literal, supplier_label
+from layered_mart.functions.values import all_present, literal, rating_in_range, supplier_label
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.lookup import lacking, lookup
 from layered_mart.operators.merge import set_where, update
@@ -98,10 +98,10 @@ def _add_unknown_member(run: Run, dimension: str) -> int:
     """Its source id or date is null, so that no delivered value is mistaken for it."""
     table, key = run.table(f"core_{dimension}"), f"{dimension}_id"
     by_type = {"string": UNKNOWN, TIMESTAMP: run.time}
-    by_name = {key: UNKNOWN_KEY, "supplier_id": UNKNOWN_KEY, "start_dt": LOW_DATE, "end_dt": HIGH_DATE, "is_active": "Y"}
-    member = run.spark.range(1, numPartitions=1).selectExpr(
-        *(f"{sql_literal(by_name.get(name, by_type.get(kind)))} AS {name}" for name, kind in table.layout.columns.items())
-    )
+    by_name = {key: UNKNOWN_KEY, "supplier_id": UNKNOWN_KEY}
+    by_name |= {"start_dt": LOW_DATE, "end_dt": HIGH_DATE, "is_active": "Y"}
+    values = {name: by_name.get(name, by_type.get(kind)) for name, kind in table.layout.columns.items()}
+    member = run.spark.range(1, numPartitions=1).select(*(literal(value).alias(name) for name, value in values.items()))
     return table.append(member.join(table.read().where(f"{key} = {UNKNOWN_KEY}"), key, "left_anti"))["inserted"]
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from layered_mart.functions.values import first_missing, is_open
 from layered_mart.operators.lookup import highest_keys, lacking, lookup_all
 from layered_mart.plans.core_dimensions import PLACE, add_unknown_members
-from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.warehouse import LoadError, Run, Warehouse
-from layered_mart.schemas import AMOUNTS, DIMENSION_KEYS, FACT_KEY, FIRST_KEY, SUPPLIER, UNKNOWN_KEY
+from layered_mart.schemas import AMOUNTS, DIMENSION_KEYS, FACT_KEY, FIRST_KEY, LOW_DATE, SUPPLIER, UNKNOWN_KEY
 
 # The columns of a sale by which each dimension is looked up.
 NATURAL_KEYS = {
@@ -65,7 +64,7 @@ def with_dimension_keys(warehouse: Warehouse, sales: DataFrame, open_versions_on
 
 
 def load_core_facts(run: Run, orders: DataFrame, rules: FactRules = FactRules(), earliest: date = date.min) -> int:
-    """Add the orders that the core does not hold yet, refresh its recent facts, and return how many were added.
+    """Add the orders that the core does not hold yet, and return how many were added.
 
     ``orders`` has one conformed row per feed and order, with the ``country`` and ``city`` to look up.
     None may be dated before ``earliest``; older quarters of the facts are not read. The number of
@@ -79,10 +78,11 @@ def load_core_facts(run: Run, orders: DataFrame, rules: FactRules = FactRules(),
         orders = orders.selectExpr("order_src_id AS order_id", *(name for name in orders.columns if name in stored))
         if rules.zero_missing_amounts:
             orders = orders.fillna(0, list(AMOUNTS))
-        new = lacking(orders, facts.read_dated(earliest), rules.key)
-        keyed = with_dimension_keys(run.warehouse, new, rules.open_versions_only)
+        keyed = with_dimension_keys(run.warehouse, orders, rules.open_versions_only)
+        # Leaving out held facts and choosing between the feeds share one shuffle by the fact key.
+        new = lacking(keyed, facts.read_dated(earliest), rules.key)
         staged = step.scratch.stage(
-            keyed.withColumn("reason", _reason_to_set_aside(rules)),
+            new.withColumn("reason", _reason_to_set_aside(rules)),
             rejected=F.count("reason"),
             **{f"missing_{key}": F.expr(f"count_if({key} IS NULL)") for key in DIMENSION_KEYS},
         )
@@ -92,8 +92,8 @@ def load_core_facts(run: Run, orders: DataFrame, rules: FactRules = FactRules(),
         if step.details["rejected"]:
             run.quarantine("core_fact", staged.rows)
         accepted = staged.rows.where("reason IS NULL").withColumn("insert_dt", run.stamp)
-        step.rows = facts.append(accepted.fillna(dict(rules.fallback_keys)))["inserted"]
-    refresh_recent_facts(run, "core")
+        is_increment = earliest > LOW_DATE
+        step.rows = facts.append(accepted.fillna(dict(rules.fallback_keys)), clustered=is_increment)["inserted"]
     return step.rows
 
 

@@ -19,10 +19,13 @@ from layered_mart.plans.increments import CleanRules, SourceRules, load_clean, l
 from layered_mart.plans.landing import land_lines, land_whole_files
 from layered_mart.plans.logs import FULL_LOAD, SUCCESS, LoadState
 from layered_mart.plans.mart_dimensions import load_mart_dimensions
-from layered_mart.plans.mart_facts import load_mart_facts
+from layered_mart.plans.mart_facts import MartRules, load_mart_facts
 from layered_mart.plans.products import load_latest_products
-from layered_mart.plans.quarters import record_quarters_of
+from layered_mart.plans.quarters import record_quarters
+from layered_mart.plans.recent import refresh_recent_facts
+from layered_mart.plans.repairs import apply_corrections
 from layered_mart.plans.warehouse import Run, Warehouse
+from layered_mart.schemas import AMOUNTS, FACT_KEY, MEASURES
 from layered_mart.session import run_together
 from layered_mart.sources.csv_files import rows_of_feed
 from layered_mart.sources.feeds import FEEDS, Feed, deliveries_by_day, dimension_input
@@ -30,15 +33,46 @@ from layered_mart.sources.feeds import FEEDS, Feed, deliveries_by_day, dimension
 
 @dataclass(frozen=True)
 class LoadRules:
-    """The rules of every layer for one load."""
+    """The rules of every layer for one load.
 
+    whole_files: a malformed CSV line keeps its entire file out, and not just itself.
+    correct_facts: held core facts take their order's new date and amounts; otherwise they never change.
+    """
+
+    whole_files: bool = False
     source: Mapping[Feed, SourceRules] = field(default_factory=source_rules)
     clean: CleanRules = CleanRules()
     facts: FactRules = field(default_factory=FactRules)
+    correct_facts: bool = False
+    mart: MartRules = MartRules()
+
+    def with_source(self, **changes) -> LoadRules:
+        """These rules with the same changes made to those of each feed's source load."""
+        return replace(self, source={feed: replace(rules, **changes) for feed, rules in self.source.items()})
+
+    def strictly(self) -> LoadRules:
+        """These rules, but a faulty file or increment is refused as a whole instead of being sorted out."""
+        clean, facts = replace(self.clean, strict=True), replace(self.facts, strict=True)
+        return replace(self.with_source(strict=True), whole_files=True, clean=clean, facts=facts)
+
+
+def correcting_rules(lookback_days: int) -> LoadRules:
+    """Rules under which late, amended and redated orders reach the mart, and every order has a single fact.
+
+    They take lines dated up to ``lookback_days`` before the latest order date that was ever loaded.
+    """
+    corrected = ("order_dt", *AMOUNTS)
+    return LoadRules(
+        source=source_rules(watermark_from="log", lookback_days=lookback_days, overwrite=corrected),
+        clean=CleanRules(lookback_days=lookback_days + 1, overwrite=corrected),
+        facts=FactRules(key=("source_entity", *FACT_KEY)),
+        correct_facts=True,
+        mart=MartRules(key=("source_entity", "order_id"), refreshed=("order_dt", "time_id", *MEASURES)),
+    )
 
 
 def load_warehouse(run: Run, deliveries: Mapping[Feed, DataFrame], rules: LoadRules = LoadRules()) -> dict[str, int]:
-    """Carry a delivery of each feed through all layers; return the rows that each table gained."""
+    """Carry a delivery of each feed through all layers; return the rows that each loaded table gained."""
 
     def load_feed(feed: Feed) -> list[LoadState]:
         delivered = [load_source(run, feed, deliveries[feed], rules.source[feed])] if feed in deliveries else []
@@ -46,11 +80,9 @@ def load_warehouse(run: Run, deliveries: Mapping[Feed, DataFrame], rules: LoadRu
 
     with run.step(FULL_LOAD):
         states = run_together(run.spark, *(partial(load_feed, feed) for feed in FEEDS))
-        added = {state.table_name: state.inserted_rows for of_feed in states for state in of_feed}
-        added |= load_core(run, rules)
-        added |= load_mart_dimensions(run)
-        added["mart_fact"] = load_mart_facts(run, rules.facts.key)
-    return added
+        core = load_core(run, rules)
+        mart, _ = run_together(run.spark, lambda: load_mart(run, rules), lambda: refresh_recent_facts(run, "core"))
+    return {state.table_name: state.inserted_rows for of_feed in states for state in of_feed} | core | mart
 
 
 def load_core(run: Run, rules: LoadRules = LoadRules()) -> dict[str, int]:
@@ -61,44 +93,63 @@ def load_core(run: Run, rules: LoadRules = LoadRules()) -> dict[str, int]:
     """
     log, lookback = run.warehouse.load_log, rules.clean.lookback_days
     clean = {feed: run.table(feed.clean_table) for feed in FEEDS}
-    seen = {feed: log.state(feed.core_watermark).last_order_date for feed in FEEDS}
+    states = {feed: log.state(feed.core_watermark) for feed in FEEDS}
+    if all((state.status, state.table_version) == (SUCCESS, clean[feed].version) for feed, state in states.items()):
+        return {}
+    seen = {feed: state.last_order_date for feed, state in states.items()}
     orders = dimension_input({feed: orders_after(clean[feed], seen[feed], lookback) for feed in FEEDS})
+    added = _load_core_dimensions(run, orders)
+    if rules.correct_facts:
+        apply_corrections(run, orders)
+    added["core_fact"] = load_core_facts(run, orders, rules.facts, days_before(min(seen.values()), lookback))
+    for feed, table in clean.items():
+        watermark = max(seen[feed], table.watermark() or seen[feed])
+        log.save(LoadState(feed.core_watermark, SUCCESS, watermark, run.time, table_version=table.version))
+    return added
 
-    def load_suppliers_and_products() -> dict[str, int]:
-        return {
-            "core_supplier": load_suppliers(run, orders),
-            "core_product": load_latest_products(run, orders, tie_break=("order_src_id", "source_entity")),
-        }
 
-    dimensions = run_together(
+def _load_core_dimensions(run: Run, orders: DataFrame) -> dict[str, int]:
+    quarters = [quarter for feed in FEEDS for quarter in run.table(feed.clean_table).quarters()]
+    results = run_together(
         run.spark,
-        load_suppliers_and_products,
+        lambda: {
+            "core_supplier": load_suppliers(run, orders),
+            "core_product": load_latest_products(run, orders, tie_break=("order_src_id", "source_entity")),
+        },
         lambda: {"core_geo": load_places(run, orders)},
         lambda: {"core_buyer": load_buyers(run, orders)},
         lambda: {"core_branch": load_branches(run, orders)},
         lambda: {"core_time": load_days(run, orders)},
-        lambda: {"core_quarters": record_quarters_of(run, "core", *(feed.clean_table for feed in FEEDS))},
+        lambda: {"core_quarters": record_quarters(run, "core", quarters)},
     )
-    added = {name: rows for result in dimensions for name, rows in result.items()}
-    added["core_fact"] = load_core_facts(run, orders, rules.facts, days_before(min(seen.values()), lookback))
-    for feed, table in clean.items():
-        log.save(LoadState(feed.core_watermark, SUCCESS, max(seen[feed], table.watermark() or seen[feed]), run.time))
-    return added
+    return {name: rows for result in results for name, rows in result.items()}
 
 
-def load_csv_lines(
-    run: Run, lines: DataFrame, rules: LoadRules = LoadRules(), whole_files: bool = False
-) -> dict[str, int]:
-    """Land raw CSV lines and carry them through all layers. Of an order's lines, the last of the last file counts.
+def load_mart(run: Run, rules: LoadRules = LoadRules()) -> dict[str, int]:
+    """Bring the mart's dimensions, facts and recent facts up to date with the core."""
+    added = load_mart_dimensions(run) | {"mart_fact": load_mart_facts(run, rules.mart)}
+    # In case an earlier run stopped between its merge and the refresh.
+    refresh_recent_facts(run, "mart")
+    return added
 
-    A malformed line is quarantined; with ``whole_files`` it keeps its entire file out.
-    """
-    landed = land_whole_files(run, lines) if whole_files else land_lines(run, lines)
-    by_position = {feed: replace(each, arrival=("file_name", "line_no")) for feed, each in rules.source.items()}
-    return load_warehouse(run, {feed: rows_of_feed(feed, landed) for feed in FEEDS}, replace(rules, source=by_position))
+
+def load_csv_lines(run: Run, lines: DataFrame, rules: LoadRules = LoadRules()) -> dict[str, int]:
+    """Land raw CSV lines and carry them through all layers. Of an order's lines, the last of the last file counts."""
+    landed = land_whole_files(run, lines) if rules.whole_files else land_lines(run, lines)
+    deliveries = {feed: rows_of_feed(feed, landed) for feed in FEEDS}
+    return load_warehouse(run, deliveries, rules.with_source(arrival=("file_name", "line_no")))
 
 
 def replay_deliveries(warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], rules: LoadRules = LoadRules()) -> None:
     """Run the whole load once for every day on which archived lines were delivered, as of that day."""
     for day, deliveries in deliveries_by_day(feeds):
         load_warehouse(warehouse.start_run(midnight(day)), deliveries, rules)
+
+
+def reset_watermarks(warehouse: Warehouse, feed: Feed) -> None:
+    """Set a feed's logged watermarks back in all layers, so that the next load also takes what came too late.
+
+    No table changes. A source load that takes its watermark from the table itself is not affected.
+    """
+    for name in (feed.core_watermark, feed.clean_table, feed.source_table):
+        warehouse.load_log.reset(name)

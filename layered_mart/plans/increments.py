@@ -10,7 +10,8 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import Literal
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,41 +68,14 @@ def source_rules(**changes) -> dict[Feed, SourceRules]:
     return {feed: replace(rules, **changes) for feed, rules in usual.items()}
 
 
-@dataclass(frozen=True)
-class _Outcome:
-    counts: Counter[str]
-    rejected_rows: int
-    offered_orders: int | None = None
-
-
 def load_source(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRules | None = None) -> LoadState:
     """Merge a delivery's orders dated on or after the watermark into the feed's source table.
 
     The watermark's own day is read again, because a delivery may end in the middle of a day.
     Lines without an order id or date are quarantined. A failure is logged and then raised.
     """
-    rules = rules or source_rules()[feed]
-    table, lines = run.table(feed.source_table), as_stored(feed, delivery)
-    overwrite = table.columns if rules.overwrite is None else rules.overwrite
-    overwrite = [name for name in overwrite if name not in (*ORDER_KEY, "insert_dt")]
-
-    def load(before: LoadState) -> _Outcome:
-        logged = before.last_order_date if before.table_rows else None
-        watermark = table.watermark() if rules.watermark_from == "table" else logged
-        due = f"order_dt >= {sql_literal(days_before(watermark or date.min, rules.lookback_days))}"
-        if rules.strict:
-            _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
-        taken = latest_orders(lines.where(due) if rules.strict else lines, rules.arrival).where(due)
-        return _Outcome(
-            *run_together(
-                run.spark,
-                lambda: upsert_into(table, taken.withColumn("insert_dt", run.stamp), ORDER_KEY, overwrite),
-                lambda: run.quarantine(feed.source_table, lines.withColumn("reason", first_missing(ORDER_IDENTITY))),
-                lambda: watermark and lines.where(all_present(ORDER_IDENTITY)).select(*ORDER_KEY).distinct().count(),
-            )
-        )
-
-    return _logged_load(run, feed.source_table, load)
+    merge = partial(_merge_delivery, run, feed, delivery, rules or source_rules()[feed])
+    return _logged_load(run, feed.source_table, merge)
 
 
 def load_sources(
@@ -118,28 +92,12 @@ def load_clean(run: Run, feed: Feed, rules: CleanRules = CleanRules()) -> LoadSt
     A failure is logged and returned but not raised, so that the other feed and the later layers
     go on. The watermark stays, and the next run tries the same orders again.
     """
-    source, table = run.table(feed.source_table), run.table(feed.clean_table)
-    lineage = {"source_system": F.lit(SOURCE_SYSTEM), "source_entity": F.lit(feed.entity), "insert_dt": run.stamp}
-
-    def load(before: LoadState) -> _Outcome:
-        due = orders_after(source, before.last_order_date, rules.lookback_days)
-        complete = all_present(REQUIRED_IDS)
-
-        def merge() -> Counter[str]:
-            return upsert_into(table, due.where(complete).withColumns(lineage), ORDER_KEY, rules.overwrite)
-
-        if not rules.strict:
-            incomplete = due.withColumn("reason", first_missing(REQUIRED_IDS))
-            return _Outcome(*run_together(run.spark, merge, lambda: run.quarantine(feed.clean_table, incomplete)))
-        if bad_rows := due.where(~complete).count():
-            raise LoadError(f"{bad_rows} orders lack a product, buyer or branch id", bad_rows)
-        return _Outcome(merge(), 0)
-
     try:
-        return _logged_load(run, feed.clean_table, load)
+        return _logged_load(run, feed.clean_table, partial(_merge_source_orders, run, feed, rules))
     except Exception:
         state = run.warehouse.load_log.state(feed.clean_table)
-        if (state.status, state.run_time) != (FAILED, run.time):
+        is_logged = (state.status, state.run_time) == (FAILED, run.time)
+        if not is_logged:
             raise
         return state
 
@@ -147,7 +105,34 @@ def load_clean(run: Run, feed: Feed, rules: CleanRules = CleanRules()) -> LoadSt
 def orders_after(table: Table, watermark: date, lookback_days: int = 0) -> DataFrame:
     """A layer's orders dated strictly after the watermark, less the lookback, and never on or before 1900-01-01."""
     boundary = max(days_before(watermark, lookback_days), LOW_DATE)
-    return table.read_dated(boundary).where(f"order_dt > {sql_literal(boundary)}")
+    if (table.watermark() or LOW_DATE) <= boundary:
+        return table.read(quarters=())
+    return table.read(since=boundary).where(f"order_dt > {sql_literal(boundary)}")
+
+
+class _Outcome(NamedTuple):
+    counts: Counter[str]
+    rejected_rows: int
+    skipped_rows: int = 0
+
+
+def _merge_delivery(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRules, before: LoadState) -> _Outcome:
+    table, lines = run.table(feed.source_table), as_stored(feed, delivery)
+    watermark = table.watermark() if rules.watermark_from == "table" else before.watermark
+    due = F.expr(f"order_dt >= {sql_literal(days_before(watermark or date.min, rules.lookback_days))}")
+    if rules.strict:
+        _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
+    taken = latest_orders(lines.where(due) if rules.strict else lines, rules.arrival).where(due)
+    overwrite = table.columns if rules.overwrite is None else rules.overwrite
+    overwrite = [name for name in overwrite if name not in (*ORDER_KEY, "insert_dt")]
+    merge = partial(upsert_into, table, taken.withColumn("insert_dt", run.stamp), ORDER_KEY, overwrite)
+    quarantine = partial(run.quarantine, feed.source_table, lines.withColumn("reason", first_missing(ORDER_IDENTITY)))
+    if watermark is None:
+        return _Outcome(*run_together(run.spark, merge, quarantine))
+    offered = lines.where(all_present(ORDER_IDENTITY)).selectExpr(*ORDER_KEY).distinct()
+    # What a watermark lets through lies in few quarters.
+    counts, rejected, orders = run_together(run.spark, partial(merge, clustered=True), quarantine, offered.count)
+    return _Outcome(counts, rejected, skipped_rows=orders - counts.total())
 
 
 def _refuse_unusable_keys(rows: DataFrame) -> None:
@@ -161,6 +146,20 @@ def _refuse_unusable_keys(rows: DataFrame) -> None:
         raise LoadError(message, without_key + in_conflict)
 
 
+def _merge_source_orders(run: Run, feed: Feed, rules: CleanRules, before: LoadState) -> _Outcome:
+    table, complete = run.table(feed.clean_table), all_present(REQUIRED_IDS)
+    due = orders_after(run.table(feed.source_table), before.last_order_date, rules.lookback_days)
+    lineage = {"source_system": F.lit(SOURCE_SYSTEM), "source_entity": F.lit(feed.entity), "insert_dt": run.stamp}
+    taken = due.where(complete).withColumns(lineage)
+    merge = partial(upsert_into, table, taken, ORDER_KEY, rules.overwrite, clustered=True)
+    if not rules.strict:
+        incomplete = due.withColumn("reason", first_missing(REQUIRED_IDS))
+        return _Outcome(*run_together(run.spark, merge, lambda: run.quarantine(feed.clean_table, incomplete)))
+    if bad_rows := due.where(~complete).count():
+        raise LoadError(f"{bad_rows} orders lack a product, buyer or branch id", bad_rows)
+    return _Outcome(merge(), rejected_rows=0)
+
+
 def _logged_load(run: Run, table_name: str, load: Callable[[LoadState], _Outcome]) -> LoadState:
     """Run a load from the table's logged state, and log the new state whether it succeeds or not."""
     log, table = run.warehouse.load_log, run.table(table_name)
@@ -168,25 +167,23 @@ def _logged_load(run: Run, table_name: str, load: Callable[[LoadState], _Outcome
     with run.step(f"load_{table_name}") as step:
         try:
             held = before.table_rows if before.table_version == table.version else table.read().count()
-            outcome = load(before)
+            counts, rejected, skipped = load(before)
         except Exception as error:
             log.save(before.failed(run.time, error_text(error), getattr(error, "bad_rows", 0)))
             raise
-        inserted, updated = outcome.counts["inserted"], outcome.counts["updated"] + outcome.counts["unchanged"]
-        # An order that is redated to an earlier day must not pull the watermark back.
-        watermarks = (before.last_order_date if before.table_rows else None, table.watermark())
         after = LoadState(
             table_name,
             SUCCESS,
-            last_order_date=max(filter(None, watermarks), default=LOW_DATE),
+            # An order that is redated to an earlier day must not pull the logged watermark back.
+            last_order_date=max(filter(None, (before.watermark, table.watermark())), default=LOW_DATE),
             run_time=run.time,
-            inserted_rows=inserted,
-            updated_rows=updated,
-            skipped_rows=outcome.offered_orders - inserted - updated if outcome.offered_orders else 0,
-            rejected_rows=outcome.rejected_rows,
-            table_rows=held + inserted,
+            inserted_rows=counts["inserted"],
+            updated_rows=counts["updated"] + counts["unchanged"],
+            skipped_rows=skipped,
+            rejected_rows=rejected,
+            table_rows=held + counts["inserted"],
             table_version=table.version,
         )
         step.rows = after.loaded_rows
-        step.details.update(updated=updated, skipped=after.skipped_rows, rejected=after.rejected_rows)
+        step.details.update(updated=after.updated_rows, skipped=skipped, rejected=rejected)
         return log.save(after)

@@ -1,4 +1,4 @@
-"""Landing CSV lines as typed rows."""
+"""Landing CSV lines as typed rows. The lines may be archived ones or come straight from ``read_lines``."""
 
 from __future__ import annotations
 
@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from layered_mart.operators.lookup import lookup
 from layered_mart.plans.warehouse import Run
 from layered_mart.session import run_together
-from layered_mart.sources.csv_files import file_verdicts, parse_lines
+from layered_mart.sources.csv_files import IS_DATA_LINE, file_verdicts, stage_parsed_lines
 
 
 def land_lines(run: Run, lines: DataFrame) -> DataFrame:
     """Store the well-formed lines as typed rows and quarantine the others; return this run's rows."""
     with run.step("land_csv_lines") as step:
-        parsed = step.scratch.stage(parse_lines(lines)).rows
+        data = stage_parsed_lines(step.scratch, lines).where(IS_DATA_LINE)
         step.rows, step.details["rejected"] = run_together(
             run.spark,
-            lambda: run.record("csv_rows", parsed.where("reason IS NULL")),
-            lambda: run.quarantine("csv_rows", parsed),
+            lambda: run.record("csv_rows", data.where("reason IS NULL")),
+            lambda: run.quarantine("csv_rows", data),
         )
     return run.recorded("csv_rows")
 
@@ -28,13 +28,13 @@ def land_whole_files(run: Run, lines: DataFrame) -> DataFrame:
     Every file gets a verdict in ``csv_files``, a refused one with its first error.
     """
     with run.step("land_csv_files") as step:
-        parsed = step.scratch.stage(parse_lines(lines)).rows
-        verdicts = step.scratch.stage(file_verdicts(parsed, lines)).rows
+        parsed = stage_parsed_lines(step.scratch, lines)
+        data, verdicts = parsed.where(IS_DATA_LINE), step.scratch.stage(file_verdicts(parsed)).rows
         accepted = verdicts.where("malformed_lines = 0").select("file_name")
         step.rows, step.details["rejected"], step.details["files"] = run_together(
             run.spark,
-            lambda: run.record("csv_rows", lookup(parsed, accepted, ["file_name"], "left_semi")),
-            lambda: run.quarantine("csv_rows", parsed),
+            lambda: run.record("csv_rows", lookup(data, accepted, ["file_name"], "left_semi")),
+            lambda: run.quarantine("csv_rows", data),
             lambda: run.record("csv_files", verdicts),
         )
     return run.recorded("csv_rows")

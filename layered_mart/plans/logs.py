@@ -47,7 +47,7 @@ class RunLog:
         )
 
     def read(self) -> DataFrame:
-        """One row per step in its latest state, with ``log_id`` in order of writing and further counts in ``details``."""
+        """One row per step in its latest state. ``log_id`` is the order of writing; ``details`` has more counts."""
         columns = {**without(RUN_LOG, "log_id"), "rows_inserted": "bigint", "details": "map<string,bigint>"}
         entries = _read_entries(self._spark, self._journal.path, {**columns, "started": "bigint"})
         steps = entries.selectExpr("entry_no AS log_id", *columns, "coalesce(started, entry_no) AS started")
@@ -70,6 +70,11 @@ class LoadState:
     table_version: int = 0
     error_message: str | None = None
 
+    @property
+    def watermark(self) -> date | None:
+        """The latest order date that was loaded, or None while nothing is."""
+        return self.last_order_date if self.table_rows else None
+
     @property
     def loaded_rows(self) -> int:
         return self.inserted_rows + self.updated_rows

@@ -1,20 +1,23 @@
-"""The mart's dimensions: copies of the core's under the same keys, without history."""
+"""The mart's dimensions: copies of the core's under the same keys, without history.
+
+Places, buyers, branches and days are overwritten when they change (type 1). Suppliers and product
+versions are never refreshed once the mart holds them.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.operators.lookup import lookup
-from layered_mart.operators.merge import upsert
+from layered_mart.operators.merge import upsert, upserted_rows
+from layered_mart.operators.skew import reads_little
 from layered_mart.plans.warehouse import Run
 from layered_mart.session import run_together
 
-# The dimensions whose members the mart never refreshes once it holds them. The others are type 1.
-INSERT_ONLY = ("supplier", "product")
-
 
 def load_mart_dimensions(run: Run) -> dict[str, int]:
     """Bring all six dimensions up to date; return the rows inserted per table."""
@@ -28,29 +31,44 @@ def load_mart_dimensions(run: Run) -> dict[str, int]:
 
 
 def load_mart_dimension(run: Run, dimension: str) -> int:
-    """Merge one core dimension into its mart copy, and return the number of true inserts.
-
-    New members are stamped with the run time, except places, which keep the core's. Every product
-    version is a member of its own; it is quarantined as long as the mart lacks its supplier.
-    """
-    table, key = run.table(f"mart_{dimension}"), f"{dimension}_id"
-    core = run.table(f"core_{dimension}").read()
-    members = (core if dimension == "geo" else core.withColumn("insert_dt", run.stamp)).selectExpr(*table.columns)
+    """Merge one core dimension into its mart copy, and return the number of true inserts."""
     with run.step(f"load_mart_{dimension}") as step:
-        if dimension == "product":
-            new = _check_suppliers(members.join(table.read(), key, "left_anti"), run.table("mart_supplier").read())
-            counts, step.details["rejected"] = run_together(
-                run.spark, lambda: table.append(new.where("reason IS NULL")), lambda: run.quarantine("mart_product", new)
-            )
-        elif dimension in INSERT_ONLY or table.is_empty():
-            counts = table.append(members.join(table.read(), key, "left_anti"))
-        else:
-            attributes = [name for name in table.columns if name not in (key, "insert_dt")]
-            counts = table.replace(upsert(table.read(), members, [key], attributes))
-        step.rows, step.details["updated"] = counts["inserted"], counts["updated"]
+        counts = _add_product_versions(run) if dimension == "product" else _merge_members(run, dimension)
+        step.rows = counts["inserted"]
+        step.details.update(updated=counts["updated"], rejected=counts["rejected"])
     return step.rows
 
 
-def _check_suppliers(versions: DataFrame, suppliers: DataFrame) -> DataFrame:
-    checked = lookup(versions, suppliers.selectExpr("supplier_id", "true AS _held"), ["supplier_id"])
-    return checked.withColumn("reason", F.expr("IF(_held, NULL, 'unknown supplier_id')"))
+def _merge_members(run: Run, dimension: str) -> Counter[str]:
+    """Only what the core has written since the last merge is read, and a large copy is rewritten only if it must be."""
+    core, mart, key = run.table(f"core_{dimension}"), run.table(f"mart_{dimension}"), [f"{dimension}_id"]
+    merged_version, mark = mart.last_mark("core"), ("core", core.version)
+    if merged_version >= core.version:
+        return Counter()
+    held, members = mart.read(), _as_members(run, dimension, core.written_after(merged_version))
+    attributes = [name for name in mart.columns if name not in (*key, "insert_dt")]
+
+    def any_changed() -> bool:
+        return not upserted_rows(held, members, key, attributes).where("action = 'updated'").isEmpty()
+
+    if dimension != "supplier" and not mart.is_empty() and (reads_little(held) or any_changed()):
+        return mart.replace(upsert(held, members, key, attributes), mark=mark)
+    return mart.append(members.join(held, key, "left_anti"), mark=mark)
+
+
+def _add_product_versions(run: Run) -> Counter[str]:
+    """Every version is a member of its own. It is quarantined for as long as the mart lacks its supplier."""
+    mart = run.table("mart_product")
+    new = _as_members(run, "product", run.table("core_product").read()).join(mart.read(), "product_id", "left_anti")
+    suppliers = run.table("mart_supplier").read().selectExpr("supplier_id", "true AS _held")
+    new = lookup(new, suppliers, ["supplier_id"]).withColumn("reason", F.expr("IF(_held, NULL, 'unknown supplier_id')"))
+    counts, rejected = run_together(
+        run.spark, lambda: mart.append(new.where("reason IS NULL")), lambda: run.quarantine("mart_product", new)
+    )
+    return counts + Counter(rejected=rejected)
+
+
+def _as_members(run: Run, dimension: str, core_rows: DataFrame) -> DataFrame:
+    """New members are stamped with the run time, except places, which keep the core's."""
+    stamped = core_rows if dimension == "geo" else core_rows.withColumn("insert_dt", run.stamp)
+    return stamped.selectExpr(*run.table(f"mart_{dimension}").columns)

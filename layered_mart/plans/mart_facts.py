@@ -3,78 +3,115 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.functions.dates import midnight, quarter_start
+from layered_mart.functions.dates import midnight, quarter_start, quarters_of
+from layered_mart.functions.values import any_differs, literal, row_count
 from layered_mart.operators.dedupe import latest_per_key
-from layered_mart.operators.lookup import Lookup, highest_keys, lacking, lookup, lookup_all
-from layered_mart.operators.merge import update
-from layered_mart.plans.quarters import record_quarters_of
+from layered_mart.operators.lookup import Lookup, highest_keys, lookup, lookup_all
+from layered_mart.operators.merge import upsert
+from layered_mart.plans.quarters import record_quarters
 from layered_mart.plans.recent import refresh_recent_facts
-from layered_mart.plans.upsert import quarters_in
+from layered_mart.plans.upsert import Outdated
 from layered_mart.plans.warehouse import Run
 from layered_mart.quality.facts import next_merge_by_quarter
-from layered_mart.schemas import FACT_KEY, LOW_DATE, MEASURES
+from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LOW_DATE, MEASURES
 from layered_mart.session import run_together
+from layered_mart.storage.table import Table
 
 
-def load_mart_facts(run: Run, key: Sequence[str] = FACT_KEY, refreshed: Sequence[str] = MEASURES) -> int:
-    """Merge the core facts loaded since the mart's latest load; return inserts plus updates.
+@dataclass(frozen=True)
+class MartRules:
+    """How core facts are merged into the mart.
 
-    A mart row takes the ``refreshed`` columns only if one of them differs, and only quarters with
-    such a row are rewritten. A new fact whose day or product the mart lacks is quarantined.
+    key: the columns by which a core fact finds its mart rows.
+    refreshed: the columns that a mart row takes from its core fact if any of them differs.
     """
-    core, mart = run.table("core_fact"), run.table("mart_fact")
-    with run.step("load_mart_fact") as step:
-        since = mart.watermark() or midnight(LOW_DATE)
-        candidates = core.read(since=since)
-        shared_quarters = set(core.quarters(since)) & set(mart.quarters())
-        held = mart.read(shared_quarters)
-        corrections = latest_per_key(candidates, key, ["transaction_id"]).selectExpr(*key, *refreshed)
-        new = _as_mart_facts(run, _not_in(candidates, held, key) if shared_quarters else candidates)
 
-        def quarters_to_rewrite() -> list[str]:
-            compared = update(held.selectExpr("fact_id", *key, *refreshed), corrections, key)
-            return quarters_in(compared.where("action = 'updated'"))
+    key: Sequence[str] = FACT_KEY
+    refreshed: Sequence[str] = MEASURES
+
+
+def load_mart_facts(run: Run, rules: MartRules = MartRules()) -> int:
+    """Merge the warehouse's own core facts, opening only the folders written since the mart's latest load."""
+    return merge_core_facts(run, run.table("core_fact").read(since=_latest_load(run.table("mart_fact"))), rules)
 
+
+def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRules()) -> int:
+    """Merge the core facts loaded at or after the mart's latest load; return inserts plus updates.
+
+    Only quarters with a changed row are rewritten. A new fact whose day or product the mart lacks
+    is quarantined. The mart's recent facts are refreshed if anything changed.
+    """
+    mart = run.table("mart_fact")
+    candidates = core_facts.where(F.col("insert_dt") >= literal(_latest_load(mart)))
+    with run.step("load_mart_fact") as step:
+        (quarters, first_day), unusable = run_together(
+            run.spark,
+            lambda: candidates.agg(quarters_of(), F.min("order_dt")).first(),
+            lambda: step.scratch.stage(_without_members(run, candidates)),
+        )
+        same_days = F.col("order_dt") >= literal(first_day)
+        held = mart.read(quarters).where(same_days) if "order_dt" in rules.key else mart.read()
+        new = lookup(candidates, held.selectExpr(*rules.key).distinct(), rules.key, "left_anti")
+        new = new.join(unusable.rows, "transaction_id", "left")
         # The quarantine comes before the merge, which moves the watermark past the rows it sets aside.
-        touched, step.details["rejected"], _ = run_together(
+        outdated, rejected, _ = run_together(
             run.spark,
-            quarters_to_rewrite if shared_quarters else list,
-            lambda: run.quarantine("mart_fact", new),
-            lambda: record_quarters_of(run, "mart", "core_fact"),
+            lambda: Outdated.stage(step.scratch, mart, ["fact_id"], _differing(held, candidates, rules)),
+            lambda: run.quarantine("mart_fact", new) if unusable.count else 0,
+            lambda: record_quarters(run, "mart", [*quarters, *mart.quarters()]),
         )
-        rows = mart.with_defaults(new.where("reason IS NULL"))
-        if touched:
-            corrected = update(mart.read(touched), corrections, key, {"insert_dt": run.stamp})
-            rows = rows.unionByName(mart.with_defaults(corrected))
-        counts = mart.replace_quarters(rows, touched)
+        updates = {name: F.col(f"core_{name}") for name in rules.refreshed} | {"insert_dt": run.stamp}
+        inserted = mart.with_defaults(_as_mart_facts(run, new.where("reason IS NULL")))
+        updated = mart.with_defaults(outdated.rows().withColumns(updates), action="updated")
+        # With nothing to compare them to, the core's rows come straight from their quarters' files.
+        counts = outdated.replace(inserted.union(updated), clustered=mart.is_empty())
         step.rows = counts["inserted"] + counts["updated"]
-        step.details.update(updated=counts["updated"], rewritten_quarters=len(touched))
-    refresh_recent_facts(run, "mart")
+        step.details.update(updated=counts["updated"], rejected=rejected, rewritten_quarters=len(outdated.quarters))
+    if step.rows:
+        refresh_recent_facts(run, "mart")
     return step.rows
 
 
-def _not_in(facts: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    return lookup(facts, others.selectExpr(*key).distinct(), key, "left_anti")
+def _latest_load(mart: Table) -> datetime:
+    return mart.watermark() or midnight(LOW_DATE)
 
 
-def _as_mart_facts(run: Run, facts: DataFrame) -> DataFrame:
-    """Core facts with the mart's time key and load time, and a ``reason`` if they cannot enter it."""
+def _days(run: Run) -> Lookup:
     days = run.table("mart_time").read().withColumnRenamed("order_date", "order_dt")
-    products = run.table("mart_product").read().selectExpr("product_id", "true AS _product_held")
-    keyed = lookup_all(facts.drop("time_id"), [highest_keys(days, ["order_dt"], "time_id"), Lookup(products, ["product_id"])])
-    reason = "CASE WHEN time_id IS NULL THEN 'unknown order_dt' WHEN _product_held IS NULL THEN 'unknown product_id' END"
-    return keyed.withColumns(
-        {"insert_dt": run.stamp, "source_id": F.expr("CAST(order_id AS STRING)"), "reason": F.expr(reason)}
-    )
+    return highest_keys(days, ["order_dt"], "time_id")
+
 
+def _without_members(run: Run, facts: DataFrame) -> DataFrame:
+    """The core facts whose day or product the mart lacks, and which. Only three columns meet the dimensions."""
+    products = run.table("mart_product").read().selectExpr("product_id", "true AS _held")
+    keys = facts.selectExpr("transaction_id", "order_dt", "product_id")
+    reason = "CASE WHEN time_id IS NULL THEN 'unknown order_dt' WHEN _held IS NULL THEN 'unknown product_id' END"
+    checked = lookup_all(keys, [_days(run), Lookup(products, ["product_id"])])
+    return checked.selectExpr("transaction_id", f"{reason} AS reason").where("reason IS NOT NULL")
 
-def backfill_quarters(run: Run, first: date, last: date) -> int:
-    """Rebuild the mart facts dated ``first`` through ``last`` from the core; no other quarter is read or written.
+
+def _differing(held: DataFrame, candidates: DataFrame, rules: MartRules) -> DataFrame:
+    """The mart rows that differ from their newest core fact, with its values as ``core_<name>``."""
+    core = latest_per_key(candidates, rules.key, ["transaction_id"])
+    core = core.selectExpr(*rules.key, *(f"{name} AS core_{name}" for name in rules.refreshed))
+    compared = held.selectExpr(*dict.fromkeys(("fact_id", "order_dt", *rules.key, *rules.refreshed)))
+    paired = lookup(compared, core, rules.key, "inner").where(any_differs(rules.refreshed, "core_"))
+    return paired.selectExpr("fact_id", "order_dt", *(f"core_{name}" for name in rules.refreshed))
+
+
+def _as_mart_facts(run: Run, facts: DataFrame) -> DataFrame:
+    dated = lookup(facts.drop("time_id"), *_days(run))
+    return dated.withColumns({"insert_dt": run.stamp, "source_id": F.expr("CAST(order_id AS STRING)")})
+
+
+def backfill_quarters(run: Run, core_facts: DataFrame, first: date, last: date) -> int:
+    """Rebuild the mart facts dated ``first`` through ``last`` from the core's; no other quarter is read or written.
 
     The rebuilt rows carry the run time, which moves the mart's watermark: merge pending facts first.
     """
@@ -84,8 +121,30 @@ def backfill_quarters(run: Run, first: date, last: date) -> int:
     mart = run.table("mart_fact")
     with run.step("backfill_mart_fact") as step:
         chosen = [quarter for quarter in mart.quarters() if str(first) <= quarter <= str(last)]
-        rebuilt = run.table("core_fact").read_dated(first, last).withColumn("insert_dt", run.stamp)
-        step.rows = mart.replace_quarters(rebuilt, chosen, clustered=True)["inserted"]
+        rebuilt = core_facts.where(F.col("order_dt").between(literal(first), literal(last)))
+        step.rows = mart.replace_quarters(rebuilt.withColumn("insert_dt", run.stamp), chosen)["inserted"]
+    return step.rows
+
+
+def repair_mart_facts(run: Run, core_facts: DataFrame, key: Sequence[str] = FACT_KEY) -> int:
+    """Make the mart hold exactly the core's facts, whatever their load time; return how many rows that changed.
+
+    Missing facts are inserted, drifted ones take the core's keys and measures, and repeats and
+    facts that the core no longer has are removed. Sound rows keep their key and load time.
+    """
+    mart = run.table("mart_fact")
+    held, core = mart.read(), mart.with_defaults(latest_per_key(core_facts, key, ["transaction_id"])).drop("action")
+    identities = held.select("fact_id", *key)
+    repeated = identities.groupBy(*key).agg(F.max("fact_id").alias("newest_id"), row_count().alias("copies"))
+    with run.step("repair_mart_fact") as step:
+        merged = upsert(latest_per_key(held, key, ["fact_id"]), core, key, (*DIMENSION_KEYS, *MEASURES))
+        unsound = step.scratch.stage(merged.where("action != 'unchanged'")).rows
+        surplus = lookup(identities, repeated.where("copies > 1"), key, "inner").where("fact_id != newest_id")
+        wrong = unsound.where("action != 'inserted'").unionByName(surplus, allowMissingColumns=True)
+        outdated = Outdated.stage(step.scratch, mart, ["fact_id"], wrong.select("fact_id", "order_dt"))
+        counts = outdated.replace(unsound.where("action != 'kept'").withColumn("insert_dt", run.stamp))
+        step.rows = counts["inserted"] + outdated.count
+        step.details.update(updated=counts["updated"], removed=outdated.count - counts["updated"])
     return step.rows
 
 

@@ -6,7 +6,7 @@ quarters in between, so that reports and retention rules can go by an unbroken r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,23 +20,17 @@ from layered_mart.sources.feeds import union_all
 LABEL_FORMATS = {"core": "yyyyMM", "mart": "yyyy_MM"}
 
 
-def record_quarters(run: Run, layer: str, first: date | None, last: date | None) -> int:
-    """Record every quarter from that of ``first`` to that of ``last``; return how many were new."""
+def record_quarters(run: Run, layer: str, quarters: Collection[str]) -> int:
+    """Record every quarter from the first to the last of ``quarters``; return how many were new."""
     table = run.table(f"{layer}_quarters")
     with run.step(f"record_{layer}_quarters") as step:
-        if first and last:
-            needed = quarters_spanning(run.spark, first, last)
+        if quarters:
+            needed = quarters_spanning(run.spark, date.fromisoformat(min(quarters)), date.fromisoformat(max(quarters)))
             needed = needed.withColumn("partition_label", F.date_format("from_dt", LABEL_FORMATS[layer]))
             step.rows = table.append(needed.join(table.read(), "from_dt", "left_anti"))["inserted"]
     return step.rows
 
 
-def record_quarters_of(run: Run, layer: str, *table_names: str) -> int:
-    """Record the quarters that the stored sales of some tables span."""
-    quarters = [date.fromisoformat(quarter) for name in table_names for quarter in run.table(name).quarters()]
-    return record_quarters(run, layer, min(quarters, default=None), max(quarters, default=None))
-
-
 def rows_per_quarter(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each quarter with a dated row, by its first day ``from_dt``, one row count per table."""
     quarters = union_all(

@@ -1,30 +1,45 @@
-"""The recent-facts tables: what the last day of loading brought, for dashboards that poll it."""
+"""The recent-facts tables: what the last day of loading brought, for dashboards that poll it.
+
+Each holds the facts loaded within 24 hours of the latest load, every order and date once, by its newest fact.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.plans.warehouse import Run
-from layered_mart.schemas import FACT_KEY
+from layered_mart.schemas import FACT_KEY, LAYOUTS
+from layered_mart.storage.table import Mark
 
 RECENT = timedelta(hours=24)
 
 
 def refresh_recent_facts(run: Run, layer: str) -> int:
-    """Replace the 'core' or 'mart' recent facts by those loaded within 24 hours of the latest load.
+    """Rebuild the 'core' or 'mart' recent facts from the layer's fact table, opening only its newest folders.
 
-    Each order and date is held once, by its newest fact. The table remembers the version of the
-    facts it was built from, so nothing is done unless they changed, and a refresh that a stop
-    prevented is made up for by the next run.
+    The table remembers the version of the facts it was built from, so nothing is done unless they
+    changed, and a refresh that a stop prevented is made up for by the next run.
     """
-    facts, recent = run.table(f"{layer}_fact"), run.table(f"{layer}_recent_fact")
-    built_from = (f"{layer}_fact", facts.version)
-    if recent.has_mark(built_from):
+    facts = run.table(f"{layer}_fact")
+    if run.table(f"{layer}_recent_fact").last_mark(layer) >= facts.version:
         return 0
+    latest_load = facts.watermark()
+    recent = facts.read(since=latest_load - RECENT) if latest_load else facts.read(quarters=())
+    return _replace(run, layer, recent, mark=(layer, facts.version))
+
+
+def refresh_recent_facts_from(run: Run, layer: str, facts: DataFrame) -> int:
+    """Rebuild a layer's recent facts from facts that are kept outside the warehouse."""
+    latest_load = facts.agg(F.max("insert_dt")).scalar()
+    return _replace(run, layer, facts.where(F.col("insert_dt") >= latest_load - F.lit(RECENT)))
+
+
+def _replace(run: Run, layer: str, recent: DataFrame, mark: Mark | None = None) -> int:
+    newest = latest_per_key(recent, FACT_KEY, [LAYOUTS[f"{layer}_fact"].surrogate_key])
     with run.step(f"refresh_{layer}_recent_fact") as step:
-        latest_load = facts.watermark()
-        rows = facts.read(since=latest_load - RECENT) if latest_load else facts.read(quarters=())
-        newest = latest_per_key(rows, FACT_KEY, [facts.layout.surrogate_key])
-        step.rows = recent.replace(newest, mark=built_from)["inserted"]
+        step.rows = run.table(f"{layer}_recent_fact").replace(newest, mark=mark)["inserted"]
     return step.rows

@@ -7,13 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layered_mart.functions.dates import quarters_in
 from layered_mart.functions.values import all_present, any_differs
 from layered_mart.operators.lookup import highest_keys, lookup
 from layered_mart.operators.merge import set_where
-from layered_mart.plans.core_dimensions import PLACE
-from layered_mart.plans.upsert import quarters_in
+from layered_mart.operators.skew import fits_broadcast
+from layered_mart.plans.core_dimensions import PLACE, load_days
+from layered_mart.plans.upsert import Outdated
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import AMOUNTS, FIRST_KEY, UNKNOWN
+from layered_mart.storage.scratch import materialize
 
 _ORDER = ("source_entity", "order_id")
 _CORRECTED = ("order_dt", *AMOUNTS)
@@ -32,7 +35,7 @@ def update_rows(run: Run, table_name: str, condition: Column, values: Mapping[st
     with run.step(f"update_{table_name}") as step:
         if table.layout.by_quarter:
             touched = quarters_in(table.read().where(condition))
-            step.rows = table.replace_quarters(updated(table.read(touched)), touched)["updated"]
+            step.rows = table.replace_quarters(updated(table.read(touched)), touched, clustered=True)["updated"]
         else:
             step.rows = table.replace(updated(table.read()))["updated"]
     return step.rows
@@ -40,8 +43,9 @@ def update_rows(run: Run, table_name: str, condition: Column, values: Mapping[st
 
 def name_unknown_branches(run: Run) -> int:
     """Name every branch that is still 'UNKNOWN' after its source id. Key and facts stay, the old name does not."""
-    names = {"branch_name": F.concat(F.lit("Branch "), F.col("branch_src_id").cast("string")), "last_updated": run.stamp}
-    return update_rows(run, "core_branch", F.col("branch_name") == UNKNOWN, names)
+    unnamed = (F.col("branch_name") == UNKNOWN) & F.col("branch_src_id").isNotNull()
+    name = F.concat(F.lit("Branch "), F.col("branch_src_id").cast("string"))
+    return update_rows(run, "core_branch", unnamed, {"branch_name": name, "last_updated": run.stamp})
 
 
 def apply_corrections(run: Run, orders: DataFrame) -> int:
@@ -52,6 +56,8 @@ def apply_corrections(run: Run, orders: DataFrame) -> int:
     fact leaves its quarter in the same change in which it enters the new one.
     """
     facts = run.table("core_fact")
+    if facts.is_empty():
+        return 0
     corrections = orders.where(all_present(AMOUNTS)).selectExpr(
         "source_entity", "order_src_id AS order_id", *(f"{name} AS new_{name}" for name in _CORRECTED)
     )
@@ -66,16 +72,17 @@ def apply_corrections(run: Run, orders: DataFrame) -> int:
         matched = step.scratch.stage(lookup(held, corrections, _ORDER, "inner")).rows
         newest = matched.groupBy(*_ORDER).agg(F.max("transaction_id").alias("newest_id"))
         changes = lookup(matched, newest, _ORDER).withColumn("action", action).where("action IS NOT NULL")
-        touched = quarters_in(changes)
-        changes = lookup(changes.drop(*_ORDER, *_CORRECTED), *highest_keys(days, ["new_order_dt"], "new_time_id"))
+        outdated = Outdated.stage(step.scratch, facts, ["transaction_id"], changes.drop(*_ORDER, *AMOUNTS, "newest_id"))
 
-        rows = facts.read(touched).join(changes, "transaction_id", "left").fillna("kept", ["action"])
-        corrected = {name: F.col(f"new_{name}") for name in _CORRECTED}
-        rows = set_where(rows, F.col("action") != "kept", {**corrected, "insert_dt": run.stamp})
+        rows = outdated.rows().where("action != 'retracted'")
+        rows = lookup(rows, *highest_keys(days, ["new_order_dt"], "new_time_id"))
+        rows = rows.withColumns({name: F.col(f"new_{name}") for name in _CORRECTED} | {"insert_dt": run.stamp})
         rows = set_where(rows, F.col("action") == "moved", {"time_id": F.coalesce("new_time_id", F.lit(FIRST_KEY))})
-        counts = facts.replace_quarters(rows.where("action != 'retracted'"), touched)
+        counts = outdated.replace(rows)
         step.rows = counts["updated"] + counts["moved"]
-        step.details.update(moved=counts["moved"], rewritten_quarters=len(touched))
+        step.details.update(
+            moved=counts["moved"], retracted=outdated.count - step.rows, rewritten_quarters=len(outdated.quarters)
+        )
     return step.rows
 
 
@@ -84,16 +91,36 @@ def merge_duplicate_places(run: Run) -> DataFrame:
 
     The facts change first and the dimension second, so that no fact ever points to a missing place.
     """
-    places, facts = run.table("core_geo"), run.table("core_fact")
-    survivors = places.read().groupBy(*PLACE).agg(F.max("geo_id").alias("survivor_id"))
-    judged = lookup(places.read(), survivors, PLACE)
-    duplicates = judged.where("geo_id != survivor_id").select("geo_id", "survivor_id", *PLACE)
+    table = run.table("core_geo")
+    places = table.read()
+    judged = lookup(places, places.groupBy(*PLACE).agg(F.max("geo_id").alias("new_geo_id")), PLACE)
+    duplicates = materialize(judged.where("geo_id != new_geo_id").select("geo_id", "new_geo_id", *PLACE)).rows
+    repointed = _repoint_facts(run, "geo_id", duplicates, on="geo_id")
     with run.step("merge_core_geo") as step:
-        affected = lookup(facts.read().select("transaction_id", "order_dt", "geo_id"), duplicates, ["geo_id"], "inner")
+        step.rows = table.replace(table.with_defaults(judged.where("geo_id = new_geo_id"), "unchanged"))["unchanged"]
+    return repointed.selectExpr("transaction_id", "geo_id AS old_geo_id", "new_geo_id AS geo_id", *PLACE)
+
+
+def repair_time_keys(run: Run) -> DataFrame:
+    """Point every core fact to the day of its order date, and return the facts that pointed elsewhere.
+
+    Facts get a fallback key when their day is not in the dimension yet, and reports by the time
+    dimension then book them in the wrong period. The missing days are added first.
+    """
+    load_days(run, run.table("core_fact").read())
+    days = run.table("core_time").read().selectExpr("order_date AS order_dt", "time_id AS new_time_id")
+    repointed = _repoint_facts(run, "time_id", highest_keys(days, ["order_dt"], "new_time_id").table, on="order_dt")
+    return repointed.selectExpr("transaction_id", "order_dt", "time_id AS old_time_id", "new_time_id AS time_id")
+
+
+def _repoint_facts(run: Run, key: str, new_keys: DataFrame, on: str) -> DataFrame:
+    """Set ``key`` to the ``new_<key>`` that a fact finds in ``new_keys``; return the changed facts as they were."""
+    facts, differs = run.table("core_fact"), F.col(key) != F.col(f"new_{key}")
+    with run.step(f"repoint_core_fact_{key}") as step:
+        old_keys = facts.read().select("transaction_id", "order_dt", key)
+        affected = lookup(old_keys, new_keys, [on], "inner").where(differs)
         touched = quarters_in(affected)
-        rows = lookup(facts.read(touched), duplicates.drop(*PLACE), ["geo_id"]).withColumns(
-            {"geo_id": F.coalesce("survivor_id", "geo_id"), "action": F.expr("nvl2(survivor_id, 'updated', 'kept')")}
-        )
-        step.rows = facts.replace_quarters(rows, touched)["updated"]
-        places.replace(judged.where("geo_id = survivor_id").withColumn("action", F.lit("kept")))
-    return affected.selectExpr("transaction_id", "geo_id AS old_geo_id", "survivor_id AS geo_id", *PLACE)
+        rows = lookup(facts.read(touched), new_keys.select(on, f"new_{key}"), [on]).withColumn("action", F.lit("kept"))
+        rows = set_where(rows, differs, {key: F.col(f"new_{key}"), "action": F.lit("updated")})
+        step.rows = facts.replace_quarters(rows, touched, clustered=fits_broadcast(new_keys))["updated"]
+    return affected

@@ -1,40 +1,92 @@
-"""Merging a batch into a stored table while rewriting as little of it as possible."""
+"""Changing some rows of a table that is stored by quarter.
+
+Parquet files cannot be edited, so a quarter with a changed row is written anew. To keep that
+cheap, the rows to change are found first, from a few columns. Quarters without any are left
+alone, and the other rows of a quarter go from file to file without a shuffle.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from layered_mart.functions.dates import quarters_of
+from layered_mart.operators.merge import Overwrite, upserted_rows
+from layered_mart.operators.skew import fits_broadcast, reads_little
+from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.table import Mark, Table, cluster_by_quarter
+
+
+@dataclass(frozen=True)
+class Outdated:
+    """Stored rows that are about to be replaced, and the quarters that hold them."""
+
+    table: Table
+    key: list[str]
+    found: DataFrame
+    quarters: Sequence[str]
+    count: int
+
+    @classmethod
+    def stage(cls, scratch: Scratch, table: Table, key: Sequence[str], found: DataFrame) -> Outdated:
+        """``found`` has each row's unique ``key`` and stored ``order_dt``, and may bring new values along.
 
-from layered_mart.operators.merge import upsert
-from layered_mart.storage.table import Table, quarters_of
+        Staging gives it an exact size, by which Spark decides whether to broadcast it.
+        """
+        if table.is_empty():
+            return cls(table, list(key), found.drop("order_dt").limit(0), quarters=(), count=0)
+        staged = scratch.stage(found, quarters=quarters_of())
+        return cls(table, list(key), staged.rows.drop("order_dt"), staged.figures["quarters"], staged.count)
 
+    def rows(self) -> DataFrame:
+        """The outdated rows in full, with the values that were brought along."""
+        how = "left_semi" if self.found.columns == self.key else "inner"
+        return self.table.read(self.quarters).join(self.found, self.key, how)
 
-def quarters_in(rows: DataFrame) -> list[str]:
-    """The quarter partitions into which the rows fall."""
-    return rows.agg(quarters_of()).first()[0]
+    def replace(self, rows: DataFrame, *, mark: Mark | None = None, clustered: bool = False) -> Counter[str]:
+        """Remove the outdated rows and add ``rows``, to whichever quarters they belong, in one change."""
+        table = self.table
+        if not self.quarters:
+            return table.append(rows, mark=mark, clustered=clustered)
+        keys = self.found.selectExpr(*self.key)
+        kept = table.read(self.quarters).join(keys, self.key, "left_anti")
+        kept = table.with_defaults(kept if fits_broadcast(keys) else cluster_by_quarter(kept), action="kept")
+        added = table.with_defaults(rows if clustered else cluster_by_quarter(rows))
+        return table.replace_quarters(added.union(kept), self.quarters, mark=mark, clustered=True)
 
 
-def quarters_holding(table: Table, batch: DataFrame, key: Sequence[str]) -> list[str]:
-    """The quarters in which a table that is unique in ``key`` holds any of the batch's keys.
+def find_held(scratch: Scratch, table: Table, batch: DataFrame, key: Sequence[str]) -> Outdated:
+    """The rows of a table that have one of the batch's keys. Both must be unique in ``key``, which ends with an id.
 
-    Only key and date are read.
+    Ids mostly rise, so few of a batch's lie at or below the highest that is held. If those few
+    can be broadcast, the table's keys are only scanned and not shuffled.
     """
-    if table.is_empty():
-        return []
-    return quarters_in(table.read().join(batch.selectExpr(*key), list(key), "left_semi"))
+    held, wanted = table.read().selectExpr(*key, "order_dt"), batch.selectExpr(*key)
+    if not (table.is_empty() or reads_little(held)):
+        highest = held.agg(F.max(key[-1])).first()[0]
+        wanted = scratch.stage(wanted.where(F.col(key[-1]) <= highest)).rows
+    return Outdated.stage(scratch, table, key, held.join(wanted, list(key), "left_semi"))
 
 
-def upsert_into(table: Table, batch: DataFrame, key: Sequence[str], overwrite: Sequence[str]) -> Counter[str]:
-    """Upsert into a table that is stored by quarter, and return the row counts by action.
+def upsert_into(
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    overwrite: Overwrite,
+    *,
+    mark: Mark | None = None,
+    clustered: bool = False,
+) -> Counter[str]:
+    """Insert the batch's new keys, give known ones the ``overwrite`` columns, and return the row counts by action.
 
-    Only quarters with a matching row are rewritten; new rows are added beside the others. A row
-    whose date changes leaves its old quarter in the same change in which it enters the new one.
+    A row whose date changes leaves its old quarter in the same change in which it enters the new one.
     """
-    touched = quarters_holding(table, batch, key)
-    if not touched:
-        return table.append(batch)
-    given = set(batch.columns)
-    whole = (name if name in given else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.layout.columns.items())
-    return table.replace_quarters(upsert(table.read(touched), batch.selectExpr(*whole), key, overwrite), touched)
+    with Scratch(table.spark) as scratch:
+        known = find_held(scratch, table, batch, key)
+        if known.count:
+            batch = upserted_rows(known.rows(), table.with_defaults(batch).drop("action"), key, overwrite)
+        return known.replace(batch, mark=mark, clustered=clustered)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from layered_mart.functions.values import literal
 from layered_mart.operators.skew import reads_little
 from layered_mart.plans.logs import FAILED, SUCCESS, LoadLog, RunLog
-from layered_mart.schemas import LAYOUTS, Layout
+from layered_mart.schemas import LAYOUTS, Layout, ddl
 from layered_mart.session import run_together
 from layered_mart.storage.files import BeforePublish
 from layered_mart.storage.scratch import Scratch
@@ -56,22 +56,44 @@ class Warehouse:
             return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows in its declared columns."""
-        table = self.table(name)
-        return table.read().selectExpr(*table.columns)
+        return self.table(name).read()
 
     def create_views(self) -> None:
-        """Make the present content of every standard table and of both logs available to ``spark.sql``."""
-        for name in LAYOUTS:
-            self.table(name).read().createOrReplaceTempView(name)
+        """Make the present content of every standard table and of both logs available to ``spark.sql``.
+
+        Tables of sales also have ``order_quarter``; a filter on it skips the other quarters' files.
+        """
+        for name, layout in LAYOUTS.items():
+            table = self.table(name)
+            (table.read_dated() if layout.by_quarter else table.read()).createOrReplaceTempView(name)
         self.run_log.read().createOrReplaceTempView("run_log")
         self.load_log.current().createOrReplaceTempView("load_log")
 
     def adopt(self, paths: Mapping[str, str]) -> Warehouse:
-        """Start from existing Parquet tables, given by table name. Their files are never changed."""
-        run_together(self.spark, *(partial(self.table(name).adopt, path) for name, path in paths.items()))
+        """Start from existing Parquet tables, given by table name. Their files are never changed.
+
+        No new member will get a key that one of these tables points to, as that would silently tie
+        a dangling row to a stranger.
+        """
+        sales = [name for name in paths if LAYOUTS[name].by_quarter]
+
+        def adopt_dimensions() -> None:
+            reserved = self._highest_foreign_keys(paths)
+            for name in paths.keys() - sales:
+                self.table(name).adopt(paths[name], reserved.get(LAYOUTS[name].surrogate_key, 0))
+
+        run_together(self.spark, adopt_dimensions, *(partial(self.table(name).adopt, paths[name]) for name in sales))
         return self
 
+    def _highest_foreign_keys(self, paths: Mapping[str, str]) -> dict[str, int]:
+        highest = {key: 0 for name in paths if (key := LAYOUTS[name].surrogate_key)}
+        for name, path in paths.items():
+            columns = LAYOUTS[name].columns
+            if keys := [key for key in list(columns)[1:] if key in highest]:
+                found = self.spark.read.schema(ddl(columns)).parquet(path).agg(*map(F.max, keys)).first()
+                highest |= {key: max(highest[key], value or 0) for key, value in zip(keys, found)}
+        return highest
+
     def start_run(self, time: datetime | None = None, mark: Mark | None = None) -> Run:
         """Begin a run at ``time``, by default now in UTC. Run times must not go backwards."""
         return Run(self, time or datetime.now(timezone.utc).replace(tzinfo=None), mark)

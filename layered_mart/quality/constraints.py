@@ -11,16 +11,14 @@ from layered_mart.functions.values import rating_in_range, row_count
 from layered_mart.schemas import FACT_KEY, LAYOUTS, NULLABLE_COLUMNS, SUPPLIER, TEXT_LIMITS, UNKNOWN_KEY
 from layered_mart.sources.feeds import union_all
 
-# Besides these, the first column of each table is unique.
+# The natural keys of the dimensions. The first column of each table, its surrogate key, is unique too.
 UNIQUE_KEYS: dict[str, Sequence[Sequence[str]]] = {
     "core_geo": [("country", "city")],
     "core_supplier": [SUPPLIER, ("supplier_src_id",)],
     "core_buyer": [("buyer_src_id",)],
     "core_branch": [("branch_src_id",)],
     "core_time": [("order_date",)],
-    "core_fact": [FACT_KEY],
     "mart_time": [("order_date",)],
-    "mart_fact": [FACT_KEY],
 }
 
 
@@ -52,23 +50,24 @@ def dangling_keys(tables: Mapping[str, DataFrame], dimensions: Mapping[str, Data
     )
 
 
-def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_report(tables: Mapping[str, DataFrame], fact_key: Sequence[str] = FACT_KEY) -> DataFrame:
     """One row per core or mart table and rule, with the number of rows that break it, possibly 0.
 
     The rules are 'unique', 'required', 'length' and 'range'. An unknown member is exempt.
     """
-    reports = []
+    reports, unique_keys = [], {**UNIQUE_KEYS, "core_fact": [fact_key], "mart_fact": [fact_key]}
     for name, rows in tables.items():
         columns = list(LAYOUTS[name].columns)
         rows = rows.where(~F.col(columns[0]).eqNullSafe(UNKNOWN_KEY))
-        keys = [columns[:1], *UNIQUE_KEYS.get(name, [])]
+        keys = [columns[:1], *unique_keys.get(name, [])]
         findings = [_broken_values(rows, columns), *(_repeated_rows(rows, key) for key in keys)]
         reports.append(union_all(findings).select(F.lit(name).alias("table_name"), "*"))
     return union_all(reports)
 
 
 def _finding(rule: str, columns: Sequence[str], broken_rows: Column) -> list[Column]:
-    return [F.lit(rule).alias("rule_name"), F.lit(",".join(columns)).alias("column_names"), broken_rows.alias("broken_rows")]
+    names = F.lit(",".join(columns))
+    return [F.lit(rule).alias("rule_name"), names.alias("column_names"), broken_rows.alias("broken_rows")]
 
 
 def _broken_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from layered_mart.functions.dates import midnight, quarter_of
 from layered_mart.functions.values import any_differs, row_count, sql_literal, total
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.lookup import lookup
-from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LOW_DATE, MEASURES, ORDER_QUARTER
+from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LOW_DATE, MEASURES, MONEY_TOTAL, ORDER_QUARTER
 from layered_mart.sources.feeds import union_all
 
 
@@ -19,25 +21,36 @@ def is_pending(mart_facts: DataFrame) -> Column:
     return F.expr(f"insert_dt IS NOT NULL AND insert_dt >= {sql_literal(watermark)}")
 
 
-def missing_in_mart(core_facts: DataFrame, mart_facts: DataFrame) -> DataFrame:
-    """Core facts that the mart lacks. Those that are not ``pending`` need a backfill."""
-    facts = core_facts.select("transaction_id", *FACT_KEY, "insert_dt")
-    missing = lookup(facts, mart_facts.select(*FACT_KEY).distinct(), FACT_KEY, "left_anti")
-    return missing.select(*FACT_KEY, is_pending(mart_facts).alias("pending"))
+def missing_in_mart(core_facts: DataFrame, mart_facts: DataFrame, key: Sequence[str] = FACT_KEY) -> DataFrame:
+    """Core facts that the mart lacks. Those that are not ``pending`` need a backfill or a repair."""
+    facts = core_facts.select("transaction_id", *key, "insert_dt")
+    missing = lookup(facts, mart_facts.select(*key).distinct(), key, "left_anti")
+    return missing.select(*key, is_pending(mart_facts).alias("pending"))
+
+
+def redated_orders(core_facts: DataFrame) -> DataFrame:
+    """Orders that the core holds under several dates, with the revenue that their older facts count again."""
+    orders = core_facts.groupBy("source_entity", "order_id").agg(
+        row_count().alias("fact_rows"),
+        F.min("order_dt").alias("first_order_dt"),
+        F.max("order_dt").alias("last_order_dt"),
+        (F.sum("revenue") - F.max_by("revenue", "transaction_id")).cast(MONEY_TOTAL).alias("stale_revenue"),
+    )
+    return orders.where("first_order_dt < last_order_dt")
 
 
-def mart_drift(core_facts: DataFrame, mart_facts: DataFrame) -> DataFrame:
+def mart_drift(core_facts: DataFrame, mart_facts: DataFrame, key: Sequence[str] = FACT_KEY) -> DataFrame:
     """Mart facts whose keys or measures differ from their core fact, or that no longer have one."""
     compared = sorted((*DIMENSION_KEYS, *MEASURES))
-    core = latest_per_key(core_facts, FACT_KEY, ["transaction_id"]).selectExpr(
-        *FACT_KEY, "transaction_id", *(f"{name} AS core_{name}" for name in compared)
+    core = latest_per_key(core_facts, key, ["transaction_id"]).selectExpr(
+        *key, "transaction_id", *(f"{name} AS core_{name}" for name in compared)
     )
-    paired = lookup(mart_facts.select("fact_id", *FACT_KEY, *compared), core, FACT_KEY)
+    paired = lookup(mart_facts.select("fact_id", *key, *compared), core, key)
     in_core = F.col("transaction_id").isNotNull()
     differing = F.concat_ws(",", *(F.when(any_differs([name], "core_"), name) for name in compared))
     return paired.where(~in_core | any_differs(compared, "core_")).select(
         "fact_id",
-        *FACT_KEY,
+        *key,
         F.when(in_core, "differs").otherwise("not_in_core").alias("finding"),
         F.when(in_core, differing).alias("differing_columns"),
         (F.col("core_revenue") - F.col("revenue")).alias("revenue_gap"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layered_mart.functions.values import all_present, rating_in_range, row_count, supplier_label
@@ -15,7 +15,8 @@ from layered_mart.sources.feeds import ORDER_IDENTITY, Feed, conform, latest_ord
 
 def distinct_rows(feed: Feed, lines: DataFrame) -> DataFrame:
     """One row per distinct content, with its first line and its number of copies."""
-    counted = lines.groupBy(*feed.file_columns).agg(F.min("line_id").alias("first_line_id"), row_count().alias("copies"))
+    contents = lines.groupBy(*feed.file_columns)
+    counted = contents.agg(F.min("line_id").alias("first_line_id"), row_count().alias("copies"))
     return counted.select("first_line_id", *feed.file_columns, "copies")
 
 
@@ -68,7 +69,7 @@ def values_beyond_limits(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     def of_feed(feed: Feed, lines: DataFrame) -> DataFrame:
         lines = lines.withColumn("supplier_src_id", supplier_label())
         lengths = {name: F.char_length(name) for name in lines.columns if name in TEXT_LIMITS}
-        offences: dict[str, Column] = {name: F.when(length > TEXT_LIMITS[name], length) for name, length in lengths.items()}
+        offences = {name: F.when(length > TEXT_LIMITS[name], length) for name, length in lengths.items()}
         offences["supplier_rating"] = F.when(~rating_in_range(), F.col("supplier_rating"))
         measured = lines.select(
             F.lit(feed.entity).alias("source_entity"),
@@ -105,7 +106,8 @@ def late_orders(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     first_delivery = F.min("delivered_on").over(Window.partitionBy("source_entity", "order_src_id"))
     newest = orders.groupBy(*delivery).agg(F.max("order_dt").alias("newest"))
     watermarks = newest.select(*delivery, F.max("newest").over(earlier).alias("watermark"))
-    judged = orders.withColumn("seen_before", first_delivery < F.col("delivered_on")).join(F.broadcast(watermarks), delivery)
+    judged = orders.withColumn("seen_before", first_delivery < F.col("delivered_on"))
+    judged = judged.join(F.broadcast(watermarks), delivery)
     return judged.where("order_dt <= watermark").selectExpr(
         *delivery,
         *ORDER_IDENTITY,

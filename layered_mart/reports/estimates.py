@@ -53,7 +53,8 @@ def revenue_percentiles(sales: DataFrame) -> DataFrame:
     """The median and the upper percentiles of revenue per category. Each is a revenue that occurs."""
     priced = sales.where("revenue IS NOT NULL").fillna(NOT_AVAILABLE, ["product_category"])
     # Whole cents pass through the summary's floating-point numbers unchanged.
-    cents = F.percentile_approx((F.col("revenue") * 100).cast("bigint"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    in_cents = (F.col("revenue") * 100).cast("bigint")
+    cents = F.percentile_approx(in_cents, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     summaries = priced.groupBy("product_category").agg(row_count().alias("feed_rows"), cents.alias("cents"))
     amounts = (f"CAST(cents[{position}] * 0.01 AS {MONEY}) AS {name}" for position, name in enumerate(PERCENTILES))
     return summaries.selectExpr("product_category", "feed_rows", *amounts)
@@ -68,7 +69,8 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     candidates = rows.freqItems(list(columns), share * 0.9).first()
     ids = [F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates)]
     # All other values are counted under null, so each column's counts add up to the table's rows.
-    counts = rows.select(*ids).unpivot([], list(columns), "column_name", "key_value").groupBy("column_name", "key_value").count()
+    cells = rows.select(*ids).unpivot([], list(columns), "column_name", "key_value")
+    counts = cells.groupBy("column_name", "key_value").count()
     shares = counts.selectExpr(
         "column_name", "key_value", "count AS approx_rows", "sum(count) OVER (PARTITION BY column_name) AS total_rows"
     )

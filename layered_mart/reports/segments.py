@@ -38,7 +38,9 @@ def segment_buyers(facts: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
 
 def _standardised(rows: DataFrame, axes: Sequence[Column]) -> list[Column]:
     moments = rows.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
-    return [(axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, moments)]
+    return [
+        (axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, moments)
+    ]
 
 
 def _centres(rows: DataFrame, point: Sequence[Column], count: int, seed: int) -> list[list[float]]:
@@ -46,10 +48,15 @@ def _centres(rows: DataFrame, point: Sequence[Column], count: int, seed: int) ->
 
     If the points are so close together that they fill too few cells, the distinct points are used.
     """
-    weighted = [array_to_vector(F.array(*map(F.avg, point))).alias("features"), row_count().alias("weight")]
+
+    def pooled(*cell: Column) -> DataFrame:
+        mean_point = array_to_vector(F.array(*map(F.avg, point)))
+        pools = rows.groupBy(*cell).agg(mean_point.alias("features"), row_count().alias("weight"))
+        return pools.select("features", "weight")
+
     with Scratch(rows.sparkSession) as scratch:
-        cells = scratch.stage(rows.groupBy(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point)).agg(*weighted).select("features", "weight"))
+        cells = scratch.stage(pooled(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point)))
         if cells.count < count * count:
-            cells = scratch.stage(rows.groupBy(F.array(*point)).agg(*weighted).select("features", "weight"))
+            cells = scratch.stage(pooled(F.array(*point)))
         model = KMeans(k=count, seed=seed, weightCol="weight", tol=0.02).fit(cells.rows)
     return sorted(centre.tolist() for centre in model.clusterCenters())

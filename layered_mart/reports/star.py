@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import months_from, quarter_of
-from layered_mart.functions.values import is_open, ratio, row_count, total
+from layered_mart.functions.values import is_open, ratio, row_count, total, totals_of
 from layered_mart.operators.dedupe import latest_per_key, top_per_group
 from layered_mart.operators.lookup import Lookup, lookup, lookup_all
 from layered_mart.schemas import FACT_KEY, MEASURES, MONEY_TOTAL, NOT_AVAILABLE, ORDER_QUARTER
@@ -28,10 +28,6 @@ WIDE_ATTRIBUTES = {
 }
 
 
-def _totals(*amounts: str) -> list[Column]:
-    return [total(name).alias(name) for name in amounts]
-
-
 def _fact_rows() -> Column:
     return row_count().alias("fact_rows")
 
@@ -58,13 +54,13 @@ def revenue_by_quarter_and_category(facts: DataFrame, days: DataFrame, products:
         ],
     )
     groups = described.groupBy("cal_year", "cal_quarter", "source_entity", "product_category")
-    return groups.agg(_fact_rows(), *_totals(*amounts)).withColumn("margin", ratio("profit", "revenue"))
+    return groups.agg(_fact_rows(), *totals_of(*amounts)).withColumn("margin", ratio("profit", "revenue"))
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
     """Facts, revenue and profit per day and source."""
     days = facts.groupBy("order_dt", "source_entity", quarter_of().alias(ORDER_QUARTER))
-    return days.agg(_fact_rows(), *_totals("revenue", "profit"))
+    return days.agg(_fact_rows(), *totals_of("revenue", "profit"))
 
 
 def sales_by_place(facts: DataFrame, places: DataFrame) -> DataFrame:
@@ -72,34 +68,36 @@ def sales_by_place(facts: DataFrame, places: DataFrame) -> DataFrame:
     sales = facts.select("fact_id", F.year("order_dt").alias("order_year"), "geo_id", "buyer_id", "revenue", "profit")
     placed = lookup(sales, places.select("geo_id", "country", "city"), ["geo_id"]).fillna(NOT_AVAILABLE)
     city = ["order_year", "country", "city"]
-    per_buyer = placed.groupBy(*city, "buyer_id").agg(_fact_rows(), *_totals("revenue", "profit"))
+    per_buyer = placed.groupBy(*city, "buyer_id").agg(_fact_rows(), *totals_of("revenue", "profit"))
+    level = F.when(F.grouping("country") == 1, "total").when(F.grouping("city") == 1, "country").otherwise("city")
     levels = per_buyer.groupingSets([city, city[:2], city[:1]], *city).agg(
-        F.when(F.grouping("country") == 1, "total").when(F.grouping("city") == 1, "country").otherwise("city").alias("geo_level"),
+        level.alias("geo_level"),
         F.sum("fact_rows").alias("fact_rows"),
         F.count_distinct("buyer_id").alias("buyers"),
-        *_totals("revenue", "profit"),
+        *totals_of("revenue", "profit"),
     )
     return levels.select("order_year", "geo_level", "country", "city", "fact_rows", "buyers", "revenue", "profit")
 
 
 def top_products(facts: DataFrame, versions: DataFrame, count: int = 10) -> DataFrame:
     """Each quarter's best-selling products, all versions together, with their share of the quarter's revenue."""
-    by_version = facts.groupBy(quarter_of().alias(ORDER_QUARTER), "product_id").agg(*_totals("revenue"))
+    by_version = facts.groupBy(quarter_of().alias(ORDER_QUARTER), "product_id").agg(*totals_of("revenue"))
     known = lookup(by_version, versions.select("product_id", "product_src_id"), ["product_id"], "inner")
-    by_product = known.groupBy(ORDER_QUARTER, "product_src_id").agg(*_totals("revenue"))
+    by_product = known.groupBy(ORDER_QUARTER, "product_src_id").agg(*totals_of("revenue"))
     quarters = known.groupBy(ORDER_QUARTER).agg(total("revenue").alias("quarter_revenue"))
-    best = top_per_group(by_product, [ORDER_QUARTER], [F.desc("revenue"), F.asc("product_src_id")], count, "revenue_rank")
-    return best.join(quarters, ORDER_QUARTER).select(
-        ORDER_QUARTER, "revenue_rank", "product_src_id", "revenue", ratio("revenue", "quarter_revenue").alias("revenue_share")
-    )
+    best_first = [F.desc("revenue"), F.asc("product_src_id")]
+    best = top_per_group(by_product, [ORDER_QUARTER], best_first, count, "revenue_rank")
+    share = ratio("revenue", "quarter_revenue").alias("revenue_share")
+    return best.join(quarters, ORDER_QUARTER).select(ORDER_QUARTER, "revenue_rank", "product_src_id", "revenue", share)
 
 
 def branch_growth(facts: DataFrame) -> DataFrame:
     """Each branch's revenue in every month from its first to its last, against earlier months and year to date."""
     by_month = Window.partitionBy("branch_id").orderBy("order_month")
-    sold = facts.groupBy("branch_id", F.trunc("order_dt", "month").alias("order_month")).agg(*_totals("revenue"))
+    sold = facts.groupBy("branch_id", F.trunc("order_dt", "month").alias("order_month")).agg(*totals_of("revenue"))
     # Every month with sales also stands for the empty months up to the next one.
-    spans = sold.withColumn("span", F.coalesce(months_from("order_month", F.lead("order_month").over(by_month)), F.lit(1)))
+    until_next_sale = months_from("order_month", F.lead("order_month").over(by_month))
+    spans = sold.withColumn("span", F.coalesce(until_next_sale, F.lit(1)))
     months = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
         "branch_id",
         F.add_months("order_month", "offset").alias("order_month"),
@@ -117,23 +115,24 @@ def branch_growth(facts: DataFrame) -> DataFrame:
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
     """Buyers by the quarter of their first order: how many were active each quarter since, and for how much."""
-    activity = facts.groupBy("buyer_id", quarter_of().alias(ORDER_QUARTER)).agg(*_totals("revenue"))
+    activity = facts.groupBy("buyer_id", quarter_of().alias(ORDER_QUARTER)).agg(*totals_of("revenue"))
     activity = activity.withColumn("cohort_quarter", F.min(ORDER_QUARTER).over(Window.partitionBy("buyer_id")))
     quarters_since = (months_from("cohort_quarter", ORDER_QUARTER) / 3).cast("int").alias("quarters_since")
-    cohorts = activity.groupBy("cohort_quarter", quarters_since).agg(row_count().alias("active_buyers"), *_totals("revenue"))
+    cohorts = activity.groupBy("cohort_quarter", quarters_since).agg(
+        row_count().alias("active_buyers"), *totals_of("revenue")
+    )
     cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_quarter"))
     return cohorts.withColumn("retention", ratio("active_buyers", cohort_size))
 
 
 def restated_categories(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Yearly revenue by the category that a fact recorded and the category that its product has now."""
-    by_version = facts.groupBy(F.year("order_dt").alias("order_year"), "product_id").agg(_fact_rows(), *_totals("revenue"))
+    order_year = F.year("order_dt").alias("order_year")
+    by_version = facts.groupBy(order_year, "product_id").agg(_fact_rows(), *totals_of("revenue"))
     recorded = versions.selectExpr("product_id", "product_src_id", "product_category AS recorded_category")
     current = latest_per_key(versions.where(is_open()), ["product_src_id"], ["product_id"])
     categories = lookup(recorded, current.select("product_src_id", "product_category"), ["product_src_id"])
     current_category = F.coalesce("product_category", "recorded_category").alias("current_category")
-    return (
-        by_version.join(categories, "product_id")
-        .groupBy("order_year", "recorded_category", current_category)
-        .agg(F.count_distinct("product_src_id").alias("products"), F.sum("fact_rows").alias("fact_rows"), *_totals("revenue"))
-    )
+    moves = by_version.join(categories, "product_id").groupBy("order_year", "recorded_category", current_category)
+    products = F.count_distinct("product_src_id").alias("products")
+    return moves.agg(products, F.sum("fact_rows").alias("fact_rows"), *totals_of("revenue"))

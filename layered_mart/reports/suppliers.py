@@ -33,8 +33,8 @@ def link_groups(versions: DataFrame, suppliers: DataFrame) -> DataFrame:
     Each supplier of a product is linked only to the product's lowest one, which connects the same
     groups as all pairs would.
     """
-    members = suppliers.select("supplier_id")
-    supplies = lookup(versions.select("product_id", "product_src_id", "supplier_id"), members, ["supplier_id"], "left_semi")
+    members, versions = suppliers.select("supplier_id"), versions.select("product_id", "product_src_id", "supplier_id")
+    supplies = lookup(versions, members, ["supplier_id"], "left_semi")
     anchors = supplies.groupBy("product_src_id").agg(F.min("supplier_id").alias("anchor_id"))
     roots = lowest_connected(lookup(supplies, anchors, ["product_src_id"], "inner").select("supplier_id", "anchor_id"))
     # All suppliers of a product share a group, so counting it at its anchor counts it once.

@@ -33,6 +33,8 @@ PRODUCT_STATE = ("product_category", *SUPPLIER)
 REQUIRED_IDS = ("product_src_id", "buyer_src_id", "branch_src_id")
 DIMENSIONS = ("product", "supplier", "buyer", "branch", "geo", "time")
 DIMENSION_KEYS = tuple(f"{dimension}_id" for dimension in DIMENSIONS)
+CORE_DIMENSIONS = tuple(f"core_{dimension}" for dimension in DIMENSIONS)
+MART_DIMENSIONS = tuple(f"mart_{dimension}" for dimension in DIMENSIONS)
 FACT_KEY = ("order_id", "order_dt")
 
 # The columns that may be null in a file, and in the core and mart tables.

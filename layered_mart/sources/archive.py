@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layered_mart.schemas import CSV_LINE, DIMENSIONS, LAYOUTS, RUN_LOG, ddl
+from layered_mart.schemas import CORE_DIMENSIONS, CSV_LINE, DIMENSIONS, LAYOUTS, RUN_LOG, ddl
 from layered_mart.sources.feeds import FEEDS, Feed
 
-_COLUMNS = {
-    **{name: layout.columns for name, layout in LAYOUTS.items()},
+ARCHIVED_COLUMNS = {
+    **{name: LAYOUTS[name].columns for name in (*CORE_DIMENSIONS, "core_fact", "mart_fact")},
     **{f"{feed.name}_feed": feed.line_columns for feed in FEEDS},
     "csv_lines": CSV_LINE,
     "run_log": RUN_LOG,
@@ -28,7 +28,7 @@ class Archive:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(_COLUMNS[name])).parquet(self.path(name))
+        return self.spark.read.schema(ddl(ARCHIVED_COLUMNS[name])).parquet(self.path(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]

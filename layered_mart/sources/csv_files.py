@@ -1,11 +1,11 @@
-"""Strict reading of sales CSV files, one record per line.
+"""Reading sales CSV files with their declared schema.
 
-Spark's CSV reader forgives what a typed load must refuse (stray quotes, ``1e3``, ``1,204.50``) and
-cannot say on which line it stumbled. So files are read as text, in splits, and checked with
-built-in expressions. The rules:
+Spark's CSV reader serves for a look at the files, but it forgives what a load must refuse (stray
+quotes, ``1e3``, ``1,204.50``) and cannot say on which line it stumbled. So a load reads files as
+text, in splits, and checks them with built-in expressions. The rules:
 
 * Line 1 is a header and is skipped unread.
-* A line has 15 comma-separated fields with RFC 4180 quoting.
+* Every other line is one record of 15 comma-separated fields with RFC 4180 quoting.
 * An empty unquoted field is null; ``""`` is the empty string and fits only text.
 * Spaces around numbers and dates are ignored; text stays as it is.
 * Decimals are rounded half away from zero and must then fit their column.
@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from layered_mart.functions.values import sql_literal
+from layered_mart.functions.values import row_count, sql_literal
 from layered_mart.operators.lookup import lookup
-from layered_mart.schemas import COMMON_SALES, CSV_POSITION
+from layered_mart.schemas import COMMON_SALES, ddl
 from layered_mart.sources.feeds import Feed, union_all
+from layered_mart.storage.scratch import Scratch
+
+IS_DATA_LINE = "line_no != 1"
 
 # One field and the comma after it. Possessive quantifiers keep long fields from overflowing the stack.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
@@ -35,9 +38,16 @@ _SHAPES = {
 }
 
 
+def read_sales(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """One feed's files as a table that is queried where it lies. A value that does not fit its type fails the query."""
+    # With a null marker that never occurs, only an empty unquoted field is null.
+    reader = spark.read.options(header=True, mode="FAILFAST", escape='"', nullValue="\0", dateFormat="yyyy-MM-dd")
+    return reader.schema(ddl(feed.file_columns)).csv(path)
+
+
 def read_lines(spark: SparkSession, paths: Mapping[Feed, str]) -> DataFrame:
-    """The lines of each feed's files (a file, folder or glob): file_name, line_no, source_entity, line."""
-    return number_lines(union_all(text_lines(spark.read, feed, path) for feed, path in paths.items()))
+    """The raw lines of each feed's files (a file, folder or pattern), ready to be landed."""
+    return union_all(text_lines(spark.read, feed, path) for feed, path in paths.items())
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
@@ -51,32 +61,38 @@ def text_lines(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number freshly read ``text_lines`` from 1 within each file, without bringing a file into one task.
+def stage_parsed_lines(scratch: Scratch, lines: DataFrame) -> DataFrame:
+    """Parse lines once for several readers, headers included. ``text_lines`` also get their ``line_no``."""
+    parsed = parse_lines(lines)
+    return scratch.stage(parsed).rows if "line_no" in lines.columns else _stage_numbered(scratch, parsed)
+
+
+def _stage_numbered(scratch: Scratch, lines: DataFrame) -> DataFrame:
+    """Number lines from 1 within each file, without shuffling them or bringing a file into one task.
 
     A task reads a split from top to bottom, so a line's number is its position in the split plus
-    the lines of the file's earlier splits.
+    the lines of the file's earlier splits. Spark may split a file differently in every job, so
+    positions and counts both come from the staged copy.
     """
     split = ["source_entity", "file_name", "split_start"]
-    positioned = lines.withColumn("_position", F.monotonically_increasing_id())
-    sizes = positioned.groupBy(*split).agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    positioned = scratch.stage(lines.withColumn("_position", F.monotonically_increasing_id())).rows
+    sizes = positioned.groupBy(*split).agg(F.min("_position").alias("_first"), row_count().alias("_lines"))
     lines_so_far = F.sum("_lines").over(Window.partitionBy("source_entity", "file_name").orderBy("split_start"))
     shifts = sizes.select(*split, (lines_so_far - F.col("_lines") - F.col("_first") + 1).alias("_shift"))
-    return lookup(positioned, shifts, split, "inner").selectExpr(
-        "file_name", "_position + _shift AS line_no", "source_entity", "line"
-    )
+    shifted = lookup(positioned, scratch.stage(shifts).rows, split, "inner")
+    return shifted.withColumn("line_no", F.expr("_position + _shift")).drop("split_start", "_position", "_shift")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the data lines of either feed. ``reason`` is null for a well-formed line.
+    """Add the typed fields of each ``line`` of either feed, and a ``reason`` if it is malformed.
 
-    The two place fields come out as ``location`` and ``city``. A malformed line keeps its text in
-    ``line``, and its other columns mean nothing.
+    The two place fields come out as ``location`` and ``city``. Only a malformed line keeps its
+    text, and its fields mean nothing.
     """
     quoted_fields = f"regexp_extract_all(concat(line, ','), {sql_literal(_FIELD)}, 1)"
     fields = f"IF(contains(line, '\"'), {quoted_fields}, split(line, ',', -1))"
     # A generator keeps the optimiser from inlining the split into every column that uses it.
-    split = lines.where("line_no != 1").selectExpr(*CSV_POSITION, "line", f"explode(array({fields})) AS _fields")
+    split = lines.selectExpr("*", f"explode(array({fields})) AS _fields")
     raw = {name: f"get(_fields, {position})" for position, name in enumerate(COMMON_SALES)}
     typed = split.selectExpr("*", *(f"{_typed(raw[name], kind)} AS {name}" for name, kind in COMMON_SALES.items()))
     problems = {
@@ -91,7 +107,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     reason = f"CASE {' '.join(f'WHEN {test} THEN {message}' for test, message in problems.items())} END"
     checked = typed.withColumn("reason", F.expr(reason))
-    return checked.selectExpr(*CSV_POSITION, *COMMON_SALES, "reason", "IF(reason IS NULL, NULL, line) AS line")
+    return checked.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")).drop("_fields")
 
 
 def _typed(field: str, kind: str) -> str:
@@ -110,17 +126,16 @@ def rows_of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(parsed: DataFrame, file_names: DataFrame) -> DataFrame:
-    """One row per file: its line counts, its first error, and FAILED if it has any malformed line."""
-    malformed_line = F.expr("IF(reason IS NULL, NULL, line_no)")
-    counts = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count("reason").alias("malformed_lines"),
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per file: its line counts, its first error, and FAILED if it has any malformed data line."""
+    malformed_line = F.expr(f"IF({IS_DATA_LINE} AND reason IS NOT NULL, line_no, NULL)")
+    files = parsed.groupBy("file_name").agg(
+        F.count_if(F.expr(IS_DATA_LINE)).alias("data_lines"),
+        F.count(malformed_line).alias("malformed_lines"),
         F.min(malformed_line).alias("first_malformed_line"),
         F.min_by("reason", malformed_line).alias("first_error"),
     )
-    files = file_names.select("file_name").distinct().join(counts, "file_name", "left")
-    return files.fillna(0, ["data_lines", "malformed_lines"]).selectExpr(
+    return files.selectExpr(
         "*",
         "IF(malformed_lines > 0, 'FAILED', 'SUCCESS') AS status",
         "IF(malformed_lines > 0, 0, data_lines) AS loaded_rows",

@@ -76,7 +76,8 @@ def as_stored(feed: Feed, lines: DataFrame) -> DataFrame:
     """Feed lines under the source layer's column names. No file carries shipping, so that stays null."""
     stored = lines.withColumnsRenamed(dict(zip(feed.file_places, feed.stored_places)))
     if feed.has_shipping and "shipping_type" not in lines.columns:
-        return stored.selectExpr("*", "CAST(NULL AS STRING) AS shipping_type", f"CAST(NULL AS {MONEY}) AS shipping_cost")
+        unknown = F.lit(None)
+        return stored.withColumns({"shipping_type": unknown.cast("string"), "shipping_cost": unknown.cast(MONEY)})
     return stored
 
 
@@ -137,7 +138,7 @@ def latest_orders_of(feeds: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
 
 def deliveries_by_day(feeds: Mapping[Feed, DataFrame]) -> Iterator[tuple[date, dict[Feed, DataFrame]]]:
     """Each day on which lines arrived, ascending, with the feeds that delivered. The calendar bounds the days."""
-    arrivals = union_all(lines.selectExpr("delivered_on", sql_literal(feed.name) + " AS feed") for feed, lines in feeds.items())
+    arrivals = union_all(lines.select("delivered_on", F.lit(feed.name).alias("feed")) for feed, lines in feeds.items())
     arrived = {tuple(row) for row in arrivals.distinct().collect()}
     for day in sorted({day for day, _ in arrived}):
         on_day = f"delivered_on = {sql_literal(day)}"

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarter_of, quarter_start
@@ -33,19 +33,23 @@ Mark = tuple[str, int]
 
 
 class _Part(NamedTuple):
-    """One folder of Parquet files, with the highest watermark value of the write that made it."""
+    """One folder of Parquet files. None of its rows has a higher value in the layout's watermark column."""
 
     version: int
     folder: str
     quarter: str | None
     watermark: str | None
 
+    @property
+    def is_adopted(self) -> bool:
+        return not self.folder.startswith("write=")
+
 
 @dataclass(frozen=True)
-class _Content:
-    version: int = 0
+class _Version:
+    number: int = 0
     parts: list[_Part] = field(default_factory=list)
-    highest_key: int | None = 0
+    highest_key: int = 0
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -55,9 +59,9 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def quarters_of(day: str = "order_dt") -> Column:
-    """An aggregate that names the quarter partitions of the rows; the calendar bounds its size."""
-    return F.collect_set(quarter_of(day)).cast("array<string>")
+def cluster_by_quarter(sales: DataFrame) -> DataFrame:
+    """Arrange sales for few, large files. Rebalancing splits a large quarter over many tasks and packs small ones."""
+    return sales.withColumn("_quarter", quarter_of()).hint("rebalance", "_quarter").drop("_quarter")
 
 
 class Table:
@@ -74,56 +78,65 @@ class Table:
     @property
     def version(self) -> int:
         """Number of changes so far."""
-        return self._content().version
+        return self._current().number
 
     def is_empty(self) -> bool:
-        return not self._content().parts
+        return not self._current().parts
 
-    def has_mark(self, mark: Mark | None) -> bool:
-        """Whether a write with this mark, or a later one of the same writer, was published."""
-        return mark is not None and mark[0] in (marks := self._content().marks) and marks[mark[0]] >= mark[1]
+    def last_mark(self, writer: str) -> int:
+        """The number of that writer's latest marked write, or -1."""
+        return self._current().marks.get(writer, -1)
 
     def watermark(self) -> date | datetime | None:
-        """The highest value that was written to the layout's watermark column. No data is read for it."""
-        text = max(filter(None, (part.watermark for part in self._content().parts)), default=None)
+        """The highest value of the layout's watermark column, as noted when the rows were written."""
+        text = max(filter(None, (part.watermark for part in self._current().parts)), default=None)
         kind = date if self.layout.columns[self.layout.watermark] == "date" else datetime
-        return text and kind.fromisoformat(text)
+        return kind.fromisoformat(text) if text else None
 
-    def quarters(self, since: date | datetime | None = None) -> list[str]:
-        """First days of the quarters that hold rows; with ``since``, of those that ``read`` would open."""
-        return sorted({part.quarter for part in self._parts(since=since)})
+    def quarters(self) -> list[str]:
+        """First days of the quarters that hold rows."""
+        return sorted({part.quarter for part in self._current().parts})
 
-    def folders(self) -> list[str]:
+    def folders(self, quarters: Collection[str] | None = None) -> list[str]:
         """Where the current rows lie."""
-        return [self._path_of(part) for part in self._content().parts]
+        return [self._path_of(part) for part in self._parts(quarters)]
 
     def read(self, quarters: Collection[str] | None = None, since: date | datetime | None = None) -> DataFrame:
         """The current rows: all, those of some quarters, or those with a watermark value at or after ``since``.
 
         Folders that cannot hold such rows are not even listed.
         """
-        rows = self._read(self._parts(quarters, since))
-        return rows.where(f"{self.layout.watermark} >= {sql_literal(since)}") if since else rows
+        parts = self._parts(quarters)
+        if since is None:
+            return self._read(parts)
+        recent = [part for part in parts if part.watermark and part.watermark >= since.isoformat()]
+        return self._read(recent).where(f"{self.layout.watermark} >= {sql_literal(since)}")
+
+    def read_dated(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """Sales with ``order_dt`` from ``first`` through ``last``, read from the quarters in that range only.
 
-    def read_dated(self, first: date, last: date = date.max) -> DataFrame:
-        """Sales with ``order_dt`` from ``first`` through ``last``, read from the quarters in that range only."""
+        The rows also have the partition column ``order_quarter``, by which Spark can prune further.
+        """
         quarters = [name for name in self.quarters() if str(quarter_start(first)) <= name <= str(last)]
-        return self.read(quarters).where(f"order_dt BETWEEN {sql_literal(first)} AND {sql_literal(last)}")
+        sales = self._read(self._parts(quarters), {ORDER_QUARTER: "date"})
+        return sales.where(f"order_dt BETWEEN {sql_literal(first)} AND {sql_literal(last)}")
 
     def written_after(self, version: int) -> DataFrame:
         """The current rows that were stored after that version, with their ``action``."""
-        return self._read([part for part in self._content().parts if part.version > version], with_action=True)
+        return self._read([part for part in self._current().parts if part.version > version], {ACTION: "string"})
 
     def read_actions(self, version: int) -> DataFrame:
         """All current rows with ``action``: what the writes after that version did to each, else 'kept'."""
-        older = self._read([part for part in self._content().parts if part.version <= version])
+        older = self._read([part for part in self._current().parts if part.version <= version])
         return self.written_after(version).unionByName(older.withColumn(ACTION, F.lit("kept")))
 
-    def with_defaults(self, rows: DataFrame) -> DataFrame:
+    def with_defaults(self, rows: DataFrame, action: str = "inserted") -> DataFrame:
         """Select the table's columns and ``action`` by name, taking defaults for those that ``rows`` leaves out."""
-        defaults = {self.layout.surrogate_key: None, ACTION: "inserted", **self.layout.defaults}
-        values = {name: sql_literal(value) for name, value in defaults.items()} | {name: name for name in rows.columns}
         columns = {**self.layout.columns, ACTION: "string"}
+        if rows.dtypes == list(columns.items()):
+            return rows
+        defaults = {self.layout.surrogate_key: None, ACTION: action, **self.layout.defaults}
+        values = {name: sql_literal(value) for name, value in defaults.items()} | {name: name for name in rows.columns}
         if absent := [name for name in columns if name not in values]:
             raise ValueError(f"rows for {self.path} lack {', '.join(absent)}")
         return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in columns.items()))
@@ -144,76 +157,66 @@ class Table:
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None) -> Counter[str]:
         """Swap the whole content for ``rows``, which may be derived from the table itself."""
-        return self._change(rows, lambda part: False, mark)
+        return self._change(rows, lambda part: False, mark, clustered=False)
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, path: str, reserved_key: int = 0) -> None:
         """Take existing Parquet data as the table's content. It is only ever read.
 
-        A dimension uses the files where they lie; a table of sales is copied into its quarters.
+        A dimension uses the files where they lie, and its new keys start above its own and above
+        ``reserved_key``. A table of sales is copied into its quarters.
         """
         if self.layout.by_quarter or self.layout.watermark:
             self.replace(self.spark.read.schema(ddl(self.layout.columns)).parquet(path))
         else:
-            before = self._content()
-            self._publish(before, [_Part(before.version + 1, path, None, None)], highest_key=None)
+            before = self._current()
+            self._publish(before, [_Part(before.number + 1, path, None, None)], max(before.highest_key, reserved_key))
 
-    def _content(self) -> _Content:
-        version, entry = self._versions.latest()
+    def _current(self) -> _Version:
+        number, entry = self._versions.latest()
         if entry is None:
-            return _Content()
-        return _Content(version, [_Part(*part) for part in entry["parts"]], entry["highest_key"], entry["marks"])
+            return _Version()
+        return _Version(number, [_Part(*part) for part in entry["parts"]], entry["highest_key"], entry["marks"])
 
-    def _parts(self, quarters: Collection[str] | None = None, since: date | datetime | None = None) -> list[_Part]:
-        return [
-            part
-            for part in self._content().parts
-            if (quarters is None or part.quarter in quarters)
-            and (since is None or (part.watermark or "") >= since.isoformat())
-        ]
+    def _parts(self, quarters: Collection[str] | None) -> list[_Part]:
+        return [part for part in self._current().parts if quarters is None or part.quarter in quarters]
 
     def _path_of(self, part: _Part) -> str:
-        return f"{self.path}/{part.folder}" if part.folder.startswith("write=") else part.folder
+        return part.folder if part.is_adopted else f"{self.path}/{part.folder}"
 
-    def _read(self, parts: list[_Part], with_action: bool = False) -> DataFrame:
-        columns = {
-            **self.layout.columns,
-            **({ORDER_QUARTER: "date"} if self.layout.by_quarter else {}),
-            **({ACTION: "string"} if with_action else {}),
-        }
+    def _read(self, parts: list[_Part], extra_columns: Columns | None = None) -> DataFrame:
+        columns = {**self.layout.columns, **(extra_columns or {})}
         if not parts:
             return empty_frame(self.spark, columns)
         reader, paths = self.spark.read.schema(ddl(columns)), map(self._path_of, parts)
-        if not self.layout.by_quarter:
-            return reader.parquet(*paths)
-        return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns)
+        if self.layout.by_quarter and ORDER_QUARTER in columns:
+            return reader.option("basePath", self.path).parquet(*paths).drop("write")
+        return reader.parquet(*paths)
 
     def _change(
-        self, rows: DataFrame, stays: Callable[[_Part], bool], mark: Mark | None, clustered: bool = False
+        self, rows: DataFrame, stays: Callable[[_Part], bool], mark: Mark | None, clustered: bool
     ) -> Counter[str]:
-        if self.has_mark(mark):
+        if mark and self.last_mark(mark[0]) >= mark[1]:
             return Counter()
-        before = self._content()
+        before, rows = self._current(), self.with_defaults(rows)
+        if self.layout.by_quarter and not clustered:
+            rows = cluster_by_quarter(rows)
         highest_key = self._highest_key(before)
-        folder = f"write={before.version + 1:06d}_{uuid.uuid4().hex[:12]}"
-        seen = self._write(self.with_defaults(rows), f"{self.path}/{folder}", highest_key + 1, clustered)
-        watermark = seen["watermark"] and seen["watermark"].isoformat()
-        if self.layout.by_quarter:
-            folders = {quarter: f"{folder}/{ORDER_QUARTER}={quarter}" for quarter in sorted(seen["quarters"])}
-        else:
-            folders = {None: folder} if seen["row_count"] else {}
-        parts = [part for part in before.parts if stays(part)]
-        parts += [_Part(before.version + 1, path, quarter, watermark) for quarter, path in folders.items()]
+        folder = f"write={before.number + 1:06d}_{uuid.uuid4().hex[:12]}"
+        seen = self._write(rows, f"{self.path}/{folder}", highest_key + 1)
+        parts = [*filter(stays, before.parts), *self._written_parts(before.number + 1, folder, seen)]
         if parts != before.parts or mark:
             self._publish(before, parts, max(highest_key, seen["highest_key"] or 0), mark)
         return Counter(dict(zip(COUNTED_ACTIONS, seen["actions"])))
 
-    def _highest_key(self, content: _Content) -> int:
+    def _highest_key(self, version: _Version) -> int:
         """The highest key that was ever used, so that the key of a removed row is not given out again."""
-        if content.highest_key is not None or not self.layout.surrogate_key:
-            return content.highest_key or 0
-        return max(self._read(content.parts).agg(F.max(self.layout.surrogate_key)).first()[0] or 0, 0)
+        key = self.layout.surrogate_key
+        just_adopted = [part for part in version.parts if part.is_adopted and part.version == version.number]
+        if not (key and just_adopted):
+            return version.highest_key
+        return max(self._read(just_adopted).agg(F.max(key)).first()[0] or 0, version.highest_key)
 
-    def _write(self, rows: DataFrame, path: str, first_key: int, clustered: bool) -> dict:
+    def _write(self, rows: DataFrame, path: str, first_key: int) -> dict:
         """Write the rows with one Spark job, and return what the version file must know about them."""
         key = self.layout.surrogate_key
         counts = ", ".join(f"count_if({ACTION} = '{action}')" for action in COUNTED_ACTIONS)
@@ -223,10 +226,8 @@ class Table:
             "watermark": F.expr(f"max({self.layout.watermark or 'CAST(NULL AS DATE)'})"),
         }
         if self.layout.by_quarter:
-            figures["quarters"] = F.expr(f"CAST(collect_set({ORDER_QUARTER}) AS ARRAY<STRING>)")
+            figures["days"] = F.expr("CAST(collect_set(order_dt) AS ARRAY<STRING>)")
             rows = rows.withColumn(ORDER_QUARTER, F.coalesce(quarter_of(), F.raise_error("a sale has no order_dt")))
-            # Rebalancing splits a large quarter over many tasks and packs small ones together.
-            rows = rows if clustered else rows.hint("rebalance", ORDER_QUARTER)
         if key:
             # Each task numbers its rows in a range of its own. As this happens in the stage that
             # writes them, a retried task replaces all of its keys together with its files.
@@ -235,6 +236,17 @@ class Table:
         rows.write.parquet(path, partitionBy=ORDER_QUARTER if self.layout.by_quarter else None)
         return observation.get
 
-    def _publish(self, before: _Content, parts: list[_Part], highest_key: int | None, mark: Mark | None = None) -> None:
+    def _written_parts(self, version: int, folder: str, seen: dict) -> list[_Part]:
+        watermark = seen["watermark"].isoformat() if seen["watermark"] else None
+        if not self.layout.by_quarter:
+            return [_Part(version, folder, None, watermark)] if seen["row_count"] else []
+        last_days = {str(quarter_start(date.fromisoformat(day))): day for day in sorted(seen["days"])}
+        by_order_date = self.layout.watermark == "order_dt"
+        return [
+            _Part(version, f"{folder}/{ORDER_QUARTER}={quarter}", quarter, last_day if by_order_date else watermark)
+            for quarter, last_day in last_days.items()
+        ]
+
+    def _publish(self, before: _Version, parts: list[_Part], highest_key: int, mark: Mark | None = None) -> None:
         marks = {**before.marks, **dict([mark] if mark else [])}
-        self._versions.append({"parts": parts, "highest_key": highest_key, "marks": marks}, before.version)
+        self._versions.append({"parts": parts, "highest_key": highest_key, "marks": marks}, before.number)

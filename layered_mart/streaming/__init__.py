@@ -1,6 +1,6 @@
 """Loads that follow arriving files with Structured Streaming.
 
 State that grows with the business, such as every order's latest line, is kept in warehouse tables
-and not in executor memory. Each batch function marks its writes with the batch's number, so a
-batch that Spark repeats after a stop changes nothing twice.
+and not in executor memory. Each batch function either marks its writes with the batch's number or
+gives the same result when applied twice, so a batch that Spark repeats after a stop does no harm.
 """

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from layered_mart.functions.values import total
 from layered_mart.plans.landing import land_lines
 from layered_mart.plans.warehouse import Run, Warehouse
-from layered_mart.sources.csv_files import number_lines
 
 
-def land_csv_files(run: Run, text: DataFrame) -> None:
+def land_csv_files(run: Run, lines: DataFrame) -> None:
     """Append a batch of ``csv_stream`` to ``csv_rows``, and quarantine its malformed lines."""
-    land_lines(run, number_lines(text))
+    land_lines(run, lines)
 
 
 def landed_totals(warehouse: Warehouse, per: Column) -> DataFrame:

@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layered_mart.functions.dates import quarters_in
 from layered_mart.functions.values import all_present
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.lookup import lacking
-from layered_mart.operators.merge import upsert_when
+from layered_mart.operators.merge import upsert
 from layered_mart.operators.timeline import versions_from_states
 from layered_mart.plans.core_facts import with_dimension_keys
 from layered_mart.plans.products import PRODUCT
-from layered_mart.plans.upsert import quarters_in
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import ARRIVAL, DIMENSION_KEYS, MONEY, PRODUCT_STATE, UNKNOWN_KEY, Layout, by_quarter
 from layered_mart.sources.feeds import GLOBAL, LATER_LINE, ORDER_IDENTITY, dimension_input, union_all
 
 WATCHED_DIMENSIONS = ("product", "buyer", "branch")
 
+_KEYS = dict.fromkeys(DIMENSION_KEYS, "bigint")
 _STATE = dict.fromkeys(PRODUCT_STATE, "string")
 NEW_MEMBERS = Layout({"dimension": "string", "src_id": "bigint", "first_delivered_on": "date"})
-KEYED_LINES = by_quarter(
-    {"line_id": "bigint", "order_id": "bigint", "order_dt": "date", **dict.fromkeys(DIMENSION_KEYS, "bigint"), "revenue": MONEY}
-)
+KEYED_LINES = by_quarter({"line_id": "bigint", "order_id": "bigint", "order_dt": "date", **_KEYS, "revenue": MONEY})
 DELIVERED_PRODUCTS = Layout(
     {PRODUCT: "bigint", **_STATE, **ARRIVAL, "order_dt": "date", "source_entity": "string"}, watermark="delivered_on"
 )
@@ -42,7 +41,7 @@ def spot_new_members(run: Run, lines: DataFrame) -> None:
     )
     earlier = {"first_delivered_on": "_new_first_delivered_on < first_delivered_on"}
     with run.step("stream_new_members") as step:
-        merged = upsert_when(table.read(), lacking(members, known, key), key, earlier)
+        merged = upsert(table.read(), lacking(members, known, key), key, earlier)
         step.rows = table.replace(merged, mark=run.mark)["inserted"]
 
 
@@ -68,7 +67,8 @@ def merge_product_history(run: Run, sales: DataFrame) -> None:
     kept, and the history is redone from the batch's first day on. That is normally the newest day,
     but it also lets the two feeds' files of one day, or an overdue delivery, arrive separately.
     """
-    delivered, history = run.table("delivered_products", DELIVERED_PRODUCTS), run.table("product_history", PRODUCT_HISTORY)
+    delivered = run.table("delivered_products", DELIVERED_PRODUCTS)
+    history = run.table("product_history", PRODUCT_HISTORY)
     version = (PRODUCT, "start_dt", *PRODUCT_STATE)
 
     def daily_states(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.functions.values import all_present, total
+from layered_mart.functions.values import all_present, totals_of
 from layered_mart.operators.dedupe import latest_per_key
-from layered_mart.operators.merge import upsert_when
+from layered_mart.operators.merge import upserted_rows
 from layered_mart.plans.increments import AMENDABLE, ORDER_KEY
-from layered_mart.plans.upsert import quarters_holding
+from layered_mart.plans.upsert import find_held, upsert_into
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import MONEY, MONEY_TOTAL, Layout, by_quarter, sales_columns
 from layered_mart.sources.feeds import GLOBAL, ORDER_IDENTITY, as_stored
@@ -48,9 +48,7 @@ def upsert_source(run: Run, lines: DataFrame) -> None:
         **dict.fromkeys(("last_line_id", *AMENDABLE), "_new_last_line_id > last_line_id"),
     }
     with run.step("stream_source_global") as step:
-        touched = quarters_holding(table, orders, ORDER_KEY)
-        merged = upsert_when(table.read(touched), orders, ORDER_KEY, overwrite)
-        counts = table.replace_quarters(merged, touched, mark=run.mark)
+        counts = upsert_into(table, orders, ORDER_KEY, overwrite, mark=run.mark)
         step.rows = counts["inserted"] + counts["updated"]
 
 
@@ -64,9 +62,8 @@ def update_daily_totals(run: Run, lines: DataFrame) -> None:
     with run.step("stream_daily_totals") as step:
         usable = lines.where(all_present(ORDER_IDENTITY)).select(*counted.columns)
         orders = step.scratch.stage(latest_per_key(usable, key, ["line_id"])).rows
-        touched = quarters_holding(counted, orders, key)
-        held = counted.read(touched)
-        earlier = held.selectExpr(*key, *(f"{name} AS old_{name}" for name in _COUNTED))
+        known = find_held(step.scratch, counted, orders, key)
+        earlier = known.rows().selectExpr(*key, *(f"{name} AS old_{name}" for name in _COUNTED))
         newer = orders.join(earlier, key, "left").where("old_line_id IS NULL OR line_id > old_line_id")
         changes = newer.selectExpr(
             "source_entity",
@@ -74,8 +71,8 @@ def update_daily_totals(run: Run, lines: DataFrame) -> None:
                AS (order_dt, orders, revenue, profit)""",
         ).where("order_dt IS NOT NULL")
         days = totals.read().unionByName(changes).groupBy("source_entity", "order_dt")
-        days = days.agg(F.sum("orders").alias("orders"), total("revenue").alias("revenue"), total("profit").alias("profit"))
+        days = days.agg(F.sum("orders").alias("orders"), *totals_of("revenue", "profit"))
         totals.replace(days.where("orders > 0"), mark=run.mark)
-        merged = upsert_when(held, orders, key, dict.fromkeys(_COUNTED, "_new_line_id > line_id"))
-        counts = counted.replace_quarters(merged, touched, mark=run.mark)
+        merged = upserted_rows(known.rows(), orders, key, dict.fromkeys(_COUNTED, "_new_line_id > line_id"))
+        counts = known.replace(merged, mark=run.mark)
         step.rows = counts["inserted"] + counts["updated"]

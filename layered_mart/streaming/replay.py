@@ -51,7 +51,8 @@ def restore_csv_files(lines: DataFrame) -> dict[Feed, str]:
     )
     header = F.create_map(*(F.lit(text) for feed in FEEDS for text in (feed.entity, ",".join(feed.file_columns))))
     headers = data.select(*part).distinct().withColumn("line", header[F.col("source_entity")])
-    ordered = data.unionByName(headers, allowMissingColumns=True).repartition(*part).sortWithinPartitions(*part, "line_no")
+    contents = data.unionByName(headers, allowMissingColumns=True)
+    ordered = contents.repartition(*part).sortWithinPartitions(*part, "line_no")
     ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy(*part).text(inbox)
     folders = {feed: f"{inbox}/source_entity={feed.entity}" for feed in FEEDS}
     for folder in folders.values():

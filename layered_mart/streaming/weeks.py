@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import days_before
@@ -40,35 +40,43 @@ WEEKS_BY_DELIVERY = Layout(
 def count_weeks(run: Run, lines: DataFrame) -> None:
     """Add international lines to their weeks, each line once. Deliveries must arrive in order.
 
-    A line is too late if it is dated more than 30 days before the newest order of the earlier deliveries.
+    A line is too late if it is dated more than 30 days before the newest order of the earlier
+    deliveries. The arriving deliveries are counted anew from the stored lines, so a delivery may
+    come in several batches and a batch may come twice.
     """
-    weeks = run.table("weeks_by_delivery", WEEKS_BY_DELIVERY)
-    dated = lines.where("order_dt IS NOT NULL")
+    accepted, late = run.table("accepted_lines", ACCEPTED_LINES), run.table("late_lines", LATE_LINES)
+    weeks, dated = run.table("weeks_by_delivery", WEEKS_BY_DELIVERY), lines.where("order_dt IS NOT NULL")
     with run.step("stream_weeks") as step:
         cutoffs = _cutoffs(weeks.read(), dated)
         if not cutoffs:
             return
+        first_delivery = min(cutoffs)
         cutoff = F.create_map(*(literal(day) for pair in cutoffs.items() for day in pair))[F.col("delivered_on")]
-
-        def keep(table: Table, belongs: Column) -> DataFrame:
-            once = latest_per_key(dated.where(belongs).select(*table.columns), ["line_id"], ["delivered_on"])
-            table.append(lacking(once, table.read(since=min(cutoffs)), ["line_id"]), mark=run.mark)
-            return table.written_after(table.version - 1).select("delivered_on", "order_dt", "revenue")
-
-        accepted, late = run_together(
+        step.rows, step.details["late"] = run_together(
             run.spark,
-            lambda: keep(run.table("accepted_lines", ACCEPTED_LINES), F.col("order_dt") >= cutoff),
-            lambda: keep(run.table("late_lines", LATE_LINES), F.col("order_dt") < cutoff),
-        )
-        in_time = F.col("order_dt") >= cutoff
-        windows = accepted.unionByName(late).groupBy("delivered_on", F.trunc("order_dt", "week").alias("week_start"))
-        added = windows.agg(
-            F.max("order_dt").alias("latest_order_dt"),
-            F.count_if(in_time).alias("accepted_lines"),
-            F.count_if(~in_time).alias("late_lines"),
-            total(F.when(in_time, F.col("revenue"))).alias("revenue"),
+            lambda: _add_lines(accepted, dated.where(F.col("order_dt") >= cutoff), first_delivery),
+            lambda: _add_lines(late, dated.where(F.col("order_dt") < cutoff), first_delivery),
         )
-        step.rows = weeks.append(added, mark=run.mark)["inserted"]
+        settled = weeks.read().where(F.col("delivered_on") < literal(first_delivery))
+        recounted = _by_week(accepted.read(since=first_delivery), late.read(since=first_delivery))
+        weeks.replace(settled.unionByName(recounted).hint("rebalance"))
+
+
+def _add_lines(table: Table, lines: DataFrame, first_delivery: date) -> int:
+    once = latest_per_key(lines.selectExpr(*table.columns), ["line_id"], ["delivered_on"])
+    return table.append(lacking(once, table.read(since=first_delivery), ["line_id"]))["inserted"]
+
+
+def _by_week(accepted: DataFrame, late: DataFrame) -> DataFrame:
+    lines = accepted.selectExpr("delivered_on", "order_dt", "revenue", "true AS in_time").union(
+        late.selectExpr("delivered_on", "order_dt", "NULL AS revenue", "false AS in_time")
+    )
+    return lines.groupBy("delivered_on", F.trunc("order_dt", "week").alias("week_start")).agg(
+        F.max("order_dt").alias("latest_order_dt"),
+        F.count_if("in_time").alias("accepted_lines"),
+        F.count_if(~F.col("in_time")).alias("late_lines"),
+        total("revenue").alias("revenue"),
+    )
 
 
 def _cutoffs(weeks: DataFrame, lines: DataFrame) -> dict[date, date]:
