@@ -58,5 +58,7 @@ def _centres(rows: DataFrame, point: Sequence[Column], count: int, seed: int) ->
         cells = scratch.stage(pooled(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point)))
         if cells.count < count * count:
             cells = scratch.stage(pooled(F.array(*point)))
+        if cells.count <= count:
+            return sorted(cell.features.toArray().tolist() for cell in cells.rows.take(count))
         model = KMeans(k=count, seed=seed, weightCol="weight", tol=0.02).fit(cells.rows)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarter_of, quarter_start
 from layered_mart.functions.values import sql_literal
+from layered_mart.operators.skew import key_hash
 from layered_mart.schemas import ORDER_QUARTER, Columns, Layout, ddl
 from layered_mart.storage.files import BeforePublish, Journal
 from layered_mart.storage.scratch import observed
@@ -60,8 +61,9 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def cluster_by_quarter(sales: DataFrame) -> DataFrame:
-    """Arrange sales for few, large files. Rebalancing splits a large quarter over many tasks and packs small ones."""
-    return sales.withColumn("_quarter", quarter_of()).hint("rebalance", "_quarter").drop("_quarter")
+    """Cut sales into date ranges of equal size, so that a task writes few, large files. Ids split a crowded day."""
+    ids = [name for name, kind in sales.dtypes if kind == "bigint"]
+    return sales.repartitionByRange("order_dt", F.expr(key_hash(ids)))
 
 
 class Table:
