@@ -36,6 +36,9 @@ def load(spark: SparkSession, options: argparse.Namespace) -> bool:
     paths = {feed: path for feed in FEEDS if (path := getattr(options, feed.name))}
     if not paths:
         raise SystemExit("name the files of at least one feed, with --local or --global")
+    latest_load = warehouse.table("mart_fact").watermark()
+    if options.run_time and latest_load and options.run_time < latest_load:
+        raise SystemExit(f"facts loaded as of a time before {latest_load} would never reach the mart")
 
     def load_lines(run: Run, lines: DataFrame) -> None:
         for table, rows in load_csv_lines(run, lines, rules).items():

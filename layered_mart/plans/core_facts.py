@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layered_mart.functions.values import first_missing, is_open
-from layered_mart.operators.lookup import highest_keys, lacking, lookup_all
+from layered_mart.operators.lookup import highest_keys, lookup_all
 from layered_mart.plans.core_dimensions import PLACE, add_unknown_members
 from layered_mart.plans.warehouse import LoadError, Run, Warehouse
 from layered_mart.schemas import AMOUNTS, DIMENSION_KEYS, FACT_KEY, FIRST_KEY, LOW_DATE, SUPPLIER, UNKNOWN_KEY
@@ -79,8 +79,9 @@ def load_core_facts(run: Run, orders: DataFrame, rules: FactRules = FactRules(),
         if rules.zero_missing_amounts:
             orders = orders.fillna(0, list(AMOUNTS))
         keyed = with_dimension_keys(run.warehouse, orders, rules.open_versions_only)
-        # Leaving out held facts and choosing between the feeds share one shuffle by the fact key.
-        new = lacking(keyed, facts.read_dated(earliest), rules.key)
+        held = facts.read_dated(earliest).selectExpr(*rules.key).distinct().withColumn("_held", F.lit(True))
+        # Spark would move an anti join ahead of the lookups. This one shares a shuffle with the choice between feeds.
+        new = keyed.join(held, list(rules.key), "left").where("_held IS NULL")
         staged = step.scratch.stage(
             new.withColumn("reason", _reason_to_set_aside(rules)),
             rejected=F.count("reason"),

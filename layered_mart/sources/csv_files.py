@@ -91,13 +91,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     quoted_fields = f"regexp_extract_all(concat(line, ','), {sql_literal(_FIELD)}, 1)"
     fields = f"IF(contains(line, '\"'), {quoted_fields}, split(line, ',', -1))"
-    # A generator keeps the optimiser from inlining the split into every column that uses it.
-    split = lines.selectExpr("*", f"explode(array({fields})) AS _fields")
-    raw = {name: f"get(_fields, {position})" for position, name in enumerate(COMMON_SALES)}
+    raw = {name: f"_raw_{name}" for name in COMMON_SALES}
+    each_field = ", ".join(f"get(_fields, {position})" for position in range(len(raw)))
+    # The one-row generators keep the optimiser from copying these expressions into every use. That
+    # would make the generated code too large for the JVM to compile, and several times slower.
+    split = lines.selectExpr("*", f"stack(1, {fields}) AS _fields")
+    split = split.selectExpr("*", f"stack(1, {each_field}) AS ({', '.join(raw.values())})")
     typed = split.selectExpr("*", *(f"{_typed(raw[name], kind)} AS {name}" for name, kind in COMMON_SALES.items()))
     problems = {
         "line = ''": "'blank line'",
-        "array_join(_fields, ',') != line": "'broken quoting'",
+        "contains(line, '\"') AND array_join(_fields, ',') != line": "'broken quoting'",
         f"size(_fields) != {len(raw)}": f"concat(size(_fields), ' fields instead of {len(raw)}')",
         **{
             f"{name} IS NULL AND {raw[name]} != ''": f"'invalid {name}'"
@@ -107,7 +110,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     reason = f"CASE {' '.join(f'WHEN {test} THEN {message}' for test, message in problems.items())} END"
     checked = typed.withColumn("reason", F.expr(reason))
-    return checked.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")).drop("_fields")
+    return checked.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")).drop("_fields", *raw.values())
 
 
 def _typed(field: str, kind: str) -> str:

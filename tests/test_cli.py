@@ -20,6 +20,8 @@ def test_load_check_query_and_repair(spark, warehouse, inbox, tmp_path, capsys):
         return main([name, warehouse.root, *map(str, arguments)], spark), capsys.readouterr().out
 
     assert command("load", "--global", inbox, "--run-time", "2024-02-01")[0] == 0
+    with pytest.raises(SystemExit, match="never reach the mart"):
+        command("load", "--global", inbox, "--run-time", "2024-01-31")
     _, report = command("status")
     assert "2024-01-31" in report and "full_load" in report and "1 fields instead of 15" in report
 

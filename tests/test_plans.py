@@ -5,6 +5,8 @@ import re
 import pytest
 
 from layered_mart.jobs import checks, core, ingest, reports
+from layered_mart.sources.csv_files import parse_lines, read_lines
+from layered_mart.sources.feeds import LOCAL
 
 
 @pytest.fixture
@@ -57,3 +59,8 @@ def test_a_group_is_cut_down_before_it_is_shuffled(plan_of, job):
 @pytest.mark.parametrize("job", [checks.fact_product_as_of, checks.check_mart_drift])
 def test_a_hot_key_is_salted(plan_of, job):
     assert re.search(r"hashpartitioning\([^)]*_salt", plan_of(job))
+
+
+def test_the_code_that_parses_csv_lines_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    parse_lines(read_lines(spark, {LOCAL: str(tmp_path)})).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
