@@ -2,6 +2,7 @@
 
 Every step starts from what is stored and publishes one change. After a stop at any point, calling
 the same function again with the same delivery completes the load without losing or doubling a row.
+Landed and quarantined rows are kept by run, so give the second call the same run time to keep them once.
 """
 
 from __future__ import annotations

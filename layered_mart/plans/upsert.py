@@ -2,7 +2,8 @@
 
 Parquet files cannot be edited, so a quarter with a changed row is written anew. To keep that
 cheap, the rows to change are found first, from a few columns. Quarters without any are left
-alone, and the other rows of a quarter go from file to file without a shuffle.
+alone. The other rows of a quarter go from file to file without a shuffle, as long as the changed
+keys are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -15,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarters_of
+from layered_mart.functions.values import all_present
 from layered_mart.operators.merge import Overwrite, upserted_rows
 from layered_mart.operators.skew import fits_broadcast, reads_little
 from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Mark, Table, cluster_by_quarter
 
+# A task may write a file for each of this many quarters without the files getting too small.
+FEW_QUARTERS = 4
+
 
 @dataclass(frozen=True)
 class Outdated:
@@ -33,7 +38,7 @@ class Outdated:
 
     @classmethod
     def stage(cls, scratch: Scratch, table: Table, key: Sequence[str], found: DataFrame) -> Outdated:
-        """``found`` has each row's unique ``key`` and stored ``order_dt``, and may bring new values along.
+        """``found`` has each row's unique, non-null ``key`` and stored ``order_dt``, and may bring new values along.
 
         Staging gives it an exact size, by which Spark decides whether to broadcast it.
         """
@@ -45,7 +50,7 @@ class Outdated:
     def rows(self) -> DataFrame:
         """The outdated rows in full, with the values that were brought along."""
         how = "left_semi" if self.found.columns == self.key else "inner"
-        return self.table.read(self.quarters).join(self.found, self.key, how)
+        return self._in_quarters().join(self.found, self.key, how)
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None, clustered: bool = False) -> Counter[str]:
         """Remove the outdated rows and add ``rows``, to whichever quarters they belong, in one change."""
@@ -53,10 +58,16 @@ class Outdated:
         if not self.quarters:
             return table.append(rows, mark=mark, clustered=clustered)
         keys = self.found.selectExpr(*self.key)
-        kept = table.read(self.quarters).join(keys, self.key, "left_anti")
-        kept = table.with_defaults(kept if fits_broadcast(keys) else cluster_by_quarter(kept), action="kept")
+        kept = self._in_quarters().join(keys, self.key, "left_anti")
+        if len(self.quarters) > FEW_QUARTERS and not fits_broadcast(keys):
+            kept = cluster_by_quarter(kept)
         added = table.with_defaults(rows if clustered else cluster_by_quarter(rows))
-        return table.replace_quarters(added.union(kept), self.quarters, mark=mark, clustered=True)
+        content = added.union(table.with_defaults(kept, action="kept"))
+        return table.replace_quarters(content, self.quarters, mark=mark, clustered=True)
+
+    def _in_quarters(self) -> DataFrame:
+        # Spark infers this filter for only one of the two joins. With it on both, they can share a shuffle.
+        return self.table.read(self.quarters).where(all_present(self.key))
 
 
 def find_held(scratch: Scratch, table: Table, batch: DataFrame, key: Sequence[str]) -> Outdated:

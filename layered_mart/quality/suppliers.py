@@ -1,4 +1,4 @@
-"""Suppliers that look like one but are two, and the other way round."""
+"""Suppliers that look like one but are two, and the reverse."""
 
 from __future__ import annotations
 

@@ -11,14 +11,23 @@ from layered_mart.plans.warehouse import Warehouse
 from layered_mart.session import build_session
 from tests.odd_archive import odd_tables, write_archive
 
+# Thousands of tiny jobs gain nothing from an optimising compiler, large memory pages, or checksum
+# and marker files, for each of which Hadoop starts a process on a local file system.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseSerialGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "3g",
-    "spark.ui.showConsoleProgress": "false",
-    # Thousands of tiny jobs gain nothing from large memory pages or an optimising compiler.
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
