@@ -7,7 +7,8 @@ spread over many tasks by a salt, and its one row in the lookup table is repeate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from layered_mart.operators.skew import fits_broadcast, hot_keys, key_hash, reads_little
 
-SALTS_PER_PARTITION = 8
+# A hot key gets at least this many salts, and eight times as many for as long as each has too many rows.
+FEWEST_SALTS, ROWS_PER_SALT = 64, 2_000
 
 
 class Lookup(NamedTuple):
@@ -42,23 +44,33 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") ->
     hot = hot_keys(rows, [each.on for each in large])
     content = key_hash(rows.columns)
     for table, on in [*large, *(each for each in lookups if each not in large)]:
-        hashes = hot.get(tuple(on))
-        rows = _salted_join(rows, table, on, how, hashes, content) if hashes else rows.join(table, list(on), how)
+        counts = hot.get(tuple(on))
+        rows = _salted_join(rows, table, on, how, counts, content) if counts else rows.join(table, list(on), how)
     return rows
 
 
+def salts_for(rows: int, partitions: int) -> int:
+    """Enough salts to spread a key's rows evenly, yet so few that repeating its lookup row costs next to nothing."""
+    salts = FEWEST_SALTS
+    while salts < min(rows / ROWS_PER_SALT, 8 * partitions):
+        salts *= 8
+    return salts
+
+
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hashes: Sequence[int], content: str
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, counts: Mapping[int, int], content: str
 ) -> DataFrame:
     """The salt comes from the row's content, so a retried task sends each row to the same place."""
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    among_hot = f"IN ({', '.join(f'{value}L' for value in hashes)})"
-    # Equal values hash alike only if they have the same type.
+    partitions, hashes_by_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), defaultdict(list)
+    for value_hash, count in counts.items():
+        hashes_by_salts[salts_for(count, partitions)].append(f"{value_hash}L")
+    # Equal values hash alike only if they have the same type on both sides.
     types = dict(rows.dtypes)
-    table_key = [f"try_cast({name} AS {types[name]})" for name in on]
-    row_salt = f"IF({key_hash(on)} {among_hot}, CAST(pmod({content}, {salts}) AS INT), 0)"
-    table_salts = f"explode(IF({key_hash(table_key)} {among_hot}, sequence(0, {salts - 1}), array(0)))"
-    salted, repeated = rows.withColumn("_salt", F.expr(row_salt)), table.withColumn("_salt", F.expr(table_salts))
+    hashed = key_hash([f"try_cast({name} AS {types[name]})" for name in on])
+    cases = (f"WHEN {hashed} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hashes_by_salts.items())
+    salts = f"CASE {' '.join(cases)} ELSE 1 END"
+    salted = rows.withColumn("_salt", F.expr(f"IF({salts} = 1, 0, CAST(pmod({content}, {salts}) AS INT))"))
+    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

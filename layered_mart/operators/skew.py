@@ -40,20 +40,20 @@ def key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key) or 0})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[tuple[str, ...], list[int]]:
-    """Hashes of the hot values of each key, found in one pass. Null counts too, as null keys share a task.
+def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[tuple[str, ...], dict[int, int]]:
+    """For each key, the hashes of its hot values and their rows. Null counts too, as null keys share a task.
 
-    Frequencies are estimated from a random share of the rows, so next to nothing is shuffled. The
-    answer only decides how work is spread over tasks; no result depends on it.
+    Frequencies are estimated in one pass from a random share of the rows, so next to nothing is
+    shuffled. The answer only decides how work is spread over tasks; no result depends on it.
     """
     if not keys:
         return {}
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    hashes = rows.sample(min(_SIGHTINGS / hot_rows, 1.0), seed=0).selectExpr(
-        f"posexplode(array({', '.join(map(key_hash, keys))})) AS (key_no, key_hash)"
-    )
-    counts = hashes.groupBy("key_no", "key_hash").count().where(f"count >= {min(_SIGHTINGS, hot_rows)}")
-    hot: dict[tuple[str, ...], list[int]] = {}
-    for key_no, value_hash, _ in counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS * len(keys)):
-        hot.setdefault(tuple(keys[key_no]), []).append(value_hash)
+    share = min(_SIGHTINGS / hot_rows, 1.0)
+    each_hash = f"posexplode(array({', '.join(map(key_hash, keys))})) AS (key_no, key_hash)"
+    counts = rows.sample(share, seed=0).selectExpr(each_hash).groupBy("key_no", "key_hash").count()
+    hottest = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count"))
+    hot: dict[tuple[str, ...], dict[int, int]] = {}
+    for key_no, value_hash, count in hottest.take(MOST_HOT_KEYS * len(keys)):
+        hot.setdefault(tuple(keys[key_no]), {})[value_hash] = int(count / share)
     return hot

@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from layered_mart.plans.warehouse import Run, Warehouse
-from layered_mart.schemas import DIMENSION_KEYS, MONEY, RATING, TIMESTAMP, Columns, ddl
+from layered_mart.schemas import COMMON_SALES, DIMENSION_KEYS, MONEY, RATING, TIMESTAMP, Columns, ddl
 from layered_mart.sources.feeds import Feed
 
 OPEN = "9999-12-31"
+# A well-formed CSV line, fit for either feed.
+SOUND = "1,2024-01-31,Town,State,100,Hats,Mill,North,4.0,200,300,5.00,10.00,6.00,4.00"
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -50,6 +52,11 @@ def line(line_id: int, order_src_id: int | None, order_dt: str | None, **changes
     }
 
 
+def with_field(column: str, text: str) -> str:
+    """The sound CSV line with one field written differently."""
+    return ",".join({**dict(zip(COMMON_SALES, SOUND.split(","))), column: text}.values())
+
+
 def fact(key: int, order_id: int, order_dt: str, insert_dt: str | None = "2024-01-01", **changes) -> dict:
     """A fact, fit for the core or the mart, that points to the first member of every dimension."""
     return {

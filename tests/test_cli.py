@@ -3,8 +3,7 @@
 import pytest
 
 from layered_mart.cli import main
-from tests.rows import fact, store, values
-from tests.test_csv_files import SOUND, with_field
+from tests.rows import SOUND, fact, store, values, with_field
 
 
 @pytest.fixture

@@ -7,12 +7,11 @@ import pytest
 
 from layered_mart.plans.landing import land_lines, land_whole_files
 from layered_mart.plans.warehouse import Warehouse
-from layered_mart.schemas import COMMON_SALES, CSV_LINE
+from layered_mart.schemas import CSV_LINE
 from layered_mart.sources.csv_files import IS_DATA_LINE, parse_lines, read_lines, read_sales
 from layered_mart.sources.feeds import GLOBAL, LOCAL
-from tests.rows import frame, run_at, values
+from tests.rows import SOUND, frame, run_at, values, with_field
 
-SOUND = "1,2024-01-31,Town,State,100,Hats,Mill,North,4.0,200,300,5.00,10.00,6.00,4.00"
 # A column, how a file writes it, and the value that it has.
 ACCEPTED_FIELDS = [
     ("order_src_id", " +7 ", 7),
@@ -46,10 +45,6 @@ REFUSED_LINES = {
 }
 
 
-def with_field(column, text):
-    return ",".join({**dict(zip(COMMON_SALES, SOUND.split(","))), column: text}.values())
-
-
 def file_lines(spark, **files):
     lines = [(name, n, "LOCAL", text) for name, data in files.items() for n, text in enumerate([SOUND, *data], start=1)]
     return frame(spark, CSV_LINE, lines)

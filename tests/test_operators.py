@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layered_mart.operators.components import lowest_connected
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.keys import dense_keys
-from layered_mart.operators.lookup import lookup
+from layered_mart.operators.lookup import lookup, salts_for
 from layered_mart.operators.merge import update, upsert, upserted_rows
 from layered_mart.operators.running import running_max, running_sum, with_preceding, with_rank
 from layered_mart.operators.skew import HOT_KEY_ROWS, hot_keys
@@ -59,7 +59,11 @@ def test_hot_keys_are_found_from_a_share_of_the_rows(spark):
     rows = spark.range(6 * HOT_KEY_ROWS).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
     hot = hot_keys(rows, [["k"], ["id"]])
     hashes = spark.sql("SELECT xxhash64(7L), xxhash64(CAST(NULL AS BIGINT))").first()
-    assert {key: set(found) for key, found in hot.items()} == {("k",): set(hashes)}
+    assert hot == {("k",): pytest.approx(dict.fromkeys(hashes, 2 * HOT_KEY_ROWS), rel=0.15)}
+
+
+def test_salts_grow_with_a_keys_rows_but_not_far_beyond_the_partitions():
+    assert [salts_for(rows, partitions=20_000) for rows in (20_000, 10**6, 10**12)] == [64, 512, 262_144]
 
 
 def test_upsert_overwrites_only_the_named_columns_nulls_included(spark):

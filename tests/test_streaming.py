@@ -15,9 +15,8 @@ from layered_mart.sources.feeds import FEEDS, GLOBAL, LOCAL, conform, dimension_
 from layered_mart.streaming import csv_ingest, dimensions, orders, weeks
 from layered_mart.streaming.streams import catch_up, csv_stream, feed_stream
 from tests.odd_archive import odd_tables
-from tests.rows import arrow_table, values
+from tests.rows import SOUND, arrow_table, values
 from tests.sql_check import assert_same, collected, query
-from tests.test_csv_files import SOUND
 
 ARRIVALS = 3
 
