@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.operators.lookup import lookup
-from layered_mart.storage.scratch import materialize
+from layered_mart.storage.scratch import Scratch
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
     """Map each node of the two-column ``links`` to the lowest node it is connected with: (node, root).
 
     A root has no row of its own. Every pass re-attaches nodes to their lowest neighbour, which
-    never adds edges and shortens chains geometrically, until only stars are left.
+    never adds edges and shortens chains geometrically, until only stars are left. Only the last
+    pass's edges stay in the shared folder.
     """
     left, right = links.columns
     edges = links.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
-    edges = materialize(edges.where("high > low").distinct()).rows
+    latest = Scratch(links.sparkSession)
+    edges = latest.stage(edges.where("high > low").distinct()).rows
     while not _are_stars(edges):
-        edges = materialize(_attach_lower(materialize(_attach_higher(edges)).rows)).rows
+        with latest as outdated:
+            latest = Scratch(links.sparkSession)
+            edges = latest.stage(_attach_lower(outdated.stage(_attach_higher(edges)).rows)).rows
     return edges.selectExpr("high AS node", "low AS root")
 
 

@@ -38,19 +38,26 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._child("."))
 
+    def uri(self, name: str) -> str:
+        """The file's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._child(name)).toUri().toString()
+
     def read(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Create a file that appears complete or not at all."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
