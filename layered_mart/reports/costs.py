@@ -11,8 +11,8 @@ from layered_mart.functions.values import ratio, row_count
 from layered_mart.operators.lookup import Lookup, lookup_all
 from layered_mart.storage.scratch import materialize
 
-# A price multiple gets an estimate of its own from this many orders on.
-ORDERS_PER_MULTIPLE = 5
+# In a group's estimate, that of the wider group around it counts as much as this many orders.
+PRIOR_ORDERS = 1
 
 
 def estimate_costs(orders: DataFrame, from_day: date) -> DataFrame:
@@ -20,7 +20,8 @@ def estimate_costs(orders: DataFrame, from_day: date) -> DataFrame:
 
     The share of revenue that goes to cost depends on the category and on the discount, which shows
     in how many unit prices the revenue amounts to. The model is the median share per category and
-    multiple, or per category where that is rare, or overall. Medians shrug off mistyped amounts.
+    multiple, blended with that of the category, and that with the overall one, each by its number
+    of orders. Medians shrug off mistyped amounts.
     """
     described = orders.where("revenue > 0").select(
         "order_src_id",
@@ -34,15 +35,14 @@ def estimate_costs(orders: DataFrame, from_day: date) -> DataFrame:
     medians = known.rollup("category", "multiple").agg(
         F.percentile_approx(ratio("product_cost", "revenue"), 0.5, 1_000).alias("share"), row_count().alias("orders")
     )
-    model = materialize(
-        medians.where(f"multiple IS NULL OR orders >= {ORDERS_PER_MULTIPLE}"),
-        overall=F.max(F.when(F.col("category").isNull(), F.col("share"))),
-    )
+    model = materialize(medians, overall=F.max(F.when(F.col("category").isNull(), F.col("share"))))
     shares = [
-        Lookup(model.rows.selectExpr("category", "multiple", "share AS of_multiple"), ["category", "multiple"]),
-        Lookup(model.rows.where("multiple IS NULL").selectExpr("category", "share AS of_category"), ["category"]),
+        Lookup(model.rows.selectExpr("category", "multiple", "(share, orders) AS of_multiple"), ["category", "multiple"]),
+        Lookup(model.rows.where("multiple IS NULL").selectExpr("category", "(share, orders) AS of_category"), ["category"]),
     ]
-    share = F.coalesce("of_multiple", "of_category", F.lit(model.figures["overall"] or 0.0))
+    share = F.lit(model.figures["overall"] or 0.0)
+    for group in map(F.col, ("of_category", "of_multiple")):
+        share = F.coalesce((group.orders * group.share + PRIOR_ORDERS * share) / (group.orders + PRIOR_ORDERS), share)
     return lookup_all(described.where(F.col("order_dt") >= F.lit(from_day)), shares).select(
         "order_src_id", "revenue", "product_cost", (F.col("revenue").cast("double") * share).alias("estimated_cost")
     )

@@ -1,7 +1,8 @@
 """Monthly order counts per country, forecast from trend and season.
 
 Most countries have too few orders to show a season of their own. So one curve is fitted to the
-monthly totals of all countries, and each country is given its recent share of it.
+monthly totals of all countries, and each country is given its recent share of it. Every month
+takes part, however long or short the history, with a weight that halves as it ages.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from layered_mart.operators.lookup import lookup
 from layered_mart.schemas import NOT_AVAILABLE
 from layered_mart.storage.scratch import materialize
 
-FITTED_MONTHS = 48
-SHARE_HALF_LIFE_MONTHS = 18
+HALF_LIFE_MONTHS = 18
+_DECAY = 0.5 ** (1 / HALF_LIFE_MONTHS)
+# A month's total varies by this share however many orders it has, so large counts do not outvote the penalties.
+_MONTHLY_NOISE = 0.05
 # How strongly level, yearly trend and the two waves of the season are pulled towards zero.
 _PENALTIES = np.array([1e-6, 10.0, 10.0, 10.0, 100.0, 100.0])
 
@@ -32,13 +35,12 @@ def forecast_orders(facts: DataFrame, places: DataFrame, first_month: date, mont
         .agg(F.sum("count").alias("orders"))
     )
     monthly = materialize(by_country).rows
-    in_fit = F.col("month_no").between(-FITTED_MONTHS, -1)
+    in_fit = F.col("month_no") < 0
     totals = dict(monthly.where(in_fit).groupBy("month_no").sum("orders").collect())
     expected = _continue_curve(totals, months)
 
-    decay = 0.5 ** (1 / SHARE_HALF_LIFE_MONTHS)
-    all_recent = sum(orders * decay**-month_no for month_no, orders in totals.items()) or 1.0
-    recent = F.sum(F.when(in_fit, F.col("orders") * F.pow(decay, -F.col("month_no"))).otherwise(0.0))
+    all_recent = sum(orders * _DECAY**-month_no for month_no, orders in totals.items()) or 1.0
+    recent = F.sum(F.when(in_fit, F.col("orders") * F.pow(_DECAY, -F.col("month_no"))).otherwise(0.0))
     outlook = [
         F.struct(
             F.add_months(F.lit(first_month), month_no).alias("order_month"),
@@ -55,20 +57,17 @@ def _continue_curve(totals: dict[int, int], months: int) -> np.ndarray:
     """Expected totals of months 0, 1, ... from those of months ..., -2, -1, by a penalised Poisson regression."""
     if not totals:
         return np.zeros(months)
-    # Stray early dates would look like steep growth, so the series starts with the first ordinary month.
-    ordinary = np.median(list(totals.values())) / 4
-    past = np.arange(min(month for month, orders in totals.items() if orders >= ordinary), 0)
-    counts = _without_spikes(np.array([totals.get(month, 0) for month in past], dtype=float))
-    if len(past) < 12 or not counts.any():
-        return np.full(months, counts.mean())
-    terms, penalty = _terms(past), np.diag(_PENALTIES)
-    weights = np.zeros(len(_PENALTIES))
-    weights[0] = np.log(counts.mean())
+    past = np.arange(min(totals), 0)
+    counts = np.array([totals.get(month, 0) for month in past], dtype=float)
+    weights = _DECAY**-past * _credibility(counts)
+    level = max(np.average(counts, weights=weights), np.finfo(float).tiny)
+    terms, penalty = _terms(past), np.diag(_PENALTIES) * (1 + level * _MONTHLY_NOISE**2)
+    curve = np.zeros(len(_PENALTIES))
     for _ in range(50):
-        fitted = np.exp(terms @ weights)
-        step = np.linalg.solve(terms.T * fitted @ terms + penalty, terms.T @ (counts - fitted) - penalty @ weights)
-        weights += np.clip(step, -1, 1)
-    return np.exp(_terms(np.arange(months)) @ weights)
+        fitted = level * np.exp(np.minimum(terms @ curve, 50))
+        slope = terms.T @ (weights * (counts - fitted)) - penalty @ curve
+        curve += np.clip(np.linalg.solve(terms.T * (weights * fitted) @ terms + penalty, slope), -1, 1)
+    return level * np.exp(_terms(np.arange(months)) @ curve)
 
 
 def _terms(month_numbers: np.ndarray) -> np.ndarray:
@@ -77,7 +76,12 @@ def _terms(month_numbers: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(years)), years, *waves])
 
 
-def _without_spikes(counts: np.ndarray) -> np.ndarray:
-    """Replace a month far above its neighbours, such as a bulk import under one date, by their median."""
+def _credibility(counts: np.ndarray) -> np.ndarray:
+    """How much each month says about ordinary business, from just above 0 to 1.
+
+    A month far above its neighbours, such as a bulk import under one date, says little. So do the
+    months before business got going: stray early dates would otherwise look like steep growth.
+    """
     usual = np.array([np.median(counts[max(month - 2, 0) : month + 3]) for month in range(len(counts))])
-    return np.where(counts > 3 * usual + 10, usual, counts)
+    plausible = np.minimum(counts, 3 * usual + 10)
+    return ((plausible + 1) / (counts + 1) * np.maximum.accumulate(usual + 1) / (usual.max() + 1)) ** 2

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from layered_mart.functions.values import literal, ratio, row_count
 from layered_mart.storage.scratch import Scratch, materialize
 
-# Buyers are pooled in a grid with this many cells per standard deviation before they are clustered.
-CELLS_PER_DEVIATION = 8
-
 
 def segment_buyers(facts: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """One row per buyer with its number of facts, idle days, mean order value and k-means segment.
@@ -44,21 +41,11 @@ def _standardised(rows: DataFrame, axes: Sequence[Column]) -> list[Column]:
 
 
 def _centres(rows: DataFrame, point: Sequence[Column], count: int, seed: int) -> list[list[float]]:
-    """Cluster weighted grid cells, so that the iterations cost the same for any number of buyers.
-
-    If the points are so close together that they fill too few cells, the distinct points are used.
-    """
-
-    def pooled(*cell: Column) -> DataFrame:
-        mean_point = array_to_vector(F.array(*map(F.avg, point)))
-        pools = rows.groupBy(*cell).agg(mean_point.alias("features"), row_count().alias("weight"))
-        return pools.select("features", "weight")
-
+    """Cluster the distinct points, each weighted by its buyers. With too few of them, each is a centre."""
+    points = rows.groupBy(F.array(*point).alias("point")).agg(row_count().alias("weight"))
     with Scratch(rows.sparkSession) as scratch:
-        cells = scratch.stage(pooled(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point)))
-        if cells.count < count * count:
-            cells = scratch.stage(pooled(F.array(*point)))
-        if cells.count <= count:
-            return sorted(cell.features.toArray().tolist() for cell in cells.rows.take(count))
-        model = KMeans(k=count, seed=seed, weightCol="weight", tol=0.02).fit(cells.rows)
+        staged = scratch.stage(points.select(array_to_vector("point").alias("features"), "weight"))
+        if staged.count <= count:
+            return sorted(row.features.toArray().tolist() for row in staged.rows.take(count))
+        model = KMeans(k=count, seed=seed, weightCol="weight", tol=0.02).fit(staged.rows)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -151,3 +151,13 @@ def test_the_forecast_does_not_see_the_months_it_forecasts(spark, test_data):
         for rows in (facts, facts.where("order_dt < '2023-08-01'"))
     )
     assert seeing == pytest.approx(blind)
+
+
+def test_facts_of_any_age_move_the_forecast(spark, test_data):
+    facts, places = Archive(spark, str(test_data / "sf0.001")).tables("mart_fact", "core_geo")
+    old = facts.withColumn("order_dt", F.add_months("order_dt", -72))
+    recent_only, with_old, old_only = (
+        sum(values(forecast_orders(rows, places, date(2023, 8, 1)), "forecast_orders"))
+        for rows in (facts, facts.union(old.limit(1)), old)
+    )
+    assert with_old != pytest.approx(recent_only, rel=1e-9) and old_only > 0
