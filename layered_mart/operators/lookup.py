@@ -35,13 +35,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return lookup_all(rows, [Lookup(table, on)], how)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+def lookup_all(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
     """Apply several lookups to the same rows, counting the keys for all of them in one pass.
 
-    The lookups that need a shuffle come first, while the rows are still narrow.
+    The lookups that need a shuffle come first, while the rows are still narrow. If the rows were
+    picked from an ``origin`` by a shuffle, the keys are counted there, so that it does not run twice.
     """
     large = [] if reads_little(rows) else [each for each in lookups if not fits_broadcast(each.table)]
-    hot = hot_keys(rows, [each.on for each in large])
+    hot = hot_keys(rows if origin is None else origin, [each.on for each in large])
     content = key_hash(rows.columns)
     for table, on in [*large, *(each for each in lookups if each not in large)]:
         counts = hot.get(tuple(on))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # The session setting that says from how many rows on a value is hot, and its default.
 HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.layeredMart.hotKeyRows", 20_000
-# Beyond the most frequent thousand, a value holds less than a thousandth of the rows. Such values
-# are joined like any other, and adaptive execution splits a partition that they make too large.
-MOST_HOT_KEYS = 1_000
+# A hot value also fills a whole shuffle partition, or this share of the rows if that is less. So a key
+# cannot have more hot values than there are partitions, or than a thousand.
+HOT_SHARE = 1 / 1_000
 # A value that is just hot is expected this often among the counted rows: enough to judge it within a tenth.
 _SIGHTINGS = 400
 
@@ -40,20 +40,25 @@ def key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key) or 0})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[tuple[str, ...], dict[int, int]]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[Sequence[str]], hot_rows: int | None = None
+) -> dict[tuple[str, ...], dict[int, int]]:
     """For each key, the hashes of its hot values and their rows. Null counts too, as null keys share a task.
 
     Frequencies are estimated in one pass from a random share of the rows, so next to nothing is
     shuffled. The answer only decides how work is spread over tasks; no result depends on it.
+    ``hot_rows`` overrides the session's setting.
     """
     if not keys:
         return {}
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    hot_rows = hot_rows or int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     share = min(_SIGHTINGS / hot_rows, 1.0)
     each_hash = f"posexplode(array({', '.join(map(key_hash, keys))})) AS (key_no, key_hash)"
     counts = rows.sample(share, seed=0).selectExpr(each_hash).groupBy("key_no", "key_hash").count()
-    hottest = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count"))
+    hot_share = min(HOT_SHARE, 1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counted_rows = counts.agg(F.sum("count") / len(keys)).scalar()
+    is_hot = F.col("count") >= F.greatest(F.lit(hot_rows * share), counted_rows * hot_share)
     hot: dict[tuple[str, ...], dict[int, int]] = {}
-    for key_no, value_hash, count in hottest.take(MOST_HOT_KEYS * len(keys)):
+    for key_no, value_hash, count in counts.where(is_hot).collect():
         hot.setdefault(tuple(keys[key_no]), {})[value_hash] = int(count / share)
     return hot
