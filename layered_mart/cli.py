@@ -21,8 +21,8 @@ from layered_mart.quality.runs import latest_entries
 from layered_mart.quality.warehouse import quarantine_summary, warehouse_findings
 from layered_mart.schemas import LAYOUTS
 from layered_mart.session import build_session
-from layered_mart.sources.csv_files import read_lines
-from layered_mart.sources.feeds import FEEDS
+from layered_mart.sources.csv_files import read_lines, read_sales
+from layered_mart.sources.feeds import FEEDS, Feed
 from layered_mart.streaming.streams import catch_up, csv_stream
 
 # A command returns true if it found something wrong.
@@ -33,7 +33,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Carry CSV files through all layers. The exit code is 1 if a file was refused or a step failed."""
     warehouse, failures = Warehouse(spark, options.warehouse), []
     rules = _rules(options).strictly() if options.strict else _rules(options)
-    paths = {feed: path for feed in FEEDS if (path := getattr(options, feed.name))}
+    rules, paths = rules.within_limits() if options.text_limits else rules, _paths(options)
     if not paths:
         raise SystemExit("name the files of at least one feed, with --local or --global")
     latest_load = warehouse.table("mart_fact").watermark()
@@ -71,7 +71,7 @@ def _logged_failures(run: Run) -> Iterator[str]:
 def status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the watermarks, the latest outcome of every step, and what is in quarantine."""
     warehouse = Warehouse(spark, options.warehouse)
-    _show(warehouse.load_log.current().drop("table_version").orderBy("table_name"))
+    _show(warehouse.load_log.current().drop("table_version", "read_version").orderBy("table_name"))
     _show(latest_entries(warehouse.run_log.read(), count=1).drop("recency").orderBy("log_id", ascending=False))
     _show(quarantine_summary(warehouse).orderBy("table_name", "reason"))
 
@@ -88,26 +88,28 @@ def check(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a Spark SQL query over the warehouse's tables and logs."""
+    """Run a Spark SQL query over the warehouse's tables and logs, and over CSV files as local_files or global_files."""
     Warehouse(spark, options.warehouse).create_views()
+    for feed, path in _paths(options).items():
+        read_sales(spark, feed, path).createOrReplaceTempView(f"{feed.name}_files")
     _deliver(spark.sql(options.query), options.output)
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild whole quarters of the mart facts from the core."""
-    run = Warehouse(spark, options.warehouse).start_run()
-    load_mart(run, _rules(options))
+    run, rules = Warehouse(spark, options.warehouse).start_run(), _rules(options)
+    load_mart(run, rules)
     core_facts = run.table("core_fact").read_dated(options.first, options.last)
     print(f"rebuilt {backfill_quarters(run, core_facts, options.first, options.last):,} facts")
-    refresh_recent_facts(run, "mart")
+    refresh_recent_facts(run, "mart", rules.mart.key)
 
 
 def repair(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Make the mart hold exactly the core's facts."""
+    """Put every difference between the mart's facts and the core's right."""
     run, rules = Warehouse(spark, options.warehouse).start_run(), _rules(options)
     load_mart(run, rules)
     print(f"repaired {repair_mart_facts(run, run.table('core_fact').read(), rules.facts.key):,} facts")
-    refresh_recent_facts(run, "mart")
+    refresh_recent_facts(run, "mart", rules.mart.key)
 
 
 def reset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,7 +133,11 @@ def job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _rules(options: argparse.Namespace) -> LoadRules:
-    return LoadRules() if options.correct_within is None else correcting_rules(options.correct_within)
+    return correcting_rules() if options.corrections else LoadRules()
+
+
+def _paths(options: argparse.Namespace) -> dict[Feed, str]:
+    return {feed: path for feed in FEEDS if (path := getattr(options, feed.name))}
 
 
 def _show(rows: DataFrame, limit: int = 100) -> None:
@@ -156,18 +162,18 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("warehouse", help="the warehouse's folder")
         if command in (load, check, backfill, repair):
             options.add_argument(
-                "--correct-within",
-                type=int,
-                metavar="DAYS",
-                help="the warehouse takes late and amended orders this far back, and keeps one fact per order",
+                "--corrections",
+                action="store_true",
+                help="the warehouse takes every late and amended order, and keeps one fact per order",
             )
+        for feed in FEEDS if command in (load, sql) else ():
+            options.add_argument(f"--{feed.name}", metavar="PATH", help=f"file, folder or pattern of {feed.name} sales")
         if command in (sql, job):
             options.add_argument("--output", help="write the whole result to this new Parquet folder")
         return options
 
     options = add(load)
-    for feed in FEEDS:
-        options.add_argument(f"--{feed.name}", metavar="PATH", help=f"file, folder or pattern of {feed.name} sales")
+    options.add_argument("--text-limits", action="store_true", help="quarantine orders with too long a text")
     options.add_argument("--strict", action="store_true", help="refuse faulty files and deliveries as a whole")
     timing = options.add_mutually_exclusive_group()
     timing.add_argument("--run-time", type=datetime.fromisoformat, help="load as of this time instead of now")

@@ -22,12 +22,12 @@ def quarter_start(day: date) -> date:
     return date(day.year, day.month - (day.month - 1) % 3, 1)
 
 
-def quarter_of(day: str = "order_dt") -> Column:
+def quarter_of(day: Column | str = "order_dt") -> Column:
     """First day of the calendar quarter."""
     return F.trunc(day, "quarter")
 
 
-def quarters_of(day: str = "order_dt") -> Column:
+def quarters_of(day: Column | str = "order_dt") -> Column:
     """An aggregate that lists the quarters of some rows by their first days; the calendar bounds its size."""
     return F.collect_set(quarter_of(day)).cast("array<string>")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from layered_mart.plans.recent import refresh_recent_facts, refresh_recent_facts
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import AMOUNTS, CORE_DIMENSIONS, DIMENSION_KEYS, FACT_KEY, PRODUCT_STATE, SUPPLIER
 from layered_mart.sources.archive import Archive
-from layered_mart.sources.feeds import ORDER_IDENTITY, conform, dimension_input, latest_orders_of
+from layered_mart.sources.feeds import ORDER_IDENTITY, Feed, conform, dimension_input, latest_orders_of
 from layered_mart.storage.scratch import materialize
 
 _VALIDITY = ("start_dt", "end_dt", "is_active")
@@ -113,22 +114,24 @@ def core_quarter_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that both feeds add to the core, with places looked up by the two columns as delivered."""
-    archive = Archive(spark, data_dir)
-    orders = conform(latest_orders_of(archive.feeds())).withColumnRenamed("location", "country")
-    return _added_facts(archive, orders, FIRST_MEMBER_FALLBACK)
+
+    def as_delivered(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+        return conform(feeds).withColumnRenamed("location", "country")
+
+    return _added_facts(Archive(spark, data_dir), as_delivered, FIRST_MEMBER_FALLBACK)
 
 
 def core_fact_load_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that both feeds add when no order may be lost, and failed lookups point to an unknown member."""
-    archive = Archive(spark, data_dir)
-    added = _added_facts(archive, dimension_input(latest_orders_of(archive.feeds())), LOSSLESS)
+    added = _added_facts(Archive(spark, data_dir), dimension_input, LOSSLESS)
     return added.select("source_entity", *FACT_KEY, *DIMENSION_KEYS, *AMOUNTS)
 
 
-def _added_facts(archive: Archive, orders: DataFrame, rules: FactRules) -> DataFrame:
-    run = run_on(archive, *CORE_DIMENSIONS, "core_fact")
-    facts = table_after(run, "core_fact", load_core_facts, orders, rules)
-    refresh_recent_facts(run, "core")
+def _added_facts(archive: Archive, shaped: Callable[[Mapping[Feed, DataFrame]], DataFrame], rules: FactRules) -> DataFrame:
+    run, feeds = run_on(archive, *CORE_DIMENSIONS, "core_fact"), archive.feeds()
+    load = partial(load_core_facts, lines=shaped(feeds))
+    facts = table_after(run, "core_fact", load, shaped(latest_orders_of(feeds)), rules)
+    refresh_recent_facts(run, "core", rules.key)
     return facts.where("action = 'inserted'").drop("action")
 
 

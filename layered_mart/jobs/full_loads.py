@@ -1,10 +1,11 @@
-"""The whole warehouse in one call: at once, in two runs, from CSV files, with restarts, and as a replay."""
+"""The whole warehouse in one call: at once, in two runs, after edits, from CSV files, with restarts, and as a replay."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import midnight
@@ -12,12 +13,16 @@ from layered_mart.functions.values import row_count
 from layered_mart.jobs.context import RUN_TIME, new_warehouse, run_on
 from layered_mart.operators.lookup import Lookup, lookup_all
 from layered_mart.plans.full_load import LoadRules, correcting_rules, load_csv_lines, load_warehouse, replay_deliveries
+from layered_mart.plans.increments import TOO_EARLY, TOO_LONG
+from layered_mart.plans.products import described_history
 from layered_mart.plans.recovery import restart_drill
+from layered_mart.plans.repairs import update_rows
 from layered_mart.plans.warehouse import Warehouse
 from layered_mart.quality.warehouse import quarantine_summary
-from layered_mart.schemas import AMOUNTS, CORE_DIMENSIONS, FACT_KEY, MART_DIMENSIONS, SUPPLIER
+from layered_mart.schemas import AMOUNTS, CORE_DIMENSIONS, FACT_KEY, MART_DIMENSIONS, PRODUCT_STATE, SUPPLIER
+from layered_mart.session import run_together
 from layered_mart.sources.archive import Archive
-from layered_mart.sources.feeds import FEEDS, union_all
+from layered_mart.sources.feeds import FEEDS, Feed, long_columns, union_all
 from layered_mart.storage.scratch import new_shared_path
 
 
@@ -45,16 +50,57 @@ def full_warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_summary(run.warehouse)
 
 
+def full_warehouse_load_with_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers within the core's text limits; return every order from the mart or the quarantine it ended in."""
+    archive = Archive(spark, data_dir)
+    run = run_on(archive)
+    load_warehouse(run, archive.feeds(), LoadRules().within_limits())
+    reason, stored = F.col("reason"), run.warehouse.read
+    before_clean = F.when(reason == TOO_EARLY, "too_early").when(reason.startswith(TOO_LONG), "too_long")
+    before_core = F.when(reason.startswith("missing"), "missing_amount").otherwise("key_taken")
+
+    def ended(orders: DataFrame, outcome: Column, too_long: Column | None = None) -> DataFrame:
+        account = (outcome.alias("outcome"), F.lit(too_long).cast("string").alias("long_columns"))
+        return orders.withColumnRenamed("order_src_id", "order_id").select("source_entity", *FACT_KEY, "revenue", *account)
+
+    def kept_out_of_clean(feed: Feed) -> DataFrame:
+        orders = stored(f"rejected_{feed.clean_table}").withColumn("source_entity", F.lit(feed.entity))
+        return ended(orders, before_clean.otherwise("missing_id"), long_columns(feed))
+
+    loaded, kept_out_of_core = ended(stored("mart_fact"), F.lit("loaded")), ended(stored("rejected_core_fact"), before_core)
+    return union_all([loaded, kept_out_of_core, *map(kept_out_of_clean, FEEDS)])
+
+
+def core_reload_after_clean_edit(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = "Coats",
+    new_name: str = "Outerwear",
+    reload_day: date = date(2025, 2, 1),
+) -> DataFrame:
+    """Load, rename a category in the clean tables and load again; return the product versions with their mart facts."""
+    archive = Archive(spark, data_dir)
+    run = run_on(archive)
+    load_warehouse(run, archive.feeds())
+    reload = run.warehouse.start_run(midnight(reload_day))
+    edit = partial(update_rows, condition=F.col("product_category") == category, values={"product_category": F.lit(new_name)})
+    run_together(spark, *(partial(edit, reload, feed.clean_table) for feed in FEEDS))
+    load_warehouse(reload, {})
+    facts = run.warehouse.read("mart_fact").groupBy("product_id").agg(row_count().alias("fact_rows"))
+    versions = described_history(reload).join(facts, "product_id", "left").fillna(0, ["fact_rows"])
+    return versions.select("product_src_id", "start_dt", "end_dt", "is_active", *PRODUCT_STATE, "fact_rows")
+
+
 def full_warehouse_incremental_load(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
     """Load the deliveries before ``split`` and then the rest; return the mart facts with the run that added each."""
     return _load_in_two_runs(Archive(spark, data_dir), split, LoadRules())
 
 
 def full_warehouse_load_with_corrections(
-    spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1), lookback_days: int = 45
+    spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Load in two runs, letting late and amended orders through; return the mart facts with their latest run."""
-    return _load_in_two_runs(Archive(spark, data_dir), split, correcting_rules(lookback_days))
+    """Load in two runs, letting every late and amended order through; return the mart facts with their latest run."""
+    return _load_in_two_runs(Archive(spark, data_dir), split, correcting_rules())
 
 
 def _load_in_two_runs(archive: Archive, split: date, rules: LoadRules) -> DataFrame:

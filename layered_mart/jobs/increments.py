@@ -71,6 +71,19 @@ def clean_load_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loads(warehouse, "clean", "status", "loaded_rows", "bad_rows", "last_order_date", "table_rows")
 
 
+def load_log_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load source and clean strictly, going on after each refusal, and return where each of the four tables stands."""
+
+    def load(run: Run, feed: Feed, delivery: DataFrame) -> None:
+        with suppress(LoadError):
+            load_source(run, feed, delivery, source_rules(strict=True)[feed])
+            load_clean(run, feed, CleanRules(strict=True))
+
+    log = _load_deliveries(spark, data_dir, load, *FEEDS).load_log
+    log.seed(name for feed in FEEDS for name in (feed.source_table, feed.clean_table))
+    return log.overview()
+
+
 def _source_then_clean(run: Run, feed: Feed, delivery: DataFrame, rules: CleanRules = CleanRules()) -> None:
     load_source(run, feed, delivery)
     load_clean(run, feed, rules)

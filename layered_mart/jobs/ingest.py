@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layered_mart.functions.values import row_count, totals_of
 from layered_mart.jobs.context import run_on
 from layered_mart.plans.landing import land_lines, land_whole_files
 from layered_mart.quality.feeds import distinct_rows, last_lines
 from layered_mart.schemas import ARRIVAL, SHIPPING
 from layered_mart.sources.archive import Archive
-from layered_mart.sources.csv_files import rows_of_feed
-from layered_mart.sources.feeds import GLOBAL, LOCAL, Feed, as_stored, conform
+from layered_mart.sources.csv_files import judge_files, read_sales_except, rows_of_feed
+from layered_mart.sources.feeds import FEEDS, GLOBAL, LOCAL, Feed, as_stored, conform, fill_text, union_all
+from layered_mart.storage.scratch import materialize
+from layered_mart.streaming.replay import archived_names, restore_csv_files, token_in_path
 
 
 def local_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,35 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.recorded("csv_files").drop("first_error", "run_time")
 
 
+def csv_query_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the archived CSV files by feed and category straight from their text, without the files that have a fault.
+
+    The first error of each file that is left out is recorded in ``csv_files``.
+    """
+    archive = Archive(spark, data_dir)
+    run, lines = run_on(archive), archive.table("csv_lines")
+    folders = restore_csv_files(lines)
+    verdicts = (judge_files(spark, feed, folders[feed]).withColumn("source_entity", F.lit(feed.entity)) for feed in FEEDS)
+    # A long file is restored in several parts, which are refused together.
+    parts = materialize(union_all(verdicts).withColumn("token", token_in_path("file_name"))).rows
+    failed = parts.where("malformed_lines > 0")
+    refused = materialize(parts.join(failed, ["source_entity", "token"], "left_semi").select("file_name")).rows
+    with run.step("judge_csv_files") as step:
+        step.rows = run.record("csv_files", archived_names(lines).join(failed.drop("file_name"), "token"))
+
+    def totals(feed: Feed) -> DataFrame:
+        sales = fill_text(read_sales_except(spark, feed, folders[feed], refused))
+        return sales.groupBy(F.lit(feed.entity).alias("source_entity"), "product_category").agg(
+            row_count().alias("data_lines"),
+            F.count_distinct("order_src_id").alias("orders"),
+            *totals_of("revenue"),
+            F.min("order_dt").alias("first_order_date"),
+            F.max("order_dt").alias("last_order_date"),
+        )
+
+    return union_all(map(totals, FEEDS))
+
+
 def conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of both feeds in one layout, with lineage and shipping columns."""
     return conform(Archive(spark, data_dir).feeds()).drop(*ARRIVAL)

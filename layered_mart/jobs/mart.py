@@ -25,7 +25,8 @@ def mart_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart facts after missing, drifted, repeated and orphaned rows were put right from the core."""
     archive = Archive(spark, data_dir)
-    return table_after(run_on(archive, "mart_fact"), "mart_fact", repair_mart_facts, archive.table("core_fact"))
+    run = run_on(archive, "mart_fact", "mart_time", "mart_product")
+    return table_after(run, "mart_fact", repair_mart_facts, archive.table("core_fact"))
 
 
 def mart_quarter_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarter_of
 from layered_mart.functions.values import row_count
 from layered_mart.jobs.context import run_on, table_after
+from layered_mart.operators.lookup import lookup
+from layered_mart.plans.core_facts import LOSSLESS, NATURAL_KEYS, load_core_facts
+from layered_mart.plans.late_members import resolve_unknown_members
 from layered_mart.plans.products import compact_history
 from layered_mart.plans.repairs import (
     apply_corrections,
@@ -14,9 +18,10 @@ from layered_mart.plans.repairs import (
     name_unknown_branches,
     repair_time_keys,
 )
-from layered_mart.schemas import AMOUNTS, FACT_KEY, ORDER_QUARTER
+from layered_mart.schemas import AMOUNTS, CORE_DIMENSIONS, FACT_KEY, ORDER_QUARTER
 from layered_mart.sources.archive import Archive
-from layered_mart.sources.feeds import conform, latest_orders_of
+from layered_mart.sources.feeds import conform, dimension_input, latest_orders_of, union_all
+from layered_mart.storage.scratch import Scratch
 
 
 def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +33,24 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("transaction_id", "source_entity", *FACT_KEY, ORDER_QUARTER, "time_id", *AMOUNTS, "action")
 
 
+def late_member_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new orders with unknown members, add the real ones, and return each repointed key with its new member."""
+    archive = Archive(spark, data_dir)
+    run = run_on(archive, *CORE_DIMENSIONS, "core_fact")
+    with Scratch(spark) as scratch:
+        orders = scratch.stage(dimension_input(latest_orders_of(archive.feeds()))).rows
+        load_core_facts(run, orders, LOSSLESS)
+        repointed = resolve_unknown_members(run, orders, loaded_since=run.time)
+
+    def members(dimension: str) -> DataFrame:
+        stored = run.warehouse.read(f"core_{dimension}").withColumnRenamed("order_date", "order_dt")
+        key, member = f"{dimension}_id", F.concat_ws("|", *NATURAL_KEYS[dimension])
+        return stored.select(F.lit(key).alias("column_name"), F.col(key).alias("new_id"), member.alias("member"))
+
+    named = lookup(repointed, union_all(map(members, NATURAL_KEYS)), ["column_name", "new_id"])
+    return named.select(*repointed.columns, "member")
+
+
 def geo_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse places that are held twice, and return the facts that now point to the surviving key."""
     return merge_duplicate_places(run_on(Archive(spark, data_dir), "core_geo", "core_fact"))

@@ -1,21 +1,16 @@
+-- Of an order's last lines in the two runs, the later complete one gives date and amounts, and the earlier the members.
 WITH offered AS (
-    SELECT *, CASE WHEN delivered_on < DATE '2024-07-01' THEN 1 ELSE 2 END AS run_no
+    SELECT *, CASE WHEN delivered_on < DATE '2024-07-01' THEN 1 ELSE 2 END AS run
     FROM feed_lines WHERE order_src_id IS NOT NULL AND order_dt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY source_entity, run_no, order_src_id ORDER BY line_id DESC) = 1
-), taken AS (
-    SELECT * FROM offered
-    QUALIFY run_no = 1
-         OR coalesce(order_dt >= max(order_dt) FILTER (run_no = 1) OVER (PARTITION BY source_entity) - 45, true)
-), first_lines AS (
-    SELECT * FROM taken QUALIFY run_no = min(run_no) OVER (PARTITION BY source_entity, order_src_id)
-), usable AS (
-    SELECT t.* REPLACE (f.product_src_id AS product_src_id, f.buyer_src_id AS buyer_src_id)
-    FROM taken t JOIN first_lines f ON f.source_entity = t.source_entity AND f.order_src_id = t.order_src_id
-    WHERE f.has_ids AND t.has_amounts AND t.order_dt > DATE '1900-01-01'
+    QUALIFY row_number() OVER (PARTITION BY source_entity, run, order_src_id ORDER BY line_id DESC) = 1
 )
 SELECT order_src_id AS order_id, order_dt,
-       min(run_no) OVER (PARTITION BY source_entity, order_src_id, order_dt, sales_price, revenue, product_cost, profit)
+       min(run) OVER (PARTITION BY source_entity, order_src_id, order_dt, sales_price, revenue, product_cost, profit)
            AS run_no,
-       source_entity, sales_price, revenue, product_cost, profit, product_src_id, buyer_src_id
-FROM usable u
-QUALIFY u.run_no = max(u.run_no) OVER (PARTITION BY source_entity, order_src_id)
+       source_entity, sales_price, revenue, product_cost, profit,
+       arg_min(product_src_id, run) OVER per_order AS product_src_id,
+       arg_min(buyer_src_id, run) OVER per_order AS buyer_src_id
+FROM offered
+WHERE has_ids AND has_amounts AND order_dt > DATE '1900-01-01'
+WINDOW per_order AS (PARTITION BY source_entity, order_src_id)
+QUALIFY run = max(run) OVER per_order

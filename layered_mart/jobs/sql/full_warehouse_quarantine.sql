@@ -7,10 +7,11 @@ WITH clean AS (
     FROM feed_lines
     UNION ALL
     SELECT 'clean_' || lower(source_entity),
-           CASE WHEN product_src_id IS NULL THEN 'missing product_src_id'
+           CASE WHEN order_dt <= DATE '1900-01-01' THEN 'dated 1900-01-01 or before'
+                WHEN product_src_id IS NULL THEN 'missing product_src_id'
                 WHEN buyer_src_id IS NULL THEN 'missing buyer_src_id'
                 WHEN branch_src_id IS NULL THEN 'missing branch_src_id' END
-    FROM feed_orders WHERE order_dt > DATE '1900-01-01'
+    FROM feed_orders
     UNION ALL
     SELECT 'core_fact',
            CASE WHEN sales_price IS NULL THEN 'missing sales_price' WHEN revenue IS NULL THEN 'missing revenue'

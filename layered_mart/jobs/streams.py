@@ -19,8 +19,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, warehouse = Archive(spark, data_dir).table("csv_lines"), new_warehouse(spark)
     catch_up(warehouse, csv_stream(spark, replay.restore_csv_files(lines)), csv_ingest.land_csv_files)
     totals = csv_ingest.landed_totals(warehouse, replay.token_in_path("file_name").alias("token"))
-    names = lines.select("file_name").distinct().withColumn("token", replay.file_token("file_name"))
-    return names.join(totals, "token").drop("token")
+    return replay.archived_names(lines).join(totals, "token").drop("token")
 
 
 def stream_source_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,18 @@ def upserted_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], overw
     return _merge(target, batch, key, overwrite, "left")
 
 
+def matched_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Overwrite) -> DataFrame:
+    """The target's rows that the batch mentions, as they are, with the ``action`` that ``upsert`` would take."""
+    joined = target.join(_as_new(batch, key), list(key))
+    return joined.selectExpr(*target.columns, f"{_action(_conditions(overwrite))} AS action")
+
+
+def _conditions(overwrite: Overwrite) -> Mapping[str, str]:
+    return overwrite if isinstance(overwrite, Mapping) else dict.fromkeys(overwrite, "true")
+
+
 def _merge(target: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Overwrite, how: str) -> DataFrame:
-    conditions = overwrite if isinstance(overwrite, Mapping) else dict.fromkeys(overwrite, "true")
+    conditions = _conditions(overwrite)
     joined = _as_new(batch, key).join(target.selectExpr(*batch.columns, "true AS _held"), list(key), how)
     merged = (
         f"IF(_held IS NULL OR _offered AND ({conditions.get(name, 'false')}), _new_{name}, {name}) AS {name}"

@@ -115,4 +115,5 @@ def _stamped(run: Run, members: DataFrame) -> DataFrame:
 
 def _add_members(run: Run, table_name: str, members: DataFrame, natural_key: Sequence[str]) -> int:
     table = run.table(table_name)
-    return table.append(_stamped(run, lacking(members, table.read(), natural_key)))["inserted"]
+    real_members = table.read().where(f"{table.layout.surrogate_key} != {UNKNOWN_KEY}")
+    return table.append(_stamped(run, lacking(members, real_members, natural_key)))["inserted"]

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layered_mart.functions.values import first_missing, is_open
+from layered_mart.functions.values import first_missing
 from layered_mart.operators.lookup import highest_keys, lookup_all
 from layered_mart.plans.core_dimensions import PLACE, add_unknown_members
+from layered_mart.plans.products import open_versions
 from layered_mart.plans.warehouse import LoadError, Run, Warehouse
 from layered_mart.schemas import AMOUNTS, DIMENSION_KEYS, FACT_KEY, FIRST_KEY, LOW_DATE, SUPPLIER, UNKNOWN_KEY
 
@@ -54,21 +55,33 @@ LOSSLESS = FactRules(
 )
 
 
-def with_dimension_keys(warehouse: Warehouse, sales: DataFrame, open_versions_only: bool = True) -> DataFrame:
-    """Add the six surrogate keys, null where nothing matches. No sale is dropped or multiplied."""
+def with_dimension_keys(
+    warehouse: Warehouse, sales: DataFrame, open_versions_only: bool = True, lines: DataFrame | None = None
+) -> DataFrame:
+    """Add the six surrogate keys, null where nothing matches. No sale is dropped or multiplied.
+
+    If the sales were picked from ``lines``, hot keys are looked for there, which saves picking them twice.
+    """
     members = {name: warehouse.table(f"core_{name}").read() for name in NATURAL_KEYS}
     members["time"] = members["time"].withColumnRenamed("order_date", "order_dt")
     if open_versions_only:
-        members["product"] = members["product"].where(is_open())
-    return lookup_all(sales, [highest_keys(members[name], key, f"{name}_id") for name, key in NATURAL_KEYS.items()])
-
-
-def load_core_facts(run: Run, orders: DataFrame, rules: FactRules = FactRules(), earliest: date = date.min) -> int:
+        members["product"] = open_versions(warehouse)
+    lookups = [highest_keys(members[name], key, f"{name}_id") for name, key in NATURAL_KEYS.items()]
+    return lookup_all(sales, lookups, origin=lines)
+
+
+def load_core_facts(
+    run: Run,
+    orders: DataFrame,
+    rules: FactRules = FactRules(),
+    earliest: date = date.min,
+    lines: DataFrame | None = None,
+) -> int:
     """Add the orders that the core does not hold yet, and return how many were added.
 
     ``orders`` has one conformed row per feed and order, with the ``country`` and ``city`` to look up.
     None may be dated before ``earliest``; older quarters of the facts are not read. The number of
-    failed lookups per dimension goes to the run log.
+    failed lookups per dimension goes to the run log. ``lines`` is as for ``with_dimension_keys``.
     """
     facts = run.table("core_fact")
     if UNKNOWN_KEY in rules.fallback_keys.values():
@@ -78,7 +91,7 @@ def load_core_facts(run: Run, orders: DataFrame, rules: FactRules = FactRules(),
         orders = orders.selectExpr("order_src_id AS order_id", *(name for name in orders.columns if name in stored))
         if rules.zero_missing_amounts:
             orders = orders.fillna(0, list(AMOUNTS))
-        keyed = with_dimension_keys(run.warehouse, orders, rules.open_versions_only)
+        keyed = with_dimension_keys(run.warehouse, orders, rules.open_versions_only, lines)
         held = facts.read_dated(earliest).selectExpr(*rules.key).distinct().withColumn("_held", F.lit(True))
         # Spark would move an anti join ahead of the lookups. This one shares a shuffle with the choice between feeds.
         new = keyed.join(held, list(rules.key), "left").where("_held IS NULL")

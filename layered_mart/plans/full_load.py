@@ -9,24 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from layered_mart.functions.dates import days_before, midnight
+from layered_mart.functions.dates import midnight
+from layered_mart.operators.lookup import lookup
 from layered_mart.plans.core_dimensions import load_branches, load_buyers, load_days, load_places, load_suppliers
 from layered_mart.plans.core_facts import FactRules, load_core_facts
-from layered_mart.plans.increments import CleanRules, SourceRules, load_clean, load_source, orders_after, source_rules
+from layered_mart.plans.increments import CleanRules, SourceRules, load_clean, load_source, source_rules
 from layered_mart.plans.landing import land_lines, land_whole_files
 from layered_mart.plans.logs import FULL_LOAD, SUCCESS, LoadState
 from layered_mart.plans.mart_dimensions import load_mart_dimensions
 from layered_mart.plans.mart_facts import MartRules, load_mart_facts
-from layered_mart.plans.products import load_latest_products
+from layered_mart.plans.products import PRODUCT, load_latest_products
 from layered_mart.plans.quarters import record_quarters
 from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import apply_corrections
+from layered_mart.plans.upsert import changed_since
 from layered_mart.plans.warehouse import Run, Warehouse
-from layered_mart.schemas import AMOUNTS, FACT_KEY, MEASURES
+from layered_mart.schemas import FACT_KEY, MEASURES, sales_columns
 from layered_mart.session import run_together
 from layered_mart.sources.csv_files import rows_of_feed
 from layered_mart.sources.feeds import FEEDS, Feed, deliveries_by_day, dimension_input
@@ -51,21 +55,26 @@ class LoadRules:
         """These rules with the same changes made to those of each feed's source load."""
         return replace(self, source={feed: replace(rules, **changes) for feed, rules in self.source.items()})
 
+    def within_limits(self) -> LoadRules:
+        """These rules, but an order with a text that is too long for the core is quarantined before the clean layer."""
+        return replace(self, clean=replace(self.clean, text_limits=True))
+
     def strictly(self) -> LoadRules:
-        """These rules, but a faulty file or increment is refused as a whole instead of being sorted out."""
+        """These rules within the text limits, and a faulty file or increment is refused whole, not sorted out."""
         clean, facts = replace(self.clean, strict=True), replace(self.facts, strict=True)
-        return replace(self.with_source(strict=True), whole_files=True, clean=clean, facts=facts)
+        return replace(self.with_source(strict=True), whole_files=True, clean=clean, facts=facts).within_limits()
 
 
-def correcting_rules(lookback_days: int) -> LoadRules:
+def correcting_rules() -> LoadRules:
     """Rules under which late, amended and redated orders reach the mart, and every order has a single fact.
 
-    They take lines dated up to ``lookback_days`` before the latest order date that was ever loaded.
+    No order date keeps a line out, and a later line replaces its order's values, so it can supply a
+    missing id. A fact follows the date and amounts of the last complete line, and keeps its other members.
     """
-    corrected = ("order_dt", *AMOUNTS)
+    delivered = sorted({name for feed in FEEDS for name in sales_columns(*feed.stored_places)})
     return LoadRules(
-        source=source_rules(watermark_from="log", lookback_days=lookback_days, overwrite=corrected),
-        clean=CleanRules(lookback_days=lookback_days + 1, overwrite=corrected),
+        source=source_rules(lookback_days=None, overwrite=delivered),
+        clean=CleanRules(lookback_days=None, overwrite=delivered),
         facts=FactRules(key=("source_entity", *FACT_KEY)),
         correct_facts=True,
         mart=MartRules(key=("source_entity", "order_id"), refreshed=("order_dt", "time_id", *MEASURES)),
@@ -73,7 +82,10 @@ def correcting_rules(lookback_days: int) -> LoadRules:
 
 
 def load_warehouse(run: Run, deliveries: Mapping[Feed, DataFrame], rules: LoadRules = LoadRules()) -> dict[str, int]:
-    """Carry a delivery of each feed through all layers; return the rows that each loaded table gained."""
+    """Carry a delivery of each feed through all layers; return the rows that each loaded table gained.
+
+    Without deliveries, this passes on what is still pending, such as edits to the clean tables.
+    """
 
     def load_feed(feed: Feed) -> list[LoadState]:
         delivered = [load_source(run, feed, deliveries[feed], rules.source[feed])] if feed in deliveries else []
@@ -82,40 +94,52 @@ def load_warehouse(run: Run, deliveries: Mapping[Feed, DataFrame], rules: LoadRu
     with run.step(FULL_LOAD):
         states = run_together(run.spark, *(partial(load_feed, feed) for feed in FEEDS))
         core = load_core(run, rules)
-        mart, _ = run_together(run.spark, lambda: load_mart(run, rules), lambda: refresh_recent_facts(run, "core"))
+        refresh = partial(refresh_recent_facts, run, "core", rules.facts.key)
+        mart, _ = run_together(run.spark, partial(load_mart, run, rules), refresh)
     return {state.table_name: state.inserted_rows for of_feed in states for state in of_feed} | core | mart
 
 
 def load_core(run: Run, rules: LoadRules = LoadRules()) -> dict[str, int]:
     """Load the six core dimensions and then the facts, from the clean orders that the core has not seen.
 
-    The clean layer only ever adds or redates orders beyond its watermark, so the core keeps a
-    watermark of its own per feed and reads no further back than the clean load does.
+    The core notes which version of each clean table it has read, and takes the rows written since,
+    whether a load wrote them or an edit in place. No order date or load time decides that.
     """
-    log, lookback = run.warehouse.load_log, rules.clean.lookback_days
+    log = run.warehouse.load_log
     clean = {feed: run.table(feed.clean_table) for feed in FEEDS}
     states = {feed: log.state(feed.core_watermark) for feed in FEEDS}
-    if all((state.status, state.table_version) == (SUCCESS, clean[feed].version) for feed, state in states.items()):
+    if all((state.status, state.read_version) == (SUCCESS, clean[feed].version) for feed, state in states.items()):
         return {}
-    seen = {feed: state.last_order_date for feed, state in states.items()}
-    orders = dimension_input({feed: orders_after(clean[feed], seen[feed], lookback) for feed in FEEDS})
-    added = _load_core_dimensions(run, orders)
+    orders = dimension_input({feed: changed_since(clean[feed], states[feed].read_version) for feed in FEEDS})
+    earliest, sales = date.min, orders
+    if any(state.read_version for state in states.values()):
+        first_days = dict(orders.groupBy("source_entity").agg(F.min("order_dt")).collect())
+        earliest = min(first_days.values(), default=date.max)
+        if any(first_days.get(feed.entity, date.max) <= state.last_order_date for feed, state in states.items()):
+            sales = _with_later_sales(run, orders, earliest)
+    added = _load_core_dimensions(run, orders, sales)
     if rules.correct_facts:
         apply_corrections(run, orders)
-    added["core_fact"] = load_core_facts(run, orders, rules.facts, days_before(min(seen.values()), lookback))
+    added["core_fact"] = load_core_facts(run, orders, rules.facts, earliest)
     for feed, table in clean.items():
-        watermark = max(seen[feed], table.watermark() or seen[feed])
-        log.save(LoadState(feed.core_watermark, SUCCESS, watermark, run.time, table_version=table.version))
+        watermark = max(states[feed].last_order_date, table.watermark() or date.min)
+        log.save(LoadState(feed.core_watermark, SUCCESS, watermark, run.time, read_version=table.version))
     return added
 
 
-def _load_core_dimensions(run: Run, orders: DataFrame) -> dict[str, int]:
-    quarters = [quarter for feed in FEEDS for quarter in run.table(feed.clean_table).quarters()]
+def _with_later_sales(run: Run, orders: DataFrame, earliest: date) -> DataFrame:
+    """All clean orders of these orders' products from ``earliest`` on, lest an old sale pass for a product's latest."""
+    sales = dimension_input({feed: run.table(feed.clean_table).read(since=earliest) for feed in FEEDS})
+    return lookup(sales, orders.select(PRODUCT).distinct(), [PRODUCT], "left_semi")
+
+
+def _load_core_dimensions(run: Run, orders: DataFrame, product_sales: DataFrame) -> dict[str, int]:
+    quarters = [quarter for feed in FEEDS for quarter in run.table(feed.clean_table).partitions()]
     results = run_together(
         run.spark,
         lambda: {
             "core_supplier": load_suppliers(run, orders),
-            "core_product": load_latest_products(run, orders, tie_break=("order_src_id", "source_entity")),
+            "core_product": load_latest_products(run, product_sales, tie_break=("order_src_id", "source_entity")),
         },
         lambda: {"core_geo": load_places(run, orders)},
         lambda: {"core_buyer": load_buyers(run, orders)},
@@ -130,7 +154,7 @@ def load_mart(run: Run, rules: LoadRules = LoadRules()) -> dict[str, int]:
     """Bring the mart's dimensions, facts and recent facts up to date with the core."""
     added = load_mart_dimensions(run) | {"mart_fact": load_mart_facts(run, rules.mart)}
     # In case an earlier run stopped between its merge and the refresh.
-    refresh_recent_facts(run, "mart")
+    refresh_recent_facts(run, "mart", rules.mart.key)
     return added
 
 

@@ -13,21 +13,23 @@ from datetime import date
 from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import days_before
-from layered_mart.functions.values import all_present, first_missing, sql_literal
+from layered_mart.functions.values import first_missing, sql_literal
 from layered_mart.plans.logs import FAILED, SUCCESS, LoadState
-from layered_mart.plans.upsert import upsert_into
+from layered_mart.plans.upsert import Batch, changed_since, upsert_batch, upsert_into
 from layered_mart.plans.warehouse import LoadError, Run, error_text
 from layered_mart.schemas import LOW_DATE, REQUIRED_IDS, SOURCE_SYSTEM
 from layered_mart.session import run_together
-from layered_mart.sources.feeds import FEEDS, GLOBAL, LOCAL, ORDER_IDENTITY, Feed, as_stored, latest_orders
+from layered_mart.sources.feeds import FEEDS, GLOBAL, LOCAL, ORDER_IDENTITY, Feed, as_stored, latest_orders, long_columns
+from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Table
 
 ORDER_KEY = ("order_src_id",)
 AMENDABLE = ("order_dt", "revenue", "product_cost", "profit")
+TOO_EARLY, TOO_LONG = f"dated {LOW_DATE} or before", "too long: "
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,14 @@ class SourceRules:
     """How a delivery enters the source layer.
 
     watermark_from: the load log, or the table's own latest order date.
-    lookback_days: how far before the watermark late rows are still taken.
+    lookback_days: how far before the watermark late rows are still taken; None takes every one.
     overwrite: the columns that a known order takes from a later line; None for all of them.
     strict: refuse a whole delivery over a missing or conflicting key, rather than sort it out.
     arrival: the columns that say which of an order's lines came last.
     """
 
     watermark_from: Literal["log", "table"] = "log"
-    lookback_days: int = 0
+    lookback_days: int | None = 0
     overwrite: Sequence[str] | None = AMENDABLE
     strict: bool = False
     arrival: Sequence[str] = ("line_id",)
@@ -53,12 +55,15 @@ class CleanRules:
     """How source orders enter the clean layer.
 
     lookback_days: 1 also takes the rest of the watermark's own day, more reaches further back.
+        None takes whatever the source has loaded or changed since, however it is dated.
     overwrite: the columns that a known order takes; add amounts to let corrections through.
-    strict: refuse the whole increment if an order lacks a required id.
+    text_limits: do not take orders with a text that is too long for the core.
+    strict: refuse the whole increment over an order that lacks a required id or has such a text.
     """
 
-    lookback_days: int = 0
+    lookback_days: int | None = 0
     overwrite: Sequence[str] = ("order_dt",)
+    text_limits: bool = False
     strict: bool = False
 
 
@@ -89,24 +94,21 @@ def load_sources(
 def load_clean(run: Run, feed: Feed, rules: CleanRules = CleanRules()) -> LoadState:
     """Merge the source orders dated after the clean watermark into the clean table, with their lineage.
 
-    A failure is logged and returned but not raised, so that the other feed and the later layers
-    go on. The watermark stays, and the next run tries the same orders again.
+    Orders that it cannot take are quarantined. A strict load's refusal is logged and returned but not
+    raised, so that the other feed and the later layers go on; the watermark stays, and the next run
+    tries the same orders again. Any other failure is logged and raised.
     """
     try:
         return _logged_load(run, feed.clean_table, partial(_merge_source_orders, run, feed, rules))
-    except Exception:
-        state = run.warehouse.load_log.state(feed.clean_table)
-        is_logged = (state.status, state.run_time) == (FAILED, run.time)
-        if not is_logged:
-            raise
-        return state
+    except LoadError:
+        return run.warehouse.load_log.state(feed.clean_table)
 
 
-def orders_after(table: Table, watermark: date, lookback_days: int = 0) -> DataFrame:
+def _orders_after(table: Table, watermark: date, lookback_days: int) -> DataFrame:
     """A layer's orders dated strictly after the watermark, less the lookback, and never on or before 1900-01-01."""
     boundary = max(days_before(watermark, lookback_days), LOW_DATE)
     if (table.watermark() or LOW_DATE) <= boundary:
-        return table.read(quarters=())
+        return table.read(partitions=())
     return table.read(since=boundary).where(f"order_dt > {sql_literal(boundary)}")
 
 
@@ -114,25 +116,37 @@ class _Outcome(NamedTuple):
     counts: Counter[str]
     rejected_rows: int
     skipped_rows: int = 0
+    read_version: int = 0
 
 
 def _merge_delivery(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRules, before: LoadState) -> _Outcome:
     table, lines = run.table(feed.source_table), as_stored(feed, delivery)
     watermark = table.watermark() if rules.watermark_from == "table" else before.watermark
-    due = F.expr(f"order_dt >= {sql_literal(days_before(watermark or date.min, rules.lookback_days))}")
+    takes_all = watermark is None or rules.lookback_days is None
+    due = "order_dt IS NOT NULL" if takes_all else f"order_dt >= {sql_literal(days_before(watermark, rules.lookback_days))}"
     if rules.strict:
         _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
-    taken = latest_orders(lines.where(due) if rules.strict else lines, rules.arrival).where(due)
-    overwrite = table.columns if rules.overwrite is None else rules.overwrite
-    overwrite = [name for name in overwrite if name not in (*ORDER_KEY, "insert_dt")]
-    merge = partial(upsert_into, table, taken.withColumn("insert_dt", run.stamp), ORDER_KEY, overwrite)
+    # A strict load has checked the lines that are due, so there such a line beats a later one that is not.
+    recency = ("is_due", *rules.arrival) if rules.strict else rules.arrival
+    orders = latest_orders(lines.withColumn("is_due", F.expr(due)), recency).withColumn("insert_dt", run.stamp)
+
+    def merge() -> tuple[Counter[str], int]:
+        if takes_all and table.is_empty():
+            return table.append(orders), 0
+        with Scratch(run.spark) as scratch:
+            batch = Batch.stage(scratch, orders, ORDER_KEY, due)
+            # What a watermark lets through lies in few quarters.
+            counts = upsert_batch(scratch, table, batch, _overwritten(table, rules.overwrite), clustered=not takes_all)
+        return counts, batch.left_out
+
     quarantine = partial(run.quarantine, feed.source_table, lines.withColumn("reason", first_missing(ORDER_IDENTITY)))
-    if watermark is None:
-        return _Outcome(*run_together(run.spark, merge, quarantine))
-    offered = lines.where(all_present(ORDER_IDENTITY)).selectExpr(*ORDER_KEY).distinct()
-    # What a watermark lets through lies in few quarters.
-    counts, rejected, orders = run_together(run.spark, partial(merge, clustered=True), quarantine, offered.count)
-    return _Outcome(counts, rejected, skipped_rows=orders - counts.total())
+    (counts, skipped), rejected = run_together(run.spark, merge, quarantine)
+    return _Outcome(counts, rejected, skipped)
+
+
+def _overwritten(table: Table, wanted: Sequence[str] | None) -> list[str]:
+    values = [name for name in table.columns if name not in (*ORDER_KEY, "insert_dt")]
+    return [name for name in values if wanted is None or name in wanted]
 
 
 def _refuse_unusable_keys(rows: DataFrame) -> None:
@@ -147,17 +161,35 @@ def _refuse_unusable_keys(rows: DataFrame) -> None:
 
 
 def _merge_source_orders(run: Run, feed: Feed, rules: CleanRules, before: LoadState) -> _Outcome:
-    table, complete = run.table(feed.clean_table), all_present(REQUIRED_IDS)
-    due = orders_after(run.table(feed.source_table), before.last_order_date, rules.lookback_days)
+    source, table = run.table(feed.source_table), run.table(feed.clean_table)
+    if rules.lookback_days is None:
+        due = changed_since(source, before.read_version).where(f"order_dt > {sql_literal(LOW_DATE)}")
+    else:
+        due = _orders_after(source, before.last_order_date, rules.lookback_days)
+    due = due.withColumn("reason", _reason_to_set_aside(feed, rules))
+    if rules.strict and (bad_rows := due.where("reason IS NOT NULL").count()):
+        or_too_long = " or have too long a text" if rules.text_limits else ""
+        raise LoadError(f"{bad_rows} orders lack a product, buyer or branch id{or_too_long}", bad_rows)
     lineage = {"source_system": F.lit(SOURCE_SYSTEM), "source_entity": F.lit(feed.entity), "insert_dt": run.stamp}
-    taken = due.where(complete).withColumns(lineage)
-    merge = partial(upsert_into, table, taken, ORDER_KEY, rules.overwrite, clustered=True)
-    if not rules.strict:
-        incomplete = due.withColumn("reason", first_missing(REQUIRED_IDS))
-        return _Outcome(*run_together(run.spark, merge, lambda: run.quarantine(feed.clean_table, incomplete)))
-    if bad_rows := due.where(~complete).count():
-        raise LoadError(f"{bad_rows} orders lack a product, buyer or branch id", bad_rows)
-    return _Outcome(merge(), rejected_rows=0)
+    taken = due.where("reason IS NULL").withColumns(lineage)
+    counts, rejected = run_together(
+        run.spark,
+        lambda: upsert_into(table, taken, ORDER_KEY, _overwritten(table, rules.overwrite), clustered=True),
+        lambda: run.quarantine(feed.clean_table, due.unionByName(_newly_too_early(run, feed))),
+    )
+    return _Outcome(counts, rejected, read_version=source.version)
+
+
+def _reason_to_set_aside(feed: Feed, rules: CleanRules) -> Column:
+    missing = first_missing(REQUIRED_IDS)
+    return F.coalesce(missing, F.concat(F.lit(TOO_LONG), long_columns(feed))) if rules.text_limits else missing
+
+
+def _newly_too_early(run: Run, feed: Feed) -> DataFrame:
+    """The source orders that lie before even the first watermark, unless they were quarantined for it already."""
+    source, quarantined = run.table(feed.source_table), run.table(f"rejected_{feed.clean_table}").read()
+    early = source.read_dated(last=LOW_DATE).select(*source.columns, F.lit(TOO_EARLY).alias("reason"))
+    return early.join(quarantined, [*ORDER_IDENTITY, "reason"], "left_anti")
 
 
 def _logged_load(run: Run, table_name: str, load: Callable[[LoadState], _Outcome]) -> LoadState:
@@ -167,7 +199,7 @@ def _logged_load(run: Run, table_name: str, load: Callable[[LoadState], _Outcome
     with run.step(f"load_{table_name}") as step:
         try:
             held = before.table_rows if before.table_version == table.version else table.read().count()
-            counts, rejected, skipped = load(before)
+            counts, rejected, skipped, read_version = load(before)
         except Exception as error:
             log.save(before.failed(run.time, error_text(error), getattr(error, "bad_rows", 0)))
             raise
@@ -183,6 +215,7 @@ def _logged_load(run: Run, table_name: str, load: Callable[[LoadState], _Outcome
             rejected_rows=rejected,
             table_rows=held + counts["inserted"],
             table_version=table.version,
+            read_version=read_version,
         )
         step.rows = after.loaded_rows
         step.details.update(updated=after.updated_rows, skipped=skipped, rejected=rejected)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.schemas import LOW_DATE, RUN_LOG, TIMESTAMP, Columns, ddl, without
@@ -56,7 +58,10 @@ class RunLog:
 
 @dataclass(frozen=True)
 class LoadState:
-    """The outcome of a table's latest load. ``table_rows`` was true at ``table_version``."""
+    """The outcome of a table's latest load.
+
+    ``table_rows`` was true at ``table_version``, and the layer before has been read up to its ``read_version``.
+    """
 
     table_name: str
     status: str = PENDING
@@ -68,6 +73,7 @@ class LoadState:
     rejected_rows: int = 0
     table_rows: int = 0
     table_version: int = 0
+    read_version: int = 0
     error_message: str | None = None
 
     @property
@@ -110,11 +116,16 @@ class LoadLog:
         _, entry = self._journal(table_name).latest()
         if entry is None:
             return self.reset(table_name)
-        values = {field.name: entry[field.name] for field in fields(LoadState)}
+        values = {field.name: entry.get(field.name, field.default) for field in fields(LoadState)}
         values["last_order_date"] = date.fromisoformat(values["last_order_date"])
         values["run_time"] = values["run_time"] and datetime.fromisoformat(values["run_time"])
         return LoadState(**values)
 
+    def seed(self, table_names: Iterable[str]) -> None:
+        """Give a PENDING row to those of the tables that have none."""
+        for name in table_names:
+            self.state(name)
+
     def save(self, state: LoadState) -> LoadState:
         self._journal(state.table_name).append(asdict(state))
         return state
@@ -130,3 +141,10 @@ class LoadLog:
     def current(self) -> DataFrame:
         """One row per table."""
         return latest_per_key(self.history(), ["table_name"], ["entry_no"]).drop("entry_no")
+
+    def overview(self) -> DataFrame:
+        """Each table's watermark, status and error, with the rows that its last successful load took."""
+        taken = F.expr(f"max_by(inserted_rows + updated_rows, entry_no) FILTER (WHERE status != '{FAILED}')")
+        last = {name: F.max_by(name, "entry_no").alias(name) for name in ("last_order_date", "status", "error_message")}
+        tables = self.history().groupBy("table_name")
+        return tables.agg(last["last_order_date"], taken.alias("inserted_rows"), last["status"], last["error_message"])

@@ -11,15 +11,14 @@ MOST_FOLDERS = 32
 
 
 def compact(run: Run, table_name: str, most_folders: int = MOST_FOLDERS) -> int:
-    """Rewrite a table, or those of its quarters, that many small loads have scattered; return the rows rewritten."""
+    """Rewrite a table, or those of its partitions, that many small loads have scattered; return how many rows."""
     table = run.table(table_name)
-    quarters = table.quarters() if table.layout.by_quarter else [None]
-    scattered = [quarter for quarter in quarters if len(table.folders([quarter])) > most_folders]
+    scattered = [partition for partition in table.partitions() if len(table.folders([partition])) > most_folders]
     if not scattered:
         return 0
     with run.step(f"compact_{table_name}") as step:
         rows = table.with_defaults(table.read(scattered), action="unchanged")
-        step.rows = table.replace_quarters(rows, scattered, clustered=len(scattered) == 1)["unchanged"]
+        step.rows = table.replace_partitions(rows, scattered, clustered=len(scattered) == 1)["unchanged"]
     return step.rows
 
 

@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.operators.lookup import lookup
-from layered_mart.operators.merge import upsert, upserted_rows
-from layered_mart.operators.skew import reads_little
+from layered_mart.operators.lookup import Lookup, lookup_all
+from layered_mart.plans.upsert import upsert_members
 from layered_mart.plans.warehouse import Run
 from layered_mart.session import run_together
+from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.table import Mark
 
 
 def load_mart_dimensions(run: Run) -> dict[str, int]:
@@ -31,41 +32,45 @@ def load_mart_dimensions(run: Run) -> dict[str, int]:
 
 
 def load_mart_dimension(run: Run, dimension: str) -> int:
-    """Merge one core dimension into its mart copy, and return the number of true inserts."""
+    """Merge what one core dimension has written since the last merge into its mart copy; return the true inserts."""
+    core, mart, key = run.table(f"core_{dimension}"), run.table(f"mart_{dimension}"), f"{dimension}_id"
+    merged_version, mark = mart.last_mark("core"), ("core", core.version)
     with run.step(f"load_mart_{dimension}") as step:
-        counts = _add_product_versions(run) if dimension == "product" else _merge_members(run, dimension)
+        members = _as_members(run, dimension, core.written_after(merged_version))
+        if merged_version >= core.version:
+            counts = Counter()
+        elif dimension == "product":
+            counts = _add_product_versions(run, step.scratch, members, mark)
+        else:
+            attributes = [name for name in mart.columns if name not in (key, "insert_dt") and dimension != "supplier"]
+            counts = upsert_members(step.scratch, mart, members, [key], attributes, mark)
         step.rows = counts["inserted"]
         step.details.update(updated=counts["updated"], rejected=counts["rejected"])
     return step.rows
 
 
-def _merge_members(run: Run, dimension: str) -> Counter[str]:
-    """Only what the core has written since the last merge is read, and a large copy is rewritten only if it must be."""
-    core, mart, key = run.table(f"core_{dimension}"), run.table(f"mart_{dimension}"), [f"{dimension}_id"]
-    merged_version, mark = mart.last_mark("core"), ("core", core.version)
-    if merged_version >= core.version:
-        return Counter()
-    held, members = mart.read(), _as_members(run, dimension, core.written_after(merged_version))
-    attributes = [name for name in mart.columns if name not in (*key, "insert_dt")]
-
-    def any_changed() -> bool:
-        return not upserted_rows(held, members, key, attributes).where("action = 'updated'").isEmpty()
+def merged_members(run: Run, dimension: str) -> DataFrame:
+    """Load a mart dimension and return all of it, with what the comparison made of each member as ``action``.
 
-    if dimension != "supplier" and not mart.is_empty() and (reads_little(held) or any_changed()):
-        return mart.replace(upsert(held, members, key, attributes), mark=mark)
-    return mart.append(members.join(held, key, "left_anti"), mark=mark)
+    That is 'inserted', 'updated' or 'unchanged', or 'kept' for a member that the core did not offer.
+    """
+    mart, key = run.table(f"mart_{dimension}"), f"{dimension}_id"
+    version, offered = mart.version, run.table(f"core_{dimension}").written_after(mart.last_mark("core"))
+    load_mart_dimension(run, dimension)
+    members = mart.read_actions(version).join(offered.selectExpr(key, "true AS _compared"), key, "left")
+    return members.selectExpr(*mart.columns, "IF(action = 'kept' AND _compared, 'unchanged', action) AS action")
 
 
-def _add_product_versions(run: Run) -> Counter[str]:
-    """Every version is a member of its own. It is quarantined for as long as the mart lacks its supplier."""
+def _add_product_versions(run: Run, scratch: Scratch, versions: DataFrame, mark: Mark) -> Counter[str]:
+    """Every version is a member of its own. It is quarantined, and offered again, while the mart lacks its supplier."""
     mart = run.table("mart_product")
-    new = _as_members(run, "product", run.table("core_product").read()).join(mart.read(), "product_id", "left_anti")
     suppliers = run.table("mart_supplier").read().selectExpr("supplier_id", "true AS _held")
-    new = lookup(new, suppliers, ["supplier_id"]).withColumn("reason", F.expr("IF(_held, NULL, 'unknown supplier_id')"))
-    counts, rejected = run_together(
-        run.spark, lambda: mart.append(new.where("reason IS NULL")), lambda: run.quarantine("mart_product", new)
-    )
-    return counts + Counter(rejected=rejected)
+    new = versions.join(mart.read(), "product_id", "left_anti")
+    new = lookup_all(new, [Lookup(suppliers, ["supplier_id"])], origin=versions)
+    new = scratch.stage(new.selectExpr("*", "IF(_held, NULL, 'unknown supplier_id') AS reason"), waiting=F.count("reason"))
+    if not new.figures["waiting"]:
+        return mart.append(new.rows, mark=mark)
+    return Counter(rejected=run.quarantine("mart_product", new.rows)) + mart.append(new.rows.where("reason IS NULL"))
 
 
 def _as_members(run: Run, dimension: str, core_rows: DataFrame) -> DataFrame:

@@ -16,11 +16,12 @@ from layered_mart.operators.lookup import Lookup, highest_keys, lookup, lookup_a
 from layered_mart.operators.merge import upsert
 from layered_mart.plans.quarters import record_quarters
 from layered_mart.plans.recent import refresh_recent_facts
-from layered_mart.plans.upsert import Outdated
+from layered_mart.plans.upsert import Batch, Outdated
 from layered_mart.plans.warehouse import Run
 from layered_mart.quality.facts import next_merge_by_quarter
-from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LOW_DATE, MEASURES
+from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LINEAGE, LOW_DATE, MEASURES
 from layered_mart.session import run_together
+from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Table
 
 
@@ -35,6 +36,11 @@ class MartRules:
     key: Sequence[str] = FACT_KEY
     refreshed: Sequence[str] = MEASURES
 
+    @property
+    def compared(self) -> list[str]:
+        """The columns that are read of a mart row to find out whether it must change."""
+        return list(dict.fromkeys(("fact_id", "order_dt", *self.key, *self.refreshed)))
+
 
 def load_mart_facts(run: Run, rules: MartRules = MartRules()) -> int:
     """Merge the warehouse's own core facts, opening only the folders written since the mart's latest load."""
@@ -55,8 +61,10 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
             lambda: candidates.agg(quarters_of(), F.min("order_dt")).first(),
             lambda: step.scratch.stage(_without_members(run, candidates)),
         )
-        same_days = F.col("order_dt") >= literal(first_day)
-        held = mart.read(quarters).where(same_days) if "order_dt" in rules.key else mart.read()
+        if "order_dt" in rules.key or mart.is_empty():
+            held = mart.read(quarters).where(F.col("order_dt") >= literal(first_day))
+        else:
+            held = _held_under_any_date(step.scratch, mart, candidates, rules)
         new = lookup(candidates, held.selectExpr(*rules.key).distinct(), rules.key, "left_anti")
         new = new.join(unusable.rows, "transaction_id", "left")
         # The quarantine comes before the merge, which moves the watermark past the rows it sets aside.
@@ -64,7 +72,7 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
             run.spark,
             lambda: Outdated.stage(step.scratch, mart, ["fact_id"], _differing(held, candidates, rules)),
             lambda: run.quarantine("mart_fact", new) if unusable.count else 0,
-            lambda: record_quarters(run, "mart", [*quarters, *mart.quarters()]),
+            lambda: record_quarters(run, "mart", [*quarters, *mart.partitions()]),
         )
         updates = {name: F.col(f"core_{name}") for name in rules.refreshed} | {"insert_dt": run.stamp}
         inserted = mart.with_defaults(_as_mart_facts(run, new.where("reason IS NULL")))
@@ -72,9 +80,9 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
         # With nothing to compare them to, the core's rows come straight from their quarters' files.
         counts = outdated.replace(inserted.union(updated), clustered=mart.is_empty())
         step.rows = counts["inserted"] + counts["updated"]
-        step.details.update(updated=counts["updated"], rejected=rejected, rewritten_quarters=len(outdated.quarters))
+        step.details.update(updated=counts["updated"], rejected=rejected, rewritten_quarters=len(outdated.partitions))
     if step.rows:
-        refresh_recent_facts(run, "mart")
+        refresh_recent_facts(run, "mart", rules.key)
     return step.rows
 
 
@@ -87,27 +95,40 @@ def _days(run: Run) -> Lookup:
     return highest_keys(days, ["order_dt"], "time_id")
 
 
+def _held_under_any_date(scratch: Scratch, mart: Table, candidates: DataFrame, rules: MartRules) -> DataFrame:
+    """Stage the mart rows that have a candidate's key, so that no other row takes part in the merge."""
+    keys = Batch.stage(scratch, candidates.selectExpr(*rules.key).distinct(), rules.key)
+    return scratch.stage(lookup(keys.candidates_in(mart).select(*rules.compared), keys.rows, rules.key, "left_semi")).rows
+
+
+def _with_members(run: Run, facts: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Add the mart's key of the order date as ``day_id``, ``has_product``, and a ``reason`` if the mart lacks either."""
+    days = Lookup(_days(run).table.withColumnRenamed("time_id", "day_id"), ["order_dt"])
+    products = Lookup(run.table("mart_product").read().selectExpr("product_id", "true AS has_product"), ["product_id"])
+    reason = "CASE WHEN day_id IS NULL THEN 'unknown order_dt' WHEN has_product IS NULL THEN 'unknown product_id' END"
+    return lookup_all(facts, [days, products], origin=origin).withColumn("reason", F.expr(reason))
+
+
 def _without_members(run: Run, facts: DataFrame) -> DataFrame:
     """The core facts whose day or product the mart lacks, and which. Only three columns meet the dimensions."""
-    products = run.table("mart_product").read().selectExpr("product_id", "true AS _held")
-    keys = facts.selectExpr("transaction_id", "order_dt", "product_id")
-    reason = "CASE WHEN time_id IS NULL THEN 'unknown order_dt' WHEN _held IS NULL THEN 'unknown product_id' END"
-    checked = lookup_all(keys, [_days(run), Lookup(products, ["product_id"])])
-    return checked.selectExpr("transaction_id", f"{reason} AS reason").where("reason IS NOT NULL")
+    checked = _with_members(run, facts.selectExpr("transaction_id", "order_dt", "product_id"))
+    return checked.select("transaction_id", "reason").where("reason IS NOT NULL")
 
 
 def _differing(held: DataFrame, candidates: DataFrame, rules: MartRules) -> DataFrame:
     """The mart rows that differ from their newest core fact, with its values as ``core_<name>``."""
     core = latest_per_key(candidates, rules.key, ["transaction_id"])
     core = core.selectExpr(*rules.key, *(f"{name} AS core_{name}" for name in rules.refreshed))
-    compared = held.selectExpr(*dict.fromkeys(("fact_id", "order_dt", *rules.key, *rules.refreshed)))
-    paired = lookup(compared, core, rules.key, "inner").where(any_differs(rules.refreshed, "core_"))
+    paired = lookup(held.select(*rules.compared), core, rules.key, "inner").where(any_differs(rules.refreshed, "core_"))
     return paired.selectExpr("fact_id", "order_dt", *(f"core_{name}" for name in rules.refreshed))
 
 
 def _as_mart_facts(run: Run, facts: DataFrame) -> DataFrame:
-    dated = lookup(facts.drop("time_id"), *_days(run))
-    return dated.withColumns({"insert_dt": run.stamp, "source_id": F.expr("CAST(order_id AS STRING)")})
+    return _stamped(run, lookup(facts.drop("time_id"), *_days(run)))
+
+
+def _stamped(run: Run, facts: DataFrame) -> DataFrame:
+    return facts.withColumns({"insert_dt": run.stamp, "source_id": F.expr("CAST(order_id AS STRING)")})
 
 
 def backfill_quarters(run: Run, core_facts: DataFrame, first: date, last: date) -> int:
@@ -120,31 +141,41 @@ def backfill_quarters(run: Run, core_facts: DataFrame, first: date, last: date)
         raise ValueError(f"{first} to {last} is not a range of whole quarters")
     mart = run.table("mart_fact")
     with run.step("backfill_mart_fact") as step:
-        chosen = [quarter for quarter in mart.quarters() if str(first) <= quarter <= str(last)]
+        chosen = [quarter for quarter in mart.partitions() if str(first) <= quarter <= str(last)]
         rebuilt = core_facts.where(F.col("order_dt").between(literal(first), literal(last)))
-        step.rows = mart.replace_quarters(rebuilt.withColumn("insert_dt", run.stamp), chosen)["inserted"]
+        step.rows = mart.replace_partitions(rebuilt.withColumn("insert_dt", run.stamp), chosen)["inserted"]
     return step.rows
 
 
 def repair_mart_facts(run: Run, core_facts: DataFrame, key: Sequence[str] = FACT_KEY) -> int:
-    """Make the mart hold exactly the core's facts, whatever their load time; return how many rows that changed.
+    """Make the mart hold the core's facts, whatever their load time; return how many rows that changed.
 
-    Missing facts are inserted, drifted ones take the core's keys and measures, and repeats and
-    facts that the core no longer has are removed. Sound rows keep their key and load time.
+    Missing facts are inserted, drifted ones take the core's keys, measures and lineage, and repeats
+    and facts that the core no longer has are removed. Sound rows keep their key and load time.
+    Members go by the merge's rule: the time key is that of the order date, and a fact whose day or
+    product the mart lacks is quarantined if it is new, and keeps its own key for it otherwise.
     """
     mart = run.table("mart_fact")
-    held, core = mart.read(), mart.with_defaults(latest_per_key(core_facts, key, ["transaction_id"])).drop("action")
+    held, core = mart.read(), _with_members(run, latest_per_key(core_facts, key, ["transaction_id"]), core_facts)
+    keys = {"fact_id": F.lit(None).cast("bigint"), "time_id": F.coalesce("day_id", "time_id")}
+    core = _stamped(run, core).withColumns(keys)
+    taken = {name: "true" for name in (*DIMENSION_KEYS, *MEASURES, *LINEAGE) if name not in key}
+    taken |= {"time_id": "_new_day_id IS NOT NULL", "product_id": "_new_has_product IS NOT NULL"}
+    newest = latest_per_key(held, key, ["fact_id"]).unionByName(core.limit(0), allowMissingColumns=True)
     identities = held.select("fact_id", *key)
     repeated = identities.groupBy(*key).agg(F.max("fact_id").alias("newest_id"), row_count().alias("copies"))
     with run.step("repair_mart_fact") as step:
-        merged = upsert(latest_per_key(held, key, ["fact_id"]), core, key, (*DIMENSION_KEYS, *MEASURES))
-        unsound = step.scratch.stage(merged.where("action != 'unchanged'")).rows
+        staged = step.scratch.stage(upsert(newest, core, key, taken).where("action != 'unchanged'"), rejected=F.count("reason"))
+        unsound, rejected = staged.rows.where("reason IS NULL"), staged.figures["rejected"]
+        if rejected:
+            known = run.table("rejected_mart_fact").read().select("transaction_id", "reason")
+            run.quarantine("mart_fact", staged.rows.where("reason IS NOT NULL").join(known, known.columns, "left_anti"))
         surplus = lookup(identities, repeated.where("copies > 1"), key, "inner").where("fact_id != newest_id")
         wrong = unsound.where("action != 'inserted'").unionByName(surplus, allowMissingColumns=True)
         outdated = Outdated.stage(step.scratch, mart, ["fact_id"], wrong.select("fact_id", "order_dt"))
-        counts = outdated.replace(unsound.where("action != 'kept'").withColumn("insert_dt", run.stamp))
+        counts = outdated.replace(unsound.where("action != 'kept'"))
         step.rows = counts["inserted"] + outdated.count
-        step.details.update(updated=counts["updated"], removed=outdated.count - counts["updated"])
+        step.details.update(updated=counts["updated"], removed=outdated.count - counts["updated"], rejected=rejected)
     return step.rows
 
 

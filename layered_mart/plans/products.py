@@ -1,6 +1,8 @@
 """The product dimension: type-2 history, in which a change of category or supplier begins a new version.
 
-Every load writes the whole new history as one change, so closing and opening become visible together.
+A load judges only the open versions of the delivered products. It publishes one change, so closing
+and opening become visible together. Versions closed earlier are neither read nor rewritten, and a
+load without changes writes no row.
 """
 
 from __future__ import annotations
@@ -13,16 +15,19 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.values import all_present, any_differs, is_open, row_count
 from layered_mart.operators.dedupe import latest_per_key
-from layered_mart.operators.lookup import highest_keys, lacking, lookup
+from layered_mart.operators.lookup import highest_keys, lacking, lookup, lookup_all
 from layered_mart.operators.merge import set_where
 from layered_mart.operators.timeline import versions_from_states
 from layered_mart.plans.core_dimensions import infer_suppliers
-from layered_mart.plans.warehouse import Run, Step
-from layered_mart.schemas import PRODUCT_STATE, SUPPLIER
+from layered_mart.plans.upsert import Outdated
+from layered_mart.plans.warehouse import Run, Step, Warehouse
+from layered_mart.schemas import OPEN, PRODUCT_STATE, SUPPLIER
 from layered_mart.sources.feeds import LATER_LINE
 
 PRODUCT = "product_src_id"
 _KEYED_STATE = (*PRODUCT_STATE, "supplier_id")
+# An adopted history is not partitioned until its first version is closed.
+_WITH_OPEN_VERSIONS = (OPEN, None)
 
 
 def load_latest_products(run: Run, sales: DataFrame, tie_break: Sequence[str] = LATER_LINE) -> int:
@@ -34,20 +39,17 @@ def load_latest_products(run: Run, sales: DataFrame, tie_break: Sequence[str] =
     dated = sales.where(all_present((PRODUCT, "order_dt")))
     latest = latest_per_key(dated, [PRODUCT], ("order_dt", *tie_break)).select(PRODUCT, *PRODUCT_STATE)
     with run.step("load_core_product") as step:
-        history = described_history(run)
-        states = _with_supplier_keys(run, step, latest)
-        current = run.table("core_product").read().where(is_open()).groupBy(PRODUCT).agg(F.max("product_id"))
+        states = _with_supplier_keys(run, step, latest, dated)
+        current = open_versions(run.warehouse).groupBy(PRODUCT).agg(F.max("product_id").alias("current_id"))
         incoming = states.select(PRODUCT, *(F.col(name).alias(f"new_{name}") for name in _KEYED_STATE))
-        incoming = incoming.join(current.toDF(PRODUCT, "current_id"), PRODUCT)
         action = (
-            F.when(~is_open() | F.col("current_id").isNull(), "kept")
-            .when(F.col("product_id") != F.col("current_id"), "closed")
+            F.when(F.col("product_id") != F.col("current_id"), "closed")
             .when(~any_differs(PRODUCT_STATE, "new_"), "kept")
             .when(F.col("start_dt") >= F.lit(run.time.date()), "overwritten")
             .otherwise("closed")
         )
         judged = set_where(
-            lookup(history, incoming, [PRODUCT]).withColumn("action", action),
+            _open_versions_with(run, incoming.join(current, PRODUCT)).withColumn("action", action),
             F.col("action") == "overwritten",
             {name: F.col(f"new_{name}") for name in _KEYED_STATE},
         )
@@ -63,18 +65,20 @@ def load_product_variants(run: Run, sales: DataFrame) -> int:
     """
     variants = sales.where(all_present([PRODUCT])).select(PRODUCT, *PRODUCT_STATE).distinct()
     with run.step("load_core_product") as step:
-        history = described_history(run)
-        states = _with_supplier_keys(run, step, variants)
+        states = _with_supplier_keys(run, step, variants, sales)
         # Of two variants one is sure to differ, so a version never has to be paired with all of them.
         incoming = states.groupBy(PRODUCT).agg(
             row_count().alias("variants"), *(F.max(name).alias(f"new_{name}") for name in PRODUCT_STATE)
         )
-        outdated = (F.col("variants") > 1) | ((F.col("variants") == 1) & any_differs(PRODUCT_STATE, "new_"))
-        action = F.when(is_open() & outdated, "closed").otherwise("kept")
-        _publish(run, step, lookup(history, incoming, [PRODUCT]).withColumn("action", action), states)
+        action = F.when((F.col("variants") > 1) | any_differs(PRODUCT_STATE, "new_"), "closed").otherwise("kept")
+        _publish(run, step, _open_versions_with(run, incoming).withColumn("action", action), states)
     return step.rows
 
 
+def open_versions(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table("core_product").read(_WITH_OPEN_VERSIONS).where(is_open())
+
+
 def described_history(run: Run) -> DataFrame:
     """The stored versions with their supplier's name and country, which are null if it is not held."""
     return with_supplier_names(run.table("core_product").read(), run.table("core_supplier").read())
@@ -84,13 +88,20 @@ def with_supplier_names(versions: DataFrame, suppliers: DataFrame) -> DataFrame:
     return lookup(versions, suppliers.select("supplier_id", *SUPPLIER), ["supplier_id"])
 
 
-def _with_supplier_keys(run: Run, step: Step, states: DataFrame) -> DataFrame:
-    """Stage the incoming states with their supplier's key, after adding the suppliers that are missing."""
+def _open_versions_with(run: Run, incoming: DataFrame) -> DataFrame:
+    """The open versions of the ``incoming`` products, each with that product's row and its own supplier's name."""
+    described = with_supplier_names(open_versions(run.warehouse), run.table("core_supplier").read())
+    return lookup(described, incoming, [PRODUCT], "inner")
+
+
+def _with_supplier_keys(run: Run, step: Step, states: DataFrame, sales: DataFrame) -> DataFrame:
+    """Stage the states picked from ``sales`` with their supplier's key, after adding the suppliers that are missing."""
 
-    def resolved(rows: DataFrame) -> DataFrame:
-        return lookup(rows, *highest_keys(run.table("core_supplier").read(), SUPPLIER, "supplier_id"))
+    def resolved(rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        suppliers = highest_keys(run.table("core_supplier").read(), SUPPLIER, "supplier_id")
+        return lookup_all(rows, [suppliers], origin=origin)
 
-    staged = step.scratch.stage(resolved(states), with_supplier=F.count("supplier_id"))
+    staged = step.scratch.stage(resolved(states, sales), with_supplier=F.count("supplier_id"))
     if staged.figures["with_supplier"] == staged.count:
         return staged.rows
     infer_suppliers(run, staged.rows.where("supplier_id IS NULL"))
@@ -102,10 +113,16 @@ def _publish(run: Run, step: Step, judged: DataFrame, states: DataFrame) -> None
     table, today = run.table("core_product"), run.time.date()
     opening = {"start_dt": F.lit(today), "last_updated": run.stamp}
     closing = {"end_dt": F.lit(today - timedelta(days=1)), "is_active": F.lit("N")}
-    judged = set_where(judged, F.col("action") == "closed", closing)
-    judged = set_where(judged, F.col("action") != "kept", {"last_updated": run.stamp})
-    opened = lacking(states, judged.where(is_open()), [PRODUCT, *PRODUCT_STATE]).withColumns(opening)
-    counts = table.replace(table.with_defaults(judged).unionByName(table.with_defaults(opened)))
+    if table.is_empty():
+        counts = table.append(states.withColumns(opening))
+    else:
+        judged = table.with_defaults(set_where(judged, F.col("action") == "closed", closing))
+        staged = step.scratch.stage(judged, changed=F.expr("count_if(action != 'kept')"))
+        changed, count = staged.rows.where("action != 'kept'"), staged.figures["changed"]
+        opened = lacking(states, staged.rows.where(is_open()), [PRODUCT]).withColumns(opening)
+        outdated = Outdated(table, ["product_id"], changed, _WITH_OPEN_VERSIONS if count else (), count)
+        rows = changed.withColumn("last_updated", run.stamp).union(table.with_defaults(opened))
+        counts = outdated.replace(rows, clustered=True)
     step.rows = counts["inserted"]
     step.details.update(closed=counts["closed"], overwritten=counts["overwritten"])
 

@@ -1,10 +1,11 @@
 """The recent-facts tables: what the last day of loading brought, for dashboards that poll it.
 
-Each holds the facts loaded within 24 hours of the latest load, every order and date once, by its newest fact.
+Each holds the facts loaded within 24 hours of the latest load, and of those that share a key only the newest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,28 +19,29 @@ from layered_mart.storage.table import Mark
 RECENT = timedelta(hours=24)
 
 
-def refresh_recent_facts(run: Run, layer: str) -> int:
+def refresh_recent_facts(run: Run, layer: str, key: Sequence[str] = FACT_KEY) -> int:
     """Rebuild the 'core' or 'mart' recent facts from the layer's fact table, opening only its newest folders.
 
-    The table remembers the version of the facts it was built from, so nothing is done unless they
-    changed, and a refresh that a stop prevented is made up for by the next run.
+    ``key`` is what identifies a fact under the warehouse's rules. The table remembers the version
+    of the facts it was built from, so nothing is done unless they changed, and a refresh that a
+    stop prevented is made up for by the next run.
     """
     facts = run.table(f"{layer}_fact")
     if run.table(f"{layer}_recent_fact").last_mark(layer) >= facts.version:
         return 0
     latest_load = facts.watermark()
-    recent = facts.read(since=latest_load - RECENT) if latest_load else facts.read(quarters=())
-    return _replace(run, layer, recent, mark=(layer, facts.version))
+    recent = facts.read(since=latest_load - RECENT) if latest_load else facts.read(partitions=())
+    return _replace(run, layer, recent, key, mark=(layer, facts.version))
 
 
 def refresh_recent_facts_from(run: Run, layer: str, facts: DataFrame) -> int:
     """Rebuild a layer's recent facts from facts that are kept outside the warehouse."""
     latest_load = facts.agg(F.max("insert_dt")).scalar()
-    return _replace(run, layer, facts.where(F.col("insert_dt") >= latest_load - F.lit(RECENT)))
+    return _replace(run, layer, facts.where(F.col("insert_dt") >= latest_load - F.lit(RECENT)), FACT_KEY)
 
 
-def _replace(run: Run, layer: str, recent: DataFrame, mark: Mark | None = None) -> int:
-    newest = latest_per_key(recent, FACT_KEY, [LAYOUTS[f"{layer}_fact"].surrogate_key])
+def _replace(run: Run, layer: str, recent: DataFrame, key: Sequence[str], mark: Mark | None = None) -> int:
+    newest = latest_per_key(recent, key, [LAYOUTS[f"{layer}_fact"].surrogate_key])
     with run.step(f"refresh_{layer}_recent_fact") as step:
         step.rows = run.table(f"{layer}_recent_fact").replace(newest, mark=mark)["inserted"]
     return step.rows

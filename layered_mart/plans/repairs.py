@@ -13,7 +13,7 @@ from layered_mart.operators.lookup import highest_keys, lookup
 from layered_mart.operators.merge import set_where
 from layered_mart.operators.skew import fits_broadcast
 from layered_mart.plans.core_dimensions import PLACE, load_days
-from layered_mart.plans.upsert import Outdated
+from layered_mart.plans.upsert import Batch, Outdated
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import AMOUNTS, FIRST_KEY, UNKNOWN
 from layered_mart.storage.scratch import materialize
@@ -35,7 +35,7 @@ def update_rows(run: Run, table_name: str, condition: Column, values: Mapping[st
     with run.step(f"update_{table_name}") as step:
         if table.layout.by_quarter:
             touched = quarters_in(table.read().where(condition))
-            step.rows = table.replace_quarters(updated(table.read(touched)), touched, clustered=True)["updated"]
+            step.rows = table.replace_partitions(updated(table.read(touched)), touched, clustered=True)["updated"]
         else:
             step.rows = table.replace(updated(table.read()))["updated"]
     return step.rows
@@ -68,8 +68,9 @@ def apply_corrections(run: Run, orders: DataFrame) -> int:
         .when(any_differs(AMOUNTS, "new_"), "updated")
     )
     with run.step("correct_core_fact") as step:
-        held = facts.read().selectExpr("transaction_id", *_ORDER, *_CORRECTED)
-        matched = step.scratch.stage(lookup(held, corrections, _ORDER, "inner")).rows
+        batch = Batch.stage(step.scratch, corrections, _ORDER)
+        held = batch.candidates_in(facts).selectExpr("transaction_id", *_ORDER, *_CORRECTED)
+        matched = step.scratch.stage(lookup(held, batch.rows, _ORDER, "inner")).rows
         newest = matched.groupBy(*_ORDER).agg(F.max("transaction_id").alias("newest_id"))
         changes = lookup(matched, newest, _ORDER).withColumn("action", action).where("action IS NOT NULL")
         outdated = Outdated.stage(step.scratch, facts, ["transaction_id"], changes.drop(*_ORDER, *AMOUNTS, "newest_id"))
@@ -81,7 +82,7 @@ def apply_corrections(run: Run, orders: DataFrame) -> int:
         counts = outdated.replace(rows)
         step.rows = counts["updated"] + counts["moved"]
         step.details.update(
-            moved=counts["moved"], retracted=outdated.count - step.rows, rewritten_quarters=len(outdated.quarters)
+            moved=counts["moved"], retracted=outdated.count - step.rows, rewritten_quarters=len(outdated.partitions)
         )
     return step.rows
 
@@ -122,5 +123,5 @@ def _repoint_facts(run: Run, key: str, new_keys: DataFrame, on: str) -> DataFram
         touched = quarters_in(affected)
         rows = lookup(facts.read(touched), new_keys.select(on, f"new_{key}"), [on]).withColumn("action", F.lit("kept"))
         rows = set_where(rows, differs, {key: F.col(f"new_{key}"), "action": F.lit("updated")})
-        step.rows = facts.replace_quarters(rows, touched, clustered=fits_broadcast(new_keys))["updated"]
+        step.rows = facts.replace_partitions(rows, touched, clustered=fits_broadcast(new_keys))["updated"]
     return affected

@@ -1,4 +1,4 @@
-"""Changing some rows of a table that is stored by quarter.
+"""Changing some rows of a stored table, and finding the rows that were changed.
 
 Parquet files cannot be edited, so a quarter with a changed row is written anew. To keep that
 cheap, the rows to change are found first, from a few columns. Quarters without any are left
@@ -12,15 +12,15 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarters_of
 from layered_mart.functions.values import all_present
-from layered_mart.operators.merge import Overwrite, upserted_rows
-from layered_mart.operators.skew import fits_broadcast, reads_little
+from layered_mart.operators.merge import Overwrite, matched_rows, upserted_rows
+from layered_mart.operators.skew import fits_broadcast
 from layered_mart.storage.scratch import Scratch
-from layered_mart.storage.table import Mark, Table, cluster_by_quarter
+from layered_mart.storage.table import Mark, Partitions, Table, cluster_by_quarter
 
 # A task may write a file for each of this many quarters without the files getting too small.
 FEW_QUARTERS = 4
@@ -28,12 +28,12 @@ FEW_QUARTERS = 4
 
 @dataclass(frozen=True)
 class Outdated:
-    """Stored rows that are about to be replaced, and the quarters that hold them."""
+    """Stored rows that are about to be replaced, and the partitions that hold them."""
 
     table: Table
     key: list[str]
     found: DataFrame
-    quarters: Sequence[str]
+    partitions: Partitions
     count: int
 
     @classmethod
@@ -43,61 +43,115 @@ class Outdated:
         Staging gives it an exact size, by which Spark decides whether to broadcast it.
         """
         if table.is_empty():
-            return cls(table, list(key), found.drop("order_dt").limit(0), quarters=(), count=0)
+            return cls(table, list(key), found.drop("order_dt").limit(0), partitions=(), count=0)
         staged = scratch.stage(found, quarters=quarters_of())
         return cls(table, list(key), staged.rows.drop("order_dt"), staged.figures["quarters"], staged.count)
 
     def rows(self) -> DataFrame:
         """The outdated rows in full, with the values that were brought along."""
         how = "left_semi" if self.found.columns == self.key else "inner"
-        return self._in_quarters().join(self.found, self.key, how)
+        return self._in_partitions().join(self.found, self.key, how)
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None, clustered: bool = False) -> Counter[str]:
-        """Remove the outdated rows and add ``rows``, to whichever quarters they belong, in one change."""
+        """Remove the outdated rows and add ``rows``, to whichever partitions they belong, in one change."""
         table = self.table
-        if not self.quarters:
+        if not self.partitions:
             return table.append(rows, mark=mark, clustered=clustered)
         keys = self.found.selectExpr(*self.key)
-        kept = self._in_quarters().join(keys, self.key, "left_anti")
-        if len(self.quarters) > FEW_QUARTERS and not fits_broadcast(keys):
+        kept = self._in_partitions().join(keys, self.key, "left_anti")
+        if len(self.partitions) > FEW_QUARTERS and not fits_broadcast(keys):
             kept = cluster_by_quarter(kept)
         added = table.with_defaults(rows if clustered else cluster_by_quarter(rows))
         content = added.union(table.with_defaults(kept, action="kept"))
-        return table.replace_quarters(content, self.quarters, mark=mark, clustered=True)
+        return table.replace_partitions(content, self.partitions, mark=mark, clustered=True)
 
-    def _in_quarters(self) -> DataFrame:
+    def _in_partitions(self) -> DataFrame:
         # Spark infers this filter for only one of the two joins. With it on both, they can share a shuffle.
-        return self.table.read(self.quarters).where(all_present(self.key))
+        return self.table.read(self.partitions).where(all_present(self.key))
 
 
-def find_held(scratch: Scratch, table: Table, batch: DataFrame, key: Sequence[str]) -> Outdated:
-    """The rows of a table that have one of the batch's keys. Both must be unique in ``key``, which ends with an id.
+@dataclass(frozen=True)
+class Batch:
+    """Rows to merge, computed once. They are unique in ``key``, whose last column is an id within ``id_range``."""
 
-    Ids mostly rise, so few of a batch's lie at or below the highest that is held. If those few
-    can be broadcast, the table's keys are only scanned and not shuffled.
-    """
-    held, wanted = table.read().selectExpr(*key, "order_dt"), batch.selectExpr(*key)
-    if not (table.is_empty() or reads_little(held)):
-        highest = held.agg(F.max(key[-1])).first()[0]
-        wanted = scratch.stage(wanted.where(F.col(key[-1]) <= highest)).rows
-    return Outdated.stage(scratch, table, key, held.join(wanted, list(key), "left_semi"))
+    rows: DataFrame
+    key: list[str]
+    id_range: Column
+    count: int
+    left_out: int
+
+    @classmethod
+    def stage(cls, scratch: Scratch, rows: DataFrame, key: Sequence[str], taken: str = "true") -> Batch:
+        """Stage ``rows``. Those that meet the condition ``taken`` are the batch; the others are only counted."""
+        ids = F.expr(f"IF({taken}, {key[-1]}, NULL)")
+        staged = scratch.stage(rows, lowest=F.min(ids), highest=F.max(ids), taken=F.count(ids))
+        lowest, highest, count = (staged.figures[name] for name in ("lowest", "highest", "taken"))
+        id_range = F.col(key[-1]).between(lowest, highest)
+        return cls(staged.rows.where(taken), list(key), id_range, count, staged.count - count)
+
+    def candidates_in(self, table: Table) -> DataFrame:
+        """The table's rows within the range of ids. Files are sorted by id, so Parquet skips the others."""
+        return table.read().where(self.id_range)
 
 
 def upsert_into(
-    table: Table,
-    batch: DataFrame,
-    key: Sequence[str],
-    overwrite: Overwrite,
-    *,
-    mark: Mark | None = None,
-    clustered: bool = False,
+    table: Table, rows: DataFrame, key: Sequence[str], overwrite: Overwrite, *, mark: Mark | None = None, clustered: bool = False
+) -> Counter[str]:
+    """``upsert_batch`` for rows that are not staged yet. An empty table takes them as they come."""
+    if table.is_empty():
+        return table.append(rows, mark=mark, clustered=clustered)
+    with Scratch(table.spark) as scratch:
+        return upsert_batch(scratch, table, Batch.stage(scratch, rows, key), overwrite, mark=mark, clustered=clustered)
+
+
+def upsert_batch(
+    scratch: Scratch, table: Table, batch: Batch, overwrite: Overwrite, *, mark: Mark | None = None, clustered: bool = False
 ) -> Counter[str]:
     """Insert the batch's new keys, give known ones the ``overwrite`` columns, and return the row counts by action.
 
-    A row whose date changes leaves its old quarter in the same change in which it enters the new one.
+    Known rows are compared first, and only a changed one has its quarter rewritten. A row whose
+    date changes leaves its old quarter in the same change in which it enters the new one.
     """
-    with Scratch(table.spark) as scratch:
-        known = find_held(scratch, table, batch, key)
-        if known.count:
-            batch = upserted_rows(known.rows(), table.with_defaults(batch).drop("action"), key, overwrite)
-        return known.replace(batch, mark=mark, clustered=clustered)
+    if not batch.count:
+        return Counter()
+    key, rows = batch.key, table.with_defaults(batch.rows).drop("action")
+    matched = scratch.stage(
+        matched_rows(batch.candidates_in(table), rows, key, overwrite).selectExpr(*key, "order_dt", "action"),
+        updated=F.expr("count_if(action = 'updated')"),
+        quarters=quarters_of(F.expr("IF(action = 'updated', order_dt, NULL)")),
+    )
+    updated, equal = (matched.rows.where(f"action = '{action}'").select(*key) for action in ("updated", "unchanged"))
+    outdated = Outdated(table, key, updated, matched.figures["quarters"], matched.figures["updated"])
+    counts = Counter(unchanged=matched.count - outdated.count)
+    if counts["unchanged"] == batch.count:
+        return counts
+    if counts["unchanged"]:
+        rows = rows.join(equal, key, "left_anti")
+    if outdated.count:
+        rows = upserted_rows(outdated.rows(), rows, key, overwrite)
+    return counts + outdated.replace(rows, mark=mark, clustered=clustered)
+
+
+def upsert_members(
+    scratch: Scratch, table: Table, members: DataFrame, key: Sequence[str], overwrite: Overwrite, mark: Mark | None
+) -> Counter[str]:
+    """The same for an unpartitioned table: new members are appended, and only a changed one has it rewritten."""
+    if table.is_empty():
+        return table.append(members, mark=mark)
+    compared = upserted_rows(table.read(), members, key, overwrite)
+    changes = scratch.stage(compared.where("action != 'unchanged'"), updated=F.expr("count_if(action = 'updated')"))
+    updated, count = changes.rows.where("action = 'updated'").select(*key), changes.figures["updated"]
+    outdated = Outdated(table, list(key), updated, table.partitions() if count else (), count)
+    return outdated.replace(changes.rows, mark=mark, clustered=True)
+
+
+def changed_since(table: Table, version: int) -> DataFrame:
+    """The rows that were inserted or updated after that version, from the folders written since.
+
+    A second write may have copied the first one's changes as 'kept' rows. So after several writes
+    all of their rows are given, and whatever reads them must be safe to repeat.
+    """
+    written = table.written_after(version)
+    if table.version == version + 1:
+        written = written.where("action NOT IN ('kept', 'unchanged')")
+    return written.drop("action")

@@ -19,6 +19,10 @@ SOURCE_SYSTEM = "SRC"
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
 ORDER_QUARTER = "order_quarter"
+# A history keeps its open versions apart from the closed ones, which no load has to touch again.
+OPEN, CLOSED = "open", "closed"
+BY_VALIDITY = ("validity", f"IF(end_dt <=> DATE'{HIGH_DATE}', '{OPEN}', '{CLOSED}')")
+BY_QUARTER = (ORDER_QUARTER, "coalesce(trunc(order_dt, 'quarter'), raise_error('a sale has no order_dt'))")
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -36,6 +40,7 @@ DIMENSION_KEYS = tuple(f"{dimension}_id" for dimension in DIMENSIONS)
 CORE_DIMENSIONS = tuple(f"core_{dimension}" for dimension in DIMENSIONS)
 MART_DIMENSIONS = tuple(f"mart_{dimension}" for dimension in DIMENSIONS)
 FACT_KEY = ("order_id", "order_dt")
+LINEAGE = ("source_system", "source_entity", "source_id")
 
 # The columns that may be null in a file, and in the core and mart tables.
 OPTIONAL_FILE_COLUMNS = ("state", "supplier_rating")
@@ -53,17 +58,21 @@ class Layout:
     """How one table is stored.
 
     surrogate_key: rows that are written without a value here get a new one.
-    by_quarter: whether the table is partitioned by the calendar quarter of ``order_dt``.
+    partition: the name and the SQL of the column by which the table is partitioned.
     watermark: the date or time column by which later loads find what is new.
     defaults: values for columns that a write leaves out; they never replace a delivered null.
     """
 
     columns: Columns
     surrogate_key: str | None = None
-    by_quarter: bool = False
+    partition: tuple[str, str] | None = None
     watermark: str | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def by_quarter(self) -> bool:
+        return self.partition == BY_QUARTER
+
 
 def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -139,7 +148,7 @@ _NO_ARRIVAL = dict.fromkeys(ARRIVAL)
 
 def by_quarter(columns: Columns, **options) -> Layout:
     """A table of sales, stored by calendar quarter of ``order_dt``."""
-    return Layout(columns, by_quarter=True, **options)
+    return Layout(columns, partition=BY_QUARTER, **options)
 
 
 def by_run(columns: Columns, **options) -> Layout:
@@ -185,7 +194,10 @@ LAYOUTS: dict[str, Layout] = {
         defaults=dict.fromkeys(_BRANCH, UNKNOWN),
     ),
     "core_product": Layout(
-        _PRODUCT_VERSION, "product_id", defaults={"product_name": UNKNOWN, "end_dt": HIGH_DATE, "is_active": "Y"}
+        _PRODUCT_VERSION,
+        "product_id",
+        partition=BY_VALIDITY,
+        defaults={"product_name": UNKNOWN, "end_dt": HIGH_DATE, "is_active": "Y"},
     ),
     "core_product_compacted": Layout({**_PRODUCT_VERSION, "merged_versions": "bigint"}),
     "core_time": Layout(_TIME, "time_id"),

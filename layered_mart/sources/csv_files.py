@@ -1,8 +1,8 @@
 """Reading sales CSV files with their declared schema.
 
-Spark's CSV reader serves for a look at the files, but it forgives what a load must refuse (stray
-quotes, ``1e3``, ``1,204.50``) and cannot say on which line it stumbled. So a load reads files as
-text, in splits, and checks them with built-in expressions. The rules:
+Spark's CSV reader forgives what must be refused (stray quotes, ``1e3``, ``1,204.50``), checks only
+the columns that a query uses, and cannot say on which line it stumbled. So files are read as
+text, in splits, and checked with built-in expressions. The rules:
 
 * Line 1 is a header and is skipped unread.
 * Every other line is one record of 15 comma-separated fields with RFC 4180 quoting.
@@ -22,12 +22,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from layered_mart.functions.values import row_count, sql_literal
 from layered_mart.operators.lookup import lookup
-from layered_mart.schemas import COMMON_SALES, ddl
+from layered_mart.schemas import COMMON_SALES
 from layered_mart.sources.feeds import Feed, union_all
 from layered_mart.storage.scratch import Scratch
 
 IS_DATA_LINE = "line_no != 1"
 
+_FILE = ("source_entity", "file_name")
+_SPLIT = (*_FILE, "split_start")
+# A separator that no sales file holds, under which Spark's CSV reader skips the header and leaves the lines whole.
+_NO_SEPARATOR = "\x1f\x1e\x1d\x1c"
 # One field and the comma after it. Possessive quantifiers keep long fields from overflowing the stack.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 # What a value of each type looks like, before it is cast.
@@ -39,10 +43,48 @@ _SHAPES = {
 
 
 def read_sales(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """One feed's files as a table that is queried where it lies. A value that does not fit its type fails the query."""
-    # With a null marker that never occurs, only an empty unquoted field is null.
-    reader = spark.read.options(header=True, mode="FAILFAST", escape='"', nullValue="\0", dateFormat="yyyy-MM-dd")
-    return reader.schema(ddl(feed.file_columns)).csv(path)
+    """One feed's files as a table that is queried where it lies, with ``file_name`` and the 15 columns.
+
+    A malformed line fails every query, whichever rows and columns that uses, and the error says where it is.
+    """
+    error = "concat(file_name, ', line ', first_malformed_line, ': ', first_error)"
+    first_error = judge_files(spark, feed, path).selectExpr(f"min({error})").scalar()
+    return _sales_in_place(spark, feed, path).where(F.when(first_error.isNull(), True).otherwise(F.raise_error(first_error)))
+
+
+def read_sales_except(spark: SparkSession, feed: Feed, path: str, refused: DataFrame) -> DataFrame:
+    """The same table without the ``refused`` file names, among which are all that ``judge_files`` fails."""
+    return lookup(_sales_in_place(spark, feed, path), refused.select("file_name"), ["file_name"], "left_anti")
+
+
+def _sales_in_place(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    reader = spark.read.options(header=True, sep=_NO_SEPARATOR, quote="", recursiveFileLookup=True)
+    lines = reader.schema("line string").csv(path).selectExpr("_metadata.file_path AS file_name", "line")
+    return parse_lines(lines).selectExpr("file_name", *_under_own_names(feed))
+
+
+def judge_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """The ``file_verdicts`` of files where they lie, in one pass that stores nothing.
+
+    A split's sound lines are reduced to one row before the shuffle. A blank first line counts as
+    malformed here, because Spark's reader would take the line after it for the header.
+    """
+    lines = text_lines(spark.read, feed, path).withColumn("_position", F.monotonically_increasing_id())
+    own_row = F.expr("IF(reason IS NULL, NULL, struct(_position, reason, line RLIKE '^[\\\\x00- ]*$' AS blank)) AS fault")
+    runs = parse_lines(lines).groupBy(*_SPLIT, own_row).agg(F.min("_position").alias("_first"), row_count().alias("lines"))
+    runs = runs.withColumn("place", F.col("_first") - F.min("_first").over(Window.partitionBy(*_SPLIT)))
+    fault = F.expr("IF(fault.blank OR fault IS NOT NULL AND split_start + place > 0, struct(place, fault.reason), NULL)")
+    splits = runs.groupBy(*_SPLIT).agg(F.sum("lines").alias("lines"), F.count(fault).alias("faults"), F.min(fault).alias("fault"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(*_FILE).orderBy("split_start"))
+    splits = splits.withColumn("line_no", lines_so_far - F.col("lines") + F.col("fault.place") + 1)
+    return _with_status(
+        splits.groupBy("file_name").agg(
+            (F.sum("lines") - 1).alias("data_lines"),
+            F.sum("faults").alias("malformed_lines"),
+            F.min("line_no").alias("first_malformed_line"),
+            F.min_by("fault.reason", "line_no").alias("first_error"),
+        )
+    )
 
 
 def read_lines(spark: SparkSession, paths: Mapping[Feed, str]) -> DataFrame:
@@ -74,12 +116,11 @@ def _stage_numbered(scratch: Scratch, lines: DataFrame) -> DataFrame:
     the lines of the file's earlier splits. Spark may split a file differently in every job, so
     positions and counts both come from the staged copy.
     """
-    split = ["source_entity", "file_name", "split_start"]
     positioned = scratch.stage(lines.withColumn("_position", F.monotonically_increasing_id())).rows
-    sizes = positioned.groupBy(*split).agg(F.min("_position").alias("_first"), row_count().alias("_lines"))
-    lines_so_far = F.sum("_lines").over(Window.partitionBy("source_entity", "file_name").orderBy("split_start"))
-    shifts = sizes.select(*split, (lines_so_far - F.col("_lines") - F.col("_first") + 1).alias("_shift"))
-    shifted = lookup(positioned, scratch.stage(shifts).rows, split, "inner")
+    sizes = positioned.groupBy(*_SPLIT).agg(F.min("_position").alias("_first"), row_count().alias("_lines"))
+    lines_so_far = F.sum("_lines").over(Window.partitionBy(*_FILE).orderBy("split_start"))
+    shifts = sizes.select(*_SPLIT, (lines_so_far - F.col("_lines") - F.col("_first") + 1).alias("_shift"))
+    shifted = lookup(positioned, scratch.stage(shifts).rows, _SPLIT, "inner")
     return shifted.withColumn("line_no", F.expr("_position + _shift")).drop("split_start", "_position", "_shift")
 
 
@@ -124,9 +165,11 @@ def _typed(field: str, kind: str) -> str:
 def rows_of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
     """One feed's share of the typed rows, under its own column names."""
     own = rows.where(F.col("source_entity") == feed.entity)
-    return own.selectExpr(
-        "file_name", "line_no", *(f"{common} AS {name}" for common, name in zip(COMMON_SALES, feed.file_columns))
-    )
+    return own.selectExpr("file_name", "line_no", *_under_own_names(feed))
+
+
+def _under_own_names(feed: Feed) -> list[str]:
+    return [f"{common} AS {name}" for common, name in zip(COMMON_SALES, feed.file_columns)]
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
@@ -138,6 +181,10 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         F.min(malformed_line).alias("first_malformed_line"),
         F.min_by("reason", malformed_line).alias("first_error"),
     )
+    return _with_status(files)
+
+
+def _with_status(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "*",
         "IF(malformed_lines > 0, 'FAILED', 'SUCCESS') AS status",

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.functions.values import all_present, sql_literal
+from layered_mart.functions.values import all_present, labels_where, sql_literal
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.schemas import (
     ARRIVAL,
@@ -19,9 +19,13 @@ from layered_mart.schemas import (
     NOT_AVAILABLE,
     PRODUCT_STATE,
     SOURCE_SYSTEM,
+    TEXT_LIMITS,
     UNKNOWN,
     sales_columns,
 )
+from layered_mart.session import run_together
+from layered_mart.storage.files import Folder
+from layered_mart.storage.scratch import Scratch
 
 ORDER_IDENTITY = ("order_src_id", "order_dt")
 # Of two rows, the later line wins, and then the local one: 'LOCAL' sorts after 'GLOBAL'.
@@ -122,6 +126,16 @@ def fill_text(sales: DataFrame) -> DataFrame:
     return sales.fillna(NOT_AVAILABLE, [column for column in sales.columns if column in described])
 
 
+def long_columns(feed: Feed) -> Column:
+    """Of a stored order, the core columns whose length it would exceed, sorted and joined by commas; else null."""
+    places = {"city": "location"} if feed is LOCAL else {"country": "country", "city": "city"}
+    stored = places | {name: name for name in PRODUCT_STATE}
+    texts = {name: F.coalesce(column, F.lit(NOT_AVAILABLE)) for name, column in stored.items()}
+    texts["supplier_src_id"] = F.concat_ws("-", texts["supplier_name"], texts["supplier_country"])
+    too_long = labels_where({name: F.char_length(texts[name]) > TEXT_LIMITS[name] for name in sorted(texts)})
+    return F.nullif(F.array_join(too_long, ","), F.lit(""))
+
+
 def dimension_input(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Sales of several feeds in the form that the core loads take."""
     return fill_text(with_places(conform(feeds)))
@@ -136,10 +150,22 @@ def latest_orders_of(feeds: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
     return {feed: latest_orders(lines) for feed, lines in feeds.items()}
 
 
+def split_by_day(lines: DataFrame, path: str) -> list[str]:
+    """Write lines to a new folder with one subfolder ``day=<date>`` per delivery, and return the subfolders' names."""
+    lines.withColumn("day", F.col("delivered_on")).hint("rebalance", "day").write.parquet(path, partitionBy="day")
+    return [name for name in Folder(lines.sparkSession, path).names() if name.startswith("day=")]
+
+
 def deliveries_by_day(feeds: Mapping[Feed, DataFrame]) -> Iterator[tuple[date, dict[Feed, DataFrame]]]:
-    """Each day on which lines arrived, ascending, with the feeds that delivered. The calendar bounds the days."""
-    arrivals = union_all(lines.select("delivered_on", F.lit(feed.name).alias("feed")) for feed, lines in feeds.items())
-    arrived = {tuple(row) for row in arrivals.distinct().collect()}
-    for day in sorted({day for day, _ in arrived}):
-        on_day = f"delivered_on = {sql_literal(day)}"
-        yield day, {feed: lines.where(on_day) for feed, lines in feeds.items() if (day, feed.name) in arrived}
+    """Each day on which lines arrived, ascending, with the feeds that delivered.
+
+    The feeds are read once and split into scratch files, which last until the iteration ends.
+    """
+    spark = next(iter(feeds.values())).sparkSession
+    with Scratch(spark) as scratch:
+        paths = {feed: scratch.new_path() for feed in feeds}
+        folders = dict(zip(feeds, run_together(spark, *(partial(split_by_day, feeds[feed], paths[feed]) for feed in feeds))))
+        for name in sorted(set().union(*folders.values())):
+            delivering = (feed for feed in feeds if name in folders[feed])
+            lines = {feed: spark.read.schema(feeds[feed].schema).parquet(f"{paths[feed]}/{name}") for feed in delivering}
+            yield date.fromisoformat(name.removeprefix("day=")), lines

@@ -66,10 +66,14 @@ class Scratch:
         self._spark, self._name = spark, f"scratch-{uuid.uuid4().hex}"
         self._parent: str | None = None
 
+    def new_path(self) -> str:
+        """A path within the folder that nothing has been written to."""
+        self._parent = self._parent or shared_folder(self._spark)
+        return f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
+
     def stage(self, rows: DataFrame, **figures: Column) -> Staged:
         """Compute ``rows`` once for several readers. The result has no lineage and a known size."""
-        self._parent = self._parent or shared_folder(self._spark)
-        path = f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows, observation = observed(rows, figures)
         # Dictionaries cost more to build than they save in a file that is read once or twice.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)

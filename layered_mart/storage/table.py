@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarter_of, quarter_start
 from layered_mart.functions.values import sql_literal
-from layered_mart.operators.skew import key_hash
 from layered_mart.schemas import ORDER_QUARTER, Columns, Layout, ddl
 from layered_mart.storage.files import BeforePublish, Journal
 from layered_mart.storage.scratch import observed
@@ -31,6 +30,7 @@ COUNTED_ACTIONS = ("inserted", "updated", "unchanged", "moved", "closed", "overw
 
 # A writer's name and a rising number, such as a stream and its batch. A marked write happens only once.
 Mark = tuple[str, int]
+Partitions = Collection[str | None]
 
 
 class _Part(NamedTuple):
@@ -38,7 +38,7 @@ class _Part(NamedTuple):
 
     version: int
     folder: str
-    quarter: str | None
+    partition: str | None
     watermark: str | None
 
     @property
@@ -61,9 +61,8 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def cluster_by_quarter(sales: DataFrame) -> DataFrame:
-    """Cut sales into date ranges of equal size, so that a task writes few, large files. Ids split a crowded day."""
-    ids = [name for name, kind in sales.dtypes if kind == "bigint"]
-    return sales.repartitionByRange("order_dt", F.expr(key_hash(ids)))
+    """Bring each quarter's sales together, so that a task writes few, large files. Spark splits a crowded quarter."""
+    return sales.withColumn(ORDER_QUARTER, quarter_of()).hint("rebalance", ORDER_QUARTER).drop(ORDER_QUARTER)
 
 
 class Table:
@@ -95,20 +94,20 @@ class Table:
         kind = date if self.layout.columns[self.layout.watermark] == "date" else datetime
         return kind.fromisoformat(text) if text else None
 
-    def quarters(self) -> list[str]:
-        """First days of the quarters that hold rows."""
-        return sorted({part.quarter for part in self._current().parts})
+    def partitions(self) -> list[str | None]:
+        """The partitions that hold rows, quarters by their first day. None stands for unpartitioned files."""
+        return sorted({part.partition for part in self._current().parts}, key=str)
 
-    def folders(self, quarters: Collection[str] | None = None) -> list[str]:
+    def folders(self, partitions: Partitions | None = None) -> list[str]:
         """Where the current rows lie."""
-        return [self._path_of(part) for part in self._parts(quarters)]
+        return [self._path_of(part) for part in self._parts(partitions)]
 
-    def read(self, quarters: Collection[str] | None = None, since: date | datetime | None = None) -> DataFrame:
-        """The current rows: all, those of some quarters, or those with a watermark value at or after ``since``.
+    def read(self, partitions: Partitions | None = None, since: date | datetime | None = None) -> DataFrame:
+        """The current rows: all, those of some partitions, or those with a watermark value at or after ``since``.
 
         Folders that cannot hold such rows are not even listed.
         """
-        parts = self._parts(quarters)
+        parts = self._parts(partitions)
         if since is None:
             return self._read(parts)
         recent = [part for part in parts if part.watermark and part.watermark >= since.isoformat()]
@@ -119,7 +118,7 @@ class Table:
 
         The rows also have the partition column ``order_quarter``, by which Spark can prune further.
         """
-        quarters = [name for name in self.quarters() if str(quarter_start(first)) <= name <= str(last)]
+        quarters = [name for name in self.partitions() if str(quarter_start(first)) <= name <= str(last)]
         sales = self._read(self._parts(quarters), {ORDER_QUARTER: "date"})
         return sales.where(f"order_dt BETWEEN {sql_literal(first)} AND {sql_literal(last)}")
 
@@ -151,11 +150,11 @@ class Table:
         """
         return self._change(rows, lambda part: True, mark, clustered)
 
-    def replace_quarters(
-        self, rows: DataFrame, quarters: Collection[str], *, mark: Mark | None = None, clustered: bool = False
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, *, mark: Mark | None = None, clustered: bool = False
     ) -> Counter[str]:
-        """Drop some quarters and add ``rows``, which may fall in any quarter, in one change."""
-        return self._change(rows, lambda part: part.quarter not in quarters, mark, clustered)
+        """Drop some partitions and add ``rows``, which may fall in any partition, in one change."""
+        return self._change(rows, lambda part: part.partition not in partitions, mark, clustered)
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None) -> Counter[str]:
         """Swap the whole content for ``rows``, which may be derived from the table itself."""
@@ -179,8 +178,8 @@ class Table:
             return _Version()
         return _Version(number, [_Part(*part) for part in entry["parts"]], entry["highest_key"], entry["marks"])
 
-    def _parts(self, quarters: Collection[str] | None) -> list[_Part]:
-        return [part for part in self._current().parts if quarters is None or part.quarter in quarters]
+    def _parts(self, partitions: Partitions | None) -> list[_Part]:
+        return [part for part in self._current().parts if partitions is None or part.partition in partitions]
 
     def _path_of(self, part: _Part) -> str:
         return part.folder if part.is_adopted else f"{self.path}/{part.folder}"
@@ -227,26 +226,29 @@ class Table:
             "highest_key": F.expr(f"max({key or 0})"),
             "watermark": F.expr(f"max({self.layout.watermark or 'CAST(NULL AS DATE)'})"),
         }
-        if self.layout.by_quarter:
-            figures["days"] = F.expr("CAST(collect_set(order_dt) AS ARRAY<STRING>)")
-            rows = rows.withColumn(ORDER_QUARTER, F.coalesce(quarter_of(), F.raise_error("a sale has no order_dt")))
+        partition, value = self.layout.partition or (None, None)
+        if partition:
+            day = "order_dt" if self.layout.watermark == "order_dt" else "NULL"
+            figures["days"] = F.expr(f"CAST(collect_set(array({partition}, {day})) AS ARRAY<ARRAY<STRING>>)")
+            rows = rows.withColumn(partition, F.expr(value))
         if key:
             # Each task numbers its rows in a range of its own. As this happens in the stage that
             # writes them, a retried task replaces all of its keys together with its files.
             rows = rows.withColumn(key, F.expr(f"coalesce({key}, {first_key}L + monotonically_increasing_id())"))
         rows, observation = observed(rows, figures)
-        rows.write.parquet(path, partitionBy=ORDER_QUARTER if self.layout.by_quarter else None)
+        if self.layout.by_quarter:
+            # Spark sorts by partition anyway. With the order's id as well, Parquet can skip pages by a range of ids.
+            rows = rows.sortWithinPartitions(partition, *{"order_src_id", "order_id"}.intersection(rows.columns))
+        rows.write.parquet(path, partitionBy=partition)
         return observation.get
 
     def _written_parts(self, version: int, folder: str, seen: dict) -> list[_Part]:
         watermark = seen["watermark"].isoformat() if seen["watermark"] else None
-        if not self.layout.by_quarter:
+        if not self.layout.partition:
             return [_Part(version, folder, None, watermark)] if seen["row_count"] else []
-        last_days = {str(quarter_start(date.fromisoformat(day))): day for day in sorted(seen["days"])}
-        by_order_date = self.layout.watermark == "order_dt"
         return [
-            _Part(version, f"{folder}/{ORDER_QUARTER}={quarter}", quarter, last_day if by_order_date else watermark)
-            for quarter, last_day in last_days.items()
+            _Part(version, f"{folder}/{self.layout.partition[0]}={partition}", partition, last_day or watermark)
+            for partition, last_day in dict(sorted(seen["days"])).items()
         ]
 
     def _publish(self, before: _Version, parts: list[_Part], highest_key: int, mark: Mark | None = None) -> None:

@@ -9,12 +9,22 @@ from layered_mart.functions.dates import quarters_in
 from layered_mart.functions.values import all_present
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.lookup import lacking
-from layered_mart.operators.merge import upsert
 from layered_mart.operators.timeline import versions_from_states
 from layered_mart.plans.core_facts import with_dimension_keys
 from layered_mart.plans.products import PRODUCT
+from layered_mart.plans.upsert import Outdated, upsert_members
 from layered_mart.plans.warehouse import Run
-from layered_mart.schemas import ARRIVAL, DIMENSION_KEYS, MONEY, PRODUCT_STATE, UNKNOWN_KEY, Layout, by_quarter
+from layered_mart.schemas import (
+    ARRIVAL,
+    BY_VALIDITY,
+    DIMENSION_KEYS,
+    MONEY,
+    OPEN,
+    PRODUCT_STATE,
+    UNKNOWN_KEY,
+    Layout,
+    by_quarter,
+)
 from layered_mart.sources.feeds import GLOBAL, LATER_LINE, ORDER_IDENTITY, dimension_input, union_all
 
 WATCHED_DIMENSIONS = ("product", "buyer", "branch")
@@ -26,7 +36,9 @@ KEYED_LINES = by_quarter({"line_id": "bigint", "order_id": "bigint", "order_dt":
 DELIVERED_PRODUCTS = Layout(
     {PRODUCT: "bigint", **_STATE, **ARRIVAL, "order_dt": "date", "source_entity": "string"}, watermark="delivered_on"
 )
-PRODUCT_HISTORY = Layout({PRODUCT: "bigint", "start_dt": "date", "end_dt": "date", "is_active": "string", **_STATE})
+PRODUCT_HISTORY = Layout(
+    {PRODUCT: "bigint", "start_dt": "date", "end_dt": "date", "is_active": "string", **_STATE}, partition=BY_VALIDITY
+)
 
 
 def spot_new_members(run: Run, lines: DataFrame) -> None:
@@ -41,8 +53,8 @@ def spot_new_members(run: Run, lines: DataFrame) -> None:
     )
     earlier = {"first_delivered_on": "_new_first_delivered_on < first_delivered_on"}
     with run.step("stream_new_members") as step:
-        merged = upsert(table.read(), lacking(members, known, key), key, earlier)
-        step.rows = table.replace(merged, mark=run.mark)["inserted"]
+        new = lacking(members, known, key)
+        step.rows = upsert_members(step.scratch, table, new, key, earlier, run.mark)["inserted"]
 
 
 def attach_dimension_keys(run: Run, lines: DataFrame) -> None:
@@ -51,21 +63,22 @@ def attach_dimension_keys(run: Run, lines: DataFrame) -> None:
     A line that lands again has the same date, so only its own quarter is searched for it.
     """
     table = run.table("keyed_lines", KEYED_LINES)
-    usable = lines.where(all_present(ORDER_IDENTITY))
+    usable = dimension_input({GLOBAL: lines.where(all_present(ORDER_IDENTITY))})
     with run.step("stream_keyed_lines") as step:
-        new = latest_per_key(dimension_input({GLOBAL: usable}), ["line_id"], ["delivered_on"])
+        new = latest_per_key(usable, ["line_id"], ["delivered_on"])
         if not table.is_empty():
             new = lacking(new, table.read(quarters_in(usable)), ["line_id"])
-        keyed = with_dimension_keys(run.warehouse, new).fillna(UNKNOWN_KEY, list(DIMENSION_KEYS))
+        keyed = with_dimension_keys(run.warehouse, new, lines=usable).fillna(UNKNOWN_KEY, list(DIMENSION_KEYS))
         step.rows = table.append(keyed.withColumnRenamed("order_src_id", "order_id"), mark=run.mark)["inserted"]
 
 
 def merge_product_history(run: Run, sales: DataFrame) -> None:
     """Merge lines in the form of ``dimension_input`` into ``product_history``, dating versions by their delivery.
 
-    A product's state on a day is that of its latest sale delivered that day. Each batch's states are
-    kept, and the history is redone from the batch's first day on. That is normally the newest day,
-    but it also lets the two feeds' files of one day, or an overdue delivery, arrive separately.
+    A product's state on a day is that of its latest sale delivered that day. A batch of new days meets
+    only the open versions, and redoes only the products that differ from theirs. Each batch's states
+    are kept as well, so that the two feeds' files of one day, or an overdue delivery, can arrive
+    separately; the products of such a batch are redone from its first day on.
     """
     delivered = run.table("delivered_products", DELIVERED_PRODUCTS)
     history = run.table("product_history", PRODUCT_HISTORY)
@@ -76,11 +89,19 @@ def merge_product_history(run: Run, sales: DataFrame) -> None:
 
     usable = sales.where(all_present((PRODUCT, "order_dt")))
     with run.step("stream_product_history") as step:
-        first_day = usable.agg(F.min("delivered_on")).first()[0]
-        if first_day is None:
+        batch = step.scratch.stage(daily_states(usable), first_day=F.min("delivered_on"))
+        if not batch.count:
+            return
+        first_day = batch.figures["first_day"]
+        only_new_days = delivered.is_empty() or first_day > delivered.watermark()
+        delivered.append(batch.rows, mark=run.mark)
+        differing = batch.rows.join(history.read([OPEN] if only_new_days else []), [PRODUCT, *PRODUCT_STATE], "left_anti")
+        products = step.scratch.stage(differing.select(PRODUCT).distinct())
+        if not products.count:
             return
-        delivered.append(daily_states(usable), mark=run.mark)
-        settled = history.read().where(F.col("start_dt") < F.lit(first_day)).select(*version)
-        states = daily_states(delivered.read(since=first_day)).withColumnRenamed("delivered_on", "start_dt")
-        merged = versions_from_states(settled.unionByName(states.select(*version)), PRODUCT, PRODUCT_STATE)
-        step.rows = history.replace(merged, mark=run.mark)["inserted"]
+        outdated = Outdated(history, [PRODUCT], products.rows, [OPEN] if only_new_days else history.partitions(), products.count)
+        settled = outdated.rows().where(F.col("start_dt") < F.lit(first_day)).select(*version)
+        states = daily_states(delivered.read(since=first_day).join(products.rows, PRODUCT, "left_semi"))
+        states = states.withColumnRenamed("delivered_on", "start_dt").select(*version)
+        merged = versions_from_states(settled.union(states), PRODUCT, PRODUCT_STATE)
+        step.rows = outdated.replace(merged, mark=run.mark, clustered=True)["inserted"]

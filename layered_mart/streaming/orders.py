@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.values import all_present, totals_of
 from layered_mart.operators.dedupe import latest_per_key
-from layered_mart.operators.merge import upserted_rows
 from layered_mart.plans.increments import AMENDABLE, ORDER_KEY
-from layered_mart.plans.upsert import find_held, upsert_into
+from layered_mart.plans.upsert import Batch, upsert_batch, upsert_into
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import MONEY, MONEY_TOTAL, Layout, by_quarter, sales_columns
 from layered_mart.sources.feeds import GLOBAL, ORDER_IDENTITY, as_stored
@@ -61,10 +60,9 @@ def update_daily_totals(run: Run, lines: DataFrame) -> None:
     key = list(_FEED_ORDER)
     with run.step("stream_daily_totals") as step:
         usable = lines.where(all_present(ORDER_IDENTITY)).select(*counted.columns)
-        orders = step.scratch.stage(latest_per_key(usable, key, ["line_id"])).rows
-        known = find_held(step.scratch, counted, orders, key)
-        earlier = known.rows().selectExpr(*key, *(f"{name} AS old_{name}" for name in _COUNTED))
-        newer = orders.join(earlier, key, "left").where("old_line_id IS NULL OR line_id > old_line_id")
+        orders = Batch.stage(step.scratch, latest_per_key(usable, key, ["line_id"]), key)
+        earlier = orders.candidates_in(counted).selectExpr(*key, *(f"{name} AS old_{name}" for name in _COUNTED))
+        newer = orders.rows.join(earlier, key, "left").where("old_line_id IS NULL OR line_id > old_line_id")
         changes = newer.selectExpr(
             "source_entity",
             """stack(2, order_dt, 1L, revenue, profit, old_order_dt, -1L, -old_revenue, -old_profit)
@@ -73,6 +71,6 @@ def update_daily_totals(run: Run, lines: DataFrame) -> None:
         days = totals.read().unionByName(changes).groupBy("source_entity", "order_dt")
         days = days.agg(F.sum("orders").alias("orders"), *totals_of("revenue", "profit"))
         totals.replace(days.where("orders > 0"), mark=run.mark)
-        merged = upserted_rows(known.rows(), orders, key, dict.fromkeys(_COUNTED, "_new_line_id > line_id"))
-        counts = known.replace(merged, mark=run.mark)
+        if_later = dict.fromkeys(_COUNTED, "_new_line_id > line_id")
+        counts = upsert_batch(step.scratch, counted, orders, if_later, mark=run.mark)
         step.rows = counts["inserted"] + counts["updated"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layered_mart.session import run_together
-from layered_mart.sources.feeds import FEEDS, Feed
+from layered_mart.sources.feeds import FEEDS, Feed, split_by_day
 from layered_mart.storage.files import Folder
 from layered_mart.storage.scratch import new_shared_path
 
@@ -20,13 +20,11 @@ def deliver_by_day(spark: SparkSession, feeds: Mapping[Feed, DataFrame]) -> Iter
     """Put each day's lines into a fresh inbox, oldest day first, and yield the feeds' folders after each day."""
     root = Folder(spark, new_shared_path(spark, "deliveries"))
 
-    def split_by_day(feed: Feed) -> list[str]:
-        lines = feeds[feed].withColumn("day", F.col("delivered_on"))
-        lines.hint("rebalance", "day").write.parquet(f"{root.path}/waiting/{feed.name}", partitionBy="day")
+    def hold_back(feed: Feed) -> list[str]:
         Folder(spark, f"{root.path}/inbox/{feed.name}").create()
-        return [name for name in Folder(spark, f"{root.path}/waiting/{feed.name}").names() if name.startswith("day=")]
+        return split_by_day(feeds[feed], f"{root.path}/waiting/{feed.name}")
 
-    days = dict(zip(feeds, run_together(spark, *(partial(split_by_day, feed) for feed in feeds))))
+    days = dict(zip(feeds, run_together(spark, *(partial(hold_back, feed) for feed in feeds))))
     for day in sorted(set().union(*days.values())):
         for feed in feeds:
             if day in days[feed]:
@@ -64,6 +62,11 @@ def file_token(file_name: str) -> Column:
     return F.sha2(file_name, 256)
 
 
+def archived_names(lines: DataFrame) -> DataFrame:
+    """Each archived ``file_name`` with its ``token``."""
+    return lines.select("file_name").distinct().withColumn("token", file_token("file_name"))
+
+
 def token_in_path(path: str) -> Column:
     """The ``file_token`` of the archived file that a restored part belongs to."""
     return F.regexp_extract(path, r"/file=([0-9a-f]{64})/[^/]+/[^/]+$", 1)

@@ -40,7 +40,7 @@ def test_load_check_query_and_repair(spark, warehouse, inbox, tmp_path, capsys):
 
 
 def test_only_new_files_are_loaded_and_an_amendment_reaches_the_mart(spark, warehouse, inbox):
-    arguments = ["load", warehouse.root, "--local", str(inbox), "--new-files-only", "--correct-within", "45"]
+    arguments = ["load", warehouse.root, "--local", str(inbox), "--new-files-only", "--corrections"]
     main(arguments, spark)
     (inbox / "2.csv").write_text("header\n" + with_field("revenue", "12").replace("2024-01-31", "2023-12-31"))
     main(arguments, spark)
@@ -60,3 +60,11 @@ def test_a_strict_load_refuses_a_faulty_file_and_says_so(spark, warehouse, inbox
 def test_a_ready_made_job_prints_its_result(spark, odd_archive, capsys):
     assert main(["job", "check_duplicate_facts", odd_archive], spark) == 0
     assert "copies" in capsys.readouterr().out
+
+
+def test_files_can_be_queried_where_they_lie(spark, warehouse, inbox, capsys):
+    (inbox / "2.csv").write_text(f"header\n{SOUND}")
+    arguments = ["sql", warehouse.root, "SELECT sum(revenue) FROM local_files", "--local"]
+    assert main([*arguments, str(inbox / "2.csv")], spark) == 0 and "10.00" in capsys.readouterr().out
+    with pytest.raises(Exception, match="1.csv, line 4"):
+        main([*arguments, str(inbox)], spark)

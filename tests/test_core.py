@@ -6,6 +6,7 @@ import pytest
 
 from layered_mart.plans import core_dimensions as dimensions
 from layered_mart.plans.core_facts import FIRST_MEMBER_FALLBACK, LOSSLESS, FactRules, load_core_facts
+from layered_mart.plans.late_members import resolve_unknown_members
 from layered_mart.plans.products import (
     compacted_history,
     described_history,
@@ -91,7 +92,9 @@ def test_a_changed_product_gets_a_new_version_and_a_second_change_that_day_overw
         ("2024-02-01", "2024-02-29", "N", "Hats", "Mill"),
         ("2024-03-01", OPEN, "Y", "Caps", "Loom"),
     ]
-    assert warehouse.table("core_product").version == len(loads)
+    assert warehouse.table("core_product").version == len(loads) - 1, "the last load changes nothing"
+    (closed,) = warehouse.table("core_product").folders(["closed"])
+    assert "write=000002" in closed
     inferred = values(warehouse.read("core_supplier"), *SUPPLIER, "supplier_rating")
     assert inferred == [("Loom", "North", None), ("Mill", "North", None)]
 
@@ -157,6 +160,28 @@ def test_a_lossless_load_points_misses_to_unknown_members_and_reports_them(spark
     assert all(values(warehouse.read(f"core_{name}"), f"{name}_id") == [-1, 1] for name in DIMENSIONS)
 
 
+def test_late_members_take_over_the_unknown_keys_once(spark, warehouse, run, known_members):
+    late = line(2, 2, DAY, product_src_id=101, buyer_src_id=None, supplier_name="UNKNOWN", supplier_country="UNKNOWN")
+    orders = sales(spark, line(1, 1, DAY, product_category="Caps"), late, line(3, 3, "2024-05-01", product_src_id=101))
+    load_core_facts(run, orders, LOSSLESS)
+    later, tables = run_at(warehouse, "2025-02-01"), [f"core_{name}" for name in (*DIMENSIONS, "fact")]
+    repointed = values(resolve_unknown_members(later, orders), "order_id", "column_name", "new_id")
+    assert [row[:2] for row in repointed] == [(2, "product_id"), (2, "supplier_id"), (3, "product_id"), (3, "time_id")]
+    product, supplier, same_product, day = (row[2] for row in repointed)
+    assert product == same_product and min(product, supplier, day) > 1
+    columns = ("order_id", "product_id", "supplier_id", "buyer_id", "time_id", "revenue", "insert_dt")
+    assert values(warehouse.read("core_fact"), *columns) == [
+        (1, 1, 1, 1, 1, 10, "2025-01-01"),
+        (2, product, supplier, -1, 1, 10, "2025-02-01"),
+        (3, product, 1, 1, day, 10, "2025-02-01"),
+    ]
+    details = {name: count for name, count in logged(warehouse, "repoint_unknown_members")[0].details.items() if count}
+    assert details == {"repointed_product_id": 2, "repointed_supplier_id": 1, "repointed_time_id": 1, "unknown_buyer_id": 1}
+    before = [values(warehouse.read(name)) for name in tables]
+    assert values(resolve_unknown_members(run_at(warehouse, "2025-03-01"), orders)) == []
+    assert [values(warehouse.read(name)) for name in tables] == before
+
+
 def test_corrections_move_and_retract_facts_and_leave_other_quarters_alone(spark, warehouse, run):
     store(warehouse, "core_time", {"time_id": 7, "order_date": DAY})
     store(warehouse, "core_fact", fact(1, 1, "2023-02-01"), fact(2, 1, "2023-05-01"), fact(3, 2, "2023-08-01"))
@@ -168,7 +193,7 @@ def test_corrections_move_and_retract_facts_and_leave_other_quarters_alone(spark
         (2, DAY, 7, 11, "2025-01-01"),
         (3, "2023-08-01", 1, 10, "2024-01-01"),
     ]
-    assert (facts.quarters(), facts.version) == (["2023-07-01", "2024-01-01"], 2)
+    assert (facts.partitions(), facts.version) == (["2023-07-01", "2024-01-01"], 2)
     assert facts.folders(["2023-07-01"]) == untouched
 
 

@@ -8,7 +8,7 @@ import pytest
 from layered_mart.plans.landing import land_lines, land_whole_files
 from layered_mart.plans.warehouse import Warehouse
 from layered_mart.schemas import CSV_LINE
-from layered_mart.sources.csv_files import IS_DATA_LINE, parse_lines, read_lines, read_sales
+from layered_mart.sources.csv_files import IS_DATA_LINE, judge_files, parse_lines, read_lines, read_sales, read_sales_except
 from layered_mart.sources.feeds import GLOBAL, LOCAL
 from tests.rows import SOUND, frame, run_at, values, with_field
 
@@ -99,6 +99,26 @@ def test_a_query_on_files_tells_empty_from_null_and_fails_on_a_malformed_value(s
         read_sales(spark, LOCAL, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("fault", [with_field("product_src_id", "oops"), "", SOUND + ","])
+def test_a_query_on_files_fails_whichever_rows_and_columns_it_uses(spark, tmp_path, fault):
+    (tmp_path / "a.csv").write_text("\n".join(["header", SOUND, fault, SOUND]))
+    sales = read_sales(spark, LOCAL, str(tmp_path))
+    for query in (sales.selectExpr("sum(revenue)"), sales.selectExpr("count(*)"), sales.where("revenue < 0"), sales.limit(1)):
+        with pytest.raises(Exception, match="a.csv, line 3"):
+            query.collect()
+
+
+def test_files_are_judged_in_place_across_their_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "bad.csv").write_text("\n".join(["header", *[SOUND] * 60, "junk", *[SOUND] * 30, "header"]))
+    (tmp_path / "good.csv").write_text("\n".join([SOUND] * 50))
+    verdicts = judge_files(session, LOCAL, str(tmp_path))
+    found = values(verdicts, "data_lines", "malformed_lines", "first_malformed_line", "first_error")
+    assert found == [(49, 0, None, None), (92, 2, 62, "1 fields instead of 15")]
+    assert read_sales_except(session, LOCAL, str(tmp_path), verdicts.where("status = 'FAILED'")).count() == 49
+
+
 def test_landing_quarantines_malformed_lines_and_can_be_repeated(spark, warehouse):
     for _ in range(2):
         landed = land_lines(run_at(warehouse, "2025-01-01"), file_lines(spark, a=[SOUND, "junk", SOUND]))

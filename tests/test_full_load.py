@@ -1,10 +1,13 @@
 """The whole load: its steps, its keys across runs, and its recovery from a stop anywhere."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from layered_mart.jobs.full_loads import full_warehouse_replay
-from layered_mart.plans.full_load import load_warehouse
+from layered_mart.plans.full_load import correcting_rules, load_warehouse
 from layered_mart.plans.recovery import Stopped, stopping_at
+from layered_mart.plans.repairs import update_rows
+from layered_mart.plans.warehouse import Warehouse
 from layered_mart.quality.runs import incomplete_runs
 from layered_mart.quality.warehouse import warehouse_findings
 from layered_mart.schemas import DIMENSIONS
@@ -80,3 +83,51 @@ def test_a_replay_ties_each_fact_to_the_product_version_of_its_own_run(spark, tm
         (2, "2024-03-01", "Caps", "2024-03-01", "2024-03-31"),
         (3, "2024-04-01", "Hats", "2024-04-01", OPEN),
     ]
+
+
+def test_under_the_correcting_rules_every_complete_order_has_one_fact_by_its_last_line(spark, warehouse):
+    def load(time, *lines, local=()):
+        deliveries = {GLOBAL: delivery(spark, GLOBAL, *lines), LOCAL: delivery(spark, LOCAL, *local)}
+        load_warehouse(run_at(warehouse, time), deliveries, correcting_rules())
+
+    old, shared = line(1, 1, "2023-01-10", product_category="Caps"), line(2, 2, "2024-01-10")
+    load("2024-02-01", old, shared, line(3, 3, "2024-01-11", buyer_src_id=None), local=[shared])
+    for layer in ("core", "mart"):
+        assert values(warehouse.read(f"{layer}_recent_fact"), "order_id") == [1, 2, 2]
+    load("2024-03-01", old | {"line_id": 4, "revenue": 11}, line(5, 4, "2042-01-01", product_src_id=101))
+    load("2024-04-01", line(6, 3, "2024-01-11"), line(7, 4, "2024-03-02", product_src_id=101), line(8, 5, "2024-03-03"))
+    assert values(warehouse.read("mart_fact"), "order_id", "source_entity", "order_dt", "revenue") == [
+        (1, "GLOBAL", "2023-01-10", 11),
+        (2, "GLOBAL", "2024-01-10", 10),
+        (2, "LOCAL", "2024-01-10", 10),
+        (3, "GLOBAL", "2024-01-11", 10),
+        (4, "GLOBAL", "2024-03-02", 10),
+        (5, "GLOBAL", "2024-03-03", 10),
+    ]
+    assert values(warehouse.read("core_product"), "product_src_id", "product_category") == [(100, "Hats"), (101, "Hats")]
+
+
+def test_an_edit_of_a_products_latest_clean_order_opens_a_version_and_one_of_an_older_does_not(spark, warehouse):
+    lines = line(1, 1, "2023-01-10"), line(2, 2, "2023-01-10", product_src_id=101), line(3, 3, "2024-01-10", product_src_id=101)
+    load_warehouse(run_at(warehouse, "2024-02-01"), {LOCAL: delivery(spark, LOCAL, *lines)})
+    facts = values(warehouse.read("mart_fact"))
+    update_rows(run_at(warehouse, "2024-02-15"), "clean_local", F.col("order_src_id") < 3, {"product_category": F.lit("Caps")})
+    added = [load_warehouse(run_at(warehouse, time), {})["mart_product"] for time in ("2024-03-01", "2024-04-01")]
+    assert added == [1, 0] and values(warehouse.read("mart_fact")) == facts
+    assert values(warehouse.read("core_product"), "product_src_id", "end_dt", "product_category") == [
+        (100, "2024-02-29", "Hats"),
+        (100, OPEN, "Caps"),
+        (101, OPEN, "Hats"),
+    ]
+
+
+def test_a_storage_error_in_a_clean_load_reaches_the_caller_and_the_log(spark, warehouse):
+    def full_disk(name, entry):
+        if name == "clean_global":
+            raise OSError("disk full")
+
+    run = run_at(Warehouse(spark, warehouse.root, full_disk), "2024-02-01")
+    with pytest.raises(OSError, match="disk full"):
+        load_warehouse(run, {GLOBAL: delivery(spark, GLOBAL, line(1, 1, "2024-01-10"))})
+    assert warehouse.load_log.state("clean_global").error_message == "disk full"
+    assert incomplete_runs(warehouse.run_log.read()).count() == 1

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from layered_mart.plans.full_load import reset_watermarks
-from layered_mart.plans.increments import CleanRules, SourceRules, load_clean, load_source, load_sources
+from layered_mart.plans.full_load import LoadRules, reset_watermarks
+from layered_mart.plans.increments import TOO_EARLY, CleanRules, SourceRules, load_clean, load_source, load_sources
 from layered_mart.plans.recovery import Stopped, before_source_watermark, stopping_at
 from layered_mart.plans.repairs import update_rows
 from layered_mart.plans.warehouse import LoadError, Warehouse
@@ -92,3 +92,29 @@ def test_one_entry_point_loads_local_first_and_the_log_keeps_one_current_row_per
     assert [name for _, name in steps] == ["load_source_local", "load_source_global"]
     current = values(warehouse.load_log.current(), "table_name", "status")
     assert current == [("source_global", "SUCCESS"), ("source_local", "SUCCESS")]
+
+
+def test_an_order_that_is_sent_again_unchanged_is_counted_but_rewrites_nothing(warehouse):
+    deliver(warehouse, "2024-02-01", line(1, 1, "2024-01-10"), line(2, 2, "2024-01-10"))
+    table = warehouse.table("source_local")
+    folders = table.folders()
+    assert deliver(warehouse, "2024-03-01", line(3, 1, "2024-01-10")).updated_rows == 1
+    assert (table.folders(), table.version) == (folders, 1)
+    state = deliver(warehouse, "2024-04-01", line(4, 1, "2024-01-10"), line(5, 3, "2024-01-11"))
+    assert (state.inserted_rows, state.updated_rows) == (1, 1)
+    assert values(table.written_after(1), "order_src_id") == [3]
+
+
+def test_an_order_from_before_the_first_watermark_is_quarantined_once(warehouse):
+    deliver(warehouse, "2024-02-01", line(1, 1, "1899-12-31"), line(2, 2, "1900-01-01"), line(3, 3, "1900-01-02"))
+    assert [load_clean(run_at(warehouse, f"2024-0{month}-01"), LOCAL).rejected_rows for month in (2, 3)] == [2, 0]
+    assert values(warehouse.read("rejected_clean_local"), "order_src_id", "reason") == [(1, TOO_EARLY), (2, TOO_EARLY)]
+    assert values(warehouse.read("clean_local"), "order_src_id") == [3]
+
+
+def test_text_limits_quarantine_an_order_or_fail_a_strict_load(warehouse):
+    too_long = line(2, 2, "2024-01-10", location="é" * 51, supplier_name="x" * 47, supplier_country=None)
+    deliver(warehouse, "2024-02-01", line(1, 1, "2024-01-10", location="é" * 50, state="x" * 99), too_long)
+    assert load_clean(run_at(warehouse, "2024-02-01"), LOCAL, LoadRules().strictly().clean).status == "FAILED"
+    assert load_clean(run_at(warehouse, "2024-02-02"), LOCAL, CleanRules(text_limits=True)).table_rows == 1
+    assert values(warehouse.read("rejected_clean_local"), "reason") == ["too long: city,supplier_src_id"]

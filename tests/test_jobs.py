@@ -29,7 +29,9 @@ NEW_KEYS = {
 UNSTATED_COLUMNS = {
     **{name: [key] for name, (key, _) in NEW_KEYS.items()},
     "fact_time_key_repair": ["time_id"],
+    "late_member_rekey": ["new_id"],
     "source_load_failure_log": ["error_message"],
+    "load_log_status": ["error_message"],
 }
 
 

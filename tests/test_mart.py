@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from layered_mart.plans.mart_dimensions import load_mart_dimension
+from layered_mart.functions.dates import calendar_parts
+from layered_mart.plans.mart_dimensions import load_mart_dimension, merged_members
 from layered_mart.plans.mart_facts import audit_next_merge, backfill_quarters, load_mart_facts, repair_mart_facts
 from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import update_rows
@@ -71,6 +72,16 @@ def test_a_large_dimension_is_not_rewritten_for_new_members(spark_at_scale, tmp_
     assert values(warehouse.table("mart_buyer").written_after(1), "buyer_id") == [2]
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+@pytest.mark.parametrize(("name", "action"), [("Old", "unchanged"), ("New", "updated")])
+def test_actions_come_from_the_comparison_at_any_size(request, tmp_path, session, name, action):
+    warehouse = Warehouse(request.getfixturevalue(session), str(tmp_path))
+    store(warehouse, "mart_buyer", *({"buyer_id": key, "buyer_name": "Old"} for key in (1, 2, 3)))
+    store(warehouse, "core_buyer", *({"buyer_id": key, "buyer_name": name if key > 2 else "Old"} for key in (2, 3, 4)))
+    members = values(merged_members(run_at(warehouse, "2025-01-01"), "buyer"), "buyer_id", "action")
+    assert members == [(1, "kept"), (2, "unchanged"), (3, action), (4, "inserted")]
+
+
 def test_a_product_version_waits_in_quarantine_for_its_supplier(warehouse, run):
     store(warehouse, "core_product", {"product_id": 1, "supplier_id": 5})
     assert load_mart_dimension(run, "product") == 0
@@ -117,6 +128,9 @@ def test_a_backfill_replaces_whole_quarters_and_can_be_repeated(warehouse, run,
 
 
 def test_after_a_repair_the_checks_find_nothing(warehouse, run, lagging_mart):
+    days = warehouse.read("core_fact").selectExpr("time_id", "order_dt AS order_date", "insert_dt")
+    warehouse.table("mart_time").replace(days.withColumns(calendar_parts("order_date")))
+    store(warehouse, "mart_product", {"product_id": 9})
     untouched, core_facts = lagging_mart.folders(["2024-01-01"]), warehouse.read("core_fact")
     assert [repair_mart_facts(run, core_facts) for _ in range(2)] == [6, 0]
     repaired = lagging_mart.read()
@@ -125,6 +139,20 @@ def test_after_a_repair_the_checks_find_nothing(warehouse, run, lagging_mart):
     assert lagging_mart.folders(["2024-01-01"]) == untouched
 
 
+def test_a_repair_after_a_merge_mends_lineage_and_spoils_no_key(warehouse, run, lagging_mart):
+    load_mart_facts(run)
+    edits = {"source_entity": F.lit("LOCAL"), "product_id": F.lit(9), "time_id": F.lit(99)}
+    update_rows(run, "core_fact", F.col("order_id") == 3, edits)
+    assert [repair_mart_facts(run_at(warehouse, "2025-02-01"), warehouse.read("core_fact")) for _ in range(2)] == [3, 0]
+    assert values(lagging_mart.read(), "order_id", "source_entity", "revenue", "product_id", "time_id") == [
+        (1, "GLOBAL", 10, 1, 1),
+        (2, "GLOBAL", 10, 1, 1),
+        (3, "LOCAL", 11, 1, 1),
+        (4, "GLOBAL", 10, 1, 7),
+    ]
+    assert values(warehouse.read("rejected_mart_fact"), "order_id") == [5, 6]
+
+
 def test_recent_facts_go_by_load_time_and_include_the_boundary(warehouse, run):
     times = ["2024-07-01 12:00:00", "2024-06-30 12:00:00", "2024-06-30 11:59:59.999999", None]
     for order, time in enumerate(times):

@@ -122,7 +122,7 @@ def test_a_range_of_days_opens_only_its_quarters(sales):
 
 def test_the_watermark_goes_back_when_the_newest_quarter_is_dropped(sales):
     assert sales.watermark() == date(2024, 4, 1)
-    sales.replace_quarters(sales.read().limit(0), ["2024-04-01"])
+    sales.replace_partitions(sales.read().limit(0), ["2024-04-01"])
     assert sales.watermark() == date(2024, 3, 31)
 
 
@@ -134,7 +134,7 @@ def test_upsert_moves_redated_rows_and_rewrites_only_quarters_that_held_one(requ
     counts = upsert_into(table, batch, ["id"], ["order_dt"])
     assert +counts == {"inserted": 1, "updated": 1, "unchanged": 1}
     assert values(table.read()) == [(1, "2024-05-05", "a"), *THREE_QUARTERS[1:], (9, "2024-07-01", "z")]
-    assert table.quarters() == ["2024-01-01", "2024-04-01", "2024-07-01"]
+    assert table.partitions() == ["2024-01-01", "2024-04-01", "2024-07-01"]
     assert set(untouched) < set(table.folders())
 
 
