@@ -127,7 +127,9 @@ def core_fact_load_unknown_members(spark: SparkSession, data_dir: str) -> DataFr
     return added.select("source_entity", *FACT_KEY, *DIMENSION_KEYS, *AMOUNTS)
 
 
-def _added_facts(archive: Archive, shaped: Callable[[Mapping[Feed, DataFrame]], DataFrame], rules: FactRules) -> DataFrame:
+def _added_facts(
+    archive: Archive, shaped: Callable[[Mapping[Feed, DataFrame]], DataFrame], rules: FactRules
+) -> DataFrame:
     run, feeds = run_on(archive, *CORE_DIMENSIONS, "core_fact"), archive.feeds()
     load = partial(load_core_facts, lines=shaped(feeds))
     facts = table_after(run, "core_fact", load, shaped(latest_orders_of(feeds)), rules)

@@ -1,4 +1,4 @@
-"""The whole warehouse in one call: at once, in two runs, after edits, from CSV files, with restarts, and as a replay."""
+"""The whole warehouse in one call: at once, in two runs, after edits, from CSV files, with restarts, as a replay."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def full_warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_warehouse_load_with_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all layers within the core's text limits; return every order from the mart or the quarantine it ended in."""
+    """Build all layers within the core's text limits; return each order from the mart or quarantine it ended in."""
     archive = Archive(spark, data_dir)
     run = run_on(archive)
     load_warehouse(run, archive.feeds(), LoadRules().within_limits())
@@ -61,14 +61,15 @@ def full_warehouse_load_with_limits(spark: SparkSession, data_dir: str) -> DataF
 
     def ended(orders: DataFrame, outcome: Column, too_long: Column | None = None) -> DataFrame:
         account = (outcome.alias("outcome"), F.lit(too_long).cast("string").alias("long_columns"))
-        return orders.withColumnRenamed("order_src_id", "order_id").select("source_entity", *FACT_KEY, "revenue", *account)
+        named = orders.withColumnRenamed("order_src_id", "order_id")
+        return named.select("source_entity", *FACT_KEY, "revenue", *account)
 
     def kept_out_of_clean(feed: Feed) -> DataFrame:
         orders = stored(f"rejected_{feed.clean_table}").withColumn("source_entity", F.lit(feed.entity))
         return ended(orders, before_clean.otherwise("missing_id"), long_columns(feed))
 
-    loaded, kept_out_of_core = ended(stored("mart_fact"), F.lit("loaded")), ended(stored("rejected_core_fact"), before_core)
-    return union_all([loaded, kept_out_of_core, *map(kept_out_of_clean, FEEDS)])
+    loaded = ended(stored("mart_fact"), F.lit("loaded"))
+    return union_all([loaded, ended(stored("rejected_core_fact"), before_core), *map(kept_out_of_clean, FEEDS)])
 
 
 def core_reload_after_clean_edit(
@@ -83,8 +84,8 @@ def core_reload_after_clean_edit(
     run = run_on(archive)
     load_warehouse(run, archive.feeds())
     reload = run.warehouse.start_run(midnight(reload_day))
-    edit = partial(update_rows, condition=F.col("product_category") == category, values={"product_category": F.lit(new_name)})
-    run_together(spark, *(partial(edit, reload, feed.clean_table) for feed in FEEDS))
+    edit = F.col("product_category") == category, {"product_category": F.lit(new_name)}
+    run_together(spark, *(partial(update_rows, reload, feed.clean_table, *edit) for feed in FEEDS))
     load_warehouse(reload, {})
     facts = run.warehouse.read("mart_fact").groupBy("product_id").agg(row_count().alias("fact_rows"))
     versions = described_history(reload).join(facts, "product_id", "left").fillna(0, ["fact_rows"])

@@ -48,11 +48,11 @@ def csv_query_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     run, lines = run_on(archive), archive.table("csv_lines")
     folders = restore_csv_files(lines)
-    verdicts = (judge_files(spark, feed, folders[feed]).withColumn("source_entity", F.lit(feed.entity)) for feed in FEEDS)
+    verdicts = (judge_files(spark, feed, folders[feed]).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
     # A long file is restored in several parts, which are refused together.
     parts = materialize(union_all(verdicts).withColumn("token", token_in_path("file_name"))).rows
     failed = parts.where("malformed_lines > 0")
-    refused = materialize(parts.join(failed, ["source_entity", "token"], "left_semi").select("file_name")).rows
+    refused = materialize(parts.join(failed, ["feed", "token"], "left_semi").select("file_name")).rows
     with run.step("judge_csv_files") as step:
         step.rows = run.record("csv_files", archived_names(lines).join(failed.drop("file_name"), "token"))
 

@@ -45,7 +45,7 @@ def lookup_all(
     """
     large = [] if reads_little(rows) else [each for each in lookups if not fits_broadcast(each.table)]
     hot = hot_keys(rows if origin is None else origin, [each.on for each in large])
-    content = key_hash(rows.columns)
+    content = key_hash([name for name, kind in rows.dtypes if "map<" not in kind])
     for table, on in [*large, *(each for each in lookups if each not in large)]:
         counts = hot.get(tuple(on))
         rows = _salted_join(rows, table, on, how, counts, content) if counts else rows.join(table, list(on), how)

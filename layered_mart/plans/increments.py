@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import days_before
 from layered_mart.functions.values import first_missing, sql_literal
-from layered_mart.plans.logs import FAILED, SUCCESS, LoadState
+from layered_mart.plans.logs import SUCCESS, LoadState
 from layered_mart.plans.upsert import Batch, changed_since, upsert_batch, upsert_into
 from layered_mart.plans.warehouse import LoadError, Run, error_text
 from layered_mart.schemas import LOW_DATE, REQUIRED_IDS, SOURCE_SYSTEM
 from layered_mart.session import run_together
-from layered_mart.sources.feeds import FEEDS, GLOBAL, LOCAL, ORDER_IDENTITY, Feed, as_stored, latest_orders, long_columns
+from layered_mart.sources.feeds import (
+    FEEDS,
+    GLOBAL,
+    LOCAL,
+    ORDER_IDENTITY,
+    Feed,
+    as_stored,
+    latest_orders,
+    long_columns,
+)
 from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Table
 
@@ -123,7 +132,8 @@ def _merge_delivery(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRule
     table, lines = run.table(feed.source_table), as_stored(feed, delivery)
     watermark = table.watermark() if rules.watermark_from == "table" else before.watermark
     takes_all = watermark is None or rules.lookback_days is None
-    due = "order_dt IS NOT NULL" if takes_all else f"order_dt >= {sql_literal(days_before(watermark, rules.lookback_days))}"
+    first_day = None if takes_all else days_before(watermark, rules.lookback_days)
+    due = f"order_dt >= {sql_literal(first_day)}" if first_day else "order_dt IS NOT NULL"
     if rules.strict:
         _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
     # A strict load has checked the lines that are due, so there such a line beats a later one that is not.

@@ -35,7 +35,8 @@ def resolve_unknown_members(run: Run, orders: DataFrame, loaded_since: datetime
         waiting = step.scratch.stage(waiting).rows
         _add_missing_members(run, waiting)
 
-        found = with_dimension_keys(run.warehouse, waiting.withColumnsRenamed({key: f"old_{key}" for key in DIMENSION_KEYS}))
+        as_stored = waiting.withColumnsRenamed({key: f"old_{key}" for key in DIMENSION_KEYS})
+        found = with_dimension_keys(run.warehouse, as_stored)
         new_keys = {f"new_{key}": F.expr(f"IF(old_{key} = {UNKNOWN_KEY}, {key}, NULL)") for key in DIMENSION_KEYS}
         changes = found.withColumns(new_keys).dropna(how="all", subset=list(new_keys))
         changes = materialize(
@@ -52,7 +53,8 @@ def resolve_unknown_members(run: Run, orders: DataFrame, loaded_since: datetime
         step.details.update(facts.read(since=loaded_since).selectExpr(*left).first().asDict())
         step.details.update({name: count for name, count in changes.figures.items() if name.startswith("repointed_")})
     repointed = [F.col(f"new_{key}").alias(key) for key in DIMENSION_KEYS]
-    return changes.rows.unpivot(["source_entity", "order_id"], repointed, "column_name", "new_id").dropna(subset="new_id")
+    each_key = changes.rows.unpivot(["source_entity", "order_id"], repointed, "column_name", "new_id")
+    return each_key.where("new_id IS NOT NULL")
 
 
 def _add_missing_members(run: Run, waiting: DataFrame) -> None:
@@ -66,4 +68,5 @@ def _add_missing_members(run: Run, waiting: DataFrame) -> None:
         load_latest_products(run, without("product"), tie_break=("order_id", "source_entity"))
 
     loads = {"geo": load_places, "buyer": load_buyers, "branch": load_branches, "time": load_days}
-    run_together(run.spark, suppliers_then_products, *(partial(load, run, without(name)) for name, load in loads.items()))
+    others = (partial(load, run, without(dimension)) for dimension, load in loads.items())
+    run_together(run.spark, suppliers_then_products, *others)

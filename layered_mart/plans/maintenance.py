@@ -34,6 +34,6 @@ def unused_folders(table: Table) -> list[str]:
     used, unused = set(table.folders()), []
     partly_used = {folder.rpartition("/")[0] for folder in used}
     for write in within(table.path, "write="):
-        candidates = within(write, "order_quarter=") if write in partly_used else [write]
+        candidates = within(write, f"{table.layout.partition[0]}=") if write in partly_used else [write]
         unused += [folder for folder in candidates if folder not in used]
     return unused

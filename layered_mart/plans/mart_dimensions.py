@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.operators.lookup import Lookup, lookup_all
-from layered_mart.plans.upsert import upsert_members
+from layered_mart.plans.upsert import changed_since, upsert_members
 from layered_mart.plans.warehouse import Run
 from layered_mart.session import run_together
 from layered_mart.storage.scratch import Scratch
@@ -32,11 +32,11 @@ def load_mart_dimensions(run: Run) -> dict[str, int]:
 
 
 def load_mart_dimension(run: Run, dimension: str) -> int:
-    """Merge what one core dimension has written since the last merge into its mart copy; return the true inserts."""
+    """Merge what one core dimension has changed since the last merge into its mart copy; return the true inserts."""
     core, mart, key = run.table(f"core_{dimension}"), run.table(f"mart_{dimension}"), f"{dimension}_id"
     merged_version, mark = mart.last_mark("core"), ("core", core.version)
     with run.step(f"load_mart_{dimension}") as step:
-        members = _as_members(run, dimension, core.written_after(merged_version))
+        members = _as_members(run, dimension, changed_since(core, merged_version))
         if merged_version >= core.version:
             counts = Counter()
         elif dimension == "product":
@@ -55,7 +55,7 @@ def merged_members(run: Run, dimension: str) -> DataFrame:
     That is 'inserted', 'updated' or 'unchanged', or 'kept' for a member that the core did not offer.
     """
     mart, key = run.table(f"mart_{dimension}"), f"{dimension}_id"
-    version, offered = mart.version, run.table(f"core_{dimension}").written_after(mart.last_mark("core"))
+    version, offered = mart.version, changed_since(run.table(f"core_{dimension}"), mart.last_mark("core"))
     load_mart_dimension(run, dimension)
     members = mart.read_actions(version).join(offered.selectExpr(key, "true AS _compared"), key, "left")
     return members.selectExpr(*mart.columns, "IF(action = 'kept' AND _compared, 'unchanged', action) AS action")
@@ -67,7 +67,8 @@ def _add_product_versions(run: Run, scratch: Scratch, versions: DataFrame, mark:
     suppliers = run.table("mart_supplier").read().selectExpr("supplier_id", "true AS _held")
     new = versions.join(mart.read(), "product_id", "left_anti")
     new = lookup_all(new, [Lookup(suppliers, ["supplier_id"])], origin=versions)
-    new = scratch.stage(new.selectExpr("*", "IF(_held, NULL, 'unknown supplier_id') AS reason"), waiting=F.count("reason"))
+    reason = "IF(_held, NULL, 'unknown supplier_id') AS reason"
+    new = scratch.stage(new.selectExpr("*", reason), waiting=F.count("reason"))
     if not new.figures["waiting"]:
         return mart.append(new.rows, mark=mark)
     return Counter(rejected=run.quarantine("mart_product", new.rows)) + mart.append(new.rows.where("reason IS NULL"))

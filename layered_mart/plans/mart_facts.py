@@ -98,11 +98,12 @@ def _days(run: Run) -> Lookup:
 def _held_under_any_date(scratch: Scratch, mart: Table, candidates: DataFrame, rules: MartRules) -> DataFrame:
     """Stage the mart rows that have a candidate's key, so that no other row takes part in the merge."""
     keys = Batch.stage(scratch, candidates.selectExpr(*rules.key).distinct(), rules.key)
-    return scratch.stage(lookup(keys.candidates_in(mart).select(*rules.compared), keys.rows, rules.key, "left_semi")).rows
+    held = keys.candidates_in(mart).select(*rules.compared)
+    return scratch.stage(lookup(held, keys.rows, rules.key, "left_semi")).rows
 
 
 def _with_members(run: Run, facts: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Add the mart's key of the order date as ``day_id``, ``has_product``, and a ``reason`` if the mart lacks either."""
+    """Add the order date's key as ``day_id``, ``has_product``, and a ``reason`` if the mart lacks either member."""
     days = Lookup(_days(run).table.withColumnRenamed("time_id", "day_id"), ["order_dt"])
     products = Lookup(run.table("mart_product").read().selectExpr("product_id", "true AS has_product"), ["product_id"])
     reason = "CASE WHEN day_id IS NULL THEN 'unknown order_dt' WHEN has_product IS NULL THEN 'unknown product_id' END"
@@ -165,7 +166,8 @@ def repair_mart_facts(run: Run, core_facts: DataFrame, key: Sequence[str] = FACT
     identities = held.select("fact_id", *key)
     repeated = identities.groupBy(*key).agg(F.max("fact_id").alias("newest_id"), row_count().alias("copies"))
     with run.step("repair_mart_fact") as step:
-        staged = step.scratch.stage(upsert(newest, core, key, taken).where("action != 'unchanged'"), rejected=F.count("reason"))
+        merged = upsert(newest, core, key, taken)
+        staged = step.scratch.stage(merged.where("action != 'unchanged'"), rejected=F.count("reason"))
         unsound, rejected = staged.rows.where("reason IS NULL"), staged.figures["rejected"]
         if rejected:
             known = run.table("rejected_mart_fact").read().select("transaction_id", "reason")
@@ -173,7 +175,7 @@ def repair_mart_facts(run: Run, core_facts: DataFrame, key: Sequence[str] = FACT
         surplus = lookup(identities, repeated.where("copies > 1"), key, "inner").where("fact_id != newest_id")
         wrong = unsound.where("action != 'inserted'").unionByName(surplus, allowMissingColumns=True)
         outdated = Outdated.stage(step.scratch, mart, ["fact_id"], wrong.select("fact_id", "order_dt"))
-        counts = outdated.replace(unsound.where("action != 'kept'"))
+        counts = outdated.replace(unsound.where("action != 'kept'").withColumn("insert_dt", run.stamp))
         step.rows = counts["inserted"] + outdated.count
         step.details.update(updated=counts["updated"], removed=outdated.count - counts["updated"], rejected=rejected)
     return step.rows

@@ -95,7 +95,13 @@ class Batch:
 
 
 def upsert_into(
-    table: Table, rows: DataFrame, key: Sequence[str], overwrite: Overwrite, *, mark: Mark | None = None, clustered: bool = False
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    overwrite: Overwrite,
+    *,
+    mark: Mark | None = None,
+    clustered: bool = False,
 ) -> Counter[str]:
     """``upsert_batch`` for rows that are not staged yet. An empty table takes them as they come."""
     if table.is_empty():
@@ -105,7 +111,13 @@ def upsert_into(
 
 
 def upsert_batch(
-    scratch: Scratch, table: Table, batch: Batch, overwrite: Overwrite, *, mark: Mark | None = None, clustered: bool = False
+    scratch: Scratch,
+    table: Table,
+    batch: Batch,
+    overwrite: Overwrite,
+    *,
+    mark: Mark | None = None,
+    clustered: bool = False,
 ) -> Counter[str]:
     """Insert the batch's new keys, give known ones the ``overwrite`` columns, and return the row counts by action.
 
@@ -153,5 +165,5 @@ def changed_since(table: Table, version: int) -> DataFrame:
     """
     written = table.written_after(version)
     if table.version == version + 1:
-        written = written.where("action NOT IN ('kept', 'unchanged')")
+        written = written.where("action IS NULL OR action NOT IN ('kept', 'unchanged')")
     return written.drop("action")

@@ -36,10 +36,9 @@ def estimate_costs(orders: DataFrame, from_day: date) -> DataFrame:
         F.percentile_approx(ratio("product_cost", "revenue"), 0.5, 1_000).alias("share"), row_count().alias("orders")
     )
     model = materialize(medians, overall=F.max(F.when(F.col("category").isNull(), F.col("share"))))
-    shares = [
-        Lookup(model.rows.selectExpr("category", "multiple", "(share, orders) AS of_multiple"), ["category", "multiple"]),
-        Lookup(model.rows.where("multiple IS NULL").selectExpr("category", "(share, orders) AS of_category"), ["category"]),
-    ]
+    of_multiples = model.rows.selectExpr("category", "multiple", "(share, orders) AS of_multiple")
+    of_categories = model.rows.where("multiple IS NULL").selectExpr("category", "(share, orders) AS of_category")
+    shares = [Lookup(of_multiples, ["category", "multiple"]), Lookup(of_categories, ["category"])]
     share = F.lit(model.figures["overall"] or 0.0)
     for group in map(F.col, ("of_category", "of_multiple")):
         share = F.coalesce((group.orders * group.share + PRIOR_ORDERS * share) / (group.orders + PRIOR_ORDERS), share)

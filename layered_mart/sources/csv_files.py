@@ -49,7 +49,8 @@ def read_sales(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """
     error = "concat(file_name, ', line ', first_malformed_line, ': ', first_error)"
     first_error = judge_files(spark, feed, path).selectExpr(f"min({error})").scalar()
-    return _sales_in_place(spark, feed, path).where(F.when(first_error.isNull(), True).otherwise(F.raise_error(first_error)))
+    all_are_sound = F.when(first_error.isNull(), True).otherwise(F.raise_error(first_error))
+    return _sales_in_place(spark, feed, path).where(all_are_sound)
 
 
 def read_sales_except(spark: SparkSession, feed: Feed, path: str, refused: DataFrame) -> DataFrame:
@@ -70,11 +71,15 @@ def judge_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     malformed here, because Spark's reader would take the line after it for the header.
     """
     lines = text_lines(spark.read, feed, path).withColumn("_position", F.monotonically_increasing_id())
-    own_row = F.expr("IF(reason IS NULL, NULL, struct(_position, reason, line RLIKE '^[\\\\x00- ]*$' AS blank)) AS fault")
-    runs = parse_lines(lines).groupBy(*_SPLIT, own_row).agg(F.min("_position").alias("_first"), row_count().alias("lines"))
+    details = F.struct("_position", "reason", F.col("line").rlike(r"^[\x00- ]*$").alias("blank"))
+    runs = parse_lines(lines).groupBy(*_SPLIT, F.when(F.col("reason").isNotNull(), details).alias("fault"))
+    runs = runs.agg(F.min("_position").alias("_first"), row_count().alias("lines"))
     runs = runs.withColumn("place", F.col("_first") - F.min("_first").over(Window.partitionBy(*_SPLIT)))
-    fault = F.expr("IF(fault.blank OR fault IS NOT NULL AND split_start + place > 0, struct(place, fault.reason), NULL)")
-    splits = runs.groupBy(*_SPLIT).agg(F.sum("lines").alias("lines"), F.count(fault).alias("faults"), F.min(fault).alias("fault"))
+    is_fault = F.expr("fault.blank OR (fault IS NOT NULL AND split_start + place > 0)")
+    fault = F.when(is_fault, F.struct("place", "fault.reason"))
+    splits = runs.groupBy(*_SPLIT).agg(
+        F.sum("lines").alias("lines"), F.count(fault).alias("faults"), F.min(fault).alias("fault")
+    )
     lines_so_far = F.sum("lines").over(Window.partitionBy(*_FILE).orderBy("split_start"))
     splits = splits.withColumn("line_no", lines_so_far - F.col("lines") + F.col("fault.place") + 1)
     return _with_status(

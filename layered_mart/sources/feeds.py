@@ -164,8 +164,9 @@ def deliveries_by_day(feeds: Mapping[Feed, DataFrame]) -> Iterator[tuple[date, d
     spark = next(iter(feeds.values())).sparkSession
     with Scratch(spark) as scratch:
         paths = {feed: scratch.new_path() for feed in feeds}
-        folders = dict(zip(feeds, run_together(spark, *(partial(split_by_day, feeds[feed], paths[feed]) for feed in feeds))))
+        splits = (partial(split_by_day, lines, paths[feed]) for feed, lines in feeds.items())
+        folders = dict(zip(feeds, run_together(spark, *splits)))
         for name in sorted(set().union(*folders.values())):
-            delivering = (feed for feed in feeds if name in folders[feed])
-            lines = {feed: spark.read.schema(feeds[feed].schema).parquet(f"{paths[feed]}/{name}") for feed in delivering}
+            delivered = {feed: f"{paths[feed]}/{name}" for feed in feeds if name in folders[feed]}
+            lines = {feed: spark.read.schema(feeds[feed].schema).parquet(path) for feed, path in delivered.items()}
             yield date.fromisoformat(name.removeprefix("day=")), lines

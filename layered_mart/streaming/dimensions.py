@@ -95,11 +95,13 @@ def merge_product_history(run: Run, sales: DataFrame) -> None:
         first_day = batch.figures["first_day"]
         only_new_days = delivered.is_empty() or first_day > delivered.watermark()
         delivered.append(batch.rows, mark=run.mark)
-        differing = batch.rows.join(history.read([OPEN] if only_new_days else []), [PRODUCT, *PRODUCT_STATE], "left_anti")
+        current = history.read([OPEN] if only_new_days else [])
+        differing = batch.rows.join(current, [PRODUCT, *PRODUCT_STATE], "left_anti")
         products = step.scratch.stage(differing.select(PRODUCT).distinct())
         if not products.count:
             return
-        outdated = Outdated(history, [PRODUCT], products.rows, [OPEN] if only_new_days else history.partitions(), products.count)
+        partitions = [OPEN] if only_new_days else history.partitions()
+        outdated = Outdated(history, [PRODUCT], products.rows, partitions, products.count)
         settled = outdated.rows().where(F.col("start_dt") < F.lit(first_day)).select(*version)
         states = daily_states(delivered.read(since=first_day).join(products.rows, PRODUCT, "left_semi"))
         states = states.withColumnRenamed("delivered_on", "start_dt").select(*version)

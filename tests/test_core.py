@@ -176,7 +176,8 @@ def test_late_members_take_over_the_unknown_keys_once(spark, warehouse, run, kno
         (3, product, 1, 1, day, 10, "2025-02-01"),
     ]
     details = {name: count for name, count in logged(warehouse, "repoint_unknown_members")[0].details.items() if count}
-    assert details == {"repointed_product_id": 2, "repointed_supplier_id": 1, "repointed_time_id": 1, "unknown_buyer_id": 1}
+    repointed_keys = {"repointed_product_id": 2, "repointed_supplier_id": 1, "repointed_time_id": 1}
+    assert details == {**repointed_keys, "unknown_buyer_id": 1}
     before = [values(warehouse.read(name)) for name in tables]
     assert values(resolve_unknown_members(run_at(warehouse, "2025-03-01"), orders)) == []
     assert [values(warehouse.read(name)) for name in tables] == before

@@ -8,7 +8,14 @@ import pytest
 from layered_mart.plans.landing import land_lines, land_whole_files
 from layered_mart.plans.warehouse import Warehouse
 from layered_mart.schemas import CSV_LINE
-from layered_mart.sources.csv_files import IS_DATA_LINE, judge_files, parse_lines, read_lines, read_sales, read_sales_except
+from layered_mart.sources.csv_files import (
+    IS_DATA_LINE,
+    judge_files,
+    parse_lines,
+    read_lines,
+    read_sales,
+    read_sales_except,
+)
 from layered_mart.sources.feeds import GLOBAL, LOCAL
 from tests.rows import SOUND, frame, run_at, values, with_field
 
@@ -103,7 +110,8 @@ def test_a_query_on_files_tells_empty_from_null_and_fails_on_a_malformed_value(s
 def test_a_query_on_files_fails_whichever_rows_and_columns_it_uses(spark, tmp_path, fault):
     (tmp_path / "a.csv").write_text("\n".join(["header", SOUND, fault, SOUND]))
     sales = read_sales(spark, LOCAL, str(tmp_path))
-    for query in (sales.selectExpr("sum(revenue)"), sales.selectExpr("count(*)"), sales.where("revenue < 0"), sales.limit(1)):
+    totals = sales.selectExpr("sum(revenue)"), sales.selectExpr("count(*)")
+    for query in (*totals, sales.where("revenue < 0"), sales.limit(1)):
         with pytest.raises(Exception, match="a.csv, line 3"):
             query.collect()
 

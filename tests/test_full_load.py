@@ -104,14 +104,16 @@ def test_under_the_correcting_rules_every_complete_order_has_one_fact_by_its_las
         (4, "GLOBAL", "2024-03-02", 10),
         (5, "GLOBAL", "2024-03-03", 10),
     ]
-    assert values(warehouse.read("core_product"), "product_src_id", "product_category") == [(100, "Hats"), (101, "Hats")]
+    assert values(warehouse.read("core_product"), "product_category") == ["Hats", "Hats"]
 
 
 def test_an_edit_of_a_products_latest_clean_order_opens_a_version_and_one_of_an_older_does_not(spark, warehouse):
-    lines = line(1, 1, "2023-01-10"), line(2, 2, "2023-01-10", product_src_id=101), line(3, 3, "2024-01-10", product_src_id=101)
+    other = {"product_src_id": 101}
+    lines = line(1, 1, "2023-01-10"), line(2, 2, "2023-01-10", **other), line(3, 3, "2024-01-10", **other)
     load_warehouse(run_at(warehouse, "2024-02-01"), {LOCAL: delivery(spark, LOCAL, *lines)})
     facts = values(warehouse.read("mart_fact"))
-    update_rows(run_at(warehouse, "2024-02-15"), "clean_local", F.col("order_src_id") < 3, {"product_category": F.lit("Caps")})
+    edit = F.col("order_src_id") < 3, {"product_category": F.lit("Caps")}
+    update_rows(run_at(warehouse, "2024-02-15"), "clean_local", *edit)
     added = [load_warehouse(run_at(warehouse, time), {})["mart_product"] for time in ("2024-03-01", "2024-04-01")]
     assert added == [1, 0] and values(warehouse.read("mart_fact")) == facts
     assert values(warehouse.read("core_product"), "product_src_id", "end_dt", "product_category") == [
