@@ -24,14 +24,13 @@ TURNS_PER_PART = 128
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 _KINDS = ("message", "edit", "regenerate", "delta", "delete")
-_NO_TURN = -(2**63)
+_FIRST = -(2**63)
 
 
 def as_events(turns: DataFrame) -> DataFrame:
     """The log of finished ``turns`` (``conv_id``, ``turn``, ``role``, ``text``). Each row is a message, repeats too."""
-    return turns.selectExpr(
-        "conv_id", "turn AS seq", "turn", "monotonically_increasing_id() AS message_id", "'message' AS kind", "role", "text"
-    )
+    event = ("turn AS seq", "monotonically_increasing_id() AS message_id", "'message' AS kind")
+    return turns.selectExpr("conv_id", "turn", *event, "role", "text")
 
 
 def final_messages(events: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def format_conversations(
         rendered.alias("rendered"),
     )
     parts = messages.select("block", turn.alias("turn")).groupBy("block")
-    spans = F.transform(F.filter("turns", lambda each: each.has_loss), lambda each: each.dropFields("has_loss", "rendered"))
+    spans = F.expr("transform(filter(turns, turn -> turn.has_loss), turn -> struct(turn.start, turn.length))")
     return parts.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "block.*",
         F.size("turns").cast("bigint").alias("n_turns"),
@@ -102,13 +101,13 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.expr(f"coalesce((turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}, {_NO_TURN})")
+    part = F.expr(f"coalesce((turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}, {_FIRST})")
     step = F.greatest(F.array_position(F.lit(list(_KINDS)), F.col("kind")), F.lit(1)) - 1
     log = events.select(
         F.struct("conv_id", part.alias("part")).alias("block"),
         "turn",
         (F.col("message_id") if "message_id" in events.columns else F.lit(0)).alias("message_id"),
-        F.coalesce(F.col("seq").cast("bigint"), F.lit(_NO_TURN)).alias("seq"),
+        F.coalesce(F.col("seq").cast("bigint"), F.lit(_FIRST)).alias("seq"),
         step.cast("tinyint").alias("kind"),
         F.coalesce("text", F.lit("")).alias("text"),
         "role",
@@ -135,7 +134,8 @@ def _without_rewound(messages: DataFrame, log: DataFrame) -> DataFrame:
     Within a block that is a running maximum. One number per block carries it on to the later blocks.
     """
     blocks = log.groupBy("block").agg(F.max(F.when(_is("regenerate"), F.col("seq"))).alias("regenerated"))
-    earlier_blocks = Window.partitionBy("block.conv_id").orderBy("block.part").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("block.conv_id").orderBy("block.part")
+    earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select("block", F.max("regenerated").over(earlier_blocks).alias("carried")).dropna()
     earlier_turns = Window.partitionBy("block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     within = F.when(F.col("turn").isNotNull(), F.max("regenerated").over(earlier_turns))

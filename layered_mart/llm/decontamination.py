@@ -27,6 +27,8 @@ from layered_mart.storage.scratch import Scratch, materialize
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
+_IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
+_Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,16 +51,11 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = Ov
     strings) and ``contaminated``. Items that share an id are listed once; one with a null id hits
     words but is not listed.
     """
-    no_spans = F.lit([]).cast(WORD_SPANS)
     *earlier, search = _searches(benchmark, rules)
-    carried, spans, item_ids = unused_name(docs, "carried"), no_spans, F.lit([]).cast("array<string>")
+    carried, spans, item_ids = unused_name(docs, "carried"), _no_spans(), F.lit([]).cast("array<string>")
     if earlier:
-        identity = F.expr("struct(doc_id, xxhash64(text) AS text_hash)")
-        passes = (docs.select(identity.alias("identity"), F.inline(F.array(each("text", no_spans)))) for each in earlier)
-        hits = reduce(DataFrame.union, (materialize(each.where("size(spans) > 0")).rows for each in passes))
-        merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
-        hits = hits.groupBy("identity").agg(*merged).select(F.struct("*").alias(carried))
-        docs = docs.join(hits, identity == F.col(f"{carried}.identity"), "left")
+        hits = _hits(docs, earlier).select(F.struct("*").alias(carried))
+        docs = docs.join(hits, F.expr(f"{_IDENTITY} = {carried}.identity"), "left")
         spans, item_ids = F.col(f"{carried}.spans"), F.coalesce(f"{carried}.item_ids", item_ids)
     return (
         with_fields(docs, search("text", spans))
@@ -118,6 +115,18 @@ def _searches(benchmark: DataFrame, rules: OverlapRules) -> list[Callable[..., C
     return searches
 
 
+def _hits(docs: DataFrame, searches: list[Callable[..., Column]]) -> DataFrame:
+    """Search for some blocks, one pass after the other, and gather the spans and items of the documents with any."""
+    docs = docs.selectExpr(f"{_IDENTITY} AS identity", "text")
+    passes = (with_fields(docs, search("text", _no_spans())).drop("text") for search in searches)
+    hits = reduce(DataFrame.union, (materialize(found.where("size(spans) > 0")).rows for found in passes))
+    return hits.groupBy("identity").agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")))
+
+
+def _no_spans() -> Column:
+    return F.lit([]).cast(WORD_SPANS)
+
+
 def _search_shard(block: Broadcast[_Phrases], texts: pa.Array, known_spans: pa.Array) -> pa.Array:
     phrases, words = block.value, _words(texts)
     numbers, vocabulary = words.numbered()
@@ -144,12 +153,12 @@ def _search_shard(block: Broadcast[_Phrases], texts: pa.Array, known_spans: pa.A
     )
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> _Pairs:
     """Pairs of 32-bit numbers, sorted and without repeats."""
     return np.divmod(np.unique(left << 32 | right), 1 << 32)
 
 
-def _chain(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _chain(first: _Pairs, second: _Pairs) -> _Pairs:
     """From distinct pairs (a, b) and (b, c), in which every b occurs on both sides, the distinct pairs (a, c)."""
     (left, via), (middle, right) = first, second
     partners = np.bincount(middle)

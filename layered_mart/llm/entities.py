@@ -10,8 +10,8 @@ import regex
 
 # Common given names by kind and script. One of them followed by a capitalised word is taken for a person.
 GIVEN_NAMES = {
-    ("female_name", "LATIN"): "alice anna barbara camille carmen claire elizabeth emily emma isabel jane jennifer julia "
-    "laura linda lucía margaret maria marie mary maría monika patricia sabine sarah sophie susan ursula",
+    ("female_name", "LATIN"): "alice anna barbara camille carmen claire elizabeth emily emma isabel jane jennifer "
+    "julia laura linda lucía margaret maria marie mary maría monika patricia sabine sarah sophie susan ursula",
     ("male_name", "LATIN"): "antonio bob carlos charles daniel david françois hans james javier jean john joseph josé "
     "juan jürgen klaus luis michael michel paul peter pierre richard robert thomas william wolfgang",
     ("female_name", "CYRILLIC"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия",
@@ -58,7 +58,8 @@ _PATTERNS = regex.compile(
     )
 )
 # What a text must contain to have any mention, in the syntax of RE2, which finds it in one quick scan.
-CLUE = rf"@|\p{{Nd}}|[0-9A-Fa-f]{{4}}:|[A-Fa-f]{{32}}|{_SECRET_NAME}|{_SECRET_PREFIX}|(?:{_TITLE}|{_LISTED})\.? \p{{Lu}}"
+_NAME_CLUE = rf"(?:{_TITLE}|{_LISTED})\.? \p{{Lu}}"
+CLUE = rf"@|\p{{Nd}}|[A-Fa-f]{{4}}:|[A-Fa-f]{{32}}|{_SECRET_NAME}|{_SECRET_PREFIX}|{_NAME_CLUE}"
 
 
 class Mention(NamedTuple):

@@ -20,7 +20,7 @@ class FmIndex:
         self._is_sampled, self._samples = RankedBits(sampled), suffixes[sampled]
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each phrase ``symbols[start:start + size]``, the first sorted suffix that begins with it, and how many do.
+        """For each phrase ``symbols[start:start + size]``: the first sorted suffix that begins so, and how many do.
 
         Phrases are read backwards, and drop out once nothing matches. A negative symbol stands for
         any that the text lacks.

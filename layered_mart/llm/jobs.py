@@ -12,6 +12,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layered_mart.llm.chat import as_events, format_conversations
 from layered_mart.llm.decontamination import find_overlap
 from layered_mart.llm.packing import cut_pieces, pack_pieces
 from layered_mart.llm.pii import replace_personal_data
@@ -26,7 +27,12 @@ from layered_mart.storage.scratch import new_shared_path
 
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 # Spark hides settings with "secret" in their name from its logs. The default is public, and only good for trials.
 SECRET_SETTING, TRIAL_SECRET = "spark.layeredMart.surrogateSecret", "trial"
 
@@ -76,6 +82,11 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans that the loss is taken over."""
+    return format_conversations(as_events(corpus_table(spark, data_dir, "conversations")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition figures, whether it is kept, and if not, why."""
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -86,7 +97,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. Rules are mined from the pages whose id is labelled: unwanted if toxic or poor."""
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = corpus_table(spark, data_dir, "labels").selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS unwanted")
+    labels = corpus_table(spark, data_dir, "labels")
+    labels = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS unwanted")
     judged = judge_urls(pages, listed_rules(spark, URL_RULES), mine_rules(pages.join(labels, "page_id")))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

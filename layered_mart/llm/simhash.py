@@ -62,7 +62,8 @@ def drop_near_duplicates(
         prints = scratch.stage(docs.select(identity, _fingerprint(docs, shingle_words))).rows
         firsts = _with_root(prints, max_distance).groupBy("root").agg(F.min("identity").alias("identity"))
         staying = materialize(firsts.drop("root")).rows
-    rows = top_per_group(docs.select(identity, F.struct("*").alias("row")), ["identity"], [F.col("identity")], 1, "copy")
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    rows = top_per_group(rows, ["identity"], [F.col("identity")], 1, "copy")
     return rows.join(staying, "identity", "left_semi").select("row.*")
 
 

@@ -70,7 +70,8 @@ def count_tokens(docs: DataFrame, table: LengthTable, limit: int = TOKEN_LIMIT)
     them by default. A null or empty text has no bytes and no tokens.
     """
     spark = docs.sparkSession
-    count = text_function(spark, partial(_count, spark.sparkContext.broadcast(table)), "n_bytes bigint, n_tokens bigint")
+    shared = spark.sparkContext.broadcast(table)
+    count = text_function(spark, partial(_count, shared), "n_bytes bigint, n_tokens bigint")
     return with_fields(docs, count(valid_text())).withColumn("over_limit", F.col("n_tokens") > limit)
 
 

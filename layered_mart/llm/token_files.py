@@ -109,7 +109,8 @@ def read_token_files(spark: SparkSession, path: str, where: Column | str = "true
     ship_package(spark)
     starts = spark.read.schema("shard string, shard_start bigint").parquet(f"{folder.path}/shard_starts")
     index = _index(spark, folder).join(starts, "shard").withColumn("start", F.expr("shard_start + start_in_shard"))
-    wanted = index.where(where).sortWithinPartitions("shard", "offset").select("shard", "offset", "size", "doc_id", "start")
+    wanted = index.where(where).select("shard", "offset", "size", "doc_id", "start")
+    wanted = wanted.sortWithinPartitions("shard", "offset")
     read = partial(_read_frames, folder.uri("shards"), manifest["id_type"], dictionary)
     return wanted.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 

@@ -23,9 +23,10 @@ ID_TYPE = np.dtype("<u4")
 # A worker's cache starts afresh when it reaches either limit, which is at about 80 MB.
 CACHED_PRETOKENS, CACHED_ID_BYTES = 1 << 20, 32 << 20
 
-# The normalizers and pre-tokenizers for which ``cut_pretokens`` is exact: byte-level BPE, and BPE over lower-cased words.
+# The normalizers and pre-tokenizers for which ``cut_pretokens`` is exact: BPE over bytes, and over lower-cased words.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOWER_CASE = [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True}
 _KNOWN_SPLITS = [

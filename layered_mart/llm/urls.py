@@ -126,16 +126,21 @@ def _path(url: Column) -> Column:
 
 
 def _fitting(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each URL with the listed rules that fit it. Suffixes with more labels than any rule has are not tried."""
-    by_host = listed.dropna(subset=["host", "path", "verdict"]).groupBy(F.col("host").alias("suffix"))
-    hosts = materialize(
-        by_host.agg(F.collect_set(F.struct("path", "verdict")).alias("rules")),
-        labels=F.max(F.size(F.split("suffix", r"\."))),
-    )
-    suffixes = f"transform(sequence(1, {hosts.figures['labels'] or 1}), labels -> substring_index(host, '.', -labels))"
-    tried = urls.withColumn("host", _host(F.col("url"))).selectExpr("url", f"explode(array_distinct({suffixes})) AS suffix")
-    found = lookup(tried, hosts.rows, ["suffix"], "inner").select("url", "suffix", F.inline("rules"))
-    return found.where(F.startswith(_path(F.col("url")), "path")).selectExpr(
+    """Each URL with the listed rules that fit it.
+
+    A URL tries the suffixes of its host, up to as many labels as any rule has, and then the
+    prefixes of its path in just the lengths that the host's rules have. It never meets the other rules.
+    """
+    by_name = listed.select(F.col("host").alias("suffix"), "path", "verdict").dropna().groupBy("suffix", "path")
+    labels = F.max(F.size(F.split("suffix", r"\.")))
+    rules = materialize(by_name.agg(F.max("verdict").alias("verdict")), labels=labels)
+    hosts = rules.rows.groupBy("suffix").agg(F.collect_set(F.length("path")).alias("lengths"))
+    suffixes = f"transform(sequence(1, {rules.figures['labels'] or 1}), labels -> substring_index(host, '.', -labels))"
+    tried = urls.withColumn("host", _host(F.col("url")))
+    tried = tried.selectExpr("url", f"explode(array_distinct({suffixes})) AS suffix")
+    known = lookup(tried, hosts, ["suffix"], "inner").withColumn("length", F.explode("lengths"))
+    prefixes = known.select("url", "suffix", F.left(_path(F.col("url")), "length").alias("path"))
+    return lookup(prefixes, rules.rows, ["suffix", "path"], "inner").selectExpr(
         "url", "struct(length(suffix || path) AS length, verdict, suffix || path AS name) AS listed"
     )
 
@@ -160,7 +165,8 @@ def _anchored(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows with each rule whose combination their ``tokens`` contain, found through the rules' anchors."""
-    index = rules.groupBy(F.col("anchor").alias("token")).agg(F.collect_list(F.struct(*rules.columns)).alias("postings"))
+    postings = F.collect_list(F.struct(*rules.columns)).alias("postings")
+    index = rules.groupBy(F.col("anchor").alias("token")).agg(postings)
     candidates = lookup(rows.withColumn("token", F.explode("tokens")), index, ["token"], "inner")
     contained = "filter(postings, rule -> forall(rule.combination, member -> array_contains(tokens, member)))"
     return candidates.selectExpr(*rows.columns, f"inline({contained})")

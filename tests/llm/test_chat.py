@@ -1,4 +1,4 @@
-"""Folding against replaying a log event by event, and the template's round trip. All chats are made up for the tests."""
+"""Folding against replaying a log event by event, and the template read back. All chats are made up for the tests."""
 
 import random
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from layered_mart.llm.chat import as_events, final_messages, format_conversations, loss_texts, parse_turns
 
 EVENT = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
+KINDS = ["message"] * 5 + ["delta"] * 8 + ["edit", "regenerate", "delete"]
 TEXTS = ["Hi ", "😀é\n", "<|im_end|>", "<\\|", "<", "|im_start|>", "\\", "", None]
 
 
@@ -48,8 +49,9 @@ def test_output_reads_back_as_the_replayed_log(spark_at_scale, turns_per_part):
     for conv_id in range(60):
         turns = 0
         for seq in range(600 if conv_id == 0 else 20):
-            kind = rng.choice(["message"] * 5 + ["delta"] * 8 + ["edit", "regenerate", "delete"]) if turns else "message"
-            turn, role = (turns, ("user", "assistant")[turns % 2]) if kind == "message" else (rng.randrange(turns), None)
+            kind = rng.choice(KINDS) if turns else "message"
+            turn = turns if kind == "message" else rng.randrange(turns)
+            role = ("user", "assistant")[turn % 2] if kind == "message" else None
             events.append((conv_id, seq, turn, kind, role, rng.choice(TEXTS)))
             turns = max(turns, turn + 1)
     delivered = rng.sample(events, len(events)) + rng.sample(events, 200)

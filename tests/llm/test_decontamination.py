@@ -51,7 +51,8 @@ def test_index_finds_what_scanning_finds(period, repeats, phrase):
 def test_overlap_equals_trying_every_window_in_shards_and_blocks_of_any_size(spark_at_scale, rules):
     shared = patchwork(1, 50, 15)
     texts = [*ODD_TEXTS, *shared[12:], " ".join(prose(2, 50_000)) + " " + shared[1].upper(), "ends with two", "words"]
-    odd_items = [(20, None), (21, "?!"), (22, "two, words"), (22, "ONE"), (None, "same"), (100, "école "), (3, "same same")]
+    odd_items = [(20, None), (21, "?!"), (22, "two, words"), (22, "ONE"), (None, "same"), (3, "same same")]
+    odd_items.append((100, "École"))
     items = [*enumerate(shared[:12]), *odd_items, *odd_items, (30, shared[1])]
     found = by_id(find_overlap(documents(spark_at_scale, texts), benchmark(spark_at_scale, items), rules))
     for doc_id, text in enumerate(texts):

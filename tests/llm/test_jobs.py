@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from layered_mart.llm import jobs
+from layered_mart.llm.__main__ import main
 from tests.llm.corpora import documents, prose
 from tests.sql_check import assert_same, collected, query
 
@@ -23,7 +24,8 @@ WITHOUT_SQL = [jobs.simhash_groups, jobs.token_counts, jobs.packing_plan, jobs.s
 def empty_corpus(test_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     for name in ("documents", "benchmark", "pages", "labels"):
-        pq.write_table(pq.read_schema(test_data / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(test_data / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -38,6 +40,12 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_the_command_line_writes_a_jobs_whole_result(spark, test_data, tmp_path):
+    main(["formatted_chats", str(test_data / "sf0.001"), "--output", str(tmp_path / "chats")], spark)
+    turns = spark.read.parquet(str(tmp_path / "chats")).agg(F.sum("n_turns")).first()[0]
+    assert turns == pq.read_metadata(test_data / "sf0.001" / "conversations.parquet").num_rows
+
+
 def test_every_stage_acts_on_its_planted_case_and_keeps_the_columns(spark, tmp_path):
     clean, question = " ".join(prose(1, 5000)), " ".join(prose(2, 30))
     # The address is made up for the test.

@@ -1,4 +1,4 @@
-"""Surrogates keep format, gender, script, identity and distinctness. All personal data here is made up for the tests."""
+"""Surrogates keep format, gender, script, identity and distinctness. All personal data is made up for the tests."""
 
 import re
 

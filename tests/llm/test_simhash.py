@@ -64,7 +64,7 @@ def test_pairs_are_close_and_lose_no_link(spark, max_distance):
 
 
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
-    rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (None, "a b c"), (3, "other"), (None, "z"), (None, "z"), (9, None)]
+    rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (None, "a b c"), (3, "other"), *[(None, "z")] * 2, (9, None)]
     ids, texts = zip(*rows)
     docs = documents(spark, texts, ids).withColumns({"identity": F.lit(1), "row": F.lit(2), "fingerprint": F.lit(3)})
     kept = drop_near_duplicates(docs).collect()

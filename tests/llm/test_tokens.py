@@ -74,7 +74,7 @@ def test_files_give_every_id_back_in_the_order_of_the_documents(spark, tmp_path,
     session, path = spark.newSession(), str(tmp_path / "token files")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = [*ODD_TEXTS, *patchwork(1, 200), " ".join(prose(2, 30_000))]
-    rows = [(None, "no id"), (-5, "a tie"), (-5, "b tie"), (-5, "b tie"), *((3 * n, text) for n, text in enumerate(texts))]
+    rows = [(None, "no id"), (-5, "a tie"), (-5, "b tie"), (-5, "b tie"), *zip(range(0, 10**6, 3), texts)]
     docs = documents(session, [text for _, text in rows], [doc_id for doc_id, _ in rows]).withColumn("shard", F.lit(1))
     manifest = write_token_files(docs, path, Vocabulary.read(BYTES), end_id)
     encode = library(BYTES)

@@ -54,8 +54,10 @@ def test_the_longest_listed_rule_that_fits_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame(zip([*cases, *cases]), "url string").withColumns({"host": F.lit(1), "listed": F.lit(2)})
-    listed = listed_rules(spark, [*URL_RULES, ("tie.test", "/", "allow"), ("tie.test", "/", "block"), (None, "", "block")])
+    pages = spark.createDataFrame(zip([*cases, *cases]), "url string")
+    pages = pages.withColumns({"host": F.lit(1), "listed": F.lit(2)})
+    odd_rules = [("tie.test", "/", "allow"), ("tie.test", "/", "block"), (None, "", "block")]
+    listed = listed_rules(spark, [*URL_RULES, *odd_rules])
     judged = judge_urls(pages, listed, mine_rules(spark.createDataFrame([], LABELLED))).collect()
     assert len(judged) == 2 * len(cases)
     assert all((row.host, row.path, row.rule, row.verdict, row.listed) == (*cases[row.url], 2) for row in judged)
