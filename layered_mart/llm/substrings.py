@@ -8,11 +8,12 @@ Medvedev (2017), the graph is compacted by finding the junctions and cutting the
 
 1. Consecutive nodes with the same minimizer (Roberts et al., 2004) make a stretch, one row for
    some twenty edges. Junctions can only lie in stretches that share their minimizer with a
-   different stretch.
-2. Those stretches are joined to their documents and unfolded into nodes. A node that is entered or
-   left in more than one way is a junction.
-3. The junctions are joined to their documents. The words at each path's coordinates are read from
-   the source and digested, so paths count as repeated only if their texts agree.
+   different stretch, and matter only if several documents have that minimizer.
+2. One model of each such stretch is joined to its document and unfolded into nodes. A node that is
+   entered or left in more than one way is a junction.
+3. The junctions are joined to all copies of their stretches, and those to their documents. The words
+   at each path's coordinates are read from the source and digested, so paths count as repeated only
+   if their texts agree.
 
 Two minimizers or nodes that collide in their 64-bit hash merely cut a path once more, in all of its
 copies alike. The three joins with the documents share one shuffle of the texts.
@@ -27,15 +28,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from layered_mart.llm.columns import text_function
 from layered_mart.llm.words import WORD_SPANS, Strings, Words, lists, mix, ranges, structs, words_in
-from layered_mart.storage.scratch import Scratch, materialize
+from layered_mart.operators.skew import hot_keys, key_hash
+from layered_mart.storage.scratch import Scratch, Staged, materialize
 
 WINDOW = 50
+_PLACE = ("doc_id", "variant", "start")
 _DIGEST_BYTES = 16
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -50,7 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     words nor makes others lose them.
     """
     walks = _walks(docs)
-    copies = _repeated_paths(walks, window).where("doc_id > lowest")
+    # From a plain comparison Spark would infer a filter on one scan of the texts, which then shares no shuffle.
+    copies = _repeated_paths(walks, window).where("doc_id IS DISTINCT FROM lowest")
     cut = text_function(docs.sparkSession, _cut, f"text string, n_words bigint, spans {WORD_SPANS}")
     return (
         _with_marks(walks, copies, F.struct("start", "end"), "left")
@@ -83,15 +87,35 @@ def _repeated_paths(walks: DataFrame, window: int) -> DataFrame:
         return rows.select("walk.*", F.inline(function("text", *columns)))
 
     with Scratch(walks.sparkSession) as scratch:
-        stretches = unfold(walks, _stretches, "minimizer: bigint, course: bigint, start: int, end: int", "walk.doc_id")
-        forks = materialize(_where_varied(scratch.stage(stretches).rows, "minimizer", "course", "start", "end")).rows
-    forking = _with_marks(walks, forks, F.struct("start", "end"))
-    nodes = unfold(forking, _nodes, "node: bigint, course: bigint, start: int", "walk.doc_id", "marks")
-    branching = _with_marks(walks, _where_varied(nodes, "node", "course", "start"), F.col("start"))
+        named = walks.where("walk.doc_id IS NOT NULL")
+        stretches = unfold(named, _stretches, "minimizer: bigint, course: bigint, start: int, end: int", "walk.doc_id")
+        forks = materialize(_forks(scratch.stage(stretches))).rows
+    models = _with_marks(walks, forks.where(F.col("model") == F.struct(*_PLACE)), F.struct("start", "end"))
+    nodes = unfold(models, _nodes, "node: bigint, course: bigint, start: int, step: int", "walk.doc_id", "marks")
+    by_model = _where_varied(nodes, "node", "course", "start", "step").groupBy(F.struct(*_PLACE).alias("model"))
+    junctions = forks.join(by_model.agg(F.collect_list("step").alias("steps")), "model")
+    branching = _with_marks(walks, junctions.withColumn("step", F.explode("steps")), F.expr("start + step"))
     paths = unfold(branching, _paths, "path: binary, start: bigint, end: bigint", "marks")
     return _where_varied(paths, "path", "doc_id", "path", "start", "end", "lowest")
 
 
+def _forks(stretches: Staged) -> DataFrame:
+    """The stretches that may hold a junction, each with the place of an equal one as its ``model``.
+
+    A minimizer that would fill a whole partition is salted. Its stretches all pass unchecked, which
+    at worst has some unfolded in vain.
+    """
+    rows, key = stretches.rows, ("minimizer",)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(rows, [key], max(stretches.count // partitions, 1)).get(key, {})
+    is_hot = F.expr(f"{key_hash(key)} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false")
+    rows = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*_PLACE), F.lit(partitions))))
+    peers, equals = Window.partitionBy("minimizer", "salt"), Window.partitionBy("minimizer", "salt", "course")
+    differ, are_shared = (F.min(name).over(peers) != F.max(name).over(peers) for name in ("course", "doc_id"))
+    forks = rows.withColumn("forks", is_hot | differ & are_shared).where("forks")
+    return forks.select(*_PLACE, "end", F.min(F.struct(*_PLACE)).over(equals).alias("model"))
+
+
 def _where_varied(rows: DataFrame, key: str, value: str, *columns: str) -> DataFrame:
     """The walk and ``columns`` of the rows whose key occurs with several values; ``lowest`` is the least of them.
 
@@ -109,7 +133,8 @@ def _where_varied(rows: DataFrame, key: str, value: str, *columns: str) -> DataF
 
 def _with_marks(walks: DataFrame, rows: DataFrame, mark: Column, how: str = "inner") -> DataFrame:
     """Join each walk to the sorted ``marks`` of its rows, of which it cannot have more than words."""
-    by_walk = rows.groupBy(F.struct("doc_id", "variant").alias("walk"))
+    # The key must have exactly the walks' type, or Spark casts theirs and shuffles the texts once more.
+    by_walk = rows.withColumn("walk", F.expr("struct(doc_id, coalesce(variant, 0) AS variant)")).groupBy("walk")
     return walks.join(by_walk.agg(F.sort_array(F.collect_set(mark)).alias("marks")), "walk", how)
 
 
@@ -169,15 +194,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _nodes(node_words: int, texts: pa.Array, doc_ids: pa.Array, stretches: pa.Array) -> pa.Array:
-    """The nodes of some stretches, each with a hash of the edges by which the walk enters and leaves it."""
+    """Each ``step`` of some stretches as a node, with a hash of the edges by which the walk enters and leaves it."""
     walks = _HashedWalks(texts, doc_ids)
-    firsts, ends = walks.words.from_spans(stretches)
-    starts = ranges(firsts, ends - firsts)
-    text = walks.words.text_of[starts]
+    starts, ends = walks.words.from_spans(stretches)
+    places, starts = ranges(starts, ends - starts), np.repeat(starts, ends - starts)
+    text = walks.words.text_of[places]
     nodes = structs(
-        node=walks.hash(starts, starts + node_words).view(np.int64),
-        course=walks.course(starts, starts + node_words),
+        node=walks.hash(places, places + node_words).view(np.int64),
+        course=walks.course(places, places + node_words),
         start=(starts - walks.words.first[text]).astype(np.int32),
+        step=(places - starts).astype(np.int32),
     )
     return lists(text, len(texts), nodes)
 

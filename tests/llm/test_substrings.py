@@ -1,6 +1,7 @@
 """Removal of repeated passages against a table of all windows."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -41,3 +42,13 @@ def test_a_shared_passage_is_one_path_and_the_rest_keeps_its_layout(spark):
     paths = sorted((row.doc_id, row.start, row.end, row.first_doc_id) for row in repeated_paths(docs).collect())
     assert paths == [(4, 50, 350, 4), (7, 2, 302, 4)]
     assert by_id(remove_repeats(docs))[7].text == f"First\n\nline. Last\tline. {short}"
+
+
+def test_a_passage_in_every_document_is_removed_with_one_shuffle_of_the_texts(spark_at_scale, tmp_path):
+    passage = " ".join(prose(1, 55))
+    texts = [f"{number % 7} {passage} {number}" for number in range(300)]
+    documents(spark_at_scale, texts).write.parquet(str(tmp_path / "docs"))
+    left = remove_repeats(spark_at_scale.read.parquet(str(tmp_path / "docs")))
+    assert [row.n_removed for row in sorted(left.collect())] == [0] + [55] * 6 + [56] * 293
+    plan = left._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", plan)) == 1
