@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,34 +33,33 @@ _STEM = regex.compile(r"(.{2,}?)(?:ова?|[её]ва?|ина?|ский|ская
 _CAPITALISED = r"\p{Lu}(?:\p{Ll}*['’-]?\p{Lu})?\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
 _TITLE, _LISTED = "|".join(TITLES), "|".join(name.title() for name in KIND_OF_NAME)
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:Dr|Prof)\.? )*(?:(?P<given>{_CAPITALISED}) )?|(?P<given>{_LISTED}) )"
-    rf"(?:(?P<given>{_LISTED}) |\p{{Lu}}\. )*(?P<family>{_CAPITALISED})"
+    r"\b(?=\w++\.? \p{Lu})"
+    rf"(?:(?P<title>{_TITLE})\.? (?:(?:Dr|Prof)\.? ){{0,3}}(?:(?P<given>{_CAPITALISED}) )?|(?P<given>{_LISTED}) )"
+    rf"(?:(?P<given>{_LISTED}) |\p{{Lu}}\. ){{0,4}}(?P<family>{_CAPITALISED})"
 )
 _SECRET_NAME = r"""(?i:token|secret|password|passwd|(?:api|access)[_-]?key)["']? ?[:=] ?["']?"""
 _SECRET_PREFIX = r"AKIA|gh[pousr]_|xox[abpr]-|sk[-_]|Bearer "
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # The group that matches names the kind. It leaves out what identifies nobody, such as a country code.
-_PATTERNS = regex.compile(
-    "|".join(
-        [
-            r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]+)*\.\p{L}{2,})",
-            rf"{_SECRET_NAME}(?P<secret>\w[\w+/.-]{{6,}}\w)",
-            rf"\b(?:{_SECRET_PREFIX})(?P<secret>\w[\w.-]{{14,}}\w)",
-            r"""(?<=["'])(?P<secret>[0-9A-Fa-f]{32,})(?=["'])""",
-            r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b",
-            rf"(?<!\w|[0-9]\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])",
-            r"(?<![\w:])(?P<ipv6>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7})(?![\w:])",
-            r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
-            r"(?<![\w+]|\d[.,])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
-            r"(?<!\w)(?:\+1[ .-]?)?(?P<phone>(?:\(\d{3}\)[ |]{0,3}|\d{3}[ .-])\d{3}[.-]\d{4})(?!\w)",
-            r"(?<!\w)\+(?:[17]|\d{2,3}(?=\D)|\d{2})[ .-]?(?P<phone>(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11})(?!\w)",
-            r"(?<![\w.-])(?P<phone>[2-9]\d{2}-(?!\d\d00)\d{4})(?![\w-])",
-        ]
-    )
-)
+_PATTERNS = [
+    r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++){0,126}\.\p{L}{2,})",
+    rf"{_SECRET_NAME}(?P<secret>\w[\w+/.-]{{6,}}\w)",
+    rf"\b(?:{_SECRET_PREFIX})(?P<secret>\w[\w.-]{{14,}}\w)",
+    r"""(?<=["'])(?P<secret>[0-9A-Fa-f]{32,})(?=["'])""",
+    r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b",
+    rf"(?<!\w|[0-9]\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])",
+    r"(?<![\w:])(?P<ipv6>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7})(?![\w:])",
+    r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
+    r"(?<![\w+]|\d[.,])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
+    r"(?<!\w)(?:\+1[ .-]?)?(?P<phone>(?:\(\d{3}\)[ |]{0,3}|\d{3}[ .-])\d{3}[.-]\d{4})(?!\w)",
+    r"(?<!\w)\+(?:[17]|\d{2,3}(?=\D)|\d{2})[ .-]?(?P<phone>(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11})(?!\w)",
+    r"(?<![\w.-])(?P<phone>[2-9]\d{2}-(?!\d\d00)\d{4})(?![\w-])",
+]
+_FIRST_IN_WORD = regex.compile(f"[^ ]*?(?:{'|'.join(_PATTERNS)})")
+# The patterns are slow, and each begins in a word in which one of these does. So only such words are tried.
+_PATTERN_CLUE = re.compile(rf"[@\d]|[A-Fa-f]{{4}}(?::|[A-Fa-f]{{28}})|{_SECRET_NAME}|{_SECRET_PREFIX}")
 # What a text must contain to have any mention, in the syntax of RE2, which finds it in one quick scan.
-_NAME_CLUE = rf"(?:{_TITLE}|{_LISTED})\.? \p{{Lu}}"
-CLUE = rf"@|\p{{Nd}}|[A-Fa-f]{{4}}:|[A-Fa-f]{{32}}|{_SECRET_NAME}|{_SECRET_PREFIX}|{_NAME_CLUE}"
+CLUE = rf"\p{{Nd}}|{_PATTERN_CLUE.pattern}|(?:{_TITLE}|{_LISTED})\.? \p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -92,8 +92,13 @@ def iban_remainder(iban: str) -> int:
 
 
 def _patterns(text: str) -> Iterator[Mention]:
-    for match in _PATTERNS.finditer(text):
-        kind = match.lastgroup
+    position = 0
+    while clue := _PATTERN_CLUE.search(text, position):
+        match = _FIRST_IN_WORD.match(text, max(text.rfind(" ", position, clue.start()) + 1, position))
+        if not match:
+            position = text.find(" ", clue.start()) + 1 or len(text)
+            continue
+        kind, position = match.lastgroup, match.end()
         value = _canonical(kind, match[kind])
         if _is_plausible(kind, value):
             yield Mention(*match.span(kind), kind, value)
