@@ -55,7 +55,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "iban":
         account = draw.like(value[4:] + "0" * extra)
         return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02d}{account}"
-    return draw.like(value + "0" * extra, hexadecimal=set(value) <= set(string.hexdigits + ":"))
+    if not value.isdecimal() and set(value) <= set(string.hexdigits + ":"):
+        digits = string.digits + ("ABCDEF" if value.isupper() else "abcdef")
+        return "".join(char if char == ":" else draw.choice(digits) for char in value + "0" * extra)
+    return draw.like(value + "0" * extra)
 
 
 def written_like(replacement: str, kind: str, original: str) -> str:
@@ -82,7 +85,7 @@ class _Draws:
         digest = hmac.digest(self._seed, f"{self._attempt}:{self._drawn}".encode(), "sha256")
         return options[int.from_bytes(digest, "big") % len(options)]
 
-    def like(self, shape: str, hexadecimal: bool = False) -> str:
+    def like(self, shape: str) -> str:
         """A digit for each digit, and for each letter one of its script and case; a vowel stays a vowel."""
 
         def one(char: str) -> str:
@@ -90,7 +93,7 @@ class _Draws:
                 return self.choice(string.digits) if char.isdecimal() else char
             consonants, vowels = _letters(char)
             is_vowel = unicodedata.normalize("NFD", char.lower())[0] in vowels
-            letter = self.choice("abcdef" if hexadecimal else vowels if is_vowel else consonants)
+            letter = self.choice(vowels if is_vowel else consonants)
             return letter.upper() if char.isupper() else letter
 
         return "".join(map(one, shape))

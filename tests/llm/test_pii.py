@@ -30,10 +30,10 @@ def surrogates_in(row):
         ("٠١٧-٥٥٥-٠١١٣", "٠١٧-٥٥٥-٠١١٣", r"[٠-٩]{3}-[٠-٩]{3}-[٠-٩]{4}"),
         ("4111 1111 1111 1111", "4111 1111 1111 1111", r"4\d{3}( \d{4}){3}"),
         ("from 192.0.2.17.", "192.0.2.17", r"[12]\d\d\.\d\.\d\.\d\d"),
-        ("from 2001:db8::1 on", "2001:db8::1", r"\d{4}:[a-f]{2}\d::\d"),
+        ("from 2001:db8::1 on", "2001:db8::1", r"[\da-f]{4}:[\da-f]{3}::[\da-f]"),
         ("ssn 000-12-3456", "000-12-3456", r"\d{3}-\d\d-\d{4}"),
         ("DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"),
-        ('token = "00ff00ff00ff"', "00ff00ff00ff", r"(\d\d[a-f]{2}){3}"),
+        ('token = "00ff00ff00ff"', "00ff00ff00ff", r"[\da-f]{12}"),
         ("Ask Dr. O'Neil.", "O'Neil", r"[A-Z][a-z]+"),
     ],
 )
@@ -46,6 +46,11 @@ def test_a_surrogate_has_the_format_of_its_original(text, original, shape):
     assert pc.match_substring_regex(pa.scalar(text), CLUE).as_py()
 
 
+@pytest.mark.parametrize("filler", ["b.", "A. ", "1"])
+def test_a_mention_is_found_behind_a_long_run_that_nearly_matches(filler):
+    assert [each.value for each in find_mentions(f"Mr. a@{filler * 100_000}, then 192.0.2.1")] == ["192.0.2.1"]
+
+
 def test_check_digits_stay_right():
     assert luhn_remainder(surrogate(KEY, "card", "4111111111111111")) == 0
     assert iban_remainder(surrogate(KEY, "iban", "de89370400440532013000")) == 1
