@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from layered_mart.functions.dates import midnight
 from layered_mart.jobs.context import new_warehouse
 from layered_mart.plans.increments import CleanRules, SourceRules, load_clean, load_source, load_sources, source_rules
-from layered_mart.plans.logs import PENDING
+from layered_mart.plans.logs import FAILED, PENDING
 from layered_mart.plans.warehouse import LoadError, Run, Warehouse
 from layered_mart.schemas import ARRIVAL, SHIPPING
 from layered_mart.session import run_together
@@ -111,7 +111,7 @@ def _loads(warehouse: Warehouse, layer: str, *columns: str) -> DataFrame:
             "source_entity": F.upper(F.substring_index("table_name", "_", -1)),
             "delivered_on": F.to_date("run_time"),
             "loaded_rows": F.col("inserted_rows") + F.col("updated_rows"),
-            "bad_rows": F.col("rejected_rows"),
+            "bad_rows": F.when(F.col("status") == FAILED, F.col("rejected_rows")).otherwise(0),
         }
     )
     return loads.select("source_entity", "delivered_on", *columns)
