@@ -49,11 +49,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render the ``final_messages`` of a log as ``<|im_start|>role\\ntext<|im_end|>\\n``, turn by turn.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``: where the texts of
-    the ``loss_roles`` lie, as ``start`` (from 0) and ``length`` in code points. A conversation is its
-    parts in ascending order, and has only one unless its turns reach ``turns_per_part``. Null turns
-    come first, and the messages of one turn go by role and text. No text can forge a marker, and
-    ``parse_turns`` gives every role and text back as it was.
+    Returns ``conv_id``, ``part``, ``is_whole``, ``n_turns``, ``formatted`` and ``loss_spans``: where
+    the texts of the ``loss_roles`` lie, as ``start`` (from 0) and ``length`` in code points. A
+    conversation is its parts in ascending order. Unless its turns reach ``turns_per_part`` there is
+    one, which ``is_whole``. Null turns come first, and the messages of one turn go by role and text.
+    No text can forge a marker, and ``parse_turns`` gives every role and text back as it was.
     """
     header = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"))
     messages = _fold(events, turns_per_part).withColumns({"header": header, "body": escape(F.col("text"))})
@@ -65,10 +65,11 @@ def format_conversations(
         F.col("role").isin(list(loss_roles)).alias("has_loss"),
         rendered.alias("rendered"),
     )
-    parts = messages.select("block", turn.alias("turn")).groupBy("block")
+    parts = messages.select("block", "is_whole", turn.alias("turn")).groupBy("block", "is_whole")
     spans = F.expr("transform(filter(turns, turn -> turn.has_loss), turn -> struct(turn.start, turn.length))")
     return parts.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "block.*",
+        "is_whole",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join("turns.rendered", "").alias("formatted"),
         spans.alias("loss_spans"),
@@ -125,22 +126,21 @@ def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
         F.bool_or(F.col("counts") & _is("delete")).alias("deleted"),
         F.max(F.when(_is("regenerate"), F.col("seq"))).alias("regenerated"),
     )
-    return _without_rewound(messages, log).where("NOT deleted").select("block", "turn", "role", "text")
-
+    # A message goes if it was begun before an earlier turn was regenerated, in its own block or in one before.
+    earlier_turns = Window.partitionBy("block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    within = F.when(F.col("turn").isNotNull(), F.max("regenerated").over(earlier_turns))
+    messages = messages.withColumn("within", within).join(_blocks_of_long_logs(log), "block", "left")
+    standing = messages.where("NOT deleted AND begun >= greatest(begun, within, carried)")
+    return standing.selectExpr("block", "blocks IS NULL AS is_whole", "turn", "role", "text")
 
-def _without_rewound(messages: DataFrame, log: DataFrame) -> DataFrame:
-    """Drop the messages that were begun before an earlier turn was regenerated.
 
-    Within a block that is a running maximum. One number per block carries it on to the later blocks.
-    """
+def _blocks_of_long_logs(log: DataFrame) -> DataFrame:
+    """The blocks of conversations that have several, each with the last regeneration before it as ``carried``."""
     blocks = log.groupBy("block").agg(F.max(F.when(_is("regenerate"), F.col("seq"))).alias("regenerated"))
-    in_order = Window.partitionBy("block.conv_id").orderBy("block.part")
-    earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select("block", F.max("regenerated").over(earlier_blocks).alias("carried")).dropna()
-    earlier_turns = Window.partitionBy("block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    within = F.when(F.col("turn").isNotNull(), F.max("regenerated").over(earlier_turns))
-    messages = messages.withColumn("within", within).join(carried, "block", "left")
-    return messages.where("begun >= greatest(begun, within, carried)")
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("block.part").rowsBetween(Window.unboundedPreceding, -1)
+    figures = F.count("*").over(conversation).alias("blocks"), F.max("regenerated").over(earlier).alias("carried")
+    return blocks.withColumn("conv_id", F.col("block.conv_id")).select("block", *figures).where("blocks > 1")
 
 
 def _is(kind: str) -> Column:
