@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The session setting that says from how many rows on a value is hot, and its default.
@@ -62,3 +62,9 @@ def hot_keys(
     for key_no, value_hash, count in counts.where(is_hot).collect():
         hot.setdefault(tuple(keys[key_no]), {})[value_hash] = int(count / share)
     return hot
+
+
+def is_hot(rows: DataFrame, key: Sequence[str], hot_rows: int | None = None) -> Column:
+    """Whether a row has one of the ``hot_keys`` of ``rows``. Without any this is a constant, which Spark folds away."""
+    hashes = hot_keys(rows, [key], hot_rows).get(tuple(key))
+    return F.expr(f"{key_hash(key)} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")

@@ -13,7 +13,7 @@ from layered_mart.operators.keys import dense_keys
 from layered_mart.operators.lookup import lookup, salts_for
 from layered_mart.operators.merge import update, upsert, upserted_rows
 from layered_mart.operators.running import running_max, running_sum, with_preceding, with_rank
-from layered_mart.operators.skew import HOT_KEY_ROWS, hot_keys
+from layered_mart.operators.skew import HOT_KEY_ROWS, hot_keys, is_hot
 from layered_mart.operators.timeline import SHORT_HISTORY, versions_from_states, with_valid_version
 from tests.rows import OPEN, frame, values
 
@@ -62,6 +62,12 @@ def test_hot_keys_are_found_from_a_share_of_the_rows(spark):
     assert hot == {("k",): pytest.approx(dict.fromkeys(hashes, 2 * HOT_KEY_ROWS), rel=0.15)}
 
 
+def test_a_hot_key_holds_a_share_of_the_rows_so_there_are_never_many(spark):
+    rows = spark.range(40_000).selectExpr("IF(id < 10000, -1, id % 1500) AS k")
+    assert list(hot_keys(rows, [["k"]], hot_rows=10)["k",].values()) == [10_000]
+    assert rows.where(is_hot(rows, ["k"], hot_rows=10)).count() == 10_000
+
+
 def test_salts_grow_with_a_keys_rows_but_not_far_beyond_the_partitions():
     assert [salts_for(rows, partitions=20_000) for rows in (20_000, 10**6, 10**12)] == [64, 512, 262_144]
 

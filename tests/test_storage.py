@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from layered_mart.plans.maintenance import compact, unused_folders
-from layered_mart.plans.upsert import upsert_into
+from layered_mart.plans.upsert import Batch, upsert_into
 from layered_mart.schemas import Layout, by_quarter
 from layered_mart.sources.archive import Archive
 from layered_mart.storage.files import ConcurrentWriteError, Journal
@@ -138,6 +138,14 @@ def test_upsert_moves_redated_rows_and_rewrites_only_quarters_that_held_one(requ
     assert set(untouched) < set(table.folders())
 
 
+def test_a_batchs_range_of_ids_reaches_the_scan_of_the_table(spark, sales, capsys):
+    with Scratch(spark) as scratch:
+        batch = Batch.stage(scratch, spark.range(2, 9), ["id"], "id < 4")
+        batch.candidates_in(sales).explain("formatted")
+    assert (batch.count, batch.left_out) == (2, 5)
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,3)" in capsys.readouterr().out
+
+
 def test_compaction_keeps_the_rows_and_leaves_the_old_folders_to_be_removed(spark, warehouse, sales):
     sales.append(frame(spark, SALES.columns, [(5, "2024-04-02", "e")]))
     rows, scattered = values(sales.read()), sales.folders(["2024-04-01"])
