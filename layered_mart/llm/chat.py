@@ -10,7 +10,8 @@ A log has one row per event: ``conv_id``, ``seq`` (its place in the conversation
 * ``delete`` removes it.
 
 The log is shuffled once, by conversation and block of turns, so that a very long conversation is
-spread over tasks. Sorting, folding and rendering all use that partitioning.
+spread over tasks. Sorting, folding and rendering all use that partitioning. A block that is hot
+all the same first loses its superseded and redelivered events, in many tasks.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layered_mart.operators.lookup import lookup
+from layered_mart.operators.skew import is_hot
+
 TURNS_PER_PART = 128
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 _KINDS = ("message", "edit", "regenerate", "delta", "delete")
+_MESSAGE = ("block", "turn", "message_id")
 _FIRST = -(2**63)
 
 
@@ -113,18 +118,18 @@ def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         "role",
     )
-    message, event = ["block", "turn", "message_id"], F.struct("seq", "kind", "text")
+    event = F.struct("seq", "kind", "text")
     # Walking a message's events backwards, all that lies beyond the first one that is no delta has been superseded.
-    backwards = Window.partitionBy(*message).orderBy(*map(F.desc, ("seq", "kind", "text")))
+    backwards = Window.partitionBy(*_MESSAGE).orderBy(*map(F.desc, ("seq", "kind", "text")))
     superseded = F.count_if(~_is("delta")).over(backwards.rowsBetween(Window.unboundedPreceding, -1)) > 0
     redelivered = event.eqNullSafe(F.lag(event).over(backwards))
-    marked = log.repartition("block").withColumn("counts", ~superseded & ~redelivered)
-    messages = marked.groupBy(*message).agg(
+    marked = _thinned(log).repartition("block").withColumn("counts", ~superseded & ~redelivered)
+    messages = marked.groupBy(*_MESSAGE).agg(
         F.coalesce(F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"], F.lit("")).alias("role"),
         F.array_join(F.sort_array(F.collect_list(F.when(F.col("counts"), event)))["text"], "").alias("text"),
         F.min(F.when(F.col("counts"), F.col("seq"))).alias("begun"),
         F.bool_or(F.col("counts") & _is("delete")).alias("deleted"),
-        F.max(F.when(_is("regenerate"), F.col("seq"))).alias("regenerated"),
+        _last(_is("regenerate")).alias("regenerated"),
     )
     # A message goes if it was begun before an earlier turn was regenerated, in its own block or in one before.
     earlier_turns = Window.partitionBy("block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
@@ -134,14 +139,31 @@ def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
     return standing.selectExpr("block", "blocks IS NULL AS is_whole", "turn", "role", "text")
 
 
+def _thinned(log: DataFrame) -> DataFrame:
+    """The log with only those events of hot blocks that can still matter, each once."""
+    hot = is_hot(log, ["block"])
+    crowded = log.where(hot).withColumn("message", F.struct(*_MESSAGE))
+    milestones = crowded.groupBy("message").agg(
+        F.coalesce(_last(~_is("delta")), F.lit(_FIRST)).alias("begun"),
+        _last(_is("regenerate")).alias("regenerated"),
+        F.min(F.when(F.col("role").isNotNull(), F.col("seq"))).alias("named"),
+    )
+    needed = lookup(crowded, milestones, ["message"], "inner").where("seq >= begun OR seq IN (regenerated, named)")
+    return log.where(~hot).union(needed.select(*log.columns).distinct())
+
+
 def _blocks_of_long_logs(log: DataFrame) -> DataFrame:
     """The blocks of conversations that have several, each with the last regeneration before it as ``carried``."""
-    blocks = log.groupBy("block").agg(F.max(F.when(_is("regenerate"), F.col("seq"))).alias("regenerated"))
+    blocks = log.groupBy("block").agg(_last(_is("regenerate")).alias("regenerated"))
     conversation = Window.partitionBy("conv_id")
     earlier = conversation.orderBy("block.part").rowsBetween(Window.unboundedPreceding, -1)
     figures = F.count("*").over(conversation).alias("blocks"), F.max("regenerated").over(earlier).alias("carried")
     return blocks.withColumn("conv_id", F.col("block.conv_id")).select("block", *figures).where("blocks > 1")
 
 
+def _last(condition: Column) -> Column:
+    return F.max(F.when(condition, F.col("seq")))
+
+
 def _is(kind: str) -> Column:
     return F.col("kind") == _KINDS.index(kind)

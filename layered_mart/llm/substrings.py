@@ -34,7 +34,7 @@ from xxhash import xxh3_64_intdigest
 
 from layered_mart.llm.columns import text_function
 from layered_mart.llm.words import WORD_SPANS, Strings, Words, lists, mix, ranges, structs, words_in
-from layered_mart.operators.skew import hot_keys, key_hash
+from layered_mart.operators.skew import is_hot
 from layered_mart.storage.scratch import Scratch, Staged, materialize
 
 WINDOW = 50
@@ -105,14 +105,13 @@ def _forks(stretches: Staged) -> DataFrame:
     A minimizer that would fill a whole partition is salted. Its stretches all pass unchecked, which
     at worst has some unfolded in vain.
     """
-    rows, key = stretches.rows, ("minimizer",)
+    rows = stretches.rows
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(rows, [key], max(stretches.count // partitions, 1)).get(key, {})
-    is_hot = F.expr(f"{key_hash(key)} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false")
-    rows = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*_PLACE), F.lit(partitions))))
+    hot = is_hot(rows, ["minimizer"], max(stretches.count // partitions, 1))
+    rows = rows.withColumn("salt", F.when(hot, F.pmod(F.hash(*_PLACE), F.lit(partitions))))
     peers, equals = Window.partitionBy("minimizer", "salt"), Window.partitionBy("minimizer", "salt", "course")
     differ, are_shared = (F.min(name).over(peers) != F.max(name).over(peers) for name in ("course", "doc_id"))
-    forks = rows.withColumn("forks", is_hot | differ & are_shared).where("forks")
+    forks = rows.withColumn("forks", hot | differ & are_shared).where("forks")
     return forks.select(*_PLACE, "end", F.min(F.struct(*_PLACE)).over(equals).alias("model"))
 
 

@@ -89,3 +89,11 @@ def test_events_with_nulls_have_a_defined_place(spark):
     ]
     messages = sorted(map(tuple, final_messages(spark.createDataFrame(events, EVENT)).collect()))
     assert messages == [(1, 0, "user", "begun a b"), (1, 1, "assistant", "only a delta")]
+
+
+def test_a_message_that_is_edited_without_end_is_thinned_before_it_meets_in_one_task(spark_at_scale):
+    kind = "CASE WHEN id = 0 THEN 'message' WHEN id = 29999 THEN 'delta' ELSE 'edit' END AS kind"
+    columns = ("1 AS conv_id", "id AS seq", "0 AS turn", kind, "IF(id = 0, 'user', NULL) AS role", "string(id) AS text")
+    messages = final_messages(spark_at_scale.range(30_000).selectExpr(*columns))
+    assert messages.collect() == [(1, 0, "user", "2999829999")]
+    assert "_salt" in messages._jdf.queryExecution().executedPlan().toString()
