@@ -57,10 +57,11 @@ def drop_near_duplicates(
     The smallest id stays, null ids come last, and a hash of the text breaks ties. Rows that are equal
     in id and text count as one. The texts are shuffled once, by id, so a large group is spread evenly.
     """
-    identity = F.expr("struct(doc_id IS NULL AS nameless, doc_id, xxhash64(text) AS text_hash) AS identity")
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity"))["identity"]
     with Scratch(docs.sparkSession) as scratch:
-        prints = scratch.stage(docs.select(identity, _fingerprint(docs, shingle_words))).rows
-        firsts = _with_root(prints, max_distance).groupBy("root").agg(F.min("identity").alias("identity"))
+        prints = scratch.stage(docs.select("doc_id", identity, _fingerprint(docs, shingle_words))).rows
+        firsts = _with_root(prints, max_distance).groupBy("root").agg(first.alias("identity"))
         staying = materialize(firsts.drop("root")).rows
     rows = docs.select(identity, F.struct("*").alias("row"))
     rows = top_per_group(rows, ["identity"], [F.col("identity")], 1, "copy")

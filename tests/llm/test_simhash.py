@@ -72,3 +72,10 @@ def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     assert set(map(tuple, kept)) == {(*row, 1, 2, 3) for row in [(3, "A B C"), (3, "other"), (None, "z"), (9, None)]}
     groups = [(row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect()]
     assert sorted(groups, key=str) == [(3, 3), (3, 3), (3, 3), (5, 3), (9, 9), (None, 3), (None, None), (None, None)]
+
+
+def test_dropping_shuffles_each_side_of_its_join_once(spark_at_scale):
+    docs = spark_at_scale.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id bigint, text string")
+    kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("Exchange") == 2
