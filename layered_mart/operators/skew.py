@@ -14,6 +14,7 @@ HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.layeredMart.hotKeyRows", 20_000
 HOT_SHARE = 1 / 1_000
 # A value that is just hot is expected this often among the counted rows: enough to judge it within a tenth.
 _SIGHTINGS = 400
+_SMALLEST_SPLIT_MB = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,6 +28,13 @@ def reads_little(rows: DataFrame) -> bool:
     return sum(_estimated_bytes(inputs.apply(number)) for number in range(inputs.size())) <= _broadcast_limit(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out to the cores, a megabyte or more each, if it is too small for Spark to split it that far."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    megabytes = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) >> 20
+    return rows.repartition(min(cores, megabytes)) if 1 < megabytes < cores * _SMALLEST_SPLIT_MB else rows
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
