@@ -23,6 +23,7 @@ from layered_mart.llm.token_counts import count_tokens, frequent_lengths
 from layered_mart.llm.token_files import read_token_files, write_token_files
 from layered_mart.llm.tokenizer import Vocabulary
 from layered_mart.llm.urls import ALLOW, BLOCK, judge_urls, listed_rules, mine_rules
+from layered_mart.operators.skew import spread
 from layered_mart.storage.scratch import new_shared_path
 
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 0
@@ -41,6 +42,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text costs so much work per byte that even a small corpus is worth all cores."""
+    return spread(corpus_table(spark, data_dir, "documents"))
+
+
 def surrogate_key(spark: SparkSession) -> bytes:
     return spark.conf.get(SECRET_SETTING, TRIAL_SECRET).encode()
 
@@ -52,13 +58,13 @@ def expected_sql(job_name: str) -> str:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the first document of its group of near duplicates."""
-    groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and a digest of the items that they come from."""
-    found = find_overlap(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    found = find_overlap(read_documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
         "n_words",
@@ -71,14 +77,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and byte-level tokens of each document."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     counted = count_tokens(docs, frequent_lengths(docs, Vocabulary.read(BYTE_VOCABULARY)))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and place of every piece of every document, with a checksum instead of its ids."""
-    pieces = cut_pieces(corpus_table(spark, data_dir, "documents"), Vocabulary.read(WORD_VOCABULARY), WORD_END_ID)
+    pieces = cut_pieces(read_documents(spark, data_dir), Vocabulary.read(WORD_VOCABULARY), WORD_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -90,7 +96,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition figures, whether it is kept, and if not, why."""
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(corpus_table(spark, data_dir, "documents"))
+    judged = judge_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *figures, "base_failed", "kept", "reason")
 
 
@@ -105,7 +111,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, and how many mentions of which kinds there were."""
-    replaced = replace_personal_data(corpus_table(spark, data_dir, "documents"), surrogate_key(spark))
+    replaced = replace_personal_data(read_documents(spark, data_dir), surrogate_key(spark))
     kinds = "array_join(sort_array(array_distinct(replaced.kind)), ',') AS kinds"
     return replaced.selectExpr("doc_id", "text", "n_replaced", kinds)
 
@@ -113,12 +119,12 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that it keeps."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    remaining = remove_repeats(corpus_table(spark, data_dir, "documents"))
+    remaining = remove_repeats(read_documents(spark, data_dir))
     return remaining.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files under the shared folder, and list what reading them back gives."""
     path = new_shared_path(spark, "tokens")
-    write_token_files(corpus_table(spark, data_dir, "documents"), path, Vocabulary.read(BYTE_VOCABULARY), BYTE_END_ID)
+    write_token_files(read_documents(spark, data_dir), path, Vocabulary.read(BYTE_VOCABULARY), BYTE_END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
