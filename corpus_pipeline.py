@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layered_mart.llm.decontamination import drop_contaminated
-from layered_mart.llm.jobs import WORD_END_ID, WORD_VOCABULARY, corpus_table, surrogate_key
+from layered_mart.llm.jobs import WORD_END_ID, WORD_VOCABULARY, corpus_table, read_documents, surrogate_key
 from layered_mart.llm.packing import cut_pieces, pack_pieces
 from layered_mart.llm.pii import replace_personal_data
 from layered_mart.llm.quality import drop_low_quality
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A result is removed once the next has been written, so at most two copies of the corpus exist at a time.
     """
-    docs, previous = corpus_table(spark, sf_dir, "documents"), Scratch(spark)
+    docs, previous = read_documents(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
         with previous:
             previous = Scratch(spark)
