@@ -14,9 +14,10 @@ from layered_mart.functions.values import any_differs, literal, row_count
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.lookup import Lookup, highest_keys, lookup, lookup_all
 from layered_mart.operators.merge import upsert
+from layered_mart.plans.logs import SUCCESS, LoadState
 from layered_mart.plans.quarters import record_quarters
 from layered_mart.plans.recent import refresh_recent_facts
-from layered_mart.plans.upsert import Batch, Outdated
+from layered_mart.plans.upsert import Batch, Outdated, changed_since
 from layered_mart.plans.warehouse import Run
 from layered_mart.quality.facts import next_merge_by_quarter
 from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LINEAGE, LOW_DATE, MEASURES
@@ -24,6 +25,8 @@ from layered_mart.session import run_together
 from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Table
 
+MART_FROM_CORE = "mart_from_core"
+
 
 @dataclass(frozen=True)
 class MartRules:
@@ -43,8 +46,17 @@ class MartRules:
 
 
 def load_mart_facts(run: Run, rules: MartRules = MartRules()) -> int:
-    """Merge the warehouse's own core facts, opening only the folders written since the mart's latest load."""
-    return merge_core_facts(run, run.table("core_fact").read(since=_latest_load(run.table("mart_fact"))), rules)
+    """Merge the warehouse's own core facts, opening only the folders written since the last merge.
+
+    The load log notes how far the core has been read. By load time alone, every merge would compare
+    the whole load before it once more.
+    """
+    core, log = run.table("core_fact"), run.warehouse.load_log
+    merged = log.state(MART_FROM_CORE).read_version
+    facts = changed_since(core, merged) if merged else core.read(since=_latest_load(run.table("mart_fact")))
+    rows = merge_core_facts(run, facts, rules)
+    log.save(LoadState(MART_FROM_CORE, SUCCESS, run_time=run.time, read_version=core.version))
+    return rows
 
 
 def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRules()) -> int:
