@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,8 @@ from pyspark.sql import functions as F
 from layered_mart.llm.columns import unused_name, with_fields
 from layered_mart.operators.lookup import lookup
 from layered_mart.storage.scratch import Scratch, materialize
-from layered_mart.storage.table import empty_frame
 
 ALLOW, BLOCK = "allow", "block"
-_MINED_RULE = {"combination": "array<string>", "anchor": "string", "support": "bigint", "confidence": "double"}
 _HOST_PATH_QUERY = "://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -31,9 +30,9 @@ class MiningLimits:
     """When a combination of tokens becomes a rule.
 
     Its unwanted URLs must be at least ``min_count``, ``min_support`` of all labelled URLs, and
-    ``min_confidence`` of the labelled URLs that it matches. Combinations are proposed from each
-    unwanted URL's ``basket_tokens`` most telling tokens, which bounds their number by
-    ``2 ** basket_tokens / min_support`` however often a long URL repeats. Counting and matching use all tokens.
+    ``min_confidence`` of the labelled URLs that it matches. FP-growth lists every subset of a basket
+    that repeats, so it is given those of up to ``basket_tokens`` tokens, and longer ones are searched
+    one token at a time. That size only bounds work; no rule depends on it.
     """
 
     min_count: int = 5
@@ -52,27 +51,17 @@ def mine_rules(labelled: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
     """Learn which token combinations mark a ``url`` as ``unwanted`` (boolean) from all labelled rows.
 
     Returns the sorted ``combination``, its rarest token as ``anchor``, its ``support`` (unwanted
-    URLs) and ``confidence``. A combination that contains another rule is left out. Rows with a null
-    label are ignored, and repeated rows count as often as they occur.
+    URLs) and ``confidence``: every combination within the ``limits`` that contains no other rule. Rows
+    with a null label are ignored, repeated rows count as often as they occur, and no rows give no rules.
     """
-    spark = labelled.sparkSession
     examples = labelled.where("unwanted IS NOT NULL").select(url_tokens(F.col("url")).alias("tokens"), "unwanted")
-    with Scratch(spark) as scratch:
+    with Scratch(labelled.sparkSession) as scratch:
         examples = scratch.stage(examples.withColumn("example", F.monotonically_increasing_id()))
         least = max(limits.min_count, math.ceil(limits.min_support * examples.count), 1)
         occurrences = examples.rows.select("example", "unwanted", F.explode("tokens").alias("token"))
         tokens = scratch.stage(_rated(occurrences, "token").where(f"support >= {least}")).rows
-        baskets = scratch.stage(_baskets(occurrences.where("unwanted"), tokens, limits.basket_tokens))
-        if not baskets.count:
-            return empty_frame(spark, _MINED_RULE)
-        growth = FPGrowth(
-            itemsCol="basket",
-            minSupport=min((least - 0.5) / baskets.count, 1.0),
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        proposed = scratch.stage(_anchored(growth.fit(baskets.rows).freqItemsets, tokens)).rows
-        rated = _rated(_matches(examples.rows, proposed), "combination", "anchor")
-        rules = scratch.stage(rated.where(F.col("confidence") >= limits.min_confidence).select(*_MINED_RULE)).rows
+        search = _RuleSearch(scratch, examples.rows, tokens, least, F.col("confidence") >= limits.min_confidence)
+        rules = search.rules(occurrences.where("unwanted"), limits.basket_tokens)
         wider = _matches(rules.selectExpr("combination AS tokens"), rules).where("size(combination) < size(tokens)")
         return materialize(rules.join(wider.selectExpr("tokens AS combination"), "combination", "left_anti")).rows
 
@@ -150,11 +139,66 @@ def _rated(rows: DataFrame, *by: str) -> DataFrame:
     return counts.withColumn("confidence", F.expr("support / urls"))
 
 
-def _baskets(occurrences: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    """Each example's frequent tokens, the most confident first."""
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    frequent = lookup(occurrences, tokens.select("token", "confidence"), ["token"], "inner")
-    return frequent.groupBy("example").agg(F.slice(ranked, 1, size).alias("basket")).drop("example")
+@dataclass(frozen=True)
+class _RuleSearch:
+    """Proposes combinations of the frequent ``tokens``, and rates them on all ``examples``."""
+
+    scratch: Scratch
+    examples: DataFrame
+    tokens: DataFrame
+    least_support: int
+    is_rule: Column
+
+    def rules(self, unwanted_occurrences: DataFrame, basket_tokens: int) -> DataFrame:
+        """All rules that contain no other, and some that do. A token that is a rule by itself goes in no basket."""
+        is_short = F.size("basket") <= basket_tokens
+        baskets = _baskets(unwanted_occurrences, self.tokens.where(~self.is_rule))
+        baskets = self.scratch.stage(baskets, short=F.count_if(is_short))
+        singles = self.tokens.withColumn("combination", F.array("token")).withColumnRenamed("token", "anchor")
+        rated, short = [singles], baskets.figures["short"]
+        if short:
+            rated.append(self._frequent(baskets.rows.where(is_short), short))
+        if short < baskets.count:
+            rated.extend(self._grown(singles, baskets.rows.where(~is_short)))
+        found = reduce(DataFrame.unionByName, rated).where(self.is_rule)
+        return self.scratch.stage(found.select("combination", "anchor", "support", "confidence").distinct()).rows
+
+    def _frequent(self, baskets: DataFrame, count: int) -> DataFrame:
+        """The combinations of several tokens that these baskets alone support."""
+        growth = FPGrowth(
+            itemsCol="basket",
+            minSupport=min((self.least_support - 0.5) / count, 1.0),
+            numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        )
+        return self._supported(growth.fit(baskets).freqItemsets.where("size(items) > 1"))
+
+    def _grown(self, singles: DataFrame, baskets: DataFrame) -> Iterator[DataFrame]:
+        """The combinations that occur in any of these baskets, one token longer with each pass.
+
+        A combination stops growing once it is a rule. So does one whose last token spares no wanted
+        URL, since any rule that grew from it would also be one without that token.
+        """
+        baskets, level = baskets.selectExpr("sort_array(basket) AS tokens").distinct(), singles
+        later = "filter(tokens, token -> token > array_max(combination))"
+        extended = f"explode(transform({later}, token -> combination || array(token))) AS items"
+        while not (stems := level.where(~self.is_rule)).isEmpty():
+            proposed = _matches(baskets, stems.select("combination", "anchor")).selectExpr(extended).distinct()
+            longer = self._supported(proposed).selectExpr("*", "slice(combination, 1, size(combination) - 1) AS stem")
+            misjudged = stems.selectExpr("combination AS stem", "urls - support AS misjudged")
+            sparing = longer.join(misjudged, "stem").where("urls - support < misjudged")
+            level = self.scratch.stage(sparing.drop("stem", "misjudged")).rows
+            yield level
+
+    def _supported(self, itemsets: DataFrame) -> DataFrame:
+        proposed = self.scratch.stage(_anchored(itemsets, self.tokens)).rows
+        rated = _rated(_matches(self.examples, proposed), "combination", "anchor")
+        return rated.where(F.col("support") >= self.least_support)
+
+
+def _baskets(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Which of the ``tokens`` each example has."""
+    frequent = lookup(occurrences, tokens.select("token"), ["token"], "inner")
+    return frequent.groupBy("example").agg(F.collect_list("token").alias("basket")).drop("example")
 
 
 def _anchored(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Listed rules on odd URLs, and mined rules on held-out ones. All addresses are made up for the tests."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from layered_mart.llm.jobs import URL_RULES
@@ -36,7 +39,38 @@ def test_mined_rules_judge_held_out_urls_and_yield_to_listed_ones(spark_at_scale
 def test_a_long_url_that_repeats_does_not_multiply_the_rules(spark):
     url = "http://spam.test/" + "/".join(f"word{number}" for number in range(60))
     mined = mine_rules(spark.createDataFrame([(url, True)] * 50, LABELLED), MiningLimits(basket_tokens=6))
-    assert [len(row.combination) for row in mined.collect()] == [1] * 6
+    tokens = ["host:spam", "host:test", *(f"path:word{number}" for number in range(60))]
+    assert sorted(row.combination for row in mined.collect()) == [[token] for token in sorted(tokens)]
+
+
+def test_a_rule_is_found_among_many_tokens_that_tell_more_on_their_own(spark):
+    filler = "/".join(f"word{number}" for number in range(60))
+    rows = [(f"http://free.test/casino/{filler}", True)] * 20
+    rows += [(f"http://free.test/{filler}", False), (f"http://news.test/casino/{filler}", False)] * 10
+    rows += [("http://free.test/", False), ("http://news.test/casino", False)] * 100
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert [(row.combination, row.support) for row in mined.collect()] == [(["host:free", "path:casino"], 20)]
+
+
+@pytest.mark.parametrize("basket_tokens", [3, 6])
+def test_mined_rules_are_those_of_an_exhaustive_search(spark, basket_tokens):
+    rng, rows, matched, unwanted = random.Random(3), [], Counter(), Counter()
+    for _ in range(300):
+        words = sorted(rng.sample("abcdef", rng.randrange(6)))
+        label = ({*"abc"} <= {*words} or {*"de"} <= {*words}) != (rng.random() < 0.05)
+        rows.append(("http:///" + "/".join(words), label))
+        subsets = [frozenset(subset) for size in range(len(words)) for subset in combinations(words, size + 1)]
+        matched.update(subsets)
+        unwanted.update(subsets * label)
+    rules = [words for words, support in unwanted.items() if support >= 5 and support / matched[words] >= 0.8]
+    expected = [
+        (sorted(f"path:{word}" for word in words), unwanted[words], unwanted[words] / matched[words])
+        for words in rules
+        if not any(other < words for other in rules)
+    ]
+    assert {len(combination) for combination, *_ in expected} >= {2, 3}
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED), MiningLimits(basket_tokens=basket_tokens))
+    assert sorted((row.combination, row.support, row.confidence) for row in mined.collect()) == sorted(expected)
 
 
 def test_the_longest_listed_rule_that_fits_decides(spark):
