@@ -38,9 +38,8 @@ from layered_mart.operators.running import running_sum, with_preceding
 from layered_mart.storage.files import Folder
 from layered_mart.storage.scratch import observed
 
-DICTIONARY_BYTES, SAMPLE_DOCUMENTS, LEVEL = 110 << 10, 2_000, 3
-# A dictionary only helps at the start of a frame, so it is trained on this many characters of a document.
-_SAMPLE_CHARS = 2_000
+DICTIONARY_BYTES, LEVEL = 110 << 10, 3
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2_000, 2_000
 _MANIFEST, _DICTIONARY = "manifest.json", "dictionary.zdict"
 _INDEX = "doc_id bigint, shard string, offset bigint, size bigint, start_in_shard bigint, n_tokens bigint"
 
@@ -52,13 +51,15 @@ def write_token_files(
     end_id: int,
     *,
     sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_chars: int = SAMPLE_CHARS,
     level: int = LEVEL,
 ) -> dict:
     """Encode every whole text, append ``end_id``, write a dataset to a new or empty folder, and return its manifest.
 
     A null or empty text is its end id alone. Null ids come first, and rows that share an id are
     all written, in the order of their texts. Other columns are left out. The dictionary is trained on
-    at most ``sample_documents`` documents from all over the corpus, and affects only the files' size.
+    at most ``sample_documents`` documents from all over the corpus: on short ones whole, and on a passage
+    of ``sample_chars`` characters from anywhere in a longer one. It affects only the files' size.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -68,7 +69,7 @@ def write_token_files(
     docs = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     encoder = Encoder(vocabulary)
     id_type = "<u2" if max(encoder.id_count - 1, end_id) < 2**16 else "<u4"
-    dictionary = _train(_serialized(encoder, _sample(docs, sample_documents), end_id, id_type), level)
+    dictionary = _train(_serialized(encoder, _sample(docs, sample_documents, sample_chars), end_id, id_type), level)
     folder.publish(_DICTIONARY, dictionary)
     Folder(spark, f"{folder.path}/shards").create()
 
@@ -119,9 +120,10 @@ def _index(spark: SparkSession, folder: Folder) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
 
 
-def _sample(docs: DataFrame, size: int) -> pa.Array:
+def _sample(docs: DataFrame, size: int, chars: int) -> pa.Array:
     chosen = docs.sample(min(size / max(docs.count(), 1), 1.0), seed=0)
-    return chosen.select(F.substring("text", 1, _SAMPLE_CHARS)).limit(size).toArrow().column(0).combine_chunks()
+    passage = f"substring(text, 1 + pmod(hash(doc_id), greatest(length(text) - {chars}, 0) + 1), {chars})"
+    return chosen.selectExpr(passage).limit(size).toArrow().column(0).combine_chunks()
 
 
 def _serialized(encoder: Encoder, texts: pa.Array, end_id: int, id_type: str) -> list[bytes]:
