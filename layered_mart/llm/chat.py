@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layered_mart.operators.lookup import lookup
+from layered_mart.operators.running import running_max, with_preceding
 from layered_mart.operators.skew import is_hot
+from layered_mart.storage.scratch import Scratch, materialize
 
 TURNS_PER_PART = 128
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -153,12 +155,17 @@ def _thinned(log: DataFrame) -> DataFrame:
 
 
 def _blocks_of_long_logs(log: DataFrame) -> DataFrame:
-    """The blocks of conversations that have several, each with the last regeneration before it as ``carried``."""
+    """The blocks of conversations that have several, each with the last regeneration before it as ``carried``.
+
+    Turns that are numbered far apart have a block each, so a conversation can be hot even among the blocks.
+    """
     blocks = log.groupBy("block").agg(_last(_is("regenerate")).alias("regenerated"))
-    conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("block.part").rowsBetween(Window.unboundedPreceding, -1)
-    figures = F.count("*").over(conversation).alias("blocks"), F.max("regenerated").over(earlier).alias("carried")
-    return blocks.withColumn("conv_id", F.col("block.conv_id")).select("block", *figures).where("blocks > 1")
+    with Scratch(log.sparkSession) as scratch:
+        blocks = scratch.stage(blocks.selectExpr("*", "struct(block.conv_id) AS conversation", "block.part")).rows
+        sizes = blocks.groupBy("conversation").agg(F.count("*").alias("blocks")).where("blocks > 1")
+        blocks = materialize(lookup(blocks, sizes, ["conversation"], "inner")).rows
+    blocks = with_preceding(blocks, ["conversation"], ["part"], carried=running_max(F.col("regenerated")))
+    return blocks.select("block", "blocks", "carried")
 
 
 def _last(condition: Column) -> Column:

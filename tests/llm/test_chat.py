@@ -97,3 +97,12 @@ def test_a_message_that_is_edited_without_end_is_thinned_before_it_meets_in_one_
     messages = final_messages(spark_at_scale.range(30_000).selectExpr(*columns))
     assert messages.collect() == [(1, 0, "user", "2999829999")]
     assert "_salt" in messages._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_regeneration_reaches_across_the_pieces_of_a_hot_conversation(spark_at_scale, conv_id):
+    events = [(conv_id, seq, 1000 * seq, "message", "user", str(seq)) for seq in range(300)]
+    events += [(conv_id, 300, 40_000, "regenerate", None, "anew"), (conv_id, 301, 900_000, "message", "user", "last")]
+    parts = format_conversations(spark_at_scale.createDataFrame(events, EVENT))
+    assert read_back(parts)[0] == replayed(events)
+    assert "_piece" in parts._jdf.queryExecution().executedPlan().toString()
