@@ -40,6 +40,7 @@ from layered_mart.storage.scratch import observed
 
 DICTIONARY_BYTES, LEVEL = 110 << 10, 3
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2_000, 2_000
+_BOUND_CHARS = 32
 _MANIFEST, _DICTIONARY = "manifest.json", "dictionary.zdict"
 _INDEX = "doc_id bigint, shard string, offset bigint, size bigint, start_in_shard bigint, n_tokens bigint"
 
@@ -74,7 +75,9 @@ def write_token_files(
     Folder(spark, f"{folder.path}/shards").create()
 
     write = partial(_write_shard, folder.uri("shards"), vocabulary, end_id, id_type, dictionary, level)
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # A text's beginning sorts like the text. It divides a hot id among shards, and keeps the sampled bounds small.
+    ranged = docs.repartitionByRange("doc_id", F.substring("text", 1, _BOUND_CHARS))
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_tokens", "size")}
     index, seen = observed(ordered.mapInArrow(write, _INDEX), totals)
     index.write.parquet(f"{folder.path}/index")

@@ -104,3 +104,13 @@ def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
     (tmp_path / "dictionary.zdict").write_bytes(b"another dictionary")
     with pytest.raises(ValueError, match="dictionary"):
         read_token_files(spark, path)
+
+
+def test_rows_that_share_one_id_are_divided_among_shards_in_order(spark, tmp_path):
+    session, texts = spark.newSession(), sorted(" ".join(prose(seed, 20)) for seed in range(400))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_token_files(documents(session, texts, [None] * len(texts)), str(tmp_path), Vocabulary.read(BYTES), 0)
+    found, encode = read_token_files(session, str(tmp_path)).orderBy("start").collect(), library(BYTES)
+    assert [ids_in(row.ids) for row in found] == [[*encode(text), 0] for text in texts]
+    shards = session.read.parquet(str(tmp_path / "index")).groupBy("shard").count().collect()
+    assert max(count for _, count in shards) < len(texts) / 4
