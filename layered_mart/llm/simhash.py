@@ -80,9 +80,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         fingerprints.select("fingerprint")
         .distinct()
         .select("fingerprint", F.explode(_flips((max_distance + 1) // 2)).alias("flip"))
-        .selectExpr("fingerprint", "fingerprint ^ flip AS variant")
+        .selectExpr("flip", "fingerprint ^ flip AS variant")
     )
-    hub = F.expr(f"min(IF(bit_count(fingerprint ^ variant) <= {max_distance // 2}, fingerprint, NULL))")
+    # Restoring fingerprints after the shuffle keeps them, and the input of the window, out of the shuffled rows.
+    variants = variants.repartition("variant").withColumn("fingerprint", F.expr("variant ^ flip"))
+    hub = F.expr(f"min(IF(bit_count(flip) <= {max_distance // 2}, fingerprint, NULL))")
     collisions = variants.select("fingerprint", hub.over(Window.partitionBy("variant")).alias("hub"))
     return collisions.where("fingerprint != hub").distinct().where(f"bit_count(fingerprint ^ hub) <= {max_distance}")
 

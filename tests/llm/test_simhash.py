@@ -79,3 +79,10 @@ def test_dropping_shuffles_each_side_of_its_join_once(spark_at_scale):
     kept = drop_near_duplicates(docs)
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
     assert kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("Exchange") == 2
+
+
+def test_variants_are_shuffled_once_and_with_only_their_flips(spark):
+    pairs = close_pairs(spark.range(3).selectExpr("id AS fingerprint"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString().splitlines()
+    (shuffled,) = [below for step, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(variant" in step]
+    assert "Project [flip#" in shuffled and shuffled.count(",") == 1
