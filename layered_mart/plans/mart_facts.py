@@ -14,6 +14,7 @@ from layered_mart.functions.values import any_differs, literal, row_count
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.operators.lookup import Lookup, highest_keys, lookup, lookup_all
 from layered_mart.operators.merge import upsert
+from layered_mart.operators.sieve import Sieve
 from layered_mart.plans.logs import SUCCESS, LoadState
 from layered_mart.plans.quarters import record_quarters
 from layered_mart.plans.recent import refresh_recent_facts
@@ -75,14 +76,18 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
         )
         if "order_dt" in rules.key or mart.is_empty():
             held = mart.read(quarters).where(F.col("order_dt") >= literal(first_day))
+            known = Sieve.of_shared(step.scratch, candidates, held, rules.key)
+            held = known.passing(held)
         else:
             held = _held_under_any_date(step.scratch, mart, candidates, rules)
-        new = lookup(candidates, held.selectExpr(*rules.key).distinct(), rules.key, "left_anti")
+            known = Sieve.of_keys(step.scratch, candidates, held.select(*rules.key))
+        held_keys, offered = held.selectExpr(*rules.key).distinct(), known.passing(candidates)
+        new = known.route(candidates, lambda facts: lookup(facts, held_keys, rules.key, "left_anti"))
         new = new.join(unusable.rows, "transaction_id", "left")
         # The quarantine comes before the merge, which moves the watermark past the rows it sets aside.
         outdated, rejected, _ = run_together(
             run.spark,
-            lambda: Outdated.stage(step.scratch, mart, ["fact_id"], _differing(held, candidates, rules)),
+            lambda: Outdated.stage(step.scratch, mart, ["fact_id"], _differing(held, offered, rules)),
             lambda: run.quarantine("mart_fact", new) if unusable.count else 0,
             lambda: record_quarters(run, "mart", [*quarters, *mart.partitions()]),
         )
@@ -111,7 +116,8 @@ def _held_under_any_date(scratch: Scratch, mart: Table, candidates: DataFrame, r
     """Stage the mart rows that have a candidate's key, so that no other row takes part in the merge."""
     keys = Batch.stage(scratch, candidates.selectExpr(*rules.key).distinct(), rules.key)
     held = keys.candidates_in(mart).select(*rules.compared)
-    return scratch.stage(lookup(held, keys.rows, rules.key, "left_semi")).rows
+    known = Sieve.of_shared(scratch, keys.rows, held, rules.key)
+    return scratch.stage(lookup(known.passing(held), known.passing(keys.rows), rules.key, "left_semi")).rows
 
 
 def _with_members(run: Run, facts: DataFrame, origin: DataFrame | None = None) -> DataFrame:

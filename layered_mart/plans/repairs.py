@@ -11,6 +11,7 @@ from layered_mart.functions.dates import quarters_in
 from layered_mart.functions.values import all_present, any_differs
 from layered_mart.operators.lookup import highest_keys, lookup
 from layered_mart.operators.merge import set_where
+from layered_mart.operators.sieve import Sieve
 from layered_mart.operators.skew import fits_broadcast
 from layered_mart.plans.core_dimensions import PLACE, load_days
 from layered_mart.plans.upsert import Batch, Outdated
@@ -70,7 +71,8 @@ def apply_corrections(run: Run, orders: DataFrame) -> int:
     with run.step("correct_core_fact") as step:
         batch = Batch.stage(step.scratch, corrections, _ORDER)
         held = batch.candidates_in(facts).selectExpr("transaction_id", *_ORDER, *_CORRECTED)
-        matched = step.scratch.stage(lookup(held, batch.rows, _ORDER, "inner")).rows
+        known = Sieve.of_shared(step.scratch, batch.rows, held, _ORDER)
+        matched = step.scratch.stage(lookup(known.passing(held), known.passing(batch.rows), _ORDER, "inner")).rows
         newest = matched.groupBy(*_ORDER).agg(F.max("transaction_id").alias("newest_id"))
         changes = lookup(matched, newest, _ORDER).withColumn("action", action).where("action IS NOT NULL")
         outdated = Outdated.stage(step.scratch, facts, ["transaction_id"], changes.drop(*_ORDER, *AMOUNTS, "newest_id"))

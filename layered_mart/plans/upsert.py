@@ -2,15 +2,15 @@
 
 Parquet files cannot be edited, so a quarter with a changed row is written anew. To keep that
 cheap, the rows to change are found first, from a few columns. Quarters without any are left
-alone. The other rows of a quarter go from file to file without a shuffle, as long as the changed
-keys are few enough to broadcast.
+alone. The other rows of a quarter go from file to file without a shuffle: either the changed keys
+are few enough to broadcast, or a sieve for them is.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from layered_mart.functions.dates import quarters_of
 from layered_mart.functions.values import all_present
 from layered_mart.operators.merge import Overwrite, matched_rows, upserted_rows
+from layered_mart.operators.sieve import Sieve
 from layered_mart.operators.skew import fits_broadcast
 from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Mark, Partitions, Table, cluster_by_quarter
@@ -28,13 +29,14 @@ FEW_QUARTERS = 4
 
 @dataclass(frozen=True)
 class Outdated:
-    """Stored rows that are about to be replaced, and the partitions that hold them."""
+    """Stored rows that are about to be replaced, the partitions that hold them, and a sieve that they all pass."""
 
     table: Table
     key: list[str]
     found: DataFrame
     partitions: Partitions
     count: int
+    sieve: Sieve = Sieve()
 
     @classmethod
     def stage(cls, scratch: Scratch, table: Table, key: Sequence[str], found: DataFrame) -> Outdated:
@@ -45,26 +47,40 @@ class Outdated:
         if table.is_empty():
             return cls(table, list(key), found.drop("order_dt").limit(0), partitions=(), count=0)
         staged = scratch.stage(found, quarters=quarters_of())
-        return cls(table, list(key), staged.rows.drop("order_dt"), staged.figures["quarters"], staged.count)
+        outdated = cls(table, list(key), staged.rows.drop("order_dt"), staged.figures["quarters"], staged.count)
+        return outdated.sifted(scratch)
+
+    def sifted(self, scratch: Scratch) -> Outdated:
+        """The same with a sieve for its keys, unless what was found can be broadcast itself."""
+        if fits_broadcast(self.found):
+            return self
+        return replace(self, sieve=Sieve.of_keys(scratch, self._in_partitions(), self.found.select(*self.key)))
 
     def rows(self) -> DataFrame:
         """The outdated rows in full, with the values that were brought along."""
         how = "left_semi" if self.found.columns == self.key else "inner"
-        return self._in_partitions().join(self.found, self.key, how)
+        return self.sieve.passing(self._in_partitions()).join(self.found, self.key, how)
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None, clustered: bool = False) -> Counter[str]:
         """Remove the outdated rows and add ``rows``, to whichever partitions they belong, in one change."""
         table = self.table
         if not self.partitions:
             return table.append(rows, mark=mark, clustered=clustered)
-        keys = self.found.selectExpr(*self.key)
-        kept = self._in_partitions().join(keys, self.key, "left_anti")
-        if len(self.partitions) > FEW_QUARTERS and not fits_broadcast(keys):
-            kept = cluster_by_quarter(kept)
         added = table.with_defaults(rows if clustered else cluster_by_quarter(rows))
-        content = added.union(table.with_defaults(kept, action="kept"))
+        content = added.union(table.with_defaults(self._kept(), action="kept"))
         return table.replace_partitions(content, self.partitions, mark=mark, clustered=True)
 
+    def _kept(self) -> DataFrame:
+        keys = self.found.selectExpr(*self.key)
+        if fits_broadcast(keys):
+            return self._in_partitions().join(keys, self.key, "left_anti")
+
+        def spared(rows: DataFrame) -> DataFrame:
+            rows = rows.join(keys, self.key, "left_anti")
+            return cluster_by_quarter(rows) if len(self.partitions) > FEW_QUARTERS else rows
+
+        return self.sieve.route(self._in_partitions(), spared)
+
     def _in_partitions(self) -> DataFrame:
         # Spark infers this filter for only one of the two joins. With it on both, they can share a shuffle.
         return self.table.read(self.partitions).where(all_present(self.key))
