@@ -38,7 +38,7 @@ def late_member_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     run = run_on(archive, *CORE_DIMENSIONS, "core_fact")
     with Scratch(spark) as scratch:
-        orders = scratch.stage(dimension_input(latest_orders_of(archive.feeds()))).rows
+        orders = scratch.stage(dimension_input(latest_orders_of(archive.feeds(), scratch)), compact=True).rows
         load_core_facts(run, orders, LOSSLESS)
         repointed = resolve_unknown_members(run, orders, loaded_since=run.time)
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layered_mart.operators.sieve import Sieve
+from layered_mart.storage.scratch import Scratch
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 in the ``rank`` column.
@@ -24,3 +27,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     Rows that tie must be copies of each other, or the choice between them is arbitrary.
     """
     return top_per_group(rows, key, [F.desc(column) for column in recency], 1, "_position").drop("_position")
+
+
+def latest_of_stored(scratch: Scratch, rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for rows that are cheap to read again. Those alone with their key are not shuffled."""
+    return Sieve.of_repeated(scratch, rows, key).route(rows, lambda repeated: latest_per_key(repeated, key, recency))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layered_mart.functions.values import first_missing
 from layered_mart.operators.lookup import highest_keys, lookup_all
+from layered_mart.operators.sieve import Sieve
 from layered_mart.plans.core_dimensions import PLACE, add_unknown_members
 from layered_mart.plans.products import open_versions
 from layered_mart.plans.warehouse import LoadError, Run, Warehouse
@@ -92,11 +94,14 @@ def load_core_facts(
         if rules.zero_missing_amounts:
             orders = orders.fillna(0, list(AMOUNTS))
         keyed = with_dimension_keys(run.warehouse, orders, rules.open_versions_only, lines)
-        held = facts.read_dated(earliest).selectExpr(*rules.key).distinct().withColumn("_held", F.lit(True))
-        # Spark would move an anti join ahead of the lookups. This one shares a shuffle with the choice between feeds.
-        new = keyed.join(held, list(rules.key), "left").where("_held IS NULL")
+        held = facts.read_dated(earliest).selectExpr(*rules.key)
+        claimed = orders.select(*rules.key).union(held)
+        # Orders that are picked from lines would be picked anew for every reading that a sieve takes.
+        contested = Sieve.of_repeated(step.scratch, claimed, rules.key) if lines is None else Sieve()
+        settle = partial(_settled, held=contested.passing(held), rules=rules)
         staged = step.scratch.stage(
-            new.withColumn("reason", _reason_to_set_aside(rules)),
+            contested.route(keyed.withColumn("reason", _first_gap(rules)), settle),
+            compact=True,
             rejected=F.count("reason"),
             **{f"missing_{key}": F.expr(f"count_if({key} IS NULL)") for key in DIMENSION_KEYS},
         )
@@ -111,8 +116,19 @@ def load_core_facts(
     return step.rows
 
 
+def _settled(orders: DataFrame, held: DataFrame, rules: FactRules) -> DataFrame:
+    """The orders whose key is not ``held``, each with the ``reason`` for which it is set aside, if any."""
+    # Spark would move an anti join ahead of the lookups. This one shares a shuffle with the choice between feeds.
+    new = orders.join(held.distinct().withColumn("_held", F.lit(True)), list(rules.key), "left").where("_held IS NULL")
+    return new.drop("_held").withColumn("reason", _reason_to_set_aside(rules))
+
+
+def _first_gap(rules: FactRules) -> Column:
+    return first_missing([*(key for key in DIMENSION_KEYS if key not in rules.fallback_keys), *AMOUNTS])
+
+
 def _reason_to_set_aside(rules: FactRules) -> Column:
-    incomplete = first_missing([*(key for key in DIMENSION_KEYS if key not in rules.fallback_keys), *AMOUNTS])
+    incomplete = _first_gap(rules)
     if "source_entity" in rules.key:
         return incomplete
     # Each feed offers a key at most once. Of two complete offers the local one wins.

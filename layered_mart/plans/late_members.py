@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import quarters_of
+from layered_mart.operators.sieve import Sieve
 from layered_mart.plans.core_dimensions import load_branches, load_buyers, load_days, load_places, load_suppliers
 from layered_mart.plans.core_facts import LOSSLESS, with_dimension_keys
 from layered_mart.plans.products import load_latest_products
@@ -31,8 +32,9 @@ def resolve_unknown_members(run: Run, orders: DataFrame, loaded_since: datetime
     with run.step("repoint_unknown_members") as step:
         unknown = facts.read(since=loaded_since).where(f"{UNKNOWN_KEY} IN ({', '.join(DIMENSION_KEYS)})")
         described = orders.withColumnRenamed("order_src_id", "order_id").drop(*MEASURES)
+        described = Sieve.of_keys(step.scratch, described, unknown.select(*LOSSLESS.key)).passing(described)
         waiting = unknown.select("transaction_id", *LOSSLESS.key, *DIMENSION_KEYS).join(described, list(LOSSLESS.key))
-        waiting = step.scratch.stage(waiting).rows
+        waiting = step.scratch.stage(waiting, compact=True).rows
         _add_missing_members(run, waiting)
 
         as_stored = waiting.withColumnsRenamed({key: f"old_{key}" for key in DIMENSION_KEYS})
@@ -47,6 +49,7 @@ def resolve_unknown_members(run: Run, orders: DataFrame, loaded_since: datetime
         if changes.count:
             brought = changes.rows.select("transaction_id", *new_keys)
             outdated = Outdated(facts, ["transaction_id"], brought, changes.figures["quarters"], changes.count)
+            outdated = outdated.sifted(step.scratch)
             values = {key: F.coalesce(f"new_{key}", key) for key in DIMENSION_KEYS} | {"insert_dt": run.stamp}
             step.rows = outdated.replace(facts.with_defaults(outdated.rows().withColumns(values), "updated"))["updated"]
         left = (f"count_if({key} = {UNKNOWN_KEY}) AS unknown_{key}" for key in DIMENSION_KEYS)

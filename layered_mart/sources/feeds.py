@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.values import all_present, labels_where, sql_literal
-from layered_mart.operators.dedupe import latest_per_key
+from layered_mart.operators.dedupe import latest_of_stored, latest_per_key
 from layered_mart.schemas import (
     ARRIVAL,
     COMMON_SALES,
@@ -141,13 +141,17 @@ def dimension_input(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return fill_text(with_places(conform(feeds)))
 
 
-def latest_orders(lines: DataFrame, arrival: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Each order of one feed by its last line, leaving out lines without an order id or date."""
-    return latest_per_key(lines.where(all_present(ORDER_IDENTITY)), ["order_src_id"], arrival)
+def latest_orders(lines: DataFrame, arrival: Sequence[str] = ("line_id",), scratch: Scratch | None = None) -> DataFrame:
+    """Each order of one feed by its last line, leaving out lines without an order id or date.
+
+    With a ``scratch``, only orders with several lines are shuffled, and the result lasts as long as it does.
+    """
+    latest = partial(latest_of_stored, scratch) if scratch else latest_per_key
+    return latest(lines.where(all_present(ORDER_IDENTITY)), ["order_src_id"], arrival)
 
 
-def latest_orders_of(feeds: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    return {feed: latest_orders(lines) for feed, lines in feeds.items()}
+def latest_orders_of(feeds: Mapping[Feed, DataFrame], scratch: Scratch | None = None) -> dict[Feed, DataFrame]:
+    return {feed: latest_orders(lines, scratch=scratch) for feed, lines in feeds.items()}
 
 
 def split_by_day(lines: DataFrame, path: str) -> list[str]:

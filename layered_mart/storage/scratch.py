@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from layered_mart.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# How whole sales are written. Their texts repeat, so they keep Parquet's dictionaries.
+COMPACT_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+# For other rows, dictionaries cost more to build than they save in a file that is read once or twice.
+_PLAIN_FILES = {"parquet.enable.dictionary": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,12 +78,14 @@ class Scratch:
         self._parent = self._parent or shared_folder(self._spark)
         return f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
 
-    def stage(self, rows: DataFrame, **figures: Column) -> Staged:
-        """Compute ``rows`` once for several readers. The result has no lineage and a known size."""
+    def stage(self, rows: DataFrame, *, compact: bool = False, **figures: Column) -> Staged:
+        """Compute ``rows`` once for several readers. The result has no lineage and a known size.
+
+        ``compact`` suits wide rows whose values repeat.
+        """
         path = self.new_path()
         rows, observation = observed(rows, figures)
-        # Dictionaries cost more to build than they save in a file that is read once or twice.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        rows.write.options(**(COMPACT_FILES if compact else _PLAIN_FILES)).parquet(path)
         staged = Staged(self._spark.read.schema(rows.schema).parquet(path), observation.get)
         return staged if staged.count else Staged(staged.rows.limit(0), staged.figures)
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrameWriter
 
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
+from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
 from layered_mart.plans.repairs import apply_corrections
 from layered_mart.plans.warehouse import Warehouse
-from layered_mart.schemas import LAYOUTS, ddl
-from layered_mart.sources.feeds import GLOBAL, conform
+from layered_mart.schemas import LAYOUTS, MONEY, ddl
+from layered_mart.sources.feeds import GLOBAL, conform, dimension_input, latest_orders_of
 from layered_mart.storage.scratch import Scratch
-from tests.rows import arrow_table, delivery, fact, frame, line, run_at, values
+from tests.rows import arrow_table, delivery, fact, frame, line, run_at, store, values
 
 ORDERS, NOTE_BYTES = 2_000, 2_048
 ALL_NOTES = ORDERS * NOTE_BYTES
@@ -97,3 +98,17 @@ def test_corrections_too_many_to_broadcast_shuffle_no_other_facts(large, in_file
     expected = [(order, 11 if order == 7 else 10, note(order)) for order in FIRST]
     assert values(large.read("core_fact"), "order_id", "revenue", "shipping_type") == expected
     assert moved["shuffled"] < ALL_NOTES / 4
+
+
+def test_new_orders_are_shuffled_once_on_their_way_from_feed_lines_to_core_facts(large, in_file):
+    store(large, "core_fact", *wide_facts(FIRST))
+    lines = [line(order, order, "2024-01-10", shipping_type=note(order)) for order in (7, *SECOND)]
+    amended = line(2 * ORDERS, ORDERS, "2024-01-10", revenue=11)
+    columns = {**GLOBAL.line_columns, "shipping_type": "string", "shipping_cost": MONEY}
+    feeds = {GLOBAL: in_file(columns, [*lines, amended])}
+    with Scratch(large.spark) as scratch, movement() as moved:
+        orders = scratch.stage(dimension_input(latest_orders_of(feeds, scratch))).rows
+        assert load_core_facts(run_at(large, "2024-03-01"), orders, LOSSLESS) == ORDERS
+    expected = [(order, 11 if order == ORDERS else 10) for order in (*FIRST, *SECOND)]
+    assert values(large.read("core_fact"), "order_id", "revenue") == expected
+    assert moved["shuffled"] < 1.5 * ALL_NOTES
