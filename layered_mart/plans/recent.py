@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layered_mart.operators.dedupe import latest_per_key
+from layered_mart.operators.dedupe import latest_of_stored
 from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import FACT_KEY, LAYOUTS
 from layered_mart.storage.table import Mark
@@ -41,7 +41,7 @@ def refresh_recent_facts_from(run: Run, layer: str, facts: DataFrame) -> int:
 
 
 def _replace(run: Run, layer: str, recent: DataFrame, key: Sequence[str], mark: Mark | None = None) -> int:
-    newest = latest_per_key(recent, key, [LAYOUTS[f"{layer}_fact"].surrogate_key])
     with run.step(f"refresh_{layer}_recent_fact") as step:
+        newest = latest_of_stored(step.scratch, recent, key, [LAYOUTS[f"{layer}_fact"].surrogate_key])
         step.rows = run.table(f"{layer}_recent_fact").replace(newest, mark=mark)["inserted"]
     return step.rows

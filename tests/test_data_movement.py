@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
+from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import apply_corrections
 from layered_mart.plans.warehouse import Warehouse
 from layered_mart.schemas import LAYOUTS, MONEY, ddl
@@ -112,3 +113,12 @@ def test_new_orders_are_shuffled_once_on_their_way_from_feed_lines_to_core_facts
     expected = [(order, 11 if order == ORDERS else 10) for order in (*FIRST, *SECOND)]
     assert values(large.read("core_fact"), "order_id", "revenue") == expected
     assert moved["shuffled"] < 1.5 * ALL_NOTES
+
+
+def test_a_refresh_of_the_recent_facts_shuffles_only_those_that_share_a_key(large):
+    store(large, "core_fact", *wide_facts(FIRST), fact(ORDERS, 7, "2024-01-10", "2024-02-01", revenue=11))
+    with movement() as moved:
+        refresh_recent_facts(run_at(large, "2024-02-01"), "core")
+    expected = [(order, 11 if order == 7 else 10) for order in FIRST]
+    assert values(large.read("core_recent_fact"), "order_id", "revenue") == expected
+    assert moved["shuffled"] < ALL_NOTES / 4
