@@ -138,12 +138,13 @@ def _merge_delivery(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRule
         _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
     # A strict load has checked the lines that are due, so there such a line beats a later one that is not.
     recency = ("is_due", *rules.arrival) if rules.strict else rules.arrival
-    orders = latest_orders(lines.withColumn("is_due", F.expr(due)), recency).withColumn("insert_dt", run.stamp)
+    judged = lines.withColumn("is_due", F.expr(due))
 
     def merge() -> tuple[Counter[str], int]:
-        if takes_all and table.is_empty():
-            return table.append(orders), 0
         with Scratch(run.spark) as scratch:
+            orders = latest_orders(judged, recency, scratch).withColumn("insert_dt", run.stamp)
+            if takes_all and table.is_empty():
+                return table.append(orders), 0
             batch = Batch.stage(scratch, orders, ORDER_KEY, due)
             # What a watermark lets through lies in few quarters.
             counts = upsert_batch(scratch, table, batch, _overwritten(table, rules.overwrite), clustered=not takes_all)

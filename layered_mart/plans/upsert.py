@@ -100,10 +100,11 @@ class Batch:
     def stage(cls, scratch: Scratch, rows: DataFrame, key: Sequence[str], taken: str = "true") -> Batch:
         """Stage ``rows``. Those that meet the condition ``taken`` are the batch; the others are only counted."""
         ids = F.expr(f"IF({taken}, {key[-1]}, NULL)")
-        staged = scratch.stage(rows, lowest=F.min(ids), highest=F.max(ids), taken=F.count(ids))
-        lowest, highest, count = (staged.figures[name] for name in ("lowest", "highest", "taken"))
+        figures = {"lowest": F.min(ids), "highest": F.max(ids), "taken": F.count(ids)}
+        staged = scratch.stage(rows, compact=len(rows.columns) > len(key), only=taken, **figures)
+        lowest, highest, count = (staged.figures[name] for name in figures)
         id_range = F.col(key[-1]).between(lowest, highest)
-        return cls(staged.rows.where(taken), list(key), id_range, count, staged.count - count)
+        return cls(staged.rows, list(key), id_range, count, staged.count - count)
 
     def candidates_in(self, table: Table) -> DataFrame:
         """The table's rows within the range of ids. Files are sorted by id, so Parquet skips the others."""

@@ -78,14 +78,15 @@ class Scratch:
         self._parent = self._parent or shared_folder(self._spark)
         return f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
 
-    def stage(self, rows: DataFrame, *, compact: bool = False, **figures: Column) -> Staged:
+    def stage(self, rows: DataFrame, *, compact: bool = False, only: str = "true", **figures: Column) -> Staged:
         """Compute ``rows`` once for several readers. The result has no lineage and a known size.
 
-        ``compact`` suits wide rows whose values repeat.
+        ``compact`` suits wide rows whose values repeat. Rows that do not meet the condition ``only``
+        enter the count and the figures, but are not written.
         """
         path = self.new_path()
         rows, observation = observed(rows, figures)
-        rows.write.options(**(COMPACT_FILES if compact else _PLAIN_FILES)).parquet(path)
+        rows.where(only).write.options(**(COMPACT_FILES if compact else _PLAIN_FILES)).parquet(path)
         staged = Staged(self._spark.read.schema(rows.schema).parquet(path), observation.get)
         return staged if staged.count else Staged(staged.rows.limit(0), staged.figures)
 

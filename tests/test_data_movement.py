@@ -13,11 +13,12 @@ from pyspark.sql import DataFrameWriter
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
+from layered_mart.plans.increments import load_source
 from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import apply_corrections
 from layered_mart.plans.warehouse import Warehouse
 from layered_mart.schemas import LAYOUTS, MONEY, ddl
-from layered_mart.sources.feeds import GLOBAL, conform, dimension_input, latest_orders_of
+from layered_mart.sources.feeds import GLOBAL, LOCAL, conform, dimension_input, latest_orders_of
 from layered_mart.storage.scratch import Scratch
 from tests.rows import arrow_table, delivery, fact, frame, line, run_at, store, values
 
@@ -122,3 +123,16 @@ def test_a_refresh_of_the_recent_facts_shuffles_only_those_that_share_a_key(larg
     expected = [(order, 11 if order == 7 else 10) for order in FIRST]
     assert values(large.read("core_recent_fact"), "order_id", "revenue") == expected
     assert moved["shuffled"] < ALL_NOTES / 4
+
+
+def wide_lines(orders, order_dt="2024-01-10", **changes):
+    return [line(order, order, order_dt, state=note(order), **changes) for order in orders]
+
+
+def test_a_repeated_delivery_counts_its_old_orders_without_shuffling_or_copying_them(large, in_file):
+    lines = in_file(LOCAL.line_columns, [*wide_lines(FIRST), line(ORDERS, 7, "2024-01-11")])
+    load_source(run_at(large, "2024-02-01"), LOCAL, lines)
+    with movement() as moved:
+        state = load_source(run_at(large, "2024-02-01"), LOCAL, lines)
+    assert (state.inserted_rows, state.updated_rows, state.skipped_rows) == (0, 1, ORDERS - 1)
+    assert moved["shuffled"] < ALL_NOTES / 4 and moved["rows"] < 10
