@@ -24,7 +24,7 @@ from layered_mart.quality.facts import next_merge_by_quarter
 from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LINEAGE, LOW_DATE, MEASURES
 from layered_mart.session import run_together
 from layered_mart.storage.scratch import Scratch
-from layered_mart.storage.table import Table
+from layered_mart.storage.table import Table, cluster_by_quarter
 
 MART_FROM_CORE = "mart_from_core"
 
@@ -55,19 +55,24 @@ def load_mart_facts(run: Run, rules: MartRules = MartRules()) -> int:
     core, log = run.table("core_fact"), run.warehouse.load_log
     merged = log.state(MART_FROM_CORE).read_version
     facts = changed_since(core, merged) if merged else core.read(since=_latest_load(run.table("mart_fact")))
-    rows = merge_core_facts(run, facts, rules)
+    rows = merge_core_facts(run, facts, rules, clustered=True)
     log.save(LoadState(MART_FROM_CORE, SUCCESS, run_time=run.time, read_version=core.version))
     return rows
 
 
-def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRules()) -> int:
+def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRules(), clustered: bool = False) -> int:
     """Merge the core facts loaded at or after the mart's latest load; return inserts plus updates.
 
     Only quarters with a changed row are rewritten. A new fact whose day or product the mart lacks
-    is quarantined. The mart's recent facts are refreshed if anything changed.
+    is quarantined. The mart's recent facts are refreshed if anything changed. ``clustered`` says
+    that the core facts are stored by quarter, so that the new ones can go from file to file.
     """
     mart = run.table("mart_fact")
     candidates = core_facts.where(F.col("insert_dt") >= literal(_latest_load(mart)))
+
+    def regrouped(compared: DataFrame) -> DataFrame:
+        return cluster_by_quarter(compared) if clustered and not mart.is_empty() else compared
+
     with run.step("load_mart_fact") as step:
         (quarters, first_day), unusable = run_together(
             run.spark,
@@ -82,7 +87,7 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
             held = _held_under_any_date(step.scratch, mart, candidates, rules)
             known = Sieve.of_keys(step.scratch, candidates, held.select(*rules.key))
         held_keys, offered = held.selectExpr(*rules.key).distinct(), known.passing(candidates)
-        new = known.route(candidates, lambda facts: lookup(facts, held_keys, rules.key, "left_anti"))
+        new = known.route(candidates, lambda facts: regrouped(lookup(facts, held_keys, rules.key, "left_anti")))
         new = new.join(unusable.rows, "transaction_id", "left")
         # The quarantine comes before the merge, which moves the watermark past the rows it sets aside.
         outdated, rejected, _ = run_together(
@@ -93,9 +98,9 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
         )
         updates = {name: F.col(f"core_{name}") for name in rules.refreshed} | {"insert_dt": run.stamp}
         inserted = mart.with_defaults(_as_mart_facts(run, new.where("reason IS NULL")))
-        updated = mart.with_defaults(outdated.rows().withColumns(updates), action="updated")
+        updated = mart.with_defaults(regrouped(outdated.rows().withColumns(updates)), action="updated")
         # With nothing to compare them to, the core's rows come straight from their quarters' files.
-        counts = outdated.replace(inserted.union(updated), clustered=mart.is_empty())
+        counts = outdated.replace(inserted.union(updated), clustered=clustered or mart.is_empty())
         step.rows = counts["inserted"] + counts["updated"]
         step.details.update(updated=counts["updated"], rejected=rejected, rewritten_quarters=len(outdated.partitions))
     if step.rows:

@@ -14,6 +14,7 @@ from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
 from layered_mart.plans.increments import load_source
+from layered_mart.plans.mart_facts import load_mart_facts
 from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import apply_corrections
 from layered_mart.plans.warehouse import Warehouse
@@ -136,3 +137,16 @@ def test_a_repeated_delivery_counts_its_old_orders_without_shuffling_or_copying_
         state = load_source(run_at(large, "2024-02-01"), LOCAL, lines)
     assert (state.inserted_rows, state.updated_rows, state.skipped_rows) == (0, 1, ORDERS - 1)
     assert moved["shuffled"] < ALL_NOTES / 4 and moved["rows"] < 10
+
+
+def test_new_core_facts_enter_a_filled_mart_without_a_shuffle(large):
+    store(large, "mart_time", {"time_id": 1, "order_date": "2024-01-10"})
+    store(large, "mart_product", {"product_id": 1})
+    store(large, "mart_fact", *wide_facts(FIRST))
+    amended = fact(7, 7, "2024-01-10", "2024-03-01", revenue=11)
+    store(large, "core_fact", amended, *wide_facts(SECOND, "2024-03-01"))
+    with movement() as moved:
+        assert load_mart_facts(run_at(large, "2024-03-01")) == ORDERS + 1
+    expected = [(order, 11 if order == 7 else 10) for order in (*FIRST, *SECOND)]
+    assert values(large.read("mart_fact"), "order_id", "revenue") == expected
+    assert moved["shuffled"] < ALL_NOTES / 4
