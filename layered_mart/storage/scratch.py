@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from layered_mart.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# One task reads a whole row group, and at Parquet's usual size that is millions of sales.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 # How whole sales are written. Their texts repeat, so they keep Parquet's dictionaries.
 COMPACT_FILES = {
+    **SMALL_ROW_GROUPS,
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }

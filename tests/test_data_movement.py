@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
@@ -16,9 +17,9 @@ from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
 from layered_mart.plans.increments import load_source
 from layered_mart.plans.mart_facts import load_mart_facts
 from layered_mart.plans.recent import refresh_recent_facts
-from layered_mart.plans.repairs import apply_corrections
+from layered_mart.plans.repairs import apply_corrections, update_rows
 from layered_mart.plans.warehouse import Warehouse
-from layered_mart.schemas import LAYOUTS, MONEY, ddl
+from layered_mart.schemas import LAYOUTS, MONEY, by_quarter, ddl
 from layered_mart.sources.feeds import GLOBAL, LOCAL, conform, dimension_input, latest_orders_of
 from layered_mart.storage.scratch import Scratch
 from tests.rows import arrow_table, delivery, fact, frame, line, run_at, store, values
@@ -150,3 +151,13 @@ def test_new_core_facts_enter_a_filled_mart_without_a_shuffle(large):
     expected = [(order, 11 if order == 7 else 10) for order in (*FIRST, *SECOND)]
     assert values(large.read("mart_fact"), "order_id", "revenue") == expected
     assert moved["shuffled"] < ALL_NOTES / 4
+
+
+def test_an_edit_of_a_quarter_in_one_large_file_is_shared_among_tasks(large):
+    large.spark.conf.set("spark.sql.files.minPartitionNum", "4")
+    table = large.table("sales", by_quarter({"id": "bigint", "order_dt": "date", "note": "string"}))
+    sales = large.spark.range(400_000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS note")
+    table.append(sales.withColumn("order_dt", F.lit("2024-01-10")), clustered=True)
+    assert len(table.read().inputFiles()) == 1
+    assert update_rows(run_at(large, "2024-02-01"), "sales", F.col("id") == 7, {"note": F.lit("edited")}) == 1
+    assert table.read().count() == 400_000 and len(table.read().inputFiles()) > 2
