@@ -144,21 +144,25 @@ def upsert_batch(
     if not batch.count:
         return Counter()
     key, rows = batch.key, table.with_defaults(batch.rows).drop("action")
+    held = batch.candidates_in(table)
+    known = Sieve.of_shared(scratch, rows, held, key)
     matched = scratch.stage(
-        matched_rows(batch.candidates_in(table), rows, key, overwrite).selectExpr(*key, "order_dt", "action"),
+        matched_rows(known.passing(held), known.passing(rows), key, overwrite).selectExpr(*key, "order_dt", "action"),
         updated=F.expr("count_if(action = 'updated')"),
         quarters=quarters_of(F.expr("IF(action = 'updated', order_dt, NULL)")),
     )
     updated, equal = (matched.rows.where(f"action = '{action}'").select(*key) for action in ("updated", "unchanged"))
-    outdated = Outdated(table, key, updated, matched.figures["quarters"], matched.figures["updated"])
+    outdated = Outdated(table, key, updated, matched.figures["quarters"], matched.figures["updated"], known)
     counts = Counter(unchanged=matched.count - outdated.count)
     if counts["unchanged"] == batch.count:
         return counts
-    if counts["unchanged"]:
-        rows = rows.join(equal, key, "left_anti")
-    if outdated.count:
-        rows = upserted_rows(outdated.rows(), rows, key, overwrite)
-    return counts + outdated.replace(rows, mark=mark, clustered=clustered)
+
+    def merged(offered: DataFrame) -> DataFrame:
+        if counts["unchanged"]:
+            offered = offered.join(equal, key, "left_anti")
+        return upserted_rows(outdated.rows(), offered.drop("action"), key, overwrite) if outdated.count else offered
+
+    return counts + outdated.replace(known.route(table.with_defaults(rows), merged), mark=mark, clustered=clustered)
 
 
 def upsert_members(

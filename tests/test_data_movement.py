@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
-from layered_mart.plans.increments import load_source
+from layered_mart.plans.increments import SourceRules, load_source
 from layered_mart.plans.mart_facts import load_mart_facts
 from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import apply_corrections, update_rows
@@ -161,3 +161,15 @@ def test_an_edit_of_a_quarter_in_one_large_file_is_shared_among_tasks(large):
     assert len(table.read().inputFiles()) == 1
     assert update_rows(run_at(large, "2024-02-01"), "sales", F.col("id") == 7, {"note": F.lit("edited")}) == 1
     assert table.read().count() == 400_000 and len(table.read().inputFiles()) > 2
+
+
+def test_a_load_that_replaces_whole_rows_shuffles_only_the_orders_it_knows(large, in_file):
+    rules = SourceRules(lookback_days=45, overwrite=None)
+    load_source(run_at(large, "2024-02-01"), LOCAL, in_file(LOCAL.line_columns, wide_lines(FIRST)), rules)
+    lines = [*wide_lines([3]), *wide_lines([7], "2023-12-31", revenue=11), *wide_lines(SECOND)]
+    with movement() as moved:
+        state = load_source(run_at(large, "2024-03-01"), LOCAL, in_file(LOCAL.line_columns, lines), rules)
+    assert (state.inserted_rows, state.updated_rows) == (ORDERS, 2)
+    expected = [(order, 11 if order == 7 else 10, note(order)) for order in (*FIRST, *SECOND)]
+    assert values(large.read("source_local"), "order_src_id", "revenue", "state") == expected
+    assert moved["shuffled"] < ALL_NOTES / 4
