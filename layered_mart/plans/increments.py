@@ -185,7 +185,7 @@ def _merge_source_orders(run: Run, feed: Feed, rules: CleanRules, before: LoadSt
     taken = due.where("reason IS NULL").withColumns(lineage)
     counts, rejected = run_together(
         run.spark,
-        lambda: upsert_into(table, taken, ORDER_KEY, _overwritten(table, rules.overwrite), clustered=True),
+        lambda: upsert_into(table, taken, ORDER_KEY, _overwritten(table, rules.overwrite), clustered=True, stored=True),
         lambda: run.quarantine(feed.clean_table, due.unionByName(_newly_too_early(run, feed))),
     )
     return _Outcome(counts, rejected, read_version=source.version)

@@ -19,12 +19,14 @@ from layered_mart.functions.dates import quarters_of
 from layered_mart.functions.values import all_present
 from layered_mart.operators.merge import Overwrite, matched_rows, upserted_rows
 from layered_mart.operators.sieve import Sieve
-from layered_mart.operators.skew import fits_broadcast
+from layered_mart.operators.skew import fits_broadcast, reads_little
 from layered_mart.storage.scratch import Scratch
 from layered_mart.storage.table import Mark, Partitions, Table, cluster_by_quarter
 
 # A task may write a file for each of this many quarters without the files getting too small.
 FEW_QUARTERS = 4
+# A batch of up to this many rows is worth a copy, whose exact size may let Spark broadcast it.
+FEW_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,15 @@ class Batch:
         id_range = F.col(key[-1]).between(lowest, highest)
         return cls(staged.rows, list(key), id_range, count, staged.count - count)
 
+    @classmethod
+    def of_stored(cls, scratch: Scratch, rows: DataFrame, key: Sequence[str]) -> Batch:
+        """A batch of rows that come straight from files. Unless they are few, they are read where they lie."""
+        if not reads_little(rows):
+            lowest, highest, count = rows.agg(F.min(key[-1]), F.max(key[-1]), F.count(key[-1])).first()
+            if count > FEW_ROWS:
+                return cls(rows, list(key), F.col(key[-1]).between(lowest, highest), count, left_out=0)
+        return cls.stage(scratch, rows, key)
+
     def candidates_in(self, table: Table) -> DataFrame:
         """The table's rows within the range of ids. Files are sorted by id, so Parquet skips the others."""
         return table.read().where(self.id_range)
@@ -119,12 +130,17 @@ def upsert_into(
     *,
     mark: Mark | None = None,
     clustered: bool = False,
+    stored: bool = False,
 ) -> Counter[str]:
-    """``upsert_batch`` for rows that are not staged yet. An empty table takes them as they come."""
+    """``upsert_batch`` for rows that are not staged yet. An empty table takes them as they come.
+
+    ``stored`` says that the rows come straight from files, so that reading them again costs less than a copy.
+    """
     if table.is_empty():
         return table.append(rows, mark=mark, clustered=clustered)
     with Scratch(table.spark) as scratch:
-        return upsert_batch(scratch, table, Batch.stage(scratch, rows, key), overwrite, mark=mark, clustered=clustered)
+        batch = (Batch.of_stored if stored else Batch.stage)(scratch, rows, key)
+        return upsert_batch(scratch, table, batch, overwrite, mark=mark, clustered=clustered)
 
 
 def upsert_batch(

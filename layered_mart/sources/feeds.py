@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.values import all_present, labels_where, sql_literal
 from layered_mart.operators.dedupe import latest_of_stored, latest_per_key
+from layered_mart.operators.skew import reads_little
 from layered_mart.schemas import (
     ARRIVAL,
     COMMON_SALES,
@@ -25,11 +26,13 @@ from layered_mart.schemas import (
 )
 from layered_mart.session import run_together
 from layered_mart.storage.files import Folder
-from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.scratch import COMPACT_FILES, Scratch
 
 ORDER_IDENTITY = ("order_src_id", "order_dt")
 # Of two rows, the later line wins, and then the local one: 'LOCAL' sorts after 'GLOBAL'.
 LATER_LINE = ("line_id", "source_entity")
+# A task that reads a full split of lines may write a file for each of this many days.
+FEW_DAYS = 16
 
 
 @dataclass(frozen=True)
@@ -156,7 +159,10 @@ def latest_orders_of(feeds: Mapping[Feed, DataFrame], scratch: Scratch | None =
 
 def split_by_day(lines: DataFrame, path: str) -> list[str]:
     """Write lines to a new folder with one subfolder ``day=<date>`` per delivery, and return the subfolders' names."""
-    lines.withColumn("day", F.col("delivered_on")).hint("rebalance", "day").write.parquet(path, partitionBy="day")
+    dated = lines.withColumn("day", F.col("delivered_on"))
+    if reads_little(dated) or dated.select("day").distinct().count() > FEW_DAYS:
+        dated = dated.hint("rebalance", "day")
+    dated.write.options(**COMPACT_FILES).parquet(path, partitionBy="day")
     return [name for name in Folder(lines.sparkSession, path).names() if name.startswith("day=")]
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
 from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
-from layered_mart.plans.increments import SourceRules, load_source
+from layered_mart.plans.increments import SourceRules, load_clean, load_source
 from layered_mart.plans.mart_facts import load_mart_facts
 from layered_mart.plans.recent import refresh_recent_facts
 from layered_mart.plans.repairs import apply_corrections, update_rows
 from layered_mart.plans.warehouse import Warehouse
 from layered_mart.schemas import LAYOUTS, MONEY, by_quarter, ddl
-from layered_mart.sources.feeds import GLOBAL, LOCAL, conform, dimension_input, latest_orders_of
+from layered_mart.sources.feeds import GLOBAL, LOCAL, conform, deliveries_by_day, dimension_input, latest_orders_of
 from layered_mart.storage.scratch import Scratch
 from tests.rows import arrow_table, delivery, fact, frame, line, run_at, store, values
 
@@ -173,3 +173,21 @@ def test_a_load_that_replaces_whole_rows_shuffles_only_the_orders_it_knows(large
     expected = [(order, 11 if order == 7 else 10, note(order)) for order in (*FIRST, *SECOND)]
     assert values(large.read("source_local"), "order_src_id", "revenue", "state") == expected
     assert moved["shuffled"] < ALL_NOTES / 4
+
+
+def test_a_feed_of_few_deliveries_is_split_without_a_shuffle(large, in_file):
+    lines = in_file(LOCAL.line_columns, [*wide_lines(SECOND, delivered_on="2024-03-15"), *wide_lines(FIRST)])
+    with movement() as moved:
+        days = [(str(day), values(rows[LOCAL], "line_id")) for day, rows in deliveries_by_day({LOCAL: lines})]
+    assert days == [("2024-02-15", list(FIRST)), ("2024-03-15", list(SECOND))]
+    assert moved["shuffled"] == 0
+
+
+def test_many_source_orders_reach_the_clean_layer_without_a_copy_in_between(large):
+    store(large, "source_local", line(1, -1, "2024-01-10"))
+    load_clean(run_at(large, "2024-02-01"), LOCAL)
+    order = frame(large.spark, LAYOUTS["source_local"].columns, [line(2, 0, "2024-02-10")])
+    large.table("source_local").append(order.withColumn("order_src_id", F.expr("explode(sequence(1, 80000))")))
+    with movement() as moved:
+        assert load_clean(run_at(large, "2024-03-01"), LOCAL).inserted_rows == 80_000
+    assert large.read("clean_local").count() == 80_001 and moved["rows"] == 80_000
