@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layered_mart.functions.values import first_missing
-from layered_mart.operators.lookup import highest_keys, lookup_all
+from layered_mart.operators.lookup import highest_keys, lookup, lookup_all
 from layered_mart.operators.sieve import Sieve
 from layered_mart.plans.core_dimensions import PLACE, add_unknown_members
 from layered_mart.plans.products import open_versions
@@ -27,6 +27,7 @@ NATURAL_KEYS = {
     "geo": PLACE,
     "time": ("order_dt",),
 }
+_BY_TEXT = ("supplier", "geo")
 
 
 @dataclass(frozen=True)
@@ -58,17 +59,23 @@ LOSSLESS = FactRules(
 
 
 def with_dimension_keys(
-    warehouse: Warehouse, sales: DataFrame, open_versions_only: bool = True, lines: DataFrame | None = None
+    warehouse: Warehouse,
+    sales: DataFrame,
+    open_versions_only: bool = True,
+    lines: DataFrame | None = None,
+    dimensions: Iterable[str] = tuple(NATURAL_KEYS),
 ) -> DataFrame:
-    """Add the six surrogate keys, null where nothing matches. No sale is dropped or multiplied.
+    """Add the surrogate keys of the ``dimensions``, null where nothing matches. No sale is dropped or multiplied.
 
     If the sales were picked from ``lines``, hot keys are looked for there, which saves picking them twice.
     """
-    members = {name: warehouse.table(f"core_{name}").read() for name in NATURAL_KEYS}
-    members["time"] = members["time"].withColumnRenamed("order_date", "order_dt")
-    if open_versions_only:
-        members["product"] = open_versions(warehouse)
-    lookups = [highest_keys(members[name], key, f"{name}_id") for name, key in NATURAL_KEYS.items()]
+
+    def members(name: str) -> DataFrame:
+        if name == "product" and open_versions_only:
+            return open_versions(warehouse)
+        return warehouse.read(f"core_{name}").withColumnRenamed("order_date", "order_dt")
+
+    lookups = [highest_keys(members(name), NATURAL_KEYS[name], f"{name}_id") for name in dimensions]
     return lookup_all(sales, lookups, origin=lines)
 
 
@@ -93,7 +100,7 @@ def load_core_facts(
         orders = orders.selectExpr("order_src_id AS order_id", *(name for name in orders.columns if name in stored))
         if rules.zero_missing_amounts:
             orders = orders.fillna(0, list(AMOUNTS))
-        keyed = with_dimension_keys(run.warehouse, orders, rules.open_versions_only, lines)
+        keyed = _keys_for_texts(run.warehouse, orders, rules, orders if lines is None else lines)
         held = facts.read_dated(earliest).selectExpr(*rules.key)
         claimed = orders.select(*rules.key).union(held)
         # Orders that are picked from lines would be picked anew for every reading that a sieve takes.
@@ -109,13 +116,31 @@ def load_core_facts(
         if rules.strict:
             _refuse_failed_lookups(step.details, rules)
         if step.details["rejected"]:
-            run.quarantine("core_fact", staged.rows)
+            run.quarantine("core_fact", _texts_for_keys(run.warehouse, staged.rows.where("reason IS NOT NULL")))
         accepted = staged.rows.where("reason IS NULL").withColumn("insert_dt", run.stamp)
         is_increment = earliest > LOW_DATE
         step.rows = facts.append(accepted.fillna(dict(rules.fallback_keys)), clustered=is_increment)["inserted"]
     return step.rows
 
 
+def _keys_for_texts(warehouse: Warehouse, orders: DataFrame, rules: FactRules, lines: DataFrame) -> DataFrame:
+    """Add the six keys. A text that has found its key becomes null, so that later shuffles do not carry it."""
+    add_keys = partial(with_dimension_keys, warehouse, open_versions_only=rules.open_versions_only, lines=lines)
+    texts = {text: F.expr(f"IF({name}_id IS NULL, {text}, NULL)") for name in _BY_TEXT for text in NATURAL_KEYS[name]}
+    narrow = add_keys(orders, dimensions=_BY_TEXT).withColumns(texts)
+    return add_keys(narrow, dimensions=[name for name in NATURAL_KEYS if name not in _BY_TEXT])
+
+
+def _texts_for_keys(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Give orders back the texts that ``_keys_for_texts`` took from them."""
+    for name in _BY_TEXT:
+        key, texts = f"{name}_id", NATURAL_KEYS[name]
+        members = warehouse.read(f"core_{name}").groupBy(key).agg(F.max(F.struct(*texts)).alias("_member"))
+        restored = {text: F.coalesce(text, f"_member.{text}") for text in texts}
+        orders = lookup(orders, members, [key]).withColumns(restored).drop("_member")
+    return orders
+
+
 def _settled(orders: DataFrame, held: DataFrame, rules: FactRules) -> DataFrame:
     """The orders whose key is not ``held``, each with the ``reason`` for which it is set aside, if any."""
     # Spark would move an anti join ahead of the lookups. This one shares a shuffle with the choice between feeds.

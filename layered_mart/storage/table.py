@@ -22,7 +22,7 @@ from layered_mart.functions.dates import quarter_of, quarter_start
 from layered_mart.functions.values import sql_literal
 from layered_mart.schemas import ORDER_QUARTER, Columns, Layout, ddl
 from layered_mart.storage.files import BeforePublish, Journal
-from layered_mart.storage.scratch import SMALL_ROW_GROUPS, observed
+from layered_mart.storage.scratch import COMPACT_FILES, SMALL_ROW_GROUPS, observed
 
 # Every stored row says what the write that stored it did to it.
 ACTION = "action"
@@ -239,7 +239,9 @@ class Table:
         if self.layout.by_quarter:
             # Spark sorts by partition anyway. With the order's id as well, Parquet can skip pages by a range of ids.
             rows = rows.sortWithinPartitions(partition, *{"order_src_id", "order_id"}.intersection(rows.columns))
-        rows.write.options(**SMALL_ROW_GROUPS).parquet(path, partitionBy=partition)
+        # Spark judges a broadcast by file size, so a dimension is not packed any tighter than usual.
+        options = COMPACT_FILES if "order_dt" in self.layout.columns else SMALL_ROW_GROUPS
+        rows.write.options(**options).parquet(path, partitionBy=partition)
         return observation.get
 
     def _written_parts(self, version: int, folder: str, seen: dict) -> list[_Part]:

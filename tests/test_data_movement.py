@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layered_mart.operators import sieve
 from layered_mart.operators.dedupe import latest_per_key
-from layered_mart.plans.core_facts import LOSSLESS, load_core_facts
+from layered_mart.plans.core_facts import LOSSLESS, FactRules, load_core_facts
 from layered_mart.plans.increments import SourceRules, load_clean, load_source
 from layered_mart.plans.mart_facts import load_mart_facts
 from layered_mart.plans.recent import refresh_recent_facts
@@ -191,3 +191,16 @@ def test_many_source_orders_reach_the_clean_layer_without_a_copy_in_between(larg
     with movement() as moved:
         assert load_clean(run_at(large, "2024-03-01"), LOCAL).inserted_rows == 80_000
     assert large.read("clean_local").count() == 80_001 and moved["rows"] == 80_000
+
+
+def test_texts_stay_out_of_the_lookups_in_large_dimensions_but_reach_the_quarantine(large, in_file):
+    store(large, "core_buyer", *({"buyer_id": key, "buyer_src_id": key, "buyer_name": note(key)} for key in FIRST))
+    store(large, "core_supplier", {"supplier_id": 1, "supplier_name": note(0), "supplier_country": "North"})
+    lines = [line(order, order, "2024-01-10", buyer_src_id=order, supplier_name=note(0)) for order in range(ORDERS + 1)]
+    orders = dimension_input({GLOBAL: in_file(GLOBAL.line_columns, lines)})
+    rules = FactRules(fallback_keys=dict.fromkeys(("product_id", "branch_id", "geo_id", "time_id"), 1))
+    with movement() as moved:
+        assert load_core_facts(run_at(large, "2024-02-01"), orders, rules) == ORDERS
+    rejected = values(large.read("rejected_core_fact"), "reason", "supplier_name", "supplier_country", "city")
+    assert rejected == [("missing buyer_id", note(0), "North", "City")]
+    assert moved["shuffled"] < ALL_NOTES / 2
