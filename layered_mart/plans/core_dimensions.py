@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import calendar_parts
@@ -21,8 +21,23 @@ from layered_mart.plans.warehouse import Run
 from layered_mart.schemas import DIMENSIONS, HIGH_DATE, LOW_DATE, SUPPLIER, TIMESTAMP, UNKNOWN, UNKNOWN_KEY
 from layered_mart.session import run_together
 from layered_mart.sources.feeds import LATER_LINE
+from layered_mart.storage.scratch import Scratch
 
 PLACE = ("country", "city")
+# The dimensions that stay small as sales grow, and the columns of a sale that name their members.
+_FEW_MEMBERS = {"geo": PLACE, "supplier": SUPPLIER, "branch": ("branch_src_id",), "time": ("order_dt",)}
+
+
+def mentioned_members(scratch: Scratch, sales: DataFrame) -> dict[str, DataFrame]:
+    """The places, suppliers, branches and days of the sales, found in one pass. Their loads take them for the sales.
+
+    Buyers and products are too many to share an aggregation with the others.
+    """
+    columns = [name for key in _FEW_MEMBERS.values() for name in key]
+    dimension = F.coalesce(*(F.when(F.grouping(key[0]) == 0, name) for name, key in _FEW_MEMBERS.items()))
+    members = sales.groupingSets(list(_FEW_MEMBERS.values()), *columns)
+    staged = scratch.stage(members.agg(dimension.alias("dimension"), _best_rating())).rows
+    return {name: staged.where(F.col("dimension") == name) for name in _FEW_MEMBERS}
 
 
 def load_places(run: Run, sales: DataFrame) -> int:
@@ -34,8 +49,7 @@ def load_places(run: Run, sales: DataFrame) -> int:
 
 def load_suppliers(run: Run, sales: DataFrame) -> int:
     """Add new suppliers with their best valid rating. Known suppliers do not change."""
-    best_rating = F.max(F.when(rating_in_range(), F.col("supplier_rating"))).alias("supplier_rating")
-    suppliers = sales.groupBy(*SUPPLIER).agg(best_rating).withColumn("supplier_src_id", supplier_label())
+    suppliers = sales.groupBy(*SUPPLIER).agg(_best_rating()).withColumn("supplier_src_id", supplier_label())
     with run.step("load_core_supplier") as step:
         step.rows = _add_members(run, "core_supplier", suppliers, SUPPLIER)
     return step.rows
@@ -105,6 +119,10 @@ def _add_unknown_member(run: Run, dimension: str) -> int:
     return table.append(member.join(table.read().where(f"{key} = {UNKNOWN_KEY}"), key, "left_anti"))["inserted"]
 
 
+def _best_rating() -> Column:
+    return F.max(F.when(rating_in_range(), F.col("supplier_rating"))).alias("supplier_rating")
+
+
 def _distinct(sales: DataFrame, *natural_key: str) -> DataFrame:
     return sales.selectExpr(*natural_key).where(all_present(natural_key)).distinct()
 

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import midnight
 from layered_mart.operators.lookup import lookup
-from layered_mart.plans.core_dimensions import load_branches, load_buyers, load_days, load_places, load_suppliers
+from layered_mart.plans.core_dimensions import (
+    load_branches,
+    load_buyers,
+    load_days,
+    load_places,
+    load_suppliers,
+    mentioned_members,
+)
 from layered_mart.plans.core_facts import FactRules, load_core_facts
 from layered_mart.plans.increments import CleanRules, SourceRules, load_clean, load_source, source_rules
 from layered_mart.plans.landing import land_lines, land_whole_files
@@ -34,6 +41,8 @@ from layered_mart.schemas import FACT_KEY, MEASURES, sales_columns
 from layered_mart.session import run_together
 from layered_mart.sources.csv_files import rows_of_feed
 from layered_mart.sources.feeds import FEEDS, Feed, deliveries_by_day, dimension_input
+from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.table import Table
 
 
 @dataclass(frozen=True)
@@ -110,41 +119,51 @@ def load_core(run: Run, rules: LoadRules = LoadRules()) -> dict[str, int]:
     states = {feed: log.state(feed.core_watermark) for feed in FEEDS}
     if all((state.status, state.read_version) == (SUCCESS, clean[feed].version) for feed, state in states.items()):
         return {}
-    orders = dimension_input({feed: changed_since(clean[feed], states[feed].read_version) for feed in FEEDS})
-    earliest, sales = date.min, orders
-    if any(state.read_version for state in states.values()):
-        first_days = dict(orders.groupBy("source_entity").agg(F.min("order_dt")).collect())
-        earliest = min(first_days.values(), default=date.max)
-        if any(first_days.get(feed.entity, date.max) <= state.last_order_date for feed, state in states.items()):
-            sales = _with_later_sales(run, orders, earliest)
-    added = _load_core_dimensions(run, orders, sales)
-    if rules.correct_facts:
-        apply_corrections(run, orders)
-    added["core_fact"] = load_core_facts(run, orders, rules.facts, earliest)
+    with Scratch(run.spark) as scratch:
+        orders = dimension_input({feed: _unseen(scratch, clean[feed], states[feed].read_version) for feed in FEEDS})
+        earliest, sales = date.min, orders
+        if any(state.read_version for state in states.values()):
+            first_days = dict(orders.groupBy("source_entity").agg(F.min("order_dt")).collect())
+            earliest = min(first_days.values(), default=date.max)
+            if any(first_days.get(feed.entity, date.max) <= state.last_order_date for feed, state in states.items()):
+                sales = _with_later_sales(run, scratch, orders, earliest)
+        added = _load_core_dimensions(run, scratch, orders, sales)
+        if rules.correct_facts:
+            apply_corrections(run, orders)
+        added["core_fact"] = load_core_facts(run, orders, rules.facts, earliest)
     for feed, table in clean.items():
         watermark = max(states[feed].last_order_date, table.watermark() or date.min)
         log.save(LoadState(feed.core_watermark, SUCCESS, watermark, run.time, read_version=table.version))
     return added
 
 
-def _with_later_sales(run: Run, orders: DataFrame, earliest: date) -> DataFrame:
+def _unseen(scratch: Scratch, table: Table, read_version: int) -> DataFrame:
+    """The rows changed since that version. If they lie among many that a write only copied, they are picked once."""
+    changed = changed_since(table, read_version)
+    if table.version == read_version + 1 and table.last_write_mostly_kept():
+        return scratch.stage(changed, compact=True).rows
+    return changed
+
+
+def _with_later_sales(run: Run, scratch: Scratch, orders: DataFrame, earliest: date) -> DataFrame:
     """All clean orders of these orders' products from ``earliest`` on, lest an old sale pass for a product's latest."""
     sales = dimension_input({feed: run.table(feed.clean_table).read(since=earliest) for feed in FEEDS})
-    return lookup(sales, orders.select(PRODUCT).distinct(), [PRODUCT], "left_semi")
+    return lookup(sales, scratch.stage(orders.select(PRODUCT).distinct()).rows, [PRODUCT], "left_semi")
 
 
-def _load_core_dimensions(run: Run, orders: DataFrame, product_sales: DataFrame) -> dict[str, int]:
+def _load_core_dimensions(run: Run, scratch: Scratch, orders: DataFrame, product_sales: DataFrame) -> dict[str, int]:
     quarters = [quarter for feed in FEEDS for quarter in run.table(feed.clean_table).partitions()]
+    members = mentioned_members(scratch, orders)
     results = run_together(
         run.spark,
         lambda: {
-            "core_supplier": load_suppliers(run, orders),
+            "core_supplier": load_suppliers(run, members["supplier"]),
             "core_product": load_latest_products(run, product_sales, tie_break=("order_src_id", "source_entity")),
         },
-        lambda: {"core_geo": load_places(run, orders)},
+        lambda: {"core_geo": load_places(run, members["geo"])},
         lambda: {"core_buyer": load_buyers(run, orders)},
-        lambda: {"core_branch": load_branches(run, orders)},
-        lambda: {"core_time": load_days(run, orders)},
+        lambda: {"core_branch": load_branches(run, members["branch"])},
+        lambda: {"core_time": load_days(run, members["time"])},
         lambda: {"core_quarters": record_quarters(run, "core", quarters)},
     )
     return {name: rows for result in results for name, rows in result.items()}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import midnight, quarter_start, quarters_of
@@ -23,7 +23,7 @@ from layered_mart.plans.warehouse import Run
 from layered_mart.quality.facts import next_merge_by_quarter
 from layered_mart.schemas import DIMENSION_KEYS, FACT_KEY, LINEAGE, LOW_DATE, MEASURES
 from layered_mart.session import run_together
-from layered_mart.storage.scratch import Scratch
+from layered_mart.storage.scratch import Scratch, Staged
 from layered_mart.storage.table import Table, cluster_by_quarter
 
 MART_FROM_CORE = "mart_from_core"
@@ -74,11 +74,9 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
         return cluster_by_quarter(compared) if clustered and not mart.is_empty() else compared
 
     with run.step("load_mart_fact") as step:
-        (quarters, first_day), unusable = run_together(
-            run.spark,
-            lambda: candidates.agg(quarters_of(), F.min("order_dt")).first(),
-            lambda: step.scratch.stage(_without_members(run, candidates)),
-        )
+        figures = {"quarters": quarters_of(), "first_day": F.min("order_dt"), "unusable": F.count("reason")}
+        checked = _without_members(run, step.scratch, candidates, **figures)
+        quarters, first_day, unusable = (checked.figures[name] for name in figures)
         if "order_dt" in rules.key or mart.is_empty():
             held = mart.read(quarters).where(F.col("order_dt") >= literal(first_day))
             known = Sieve.of_shared(step.scratch, candidates, held, rules.key)
@@ -88,12 +86,13 @@ def merge_core_facts(run: Run, core_facts: DataFrame, rules: MartRules = MartRul
             known = Sieve.of_keys(step.scratch, candidates, held.select(*rules.key))
         held_keys, offered = held.selectExpr(*rules.key).distinct(), known.passing(candidates)
         new = known.route(candidates, lambda facts: regrouped(lookup(facts, held_keys, rules.key, "left_anti")))
-        new = new.join(unusable.rows, "transaction_id", "left")
+        reasons = checked.rows.drop("order_dt")
+        new = new.join(reasons if unusable else reasons.limit(0), "transaction_id", "left")
         # The quarantine comes before the merge, which moves the watermark past the rows it sets aside.
         outdated, rejected, _ = run_together(
             run.spark,
             lambda: Outdated.stage(step.scratch, mart, ["fact_id"], _differing(held, offered, rules)),
-            lambda: run.quarantine("mart_fact", new) if unusable.count else 0,
+            lambda: run.quarantine("mart_fact", new) if unusable else 0,
             lambda: record_quarters(run, "mart", [*quarters, *mart.partitions()]),
         )
         updates = {name: F.col(f"core_{name}") for name in rules.refreshed} | {"insert_dt": run.stamp}
@@ -133,10 +132,13 @@ def _with_members(run: Run, facts: DataFrame, origin: DataFrame | None = None) -
     return lookup_all(facts, [days, products], origin=origin).withColumn("reason", F.expr(reason))
 
 
-def _without_members(run: Run, facts: DataFrame) -> DataFrame:
-    """The core facts whose day or product the mart lacks, and which. Only three columns meet the dimensions."""
+def _without_members(run: Run, scratch: Scratch, facts: DataFrame, **figures: Column) -> Staged:
+    """Stage the core facts whose day or product the mart lacks, and which; the ``figures`` cover all the facts.
+
+    Only three columns meet the dimensions.
+    """
     checked = _with_members(run, facts.selectExpr("transaction_id", "order_dt", "product_id"))
-    return checked.select("transaction_id", "reason").where("reason IS NOT NULL")
+    return scratch.stage(checked.select("transaction_id", "order_dt", "reason"), only="reason IS NOT NULL", **figures)
 
 
 def _differing(held: DataFrame, candidates: DataFrame, rules: MartRules) -> DataFrame:

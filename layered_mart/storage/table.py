@@ -52,6 +52,7 @@ class _Version:
     parts: list[_Part] = field(default_factory=list)
     highest_key: int = 0
     marks: dict[str, int] = field(default_factory=dict)
+    mostly_kept: bool = False
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -88,6 +89,10 @@ class Table:
         """The number of that writer's latest marked write, or -1."""
         return self._current().marks.get(writer, -1)
 
+    def last_write_mostly_kept(self) -> bool:
+        """Whether the latest write copied more rows as they were than it added or changed."""
+        return self._current().mostly_kept
+
     def watermark(self) -> date | datetime | None:
         """The highest value of the layout's watermark column, as noted when the rows were written."""
         text = max(filter(None, (part.watermark for part in self._current().parts)), default=None)
@@ -176,7 +181,8 @@ class Table:
         number, entry = self._versions.latest()
         if entry is None:
             return _Version()
-        return _Version(number, [_Part(*part) for part in entry["parts"]], entry["highest_key"], entry["marks"])
+        parts = [_Part(*part) for part in entry["parts"]]
+        return _Version(number, parts, entry["highest_key"], entry["marks"], entry.get("mostly_kept", False))
 
     def _parts(self, partitions: Partitions | None) -> list[_Part]:
         return [part for part in self._current().parts if partitions is None or part.partition in partitions]
@@ -206,7 +212,8 @@ class Table:
         seen = self._write(rows, f"{self.path}/{folder}", highest_key + 1)
         parts = [*filter(stays, before.parts), *self._written_parts(before.number + 1, folder, seen)]
         if parts != before.parts or mark:
-            self._publish(before, parts, max(highest_key, seen["highest_key"] or 0), mark)
+            mostly_kept = 2 * sum(seen["actions"]) < seen["row_count"]
+            self._publish(before, parts, max(highest_key, seen["highest_key"] or 0), mark, mostly_kept)
         return Counter(dict(zip(COUNTED_ACTIONS, seen["actions"])))
 
     def _highest_key(self, version: _Version) -> int:
@@ -253,6 +260,14 @@ class Table:
             for partition, last_day in dict(sorted(seen["days"])).items()
         ]
 
-    def _publish(self, before: _Version, parts: list[_Part], highest_key: int, mark: Mark | None = None) -> None:
+    def _publish(
+        self,
+        before: _Version,
+        parts: list[_Part],
+        highest_key: int,
+        mark: Mark | None = None,
+        mostly_kept: bool = False,
+    ) -> None:
         marks = {**before.marks, **dict([mark] if mark else [])}
-        self._versions.append({"parts": parts, "highest_key": highest_key, "marks": marks}, before.number)
+        entry = {"parts": parts, "highest_key": highest_key, "marks": marks, "mostly_kept": mostly_kept}
+        self._versions.append(entry, before.number)
