@@ -61,8 +61,12 @@ class Sieve:
         """All rows that have one of the keys, and some others. Rows with equal keys pass together."""
         return rows if self.words is None else rows.join(self.words, F.expr(self.match), "left_semi")
 
+    def others(self, rows: DataFrame) -> DataFrame | None:
+        """The rows that do not pass, and so have none of the keys. None if this sieve lets every row pass."""
+        return None if self.words is None else rows.join(self.words, F.expr(self.match), "left_anti")
+
     def route(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of ``step(rows)``, for a step that leaves rows with other keys as they are. Those go around it."""
         if self.words is None:
             return step(rows)
-        return rows.join(self.words, F.expr(self.match), "left_anti").unionByName(step(self.passing(rows)))
+        return self.others(rows).unionByName(step(self.passing(rows)))

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.functions.dates import days_before
-from layered_mart.functions.values import first_missing, sql_literal
+from layered_mart.functions.values import all_present, first_missing, row_count, sql_literal
+from layered_mart.operators.sieve import Sieve
+from layered_mart.operators.skew import reads_little
 from layered_mart.plans.logs import SUCCESS, LoadState
 from layered_mart.plans.upsert import Batch, changed_since, upsert_batch, upsert_into
 from layered_mart.plans.warehouse import LoadError, Run, error_text
@@ -128,6 +130,14 @@ class _Outcome(NamedTuple):
     read_version: int = 0
 
 
+class _Sifted(NamedTuple):
+    """Lines to merge or quarantine, a sieve for the orders that must be compared, and how many were delivered."""
+
+    lines: DataFrame
+    contested: Sieve
+    orders: int
+
+
 def _merge_delivery(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRules, before: LoadState) -> _Outcome:
     table, lines = run.table(feed.source_table), as_stored(feed, delivery)
     watermark = table.watermark() if rules.watermark_from == "table" else before.watermark
@@ -138,23 +148,48 @@ def _merge_delivery(run: Run, feed: Feed, delivery: DataFrame, rules: SourceRule
         _refuse_unusable_keys(delivery.where(due).selectExpr(*feed.file_columns))
     # A strict load has checked the lines that are due, so there such a line beats a later one that is not.
     recency = ("is_due", *rules.arrival) if rules.strict else rules.arrival
-    judged = lines.withColumn("is_due", F.expr(due))
-
-    def merge() -> tuple[Counter[str], int]:
-        with Scratch(run.spark) as scratch:
-            orders = latest_orders(judged, recency, scratch).withColumn("insert_dt", run.stamp)
-            if takes_all and table.is_empty():
-                return table.append(orders), 0
-            batch = Batch.stage(scratch, orders, ORDER_KEY, due)
-            # What a watermark lets through lies in few quarters.
-            counts = upsert_batch(scratch, table, batch, _overwritten(table, rules.overwrite), clustered=not takes_all)
-        return counts, batch.left_out
-
-    quarantine = partial(run.quarantine, feed.source_table, lines.withColumn("reason", first_missing(ORDER_IDENTITY)))
-    (counts, skipped), rejected = run_together(run.spark, merge, quarantine)
+    lines = lines.withColumn("is_due", F.expr(due))
+    # What a watermark lets through lies in few quarters.
+    upsert = partial(upsert_batch, overwrite=_overwritten(table, rules.overwrite), clustered=not takes_all)
+
+    def merge_all(scratch: Scratch) -> tuple[Counter[str], int]:
+        orders = latest_orders(lines, recency, scratch).withColumn("insert_dt", run.stamp)
+        if takes_all and table.is_empty():
+            return table.append(orders), 0
+        batch = Batch.stage(scratch, orders, ORDER_KEY, due)
+        return upsert(scratch, table, batch), batch.left_out
+
+    def merge_sifted(scratch: Scratch, sifted: _Sifted) -> tuple[Counter[str], int]:
+        orders = latest_orders(sifted.contested.passing(sifted.lines), recency).withColumn("insert_dt", run.stamp)
+        batch = Batch.stage(scratch, orders, ORDER_KEY, due)
+        taken = sifted.lines.where(due).where(all_present(ORDER_KEY)).withColumn("insert_dt", run.stamp)
+        counts = upsert(scratch, table, batch, known=sifted.contested, new=sifted.contested.others(taken))
+        return counts, sifted.orders - counts.total()
+
+    with Scratch(run.spark) as scratch:
+        # Without a lookback most orders that are due are new, and those can go from file to file.
+        if takes_all or rules.lookback_days or reads_little(lines):
+            merge, pending = partial(merge_all, scratch), lines
+        else:
+            sifted = _sift(scratch, lines, table)
+            merge, pending = partial(merge_sifted, scratch, sifted), sifted.lines
+        judged = pending.withColumn("reason", first_missing(ORDER_IDENTITY))
+        (counts, skipped), rejected = run_together(run.spark, merge, partial(run.quarantine, feed.source_table, judged))
     return _Outcome(counts, rejected, skipped)
 
 
+def _sift(scratch: Scratch, lines: DataFrame, table: Table) -> _Sifted:
+    """Tell from ids and dates alone which orders with a line that ``is_due`` have further lines or are held."""
+    usable, due_id = all_present(ORDER_IDENTITY), F.expr("IF(is_due, order_src_id, NULL)")
+    orders = lines.where(usable).groupBy(*ORDER_KEY).agg(row_count().alias("lines"), F.max("is_due").alias("is_due"))
+    figures = {"lowest": F.min(due_id), "highest": F.max(due_id)}
+    counted = scratch.stage(orders, only="is_due AND lines > 1", **figures)
+    repeated = counted.rows.select(*ORDER_KEY)
+    held = table.read().where(F.col("order_src_id").between(counted.figures["lowest"], counted.figures["highest"]))
+    contested = Sieve.of_shared(scratch, lines.where("is_due"), held.select(*ORDER_KEY).union(repeated), ORDER_KEY)
+    return _Sifted(lines, contested, counted.count)
+
+
 def _overwritten(table: Table, wanted: Sequence[str] | None) -> list[str]:
     values = [name for name in table.columns if name not in (*ORDER_KEY, "insert_dt")]
     return [name for name in values if wanted is None or name in wanted]

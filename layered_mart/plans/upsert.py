@@ -151,34 +151,50 @@ def upsert_batch(
     *,
     mark: Mark | None = None,
     clustered: bool = False,
+    known: Sieve | None = None,
+    new: DataFrame | None = None,
 ) -> Counter[str]:
     """Insert the batch's new keys, give known ones the ``overwrite`` columns, and return the row counts by action.
 
     Known rows are compared first, and only a changed one has its quarter rewritten. A row whose
     date changes leaves its old quarter in the same change in which it enters the new one.
+
+    A caller that has a sieve for the ``known`` keys may leave the rows that do not pass it out of the
+    batch, and give them as ``new``. They are inserted in the same change, without being compared.
     """
+
+    def insert_only() -> Counter[str]:
+        return Counter() if new is None else table.append(new, mark=mark, clustered=clustered)
+
     if not batch.count:
-        return Counter()
+        return insert_only()
     key, rows = batch.key, table.with_defaults(batch.rows).drop("action")
     held = batch.candidates_in(table)
-    known = Sieve.of_shared(scratch, rows, held, key)
+    # A key with its date is hardly wider than the key that a sieve would shuffle, so dates are compared unsifted.
+    unsifted = known is None and set(overwrite) <= {"order_dt"}
+    known = Sieve() if unsifted else known or Sieve.of_shared(scratch, rows, held, key)
     matched = scratch.stage(
         matched_rows(known.passing(held), known.passing(rows), key, overwrite).selectExpr(*key, "order_dt", "action"),
         updated=F.expr("count_if(action = 'updated')"),
         quarters=quarters_of(F.expr("IF(action = 'updated', order_dt, NULL)")),
     )
+    counts = Counter(unchanged=matched.count - matched.figures["updated"])
+    if counts["unchanged"] == batch.count:
+        return counts + insert_only()
+    if unsifted and matched.count:
+        known = Sieve.of_keys(scratch, rows, matched.rows.select(*key))
     updated, equal = (matched.rows.where(f"action = '{action}'").select(*key) for action in ("updated", "unchanged"))
     outdated = Outdated(table, key, updated, matched.figures["quarters"], matched.figures["updated"], known)
-    counts = Counter(unchanged=matched.count - outdated.count)
-    if counts["unchanged"] == batch.count:
-        return counts
 
     def merged(offered: DataFrame) -> DataFrame:
         if counts["unchanged"]:
             offered = offered.join(equal, key, "left_anti")
         return upserted_rows(outdated.rows(), offered.drop("action"), key, overwrite) if outdated.count else offered
 
-    return counts + outdated.replace(known.route(table.with_defaults(rows), merged), mark=mark, clustered=clustered)
+    changed = known.route(table.with_defaults(rows), merged)
+    if new is not None:
+        changed = table.with_defaults(new).unionByName(changed)
+    return counts + outdated.replace(changed, mark=mark, clustered=clustered)
 
 
 def upsert_members(
