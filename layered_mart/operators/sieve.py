Read a repeated delivery twice instead of four times

Symptom: full_warehouse_load_restart read both feeds four times on every restart, and shuffled the lines of all amended orders, only to learn that nearly all lie before the watermark.
Evidence: On 1.4 million feed lines it read 59,352,968 rows in 158 scans, with 106 exchanges and 522 MB shuffled.
Fix: When the pass over ids and dates shows that few orders are due, copy their lines and the unusable ones in one further pass, and merge and quarantine from that copy. Skipped orders are still counted exactly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2438 -> 1874 s, shuffle 4.32 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 6.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8957 -> 7004 s, shuffle 33.53 -> 28.43 GB, spill 8.08 -> 8.39 GB, read 56.31 -> 40.71 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 2068 -> 1504 s, shuffle 4.27 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.51 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layered_mart.operators.skew import key_hash, reads_little
@@ -61,6 +61,13 @@ class Sieve:
         """All rows that have one of the keys, and some others. Rows with equal keys pass together."""
         return rows if self.words is None else rows.join(self.words, F.expr(self.match), "left_semi")
 
+    def passing_or(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """The rows that pass or that meet ``condition``, each once and from a single reading."""
+        if self.words is None:
+            return rows
+        tested = rows.join(self.words, F.expr(self.match), "left")
+        return tested.where(F.col("_word").isNotNull() | condition).drop("_word", "_bits")
+
     def others(self, rows: DataFrame) -> DataFrame | None:
         """The rows that do not pass, and so have none of the keys. None if this sieve lets every row pass."""
         return None if self.words is None else rows.join(self.words, F.expr(self.match), "left_anti")

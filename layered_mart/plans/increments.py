@@ -41,6 +41,8 @@ from layered_mart.storage.table import Table
 ORDER_KEY = ("order_src_id",)
 AMENDABLE = ("order_dt", "revenue", "product_cost", "profit")
 TOO_EARLY, TOO_LONG = f"dated {LOW_DATE} or before", "too long: "
+# If less than this share of a delivery's orders is due, copying their lines costs less than reading all again.
+FEW_DUE = 0.2
 
 
 @dataclass(frozen=True)
@@ -182,9 +184,13 @@ def _sift(scratch: Scratch, lines: DataFrame, table: Table) -> _Sifted:
     """Tell from ids and dates alone which orders with a line that ``is_due`` have further lines or are held."""
     usable, due_id = all_present(ORDER_IDENTITY), F.expr("IF(is_due, order_src_id, NULL)")
     orders = lines.where(usable).groupBy(*ORDER_KEY).agg(row_count().alias("lines"), F.max("is_due").alias("is_due"))
-    figures = {"lowest": F.min(due_id), "highest": F.max(due_id)}
+    figures = {"lowest": F.min(due_id), "highest": F.max(due_id), "due": F.count(due_id)}
     counted = scratch.stage(orders, only="is_due AND lines > 1", **figures)
     repeated = counted.rows.select(*ORDER_KEY)
+    if counted.figures["due"] < FEW_DUE * counted.count:
+        # The old lines of an order that is due are needed too, as one of them may be its last.
+        needed = Sieve.of_keys(scratch, lines, repeated).passing_or(lines, F.col("is_due") | ~usable)
+        lines = scratch.stage(needed, compact=True).rows
     held = table.read().where(F.col("order_src_id").between(counted.figures["lowest"], counted.figures["highest"]))
     contested = Sieve.of_shared(scratch, lines.where("is_due"), held.select(*ORDER_KEY).union(repeated), ORDER_KEY)
     return _Sifted(lines, contested, counted.count)

@@ -37,6 +37,17 @@ def test_new_orders_go_from_the_delivery_into_the_table_without_a_copy(large, re
     assert state.table_version == 2 and ORDERS < read["rows"] < 5.5 * ORDERS
 
 
+def test_a_repeated_delivery_is_read_once_for_its_keys_and_once_in_full(large):
+    redated = line(1, 1, "2024-01-09"), line(2, 1, "2024-04-10")
+    lines = in_files(large, *redated, *old_lines(ORDERS), line(9_001, None, "2024-01-10"))
+    load_source(run_at(large, "2024-02-01"), LOCAL, lines)
+    with reading(large.spark) as read:
+        state = load_source(run_at(large, "2024-02-01"), LOCAL, lines)
+    assert (state.inserted_rows, state.updated_rows, state.skipped_rows) == (0, 1, ORDERS)
+    assert values(large.read("rejected_source_local"), "line_id") == [9_001]
+    assert ORDERS < read["rows"] < 2.5 * ORDERS
+
+
 @pytest.mark.parametrize("old", [0, 100], ids=["mostly due", "mostly old"])
 def test_the_last_line_decides_on_either_side_of_the_watermark(large, old):
     load_source(run_at(large, "2024-02-01"), LOCAL, in_files(large, line(1, 1, "2024-01-10")))
